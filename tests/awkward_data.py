@@ -88,7 +88,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 class _Generator(random.Random):
     def tables(self) -> dict[str, list[dict]]:
-        self.renters = [f"r{number}" for number in range(150)] + ["", " r1", "R1", "ré", "￿", "🏠"]
+        self.renters = [f"r{number}" for number in range(150)] + ["", " r1", "R1", "ré", "\uffff", "🏠"]
         return {
             "renter_activity": self.with_repeats(self.event() for _ in range(2500)),
             "renter_profiles": self.with_repeats(self.profile() for _ in range(500)),
@@ -137,14 +137,14 @@ class _Generator(random.Random):
             "event_type": self.mostly(self.choice(kinds), None, "Search", "search "),
             "event_timestamp": self.mostly(self.moment(self.day(110)), None, at("01-26"), at("03-10 02:30")),
             "channel": self.mostly("web", None, "ios", "Web"),
-            "utm_source": self.mostly("mail", None, "", "　\n", "​"),
+            "utm_source": self.mostly("mail", None, "", "\u3000\n", "\u200b"),
         }
 
     def profile(self) -> dict:
         phone, email = f"+999{self.randrange(1500):07}", f"é{self.randrange(1500)}@example.com"
         return {
             "renter_id": self.mostly(self.renter(), None, "r1", "r3"),
-            "email": self.mostly(email, None, "", " ", "none", f" {email[0]}{email[1:].upper()} ", email.upper()),
+            "email": self.mostly(email, None, "", "\u2003", "none", f" {email[0]}{email[1:].upper()} ", email.upper()),
             "phone": self.mostly(phone, None, "", " \t\x85", "\xa0", "\x1c", "n/a", "12345", f"({phone[1:]}) "),
             "last_login": self.mostly(self.moment(self.day(100)), None, at("03-26"), at("02-01"), at("02-01")),
             "subscription_status": self.mostly(self.choice(["churned"] * 3 + ["active"]), None, "Churned"),

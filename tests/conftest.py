@@ -6,6 +6,7 @@ import pytest
 from porchlight.session import create_session
 from porchlight.sources.store import Store
 from tests.awkward_data import awkward_tables
+from tests.providers import Witness
 from tests.support import write_tables
 
 
@@ -40,3 +41,8 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def witness(tmp_path) -> Witness:
+    return Witness(tmp_path)

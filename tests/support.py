@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -21,6 +22,33 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-{text}")
 
 
+# A made-up profile that meets every rule on the run date, and a search inside that date's window.
+PROFILE = {
+    "email": "a@example.com",
+    "phone": "+9990000001",
+    "last_login": at("02-01 12:00"),
+    "subscription_status": "churned",
+    "sms_consent": True,
+}
+SEARCH = {"event_type": "search", "event_timestamp": at("04-01 12:00")}
+
+
+def eligible_renters(count: int) -> dict[str, list[dict]]:
+    """The source rows of renters r0, r1, ... who are all in the audience."""
+    renters = [{"renter_id": f"r{number}"} for number in range(count)]
+    return {
+        "renter_profiles": [renter | PROFILE for renter in renters],
+        "renter_activity": [renter | SEARCH for renter in renters] * 3,
+    }
+
+
+def report(audience_count: int, **changes) -> dict:
+    """A successful report of campaign 'spring' from a few days before the run date."""
+    totals = {"total_sent": audience_count, "total_failed": 0, "total_skipped": 0, "elapsed_seconds": 1.0}
+    run = {"campaign_id": "spring", "run_date": date(2024, 4, 20), "dag_run_id": "earlier", "status": "success"}
+    return run | totals | {"audience_count": audience_count} | changes
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
@@ -51,6 +79,21 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
