@@ -7,8 +7,9 @@ back from the cluster is one row of counts per campaign.
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from porchlight.delivery.options import Delivery
@@ -95,7 +96,7 @@ def run_scored_campaigns(
     decision = F.col("decision")
     late = notice("scores_late", ~F.col("ml_filtered"))
     given_up = (notice(f"scores_{action}", decision == action) for action in ("skip", "fail"))
-    store.outbox.insert_absent(as_notices(decisions, late, *given_up))
+    store.outbox.insert_absent(as_notices(decisions, late, *given_up), _of_run(run_date, run_id))
 
     built = [row.campaign_id for row in campaigns if row.decision not in ("skip", "fail")]
     visible = scores.where(F.col("scored_at") <= wait.check_time(run_date, wait.max_retries))
@@ -126,18 +127,18 @@ def run_from_snapshots(
     and leaves a notice but no report; one that its breaker stopped is reported as 'failed'.
     """
     gated = validate_snapshots(store, store.reports.read(), campaign_ids, run_date, run_id, gate).collect()
-    passed = [row.campaign_id for row in gated if row.decision == "pass"]
-    totals = send_campaigns(store, passed, run_date, run_id, delivery).totals if passed else {}
+    passed = {row.campaign_id: row.audience_count for row in gated if row.decision == "pass"}
+    totals = send_campaigns(store, list(passed), run_date, run_id, delivery, passed).totals if passed else {}
 
     decision, breaker_open = F.col("decision"), F.col("breaker_open")
     status = F.when(decision == "skip", "skipped").when((decision == "fail") | breaker_open, "failed")
     rows = ((*row, run_id, *totals.get(row.campaign_id, SendTotals())) for row in gated)
     runs = control_rows(store.spark, rows, _RUN_SCHEMA).withColumn("status", status.otherwise("success"))
     if passed:
-        store.reports.insert_absent(as_reports(runs.where(decision == "pass")))
+        store.reports.insert_absent(as_reports(runs.where(decision == "pass")), _of_run(run_date, run_id))
         nothing_new = succeeded() & (F.col("total_skipped") == F.col("audience_count"))
         kinds = {"completed": succeeded(), "already_sent": nothing_new, "breaker_open": breaker_open}
-        store.outbox.insert_absent(as_notices(runs, *(notice(kind, applies) for kind, applies in kinds.items())))
+        store.outbox.insert_absent(as_notices(runs, *starmap(notice, kinds.items())), _of_run(run_date, run_id))
     return runs
 
 
@@ -150,13 +151,15 @@ def validate_snapshots(
     gate: SizeGate = DEFAULT_GATE,
 ) -> DataFrame:
     """Gate stored audiences against earlier reports, leaving a notice for each one that is skipped or fails."""
-    decided = gate_decisions(store.snapshots.sizes(campaign_ids, [run_date]), reports, run_date, gate)
+    own_reports = reports.where(F.col("campaign_id").isin(list(campaign_ids)))
+    decided = gate_decisions(store.snapshots.sizes(campaign_ids, [run_date]), own_reports, run_date, gate)
     rows = decided.collect()
     decisions = control_rows(store.spark, rows, decided.schema)
     if any(row.decision != "pass" for row in rows):
         empty = notice("empty", F.col("decision") == "skip")
         anomaly = gate.anomaly_notice(F.col("decision") == "fail", F.col("historical_avg"))
-        store.outbox.insert_absent(as_notices(decisions.withColumn("dag_run_id", F.lit(run_id)), empty, anomaly))
+        notices = as_notices(decisions.withColumn("dag_run_id", F.lit(run_id)), empty, anomaly)
+        store.outbox.insert_absent(notices, _of_run(run_date, run_id))
     return decisions
 
 
@@ -184,3 +187,7 @@ def configured_campaigns(config: DataFrame) -> list[Row]:
     if len(rows) > MAX_CAMPAIGNS:
         raise ValueError(f"More than {MAX_CAMPAIGNS} campaigns are configured; split them over several runs")
     return rows
+
+
+def _of_run(run_date: date, run_id: str) -> Column:
+    return (F.col("run_date") == run_date) & (F.col("dag_run_id") == run_id)

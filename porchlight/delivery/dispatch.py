@@ -96,12 +96,7 @@ def read_outcomes(store: Store) -> DataFrame:
     closed = (version for version in store.dispatches.published() if version.note["outcomes"])
     paths = [(version.folder / version.note["outcomes"]).path for version in closed]
     schema = f"{_BATCH_FIELDS}, {_RECEIPT_FIELDS}"
-    return store.spark.read.schema(schema).parquet(*paths) if paths else no_outcomes(store)
-
-
-def no_outcomes(store: Store) -> DataFrame:
-    """The outcomes of a send that had nothing to dispatch."""
-    return control_rows(store.spark, [], f"{_BATCH_FIELDS}, {_RECEIPT_FIELDS}")
+    return store.spark.read.schema(schema).parquet(*paths) if paths else control_rows(store.spark, [], schema)
 
 
 def recipient_outcomes(outcomes: DataFrame) -> DataFrame:

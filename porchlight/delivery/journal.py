@@ -16,17 +16,26 @@ class Journal:
     Object stores cannot append, so the current file is swapped for a longer one after every batch and a new file
     is begun every ``RECEIPTS_PER_FILE`` batches. A sender always meets the same batches in the same order, so a
     repeated task knows which file to look in and holds only that one in memory.
+
+    After losing an executor Spark can start a task again while its earlier try is still running. So each try claims
+    the journal, and one that finds a later ``task_id`` there stops before its next batch.
     """
 
-    def __init__(self, folder: TaskFolder, sender: int) -> None:
+    def __init__(self, folder: TaskFolder, sender: int, task_id: int) -> None:
         self._folder = folder
         self._sender = sender
+        self._task_id = task_id
+        self._claim = f"_claim-{sender:05}"
+        if not folder.has(self._claim) or self._claimant() < task_id:
+            folder.replace(self._claim, [str(task_id)])
         self._batches_seen = 0
         self._name = ""
         self._lines: dict[int, str] = {}
 
     def advance(self, batch_id: int) -> Receipt | None:
         """Move on to the sender's next batch and return the receipt that an earlier try left for it, if any."""
+        if self._claimant() != self._task_id:
+            raise RuntimeError(f"Another try has taken over sender {self._sender}")
         number, place = divmod(self._batches_seen, RECEIPTS_PER_FILE)
         self._batches_seen += 1
         if place == 0:
@@ -40,3 +49,6 @@ class Journal:
         line = json.dumps(receipt)
         self._folder.replace(self._name, ["\n".join([*self._lines.values(), line])])
         self._lines[receipt["batch_id"]] = line
+
+    def _claimant(self) -> int:
+        return int(self._folder.read_text(self._claim))

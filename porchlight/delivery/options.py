@@ -50,7 +50,7 @@ class Delivery:
     retry: RetryPolicy = RetryPolicy()
     breaker: BreakerRule | None = None
     probing: Probing | None = None
-    journal: Callable[[TaskFolder, int], Journal] = Journal
+    journal: Callable[[TaskFolder, int, int], Journal] = Journal
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.monotonic
 

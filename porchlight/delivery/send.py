@@ -1,6 +1,6 @@
 """Sending stored audiences, and resending batches from the call log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -8,17 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import dispatch, no_outcomes, read_outcomes, recover
+from porchlight.delivery.dispatch import dispatch, read_outcomes, recover
 from porchlight.delivery.options import Delivery
 from porchlight.functions.messages import notice
 from porchlight.functions.values import sum_if
-from porchlight.operators.batching import (
-    assign_batches,
-    exclude_already_sent,
-    lanes_needed,
-    mark_already_sent,
-    with_idempotency_keys,
-)
+from porchlight.operators.batching import assign_batches, exclude_already_sent, lanes_needed, with_idempotency_keys
 from porchlight.operators.calls import ACCEPTED
 from porchlight.operators.reports import as_notices, as_reports
 from porchlight.sources.schemas import RUN_KEY, SEND_TOTALS
@@ -39,21 +33,12 @@ class SendTotals(NamedTuple):
 
 
 class SendResult(NamedTuple):
-    """The totals per campaign, and the stored outcome of every batch that was dispatched."""
+    """The totals per campaign and every batch's stored outcome; ``resumed`` marks those sent after a cooldown."""
 
     totals: dict[str, SendTotals]
     outcomes: DataFrame
 
 
-class SendPlan(NamedTuple):
-    """What a send is about to do: recipients pending and skipped per campaign, and the batches of the pending."""
-
-    pending: dict[str, int]
-    skipped: dict[str, int]
-    lanes: int
-    batches: DataFrame
-
-
 def read_recipients(
     store: Store, campaign_ids: Sequence[str], run_date: date, payload: Sequence[str] = Delivery.payload
 ) -> DataFrame:
@@ -61,62 +46,46 @@ def read_recipients(
     return store.snapshots.read(campaign_ids, [run_date]).select("campaign_id", "renter_id", *payload)
 
 
-def plan_send(
-    recipients: DataFrame,
-    sent: DataFrame,
-    batch_size: int = Delivery.batch_size,
-    batches_per_lane: int = Delivery.batches_per_lane,
-) -> SendPlan:
-    """Count who is pending, one row per campaign, and lay out as many lanes as they need."""
-    already = F.col("already_sent")
-    counts = mark_already_sent(recipients, sent).groupBy("campaign_id").agg(F.count_if(~already), F.count_if(already))
-    rows = sorted(counts.collect())
-    pending = {campaign_id: count for campaign_id, count, _ in rows if count}
-    lanes = {campaign_id: lanes_needed(count, batch_size, batches_per_lane) for campaign_id, count in pending.items()}
-    batches = assign_batches(exclude_already_sent(recipients, sent), lanes, batch_size)
-    return SendPlan(pending, {campaign_id: count for campaign_id, _, count in rows}, sum(lanes.values()), batches)
-
-
 def send_campaigns(
-    store: Store, campaign_ids: Sequence[str], run_date: date, run_id: str, delivery: Delivery
+    store: Store,
+    campaign_ids: Sequence[str],
+    run_date: date,
+    run_id: str,
+    delivery: Delivery,
+    audience_counts: Mapping[str, int] | None = None,
 ) -> SendResult:
     """Send the stored snapshots of some campaigns to everyone whom the ledger does not hold yet.
 
     Calling this again after a crash, an outage or by mistake sends only the remainder. A failed batch does not
     stop the others and does not raise; it shows in the totals, which are also added to ``store.send_totals``.
+    A caller who has just counted the snapshots can pass their ``audience_counts``.
     """
     started = delivery.clock()
     recover(store)
-    recipients = read_recipients(store, campaign_ids, run_date, delivery.payload)
-    if delivery.idempotency_keys:
-        key = F.col("daily_key" if delivery.scope == "run_date" else "campaign_key").alias("idempotency_key")
-        recipients = with_idempotency_keys(recipients, run_date).select(*recipients.columns, key)
-    already_sent = store.ledger.already_sent(campaign_ids, run_date, delivery.scope)
-    plan = plan_send(recipients, already_sent, delivery.batch_size, delivery.batches_per_lane)
-
-    outcomes, sent, stopped = no_outcomes(store), {}, set()
-    if plan.pending:
-        batches = plan.batches.withColumns({"run_date": F.lit(run_date), "dag_run_id": F.lit(run_id)})
-        outcomes = dispatch(store, batches, delivery, lanes=plan.lanes, renumber=True)
-        is_stopped = F.bool_or("opened_breaker")
-        if delivery.probing:
-            outcomes, still_open = _probe_and_resume(store, outcomes, delivery, plan.lanes)
-            is_stopped = F.lit(still_open)
-        rows = outcomes.groupBy("campaign_id").agg(_recipients("sent"), is_stopped).collect()
-        sent = {campaign_id: count for campaign_id, count, _ in rows}
-        stopped = {campaign_id for campaign_id, count, is_open in rows if is_open and count < plan.pending[campaign_id]}
-
-    elapsed_seconds = delivery.clock() - started
-    totals = {
-        campaign_id: SendTotals(
-            total_sent=sent.get(campaign_id, 0),
-            total_failed=plan.pending.get(campaign_id, 0) - sent.get(campaign_id, 0),
-            total_skipped=plan.skipped.get(campaign_id, 0),
-            elapsed_seconds=elapsed_seconds,
-            breaker_open=campaign_id in stopped,
-        )
+    if audience_counts is None:
+        sizes = store.snapshots.sizes(campaign_ids, [run_date])
+        audience_counts = dict(sizes.select("campaign_id", "audience_count").collect())
+    lanes = {
+        campaign_id: lanes_needed(audience_counts[campaign_id], delivery.batch_size, delivery.batches_per_lane)
         for campaign_id in campaign_ids
     }
+    batches = assign_batches(_pending_recipients(store, campaign_ids, run_date, delivery), lanes, delivery.batch_size)
+    batches = batches.withColumns({"run_date": F.lit(run_date), "dag_run_id": F.lit(run_id)})
+
+    first = dispatch(store, batches, delivery, lanes=sum(lanes.values()), renumber=True)
+    outcomes, is_open = first.withColumn("resumed", F.lit(False)), F.bool_or("opened_breaker")
+    if delivery.probing:
+        later, still_open = _probe_and_resume(store, first, delivery, sum(lanes.values()))
+        outcomes = reduce(DataFrame.unionByName, (part.withColumn("resumed", F.lit(True)) for part in later), outcomes)
+        is_open = F.lit(still_open)
+    counted = outcomes.groupBy("campaign_id").agg(_recipients(_was_sent()), _recipients(~F.col("resumed")), is_open)
+    tried = {campaign_id: figures for campaign_id, *figures in counted.collect()}
+
+    totals, elapsed_seconds = {}, delivery.clock() - started
+    for campaign_id in campaign_ids:
+        sent, pending, stopped = tried.get(campaign_id, (0, 0, False))
+        skipped = audience_counts[campaign_id] - pending
+        totals[campaign_id] = SendTotals(sent, pending - sent, skipped, elapsed_seconds, stopped and sent < pending)
     rows = ((campaign_id, run_date, run_id, *figures) for campaign_id, figures in totals.items())
     store.send_totals.append(control_rows(store.spark, rows, SEND_TOTALS))
     return SendResult(totals, outcomes)
@@ -129,17 +98,16 @@ def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Deli
     that the breaker stops gets a failed report and a notice. Without one, batches are spread over all senders.
     """
     recover(store)
-    done = read_outcomes(store).where(F.col("outcome") == "sent")
+    done = read_outcomes(store).where(_was_sent())
     pending = batches.join(done, "batch_id", "left_anti").withColumn("dag_run_id", F.lit(run_id))
     outcomes = dispatch(store, pending, delivery, keep_lanes_together=delivery.breaker is not None)
     if delivery.breaker:
-        size = F.sum(F.size("recipients"))
         stopped = (
             outcomes.groupBy(RUN_KEY)
             .agg(
-                size.alias("audience_count"),
-                _recipients("sent").alias("total_sent"),
-                (size - _recipients("sent")).alias("total_failed"),
+                F.sum(F.size("recipients")).alias("audience_count"),
+                _recipients(_was_sent()).alias("total_sent"),
+                _recipients(~_was_sent()).alias("total_failed"),
                 F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
             )
             .where("stopped")
@@ -149,21 +117,34 @@ def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Deli
     return outcomes
 
 
-def _recipients(outcome: str) -> Column:
-    """Aggregate: the recipients of the batches with an outcome."""
-    return sum_if(F.col("outcome") == outcome, F.size("recipients"))
+def _pending_recipients(store: Store, campaign_ids: Sequence[str], run_date: date, delivery: Delivery) -> DataFrame:
+    recipients = read_recipients(store, campaign_ids, run_date, delivery.payload)
+    pending = exclude_already_sent(recipients, store.ledger.already_sent(campaign_ids, run_date, delivery.scope))
+    if not delivery.idempotency_keys:
+        return pending
+    key = F.col("daily_key" if delivery.scope == "run_date" else "campaign_key")
+    return with_idempotency_keys(pending, run_date).select(*pending.columns, key.alias("idempotency_key"))
+
+
+def _was_sent() -> Column:
+    return F.col("outcome") == "sent"
+
+
+def _recipients(condition: Column) -> Column:
+    """Aggregate: the recipients of the batches that meet a condition."""
+    return sum_if(condition, F.size("recipients"))
 
 
-def _probe_and_resume(store: Store, first: DataFrame, delivery: Delivery, lanes: int) -> tuple[DataFrame, bool]:
+def _probe_and_resume(store: Store, first: DataFrame, delivery: Delivery, lanes: int) -> tuple[list[DataFrame], bool]:
     """While the shared breaker is open, wait, try a single batch, and resume all senders once one gets through.
 
-    Returns the outcomes of all dispatches and whether the breaker is still open when the probes run out.
+    Returns the outcomes of each further dispatch, and whether the breaker is still open when the probes run out.
     """
 
     def state_after(outcomes: DataFrame) -> tuple[DataFrame, bool]:
         return outcomes.where(F.col("outcome").isin(*_UNSENT)), not outcomes.where("opened_breaker").isEmpty()
 
-    results = [first]
+    results = []
     unsent, is_open = state_after(first)
     for _ in range(delivery.probing.max_probes):
         probe_id = unsent.agg(F.min("batch_id")).first()[0] if is_open else None
@@ -178,4 +159,4 @@ def _probe_and_resume(store: Store, first: DataFrame, delivery: Delivery, lanes:
         if probed in ACCEPTED:
             results.append(dispatch(store, unsent, delivery, lanes=lanes, renumber=True))
             unsent, is_open = state_after(results[-1])
-    return reduce(DataFrame.unionByName, results), is_open
+    return results, is_open

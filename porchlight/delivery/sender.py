@@ -28,7 +28,7 @@ def send_partition(
     delivery: Delivery, receipts_uri: str, senders: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send a task's batches, which come lane by lane, and pass each on with its ``receipt`` as JSON."""
-    sender = Sender(delivery, TaskFolder(receipts_uri), TaskContext.get().partitionId(), senders)
+    sender = Sender(delivery, TaskFolder(receipts_uri), TaskContext.get(), senders)
     for chunk in chunks:
         labels = (chunk[name].to_pylist() for name in ("campaign_id", "lane", "batch_id"))
         receipts = [json.dumps(sender.handle(*batch)) for batch in zip(*labels, chunk["recipients"], strict=True)]
@@ -38,17 +38,17 @@ def send_partition(
 class Sender:
     """One of a dispatch's parallel senders, with its own client, journal, pace and breaker."""
 
-    def __init__(self, delivery: Delivery, receipts: TaskFolder, number: int, senders: int) -> None:
+    def __init__(self, delivery: Delivery, receipts: TaskFolder, task: TaskContext, senders: int) -> None:
         self._delivery = delivery
         self._receipts = receipts
-        self._journal = delivery.journal(receipts, number)
+        self._journal = delivery.journal(receipts, task.partitionId(), task.taskAttemptId())
         self._lane: tuple[str, int] | None = None
         self._recent_failures = deque(maxlen=delivery.breaker.window if delivery.breaker else 0)
         self._is_open = False
         # The senders take turns: each starts at its own offset and then keeps to its share of the rate.
         turn = 1 / delivery.calls_per_second if delivery.calls_per_second else 0.0
         self._call_interval = turn * senders
-        self._next_call_at = delivery.clock() + turn * number
+        self._next_call_at = delivery.clock() + turn * task.partitionId()
 
     @cached_property
     def _client(self) -> ProviderClient:
@@ -66,7 +66,8 @@ class Sender:
         elif self._is_open or self._receipts.has(HALT_MARKER):
             receipt = {"batch_id": batch_id, "outcome": "not_attempted", "opened_breaker": False, "calls": []}
         else:
-            calls = self._call_until_final(campaign_id, Batch(recipients.as_py(), batch_id))
+            batch = Batch(pa.RecordBatch.from_struct_array(recipients.values).to_pylist(), batch_id)
+            calls = self._call_until_final(campaign_id, batch)
             outcome = _OUTCOMES[class_of(calls[-1]["status_code"])]
             self._update_breaker(outcome)
             receipt = {"batch_id": batch_id, "outcome": outcome, "opened_breaker": self._is_open, "calls": calls}

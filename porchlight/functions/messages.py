@@ -1,6 +1,6 @@
 """The texts of the notices that jobs leave in the outbox."""
 
-from string import Formatter
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,12 +29,9 @@ TEMPLATES = {
 
 def message(kind: str, **fields: Column) -> Column:
     """Fill in a template from ``fields`` and, for any other name in it, from the column of that name."""
-    parts = []
-    for text, name, _, _ in Formatter().parse(TEMPLATES[kind]):
-        parts.append(F.lit(text))
-        if name:
-            parts.append(fields.get(name, F.col(name)).cast("string"))
-    return F.concat(*parts)
+    texts_and_names = re.split(r"\{(\w+)\}", TEMPLATES[kind])
+    values = (fields.get(name, F.col(name)).cast("string") for name in texts_and_names[1::2])
+    return F.format_string("%s".join(texts_and_names[::2]), *values)
 
 
 def notice(kind: str, condition: Column, **fields: Column) -> Column:

@@ -22,7 +22,7 @@ from porchlight.operators.audience import (
 )
 from porchlight.operators.audience_history import count_in_window
 from porchlight.operators.components import component_roots
-from porchlight.operators.skew import splittable
+from porchlight.operators.skew import join_lookup
 from porchlight.sources.tables import control_rows
 
 
@@ -74,6 +74,14 @@ def audience_funnel(stages: DataFrame, rules: AudienceRules = REACTIVATION) -> D
     return stages.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def audience_exclusions(stages: DataFrame, rules: AudienceRules = REACTIVATION) -> DataFrame:
+    """From :func:`renter_stages`, each renter who is left out, with the ``stage`` and ``rule`` that stopped them."""
+    names = funnel_rules(rules)
+    return stages.where(F.col("passed") < len(names)).select(
+        "renter_id", (F.col("passed") + 1).alias("stage"), F.get(F.lit(names), F.col("passed")).alias("rule")
+    )
+
+
 def audience_rule_sweep(
     activity: DataFrame,
     profiles: DataFrame,
@@ -180,16 +188,14 @@ def contact_groups(profiles: DataFrame) -> DataFrame:
     )
     # Holders are linked to the smallest holder only, so a placeholder number gives n links rather than n squared.
     links = (
-        contacts.join(splittable(shared), "contact")
+        join_lookup(contacts, shared, ["contact"])
         .where(F.col("renter_id") != F.col("parent"))
         .select(F.col("renter_id").alias("node"), "parent")
     )
 
     followers = component_roots(links).select(F.col("node").alias("renter_id"), F.col("parent").alias("group_id"))
     groups = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = followers.join(splittable(groups), "group_id").unionByName(
-        groups.withColumn("renter_id", F.col("group_id"))
-    )
+    linked = join_lookup(followers, groups, ["group_id"]).unionByName(groups.withColumn("renter_id", F.col("group_id")))
     return (
         accounts.select("renter_id")
         .distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.keys import campaign_key, daily_key
-from porchlight.operators.skew import broadcast_if_small
+from porchlight.operators.skew import MAX_BROADCAST_ROWS
 from porchlight.sources.tables import control_rows
 
 BATCH_SIZE = 100
@@ -35,9 +35,9 @@ def with_idempotency_keys(recipients: DataFrame, run_date: date | Column) -> Dat
     )
 
 
-def lanes_needed(pending: int, batch_size: int = BATCH_SIZE, batches_per_lane: int = BATCHES_PER_LANE) -> int:
-    """How many lanes hold a campaign's pending recipients. Lanes grow in number with the audience, not in size."""
-    return max(1, ceil(pending / (batch_size * batches_per_lane)))
+def lanes_needed(recipients: int, batch_size: int = BATCH_SIZE, batches_per_lane: int = BATCHES_PER_LANE) -> int:
+    """How many lanes hold a campaign's recipients. Lanes grow in number with the audience, not in size."""
+    return max(1, ceil(recipients / (batch_size * batches_per_lane)))
 
 
 def assign_batches(pending: DataFrame, lanes: Mapping[str, int], batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -55,7 +55,7 @@ def assign_batches(pending: DataFrame, lanes: Mapping[str, int], batch_size: int
     place = F.row_number().over(Window.partitionBy("lane", "campaign_id").orderBy("renter_id", *others)) - 1
     batch_id = F.floor(place / batch_size) * sum(lanes.values()) + F.col("first_slot") + F.col("lane")
     return (
-        pending.join(broadcast_if_small(layout), "campaign_id")
+        pending.join(F.broadcast(layout) if len(lanes) <= MAX_BROADCAST_ROWS else layout, "campaign_id")
         .withColumn("lane", F.pmod(F.xxhash64("renter_id"), "lanes").cast("int"))
         .withColumn("batch_id", batch_id)
         .groupBy("campaign_id", "lane", "batch_id")

@@ -74,27 +74,31 @@ def duplicate_sends(callbacks: DataFrame) -> DataFrame:
     )
 
 
-def label_entries(ledger: DataFrame, callbacks: DataFrame) -> DataFrame:
-    """Every entry known to the ledger or the provider, with the ``label`` 'matched' or one of ``DIFFERENCES``."""
-    messages = callbacks.where(is_attributable()).select(*LEDGER_KEY, "message_id").distinct()
+def ledger_differences(ledger: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """The entries that do not have exactly one message and one ledger row, with a ``label`` from ``DIFFERENCES``."""
+    handled = callbacks.where(is_attributable()).select(*LEDGER_KEY, "message_id").distinct()
+    messages, in_ledger = F.col("messages"), F.col("in_ledger")
+    label = F.when(messages > 1, "duplicated").when(messages == 0, "ledger_only").when(~in_ledger, "provider_only")
     # Ledger rows are the ones without a message id, so one aggregation does the work of a full outer join.
-    handled, recorded = F.count("message_id"), F.bool_or(F.col("message_id").isNull())
-    label = F.when(handled > 1, "duplicated").when(handled == 0, "ledger_only").when(recorded, "matched")
     return (
-        messages.unionByName(ledger, allowMissingColumns=True)
+        handled.unionByName(ledger, allowMissingColumns=True)
         .groupBy(LEDGER_KEY)
-        .agg(label.otherwise("provider_only").alias("label"))
+        .agg(F.count("message_id").alias("messages"), F.bool_or(F.col("message_id").isNull()).alias("in_ledger"))
+        .withColumn("label", label)
+        .dropna(subset="label")
     )
 
 
-def reconciliation_summary(labelled: DataFrame, tolerance: int) -> DataFrame:
-    """From :func:`label_entries`, each campaign day's entries by label, with an ``alert`` above the tolerance."""
+def reconciliation_summary(ledger: DataFrame, differences: DataFrame, tolerance: int) -> DataFrame:
+    """Each campaign day's matches and :func:`ledger_differences` by label, with an ``alert`` above the tolerance."""
     label = F.col("label")
     return (
-        labelled.groupBy(CAMPAIGN_DAY)
+        differences.unionByName(ledger, allowMissingColumns=True)
+        .groupBy(CAMPAIGN_DAY)
         .agg(
-            *(F.count_if(label == name).alias(name) for name in ("matched", *DIFFERENCES)),
-            F.count_if(label != "matched").alias("differences"),
+            (F.count_if(label.isNull()) - F.count_if("in_ledger")).alias("matched"),
+            *(F.count_if(label == name).alias(name) for name in DIFFERENCES),
+            F.count(label).alias("differences"),
         )
         .withColumn("alert", F.col("differences") > tolerance)
     )

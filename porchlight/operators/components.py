@@ -7,7 +7,7 @@ never grows and long chains collapse in a roughly logarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.skew import splittable
+from porchlight.operators.skew import join_lookup
 from porchlight.sources.folders import stage
 
 
@@ -22,22 +22,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
-    return splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the children of each node on that node's smallest parent."""
-    return (
-        edges.join(_with_lowest(edges).withColumnRenamed("node", "parent"), "parent", "left")
-        .select("node", F.coalesce("lowest", "parent").alias("parent"))
-    )
+    joined = join_lookup(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), ["parent"], "left")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, on its smallest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_with_lowest(edges), "node")
+    joined = join_lookup(edges, _lowest_parents(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 

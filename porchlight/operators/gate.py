@@ -17,6 +17,10 @@ class SizeGate:
     history_days: int = 14
     max_growth: float = 2
 
+    def is_history(self, run_date: date) -> Column:
+        """Whether a report counts towards the average. With no upper date bound, a rerun sees its own day too."""
+        return (F.col("status") == "success") & (F.col("run_date") >= run_date - self.history_days * DAY)
+
     def is_exceeded(self, average: Column) -> Column:
         """Whether a row's ``audience_count`` is too large. Without a positive average nothing is."""
         return (average > 0) & (F.col("audience_count") > average * self.max_growth)
@@ -32,27 +36,22 @@ DEFAULT_GATE = SizeGate()
 
 
 def historical_average(reports: DataFrame, run_date: date, gate: SizeGate = DEFAULT_GATE) -> DataFrame:
-    """Every campaign's mean audience over its recent successful reports, and the largest audience it may send.
-
-    History has no upper date bound and every row counts, so a rerun also sees the reports of its own day.
-    """
-    is_history = (F.col("status") == "success") & (F.col("run_date") >= run_date - gate.history_days * DAY)
-    average = F.col("historical_avg")
+    """Every campaign's mean audience over its recent successful reports, and the largest audience it may send."""
+    past_count, average = F.when(gate.is_history(run_date), F.col("audience_count")), F.col("historical_avg")
     return (
         reports.groupBy("campaign_id")
-        .agg(
-            F.count_if(is_history).alias("history_rows"),
-            F.coalesce(F.avg(F.when(is_history, F.col("audience_count"))), F.lit(0.0)).alias("historical_avg"),
-        )
+        .agg(F.count(past_count).alias("history_rows"), F.avg(past_count).alias("historical_avg"))
+        .fillna({"historical_avg": 0.0})
         .withColumn("max_audience", F.when(average > 0, F.floor(average * gate.max_growth)))
     )
 
 
 def gate_decisions(sizes: DataFrame, reports: DataFrame, run_date: date, gate: SizeGate = DEFAULT_GATE) -> DataFrame:
     """Decide ``skip``, ``fail`` or ``pass`` for each campaign's ``audience_count`` on one run date."""
+    averages = historical_average(reports.where(gate.is_history(run_date)), run_date, gate)
     decision = F.when(F.col("audience_count") == 0, "skip").when(gate.is_exceeded(F.col("historical_avg")), "fail")
     return (
-        sizes.join(historical_average(reports, run_date, gate), "campaign_id", "left")
+        sizes.join(averages, "campaign_id", "left")
         .fillna({"historical_avg": 0.0})
         .withColumn("decision", decision.otherwise("pass"))
         .select("campaign_id", "run_date", "audience_count", "historical_avg", "decision")

@@ -27,7 +27,7 @@ def with_ranks(histogram: DataFrame, group: Sequence[str], value: str, count: st
         histogram.withColumn("_group", F.struct(*group)),
         ["_group"],
         order=[value],
-        block=F.coalesce(F.signum(number) * magnitude, F.lit(0.0)),
+        block=F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude),
         sums={"rank": F.when(number.isNotNull(), F.col(count)).otherwise(0)},
     ).drop("_group")
 

@@ -27,7 +27,8 @@ from porchlight.operators.calls import (
     outcome,
     previous_calls,
 )
-from porchlight.operators.skew import running, splittable
+from porchlight.operators.skew import join_lookup, running
+from porchlight.sources.folders import stage
 from porchlight.sources.schemas import CALL_KEY, CAMPAIGN_DAY, LANE_KEY, RUN_KEY
 
 # Lower bounds of the latency histogram, in milliseconds.
@@ -103,25 +104,33 @@ def approx_latency_percentiles(attempts: DataFrame, accuracy: int) -> DataFrame:
     )
 
 
+def judged_batches(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each batch with its lane and whether it ``failed``: 1 if dropped, 0 if accepted, and null while unfinished."""
+    result = outcome(policy)
+    failed = F.when(result.isin(*DROPPED), 1).when(result.isin(*ACCEPTED), 0)
+    return stage(last_calls(attempts, *LANE_KEY, failed.alias("failed")).drop("attempt"), "judged-batches")
+
+
 def breaker_trips(
-    attempts: DataFrame,
-    rules: Mapping[str, BreakerRule] = BREAKER_RULES,
-    policy: RetryPolicy = DEFAULT_POLICY,
-    stretch_batches: int = STRETCH_BATCHES,
+    batches: DataFrame, rules: Mapping[str, BreakerRule] = BREAKER_RULES, stretch_batches: int = STRETCH_BATCHES
 ) -> DataFrame:
-    """The batch at which each rule would first have stopped each lane, and what the lane went on to do.
+    """From :func:`judged_batches`, where each rule would first have stopped each lane, and what came after.
 
     A long lane is numbered and scanned in stretches, so no task ever holds all of it.
     """
-    result = outcome(policy)
-    failed = F.when(result.isin(*DROPPED), 1).when(result.isin(*ACCEPTED), 0)
+    troubled = (
+        batches.where(F.col("failed") == 1)
+        .groupBy(LANE_KEY)
+        .count()
+        .where(F.col("count") >= min(rule.failures for rule in rules.values()))
+    )
     numbered = running(
-        last_calls(attempts, *LANE_KEY, failed.alias("failed")).dropna(subset="failed"),
+        join_lookup(batches.dropna(subset="failed"), troubled, LANE_KEY, "left_semi"),
         LANE_KEY,
         order=["batch_id"],
         block=F.call_function("div", F.col("batch_id"), F.lit(stretch_batches)),
         sums={"batches": F.lit(1), "successes": 1 - F.col("failed")},
-    ).where(F.col("batches_total") - F.col("successes_total") >= min(rule.failures for rule in rules.values()))
+    )
 
     # The end of each stretch is repeated as the lead-in of the next. There it sees too few failures, never too many.
     lead_in = max(rule.window for rule in rules.values()) - 1
@@ -174,9 +183,8 @@ def provider_outages(attempts: DataFrame, min_failures: int, min_failed_pct: int
         period_number(F.col("attempted_at"), MINUTE).alias("minute"),
         F.when(answer().isin(TRANSIENT_ERROR, EXCEPTION), F.col("campaign_id")).alias("failed_campaign"),
     )
-    cells = calls.groupBy("minute", "failed_campaign").agg(
-        F.count("*").alias("calls"), F.count("failed_campaign").alias("failed_calls")
-    )
+    counts = [F.count("*").alias("calls"), F.count("failed_campaign").alias("failed_calls")]
+    cells = stage(calls.groupBy("minute", "failed_campaign").agg(*counts), "calls-per-minute")
     totals = [F.sum("calls").alias("calls"), F.sum("failed_calls").alias("failed_calls")]
     failed = F.col("failed_calls")
     # Only one row per bad minute is left to merge: the calendar bounds that, whatever the size of the log.
@@ -189,7 +197,7 @@ def provider_outages(attempts: DataFrame, min_failures: int, min_failed_pct: int
         .select("outage", F.explode("minutes").alias("minute"))
     )
     return (
-        cells.join(splittable(outages), "minute")
+        join_lookup(cells, outages, ["minute"])
         .groupBy(F.col("outage.start").alias("started_at"), F.col("outage.end").alias("ended_at"))
         .agg(*totals, F.count_distinct("failed_campaign").alias("campaigns"))
     )

@@ -7,7 +7,7 @@ from porchlight.functions.messages import notice
 from porchlight.functions.times import seconds_between, week_start
 from porchlight.operators.calls import logged_totals
 from porchlight.operators.gate import DEFAULT_GATE, SizeGate
-from porchlight.operators.skew import splittable
+from porchlight.operators.skew import join_lookup
 from porchlight.sources.schemas import CAMPAIGN_DAY, RUN_KEY, TABLES
 
 # What a report says where its run has nothing to say.
@@ -50,11 +50,8 @@ def missing_reports(task_runs: DataFrame, attempts: DataFrame, reports: DataFram
         .agg(F.max_by(duration, "try_number").alias("elapsed_seconds"))
     )
     anonymous = reports.where(F.col("dag_run_id") == "").select(CAMPAIGN_DAY).distinct()
-    due = (
-        finished.join(reports.select(RUN_KEY).distinct(), RUN_KEY, "left_anti")
-        .join(logged_totals(attempts), RUN_KEY)
-        .join(splittable(anonymous), CAMPAIGN_DAY, "left_anti")
-    )
+    unreported = finished.join(reports.select(RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    due = join_lookup(unreported.join(logged_totals(attempts), RUN_KEY), anonymous, CAMPAIGN_DAY, "left_anti")
     return as_reports(due.withColumn("audience_count", F.col("total_sent") + F.col("total_failed")))
 
 
@@ -79,7 +76,7 @@ def with_baseline(runs: DataFrame, reports: DataFrame, history_days: int) -> Dat
         .agg(F.sum(audience).alias("audience"), F.count(audience).alias("reports"))
         .select(*CAMPAIGN_DAY, mean.alias("baseline"))
     )
-    return runs.join(baselines, CAMPAIGN_DAY, "left")
+    return join_lookup(runs, baselines, CAMPAIGN_DAY, "left")
 
 
 def audience_anomalies(reports: DataFrame, history_days: int, high: float, low: float) -> DataFrame:

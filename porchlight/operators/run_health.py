@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import MINUTE, seconds_between, time_on, whole_periods
-from porchlight.operators.calls import last_calls
-from porchlight.operators.provider_health import THREE_IN_A_ROW, breaker_trips
+from porchlight.operators.provider_health import THREE_IN_A_ROW, breaker_trips, judged_batches
 from porchlight.operators.reports import succeeded
 from porchlight.sources.schemas import CAMPAIGN_DAY, RUN_KEY
 
@@ -32,21 +31,23 @@ def run_metrics(reports: DataFrame, task_runs: DataFrame, attempts: DataFrame) -
         .withColumn("completion_of_audience", F.try_divide(sent, "audience_size"))
         .withColumn("completion_of_tried", F.try_divide(sent, sent + failed))
     )
-    timed = task_runs.dropna(subset=["started_at", "ended_at"])
-    per_task = timed.groupBy(*RUN_KEY, F.concat(F.lit("task_seconds:"), "task_id").alias("metric")).agg(
-        F.sum(seconds_between(F.col("started_at"), F.col("ended_at"))).alias("value")
+    task_seconds = F.sum(seconds_between(F.col("started_at"), F.col("ended_at")))
+    durations = (
+        task_runs.dropna(subset=["started_at", "ended_at"])
+        .groupingSets([RUN_KEY, [*RUN_KEY, "task_id"]], *RUN_KEY, "task_id")
+        .agg(F.when(F.grouping("task_id") == 0, task_seconds).otherwise(_run_seconds()).alias("value"))
+        .withColumn("metric", F.coalesce(F.concat(F.lit("task_seconds:"), "task_id"), F.lit("run_seconds")))
+        .select(*RUN_KEY, "metric", "value")
     )
-    spans = timed.groupBy(RUN_KEY).agg(_run_seconds().alias("run_seconds"))
-    tripped_lanes = breaker_trips(attempts, {"consecutive": THREE_IN_A_ROW}).select(*RUN_KEY, "lane")
+    batches = judged_batches(attempts)
+    tripped_lanes = breaker_trips(batches, {"consecutive": THREE_IN_A_ROW}).select(*RUN_KEY, "lane")
     trips = (
-        tripped_lanes.unionByName(last_calls(attempts, *RUN_KEY).select(RUN_KEY), allowMissingColumns=True)
+        tripped_lanes.unionByName(batches.select(RUN_KEY), allowMissingColumns=True)
         .groupBy(RUN_KEY)
         .agg(F.count("lane").cast("double").alias("breaker_trips"))
     )
-    metrics = per_task
-    for wide in (reported, spans, trips):
-        metrics = metrics.unionByName(wide.unpivot(RUN_KEY, None, "metric", "value"))
-    return metrics.where(F.col("value").isNotNull())
+    figures, counts = (wide.unpivot(RUN_KEY, None, "metric", "value") for wide in (reported, trips))
+    return figures.where(F.col("value").isNotNull()).unionByName(durations).unionByName(counts)
 
 
 def run_alerts(reports: DataFrame, task_runs: DataFrame, min_completion: float, time_limit: timedelta) -> DataFrame:

@@ -47,19 +47,20 @@ def filter_scores_for_run(scores: DataFrame, run_date: date, model_version: str
     return same_day if model_version is None else same_day.where(F.col("model_version") == model_version)
 
 
-def latest_scores(scores: DataFrame, key: Sequence[str] = tuple(SCORE_KEY)) -> DataFrame:
+def latest_scores(scores: DataFrame, key: Sequence[str] = tuple(SCORE_KEY), **aggregates: Column) -> DataFrame:
     """The newest ``probability`` per renter and model, or per day as well with ``DAILY_SCORE_KEY``.
 
     Ties go to the highest value. A newest score that is null or NaN gives null, whatever came before it.
-    Works on a stream too.
+    Further ``aggregates`` over the same rows become columns. Works on a stream too.
     """
+    aggregates = {"score_rows": F.count("*"), **aggregates}
     newest = F.max(F.struct("scored_at", probability().alias("probability")))
     return (
         scores.dropna(subset=[*SCORE_KEY, "scored_at"])
         .withColumn("score_date", score_date())
         .groupBy(*key)
-        .agg(newest.alias("newest"), F.count("*").alias("score_rows"))
-        .select(*key, "newest.probability", "newest.scored_at", "score_rows")
+        .agg(newest.alias("newest"), *(value.alias(name) for name, value in aggregates.items()))
+        .select(*key, "newest.probability", "newest.scored_at", *aggregates)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
 
     Spark applies the limit before the shuffle as well, so each input task ships one row per key at most.
@@ -17,24 +17,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows over all cores ahead of costly per-row work if they come from few files; many files need no shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+
+
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if a count shows them to be few; otherwise leave the join to a shuffle.
 
     ``no_larger_than`` is counted instead where it is cheaper and known to have at least as many rows.
     """
     counted = rows if no_larger_than is None else no_larger_than
-    if counted.offset(MAX_BROADCAST_ROWS).isEmpty():
-        return F.broadcast(rows)
-    return splittable(rows)
+    return F.broadcast(rows) if counted.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregated join side so that a hot key on the other side can be split over many tasks.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to one ``lookup`` row per key, in a shape that Spark can split.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and a side that was
-    just aggregated by the join key would go into the join without one.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after it
+    leans on the join's partitioning. A lookup just aggregated by the key, or a ``groupBy`` on the key afterwards,
+    would rule that out. Joining on the key's hash as well gives the join a partitioning of its own.
     """
-    return lookup.hint("rebalance")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
 def running(
@@ -50,10 +56,11 @@ def running(
 
     ``block`` cuts each key's rows into stretches and must never decrease along ``order``. The stretches are
     scanned in parallel, and only their one-row summaries pass through a window over the whole key. Each sum
-    ``name`` comes with ``name_total``, its final value for the key. Keys and blocks must not be null.
+    ``name`` comes with ``name_total``, its final value for the key. Keys must not be null.
     """
     sums, maxima = sums or {}, maxima or {}
-    blocked = rows.withColumn("_block", block)
+    # A block that cannot be null draws no filter from the join, so both uses of the rows can share their shuffles.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     stretch = ["_block", *key]
 
     blocks_of_key = Window.partitionBy(*key).orderBy("_block")

@@ -18,6 +18,12 @@ def audience_funnel(spark: SparkSession, data_dir: str, *, run_date: date = DEFA
     return audience_analysis.audience_funnel(stages)
 
 
+def audience_exclusions(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Tell for every renter who is not in the audience which rule was the first to leave them out."""
+    stages = audience_analysis.renter_stages(*read_audience_sources(spark, data_dir), run_date)
+    return audience_analysis.audience_exclusions(stages)
+
+
 def audience_changes(
     spark: SparkSession,
     data_dir: str,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.settings import DEFAULT_RUN_DATE
 from porchlight.sources.tables import read_audience_sources, read_table, read_tables
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
-from porchlight.streaming.live import replay
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
 from porchlight.streaming.progress import track_send_progress
+from porchlight.streaming.replay import replay
 from porchlight.streaming.targeting import track_audience, track_passing_scores
 
 
@@ -28,7 +28,8 @@ def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFA
     """Keep the coming run's audience up to date as site events arrive."""
     activity, profiles, suppressions = read_audience_sources(spark, data_dir)
     track = partial(track_audience, profiles=profiles, suppressions=suppressions, run_date=run_date)
-    return replay(activity, track).select("renter_id", "phone", "search_count", "days_since_login")
+    events = activity.select("renter_id", "event_type", "event_timestamp")
+    return replay(events, track).select("renter_id", "phone", "search_count", "days_since_login")
 
 
 def stream_passing_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, *, accuracy:
 
 def breaker_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a circuit breaker would have stopped each sender, and how much was tried afterwards."""
-    return provider_health.breaker_trips(read_table(spark, data_dir, "send_attempts"))
+    return provider_health.breaker_trips(provider_health.judged_batches(read_table(spark, data_dir, "send_attempts")))
 
 
 def retry_spikes(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.delivery import send
+from porchlight.operators import batching
 from porchlight.operators.audience import select_audience
-from porchlight.operators.batching import BATCH_SIZE, mark_already_sent, with_idempotency_keys
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE
 from porchlight.sources.appendable import Scope, sent_renters
 from porchlight.sources.store import Store
@@ -51,7 +51,7 @@ def exclude_already_sent(
     action = F.when(F.col("already_sent"), "skipped").otherwise("pending")
 
     def preview(scope: Scope) -> DataFrame:
-        marked = mark_already_sent(recipients, sent_renters(ledger, [campaign_id], run_date, scope))
+        marked = batching.mark_already_sent(recipients, sent_renters(ledger, [campaign_id], run_date, scope))
         return marked.select(F.lit(scope).alias("scope"), "renter_id", "phone", action.alias("action"))
 
     return reduce(DataFrame.unionByName, map(preview, get_args(Scope)))
@@ -63,14 +63,16 @@ def assign_batches(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     campaign_id: str = DEFAULT_CAMPAIGN,
-    batch_size: int = BATCH_SIZE,
+    batch_size: int = batching.BATCH_SIZE,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Cut the pending recipients into provider requests, store those, and tell each recipient's batch."""
     store = Store(spark, store_dir)
     recipients = read_recipients(spark, data_dir, run_date=run_date, campaign_id=campaign_id, store_dir=store.root.path)
     sent = load_sent_ledger(spark, data_dir, run_date=run_date, campaign_id=campaign_id)
-    batches = store.replace("staged_batches", send.plan_send(recipients, sent, batch_size).batches)
+    pending = batching.exclude_already_sent(recipients, sent)
+    lanes = {campaign_id: batching.lanes_needed(pending.count(), batch_size)}
+    batches = store.replace("staged_batches", batching.assign_batches(pending, lanes, batch_size))
     sized = batches.withColumn("batch_size", F.size("recipients"))
     return sized.select(F.inline("recipients"), "batch_id", "batch_size")
 
@@ -80,5 +82,5 @@ def idempotency_keys(
 ) -> DataFrame:
     """Give every recipient the deterministic keys with which the provider can drop repeated sends."""
     audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
-    keyed = with_idempotency_keys(audience.withColumn("campaign_id", F.lit(campaign_id)), run_date)
+    keyed = batching.with_idempotency_keys(audience.withColumn("campaign_id", F.lit(campaign_id)), run_date)
     return keyed.select("renter_id", "phone", "campaign_key", "daily_key")

@@ -1,12 +1,19 @@
-"""A Spark session for running the jobs from the command line."""
+"""The Spark session: making one, changing its settings for a while, and giving it several jobs at once."""
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The jobs give the same results in any session. These settings only make them cheaper to plan and quieter.
+# The jobs give the same results in any session. These settings only make them faster and quieter.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
@@ -18,3 +25,26 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     """The running session or a new one. Without ``master``, the one that ``spark-submit`` names is used."""
     builder = SparkSession.builder.appName("porchlight").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings within a block and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at the same time, so that the cluster is not idle between them; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

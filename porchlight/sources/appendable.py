@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self._is_checked = False
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. A missing table is empty; an unreadable one raises."""
@@ -36,24 +37,32 @@ class AppendTable:
         """Start the table as a copy of ``rows``, repeats included, unless it has data already."""
         if not self.folder.names():
             self.append(rows)
+            self._is_checked = True
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, which have distinct keys, that the table lacks. Repeating the call adds nothing."""
+    def insert_absent(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Add those of ``rows``, which have distinct keys, that the table lacks. Repeating the call adds nothing.
+
+        ``among`` is a condition that all ``rows`` meet; stored rows that do not are not even compared.
+        """
+        stored = self.read() if among is None else self.read().where(among)
         # Structs compare null fields as equal, which separate join columns would not.
         key = F.struct(*self.key)
-        stored = self.read().select(key.alias("stored_key")).distinct()
-        self.append(rows.join(stored, key == F.col("stored_key"), "left_anti"))
+        self.append(rows.join(stored.select(key.alias("stored_key")), key == F.col("stored_key"), "left_anti"))
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
         spark = self.folder.spark
         if not folders:
             return control_rows(spark, [], self.schema)
-        reader = spark.read.options(basePath=self.folder.path, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        paths = [folder.path for folder in folders]
         # Spark takes two scans of one path for the same data and reuses one for the other, even if files were added
         # between them. An option that differs keeps a "before" and an "after" apart in one plan.
-        stored = reader.option("listing", uuid.uuid4().hex).parquet(*(folder.path for folder in folders))
-        check_schema(self.folder.path, stored.schema, self.schema)
-        return stored.select(self.schema.names)
+        reader = spark.read.options(
+            basePath=self.folder.path, ignoreCorruptFiles=False, ignoreMissingFiles=False, listing=uuid.uuid4().hex
+        )
+        if not self._is_checked:
+            check_schema(self.folder.path, reader.parquet(*paths).schema, self.schema)
+            self._is_checked = True
+        return reader.schema(self.schema).parquet(*paths).select(self.schema.names)
 
 
 class Ledger(AppendTable):
@@ -101,7 +110,7 @@ def sent_renters(ledger: DataFrame, campaign_ids: Sequence[str], run_date: date,
     """
     entries = ledger.where(F.col("campaign_id").isin(list(campaign_ids)))
     if scope == "run_date":
-        entries = entries.where(F.col("run_date") == run_date)
-    elif scope != "campaign":
-        raise ValueError(f"scope must be 'run_date' or 'campaign', not {scope!r}")
-    return entries.select("campaign_id", "renter_id").distinct()
+        return entries.where(F.col("run_date") == run_date).select("campaign_id", "renter_id")
+    if scope == "campaign":
+        return entries.select("campaign_id", "renter_id").distinct()
+    raise ValueError(f"scope must be 'run_date' or 'campaign', not {scope!r}")

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.skew import first_per_key, join_lookup
 from porchlight.sources.folders import Folder
 from porchlight.sources.versions import Version, Versions, read_versions
 
@@ -53,10 +54,10 @@ class KeyedTable:
         rows = read_versions(versions, with_version=True)
         columns = [column for column in rows.columns if column not in ("live", "version")]
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = join_lookup(rows, matching, matching.columns, "left_semi")
         if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where(F.col("age") == 1)
+            # The sort looks at its first column before whole rows, and unlike a campaign id a hash rarely ties.
+            rows = first_per_key(rows, [F.xxhash64(*self.key), *self.key], [F.desc("version")])
         return rows.where("live").select(columns)
 
     def _current_versions(self) -> list[Version]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.values import is_finite, is_true
+from porchlight.operators.skew import spread
 
 # What follows the timestamp on an event line. C is a word, N digits, X digits with a decimal point, T any text.
 LAYOUTS = (
@@ -40,7 +41,7 @@ def parse_send_logs(files: DataFrame) -> DataFrame:
     an impossible time or number, keeps its text in ``line``.
     """
     lines = (
-        files.where(F.col("path").endswith(".log"))
+        spread(files.where(F.col("path").endswith(".log")), "path")
         .select("path", F.posexplode(F.split("content", "\n")).alias("offset", "line"))
         .where(F.col("line") != "")
         .withColumn("fields", F.split(_fields_of(F.col("line")), "\n"))

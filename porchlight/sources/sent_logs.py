@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.skew import spread
 from porchlight.sources.folders import Folder
 from porchlight.sources.schemas import CAMPAIGN_DAY, LEDGER_KEY
 from porchlight.sources.task_files import TaskFolder, map_in_tasks
@@ -40,7 +41,7 @@ def parse_sent_logs(files: DataFrame) -> DataFrame:
         lambda member: F.struct(member.key.alias("campaign_id"), _as_strings(member.value).alias("renter_ids")),
     )
     is_sound = F.forall("lists", lambda entry: F.forall(entry.renter_ids, lambda renter_id: renter_id.isNotNull()))
-    logs = files.where(F.col("path").endswith(".json"))
+    logs = spread(files.where(F.col("path").endswith(".json")), "path")
     for name, step in {"parsed": parsed, "members": members, "lists": lists}.items():
         logs = _with_column_once(logs, name, step)
     run_date = F.regexp_extract("path", _DATED_NAME, 1).try_cast("date")
@@ -118,11 +119,11 @@ def write_sent_logs(ledger: DataFrame, folder: Folder) -> None:
 
 def read_sent_logs(folder: Folder) -> DataFrame:
     """One row per file and key of a folder of logs, with the ids in file order. A malformed file raises."""
-    lists = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST", **_STRICT_JSON})
+    lists = F.from_json(F.col("content").cast("string"), "map<string, array<string>>", {"mode": "FAILFAST"})
     # Spark reports the name URI-encoded, on top of the encoding it was written with.
     file_name = F.url_decode(F.url_decode("_metadata.file_name"))
     return (
-        folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json")
+        folder.spark.read.load(folder.path, format="binaryFile", pathGlobFilter="*.json")
         .select(file_name.alias("file_name"), F.explode(lists).alias("campaign_id", "renter_ids"))
         .select("file_name", "campaign_id", F.size("renter_ids").cast("bigint").alias("renter_count"), "renter_ids")
     )
@@ -148,5 +149,6 @@ def _last_per_key(document: Column) -> Column:
 
 
 def _as_strings(value: Column) -> Column:
-    """A JSON array as strings, or null for any other shape. A plain cast would turn numbers into ids."""
-    return F.when(F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast("array<string>"))
+    """A JSON array as strings, or null for any other shape. Parsing alone would turn numbers into ids."""
+    is_string_array = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(is_string_array, F.from_json(F.to_json(value), "array<string>"))

@@ -1,10 +1,12 @@
 """The one place where a deployment keeps everything that its jobs write."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from porchlight.session import concurrently
 from porchlight.sources.appendable import AppendTable, Ledger
 from porchlight.sources.folders import Folder, scratch_folder
 from porchlight.sources.keyed import KeyedTable
@@ -54,7 +56,10 @@ class Store:
 def scratch_copy(spark: SparkSession, data_dir: str, with_reports: bool = True) -> Store:
     """A fresh store that starts from copies of the source folder's ledger and, if wanted, its run reports."""
     store = Store(spark)
-    store.ledger.seed(read_table(spark, data_dir, "sent_ledger"))
-    if with_reports:
-        store.reports.seed(read_table(spark, data_dir, "campaign_runs"))
+
+    def copy(name: str, table: AppendTable) -> None:
+        table.seed(read_table(spark, data_dir, name))
+
+    tables = {"sent_ledger": store.ledger} | ({"campaign_runs": store.reports} if with_reports else {})
+    concurrently(spark, *(partial(copy, name, table) for name, table in tables.items()))
     return store

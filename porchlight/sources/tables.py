@@ -1,12 +1,14 @@
 """The source tables, checked against their declared schemas as they are opened."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from porchlight.session import concurrently
 from porchlight.sources.folders import Folder
 from porchlight.sources.schemas import TABLES
 
@@ -14,6 +16,7 @@ from porchlight.sources.schemas import TABLES
 _READABLE_AS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
 # Partition columns that are passed on when a table has them, so that filters can skip whole folders.
 _PRUNING_COLUMNS = {"renter_activity": ("event_date", "date")}
+_AUDIENCE_SOURCES = ("renter_activity", "renter_profiles", "suppression_list")
 
 
 class SchemaError(ValueError):
@@ -58,18 +61,17 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_audience_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Activity, profiles and suppressions, in the order in which the audience operators take them."""
-    return read_tables(spark, data_dir, "renter_activity", "renter_profiles", "suppression_list")
+    return read_tables(spark, data_dir, *_AUDIENCE_SOURCES)
 
 
 def read_targeting_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The audience sources followed by the scores and the campaign configuration."""
-    scoring = read_tables(spark, data_dir, "renter_send_scores", "campaign_config")
-    return read_audience_sources(spark, data_dir) + scoring
+    return read_tables(spark, data_dir, *_AUDIENCE_SOURCES, "renter_send_scores", "campaign_config")
 
 
 def control_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -62,7 +62,9 @@ def track_error_rates(
     Calls without an answer are left out. All rules share the state of the longest window; a shorter rule counts
     the first minutes of it.
     """
-    answered = attempts.dropna(subset="status_code").withColumn("kind", answer())
+    answered = attempts.dropna(subset="status_code").select(
+        *CALL_KEY, "campaign_id", "attempted_at", answer().alias("kind")
+    )
     calls = _timed(answered, "attempted_at", max_lateness).dropDuplicates([*CALL_KEY, "event_time"])
 
     def figures(rule: RateRule) -> Column:
@@ -138,8 +140,9 @@ def track_sustained_breaches(
 
 
 def _timed(rows: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:
-    """Add ``event_time``, the same instant as a zoned timestamp, which is the only type that watermarks take."""
-    timed = rows.withColumn("event_time", F.timestamp_micros(period_number(F.col(time_column), MICROSECOND)))
+    """Replace a time by ``event_time``, the same instant as a zoned timestamp, the only type that watermarks take."""
+    event_time = F.timestamp_micros(period_number(F.col(time_column), MICROSECOND))
+    timed = rows.withColumn("event_time", event_time).drop(time_column)
     return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
 
 

@@ -1,24 +1,24 @@
 """A streaming aggregation together with the stored table that it keeps current."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from porchlight.session import session_settings
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
 
-# State grows with the number of keys, so it is kept on disk and only its changes are uploaded with each batch.
+# State grows with the number of keys, so unless the session says otherwise it is kept on disk, only its changes are
+# uploaded with each batch, and no extra read per write is spent on counting its rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-REPLAY_INCREMENTS = 3
 
 
 class LiveTable:
@@ -41,56 +41,28 @@ class LiveTable:
         self._updates = updates
         self._apply = apply
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start, or go on from the checkpoint. ``trigger`` is that of ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start, or go on from the checkpoint. ``trigger`` is that of ``DataStreamWriter.trigger``.
+
+        ``state_partitions``, by default the session's shuffle partitions, is fixed by the very first start.
+        """
+        spark = self._updates.sparkSession
+        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self._updates.writeStream.outputMode("update")
             .option("checkpointLocation", self._checkpoint.path)
             .foreachBatch(lambda changed, batch_number: self._apply(self._table, changed))
         )
-        with _default_settings(self._updates.sparkSession, STATE_SETTINGS):
+        # A query copies the session's settings as it starts, so they need to hold only that long.
+        with session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
         return self._table.read()
-
-
-def replay(
-    history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], increments: int = REPLAY_INCREMENTS
-) -> DataFrame:
-    """Run a stored table through a live job, in a scratch store, and return the job's table at the end.
-
-    Rows are dealt into increments by hash, so they arrive far out of order. The job stops after each increment and
-    takes up the next from its checkpoint, just as it does when a scheduler starts it now and then.
-    """
-    store = Store(history.sparkSession)
-    waiting, arrived = store.root / "waiting", (store.root / "arrived").create()
-    dealt = history.withColumn("increment", F.pmod(F.xxhash64(*history.columns), increments))
-    dealt.write.partitionBy("increment").parquet(waiting.path)
-    if not waiting.names():
-        (waiting / "increment=0").write(history)
-
-    files = history.sparkSession.readStream.schema(history.schema).option("recursiveFileLookup", True)
-    live = track(files.parquet(arrived.path), store)
-    for name in waiting.names():
-        (waiting / name).move_to(arrived / name)
-        live.catch_up()
-    return live.read()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open for as long as it takes a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

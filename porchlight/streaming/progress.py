@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.responses import RetryPolicy
 from porchlight.operators.calls import ACCEPTED, DEFAULT_POLICY, DROPPED, outcome
 from porchlight.operators.provider_health import THREE_IN_A_ROW
-from porchlight.operators.skew import splittable
+from porchlight.operators.skew import join_lookup
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import LANE_KEY
 from porchlight.sources.store import Store
@@ -38,7 +38,7 @@ def track_send_progress(
 
     def apply(table: KeyedTable, changed: DataFrame) -> None:
         touched = batches.upsert(changed, keep=F.col("outcome").isNotNull()).select(LANE_KEY).distinct()
-        lanes = touched.join(lane_progress(batches.read(matching=splittable(touched)), max_streak), LANE_KEY, "left")
+        lanes = touched.join(lane_progress(batches.read(matching=touched), max_streak), LANE_KEY, "left")
         table.upsert(lanes, keep=F.col("last_call_at").isNotNull())
 
     return LiveTable(store, "send_progress", LANE_KEY, placements, apply)
@@ -54,8 +54,7 @@ def lane_progress(batches: DataFrame, max_streak: int) -> DataFrame:
         F.max("attempted_at").alias("last_call_at"),
     )
     streaks = (
-        batches.where(failed)
-        .join(splittable(lanes), LANE_KEY)
+        join_lookup(batches.where(failed), lanes, LANE_KEY)
         .where(F.col("last_accepted").isNull() | (F.col("batch_id") > F.col("last_accepted")))
         .groupBy(LANE_KEY)
         .agg(F.count("*").alias("failure_streak"))

@@ -15,7 +15,7 @@ from porchlight.operators.audience import (
     join_profiles_activity,
     project_audience,
 )
-from porchlight.operators.scores import DAILY_SCORE_KEY, latest_scores
+from porchlight.operators.scores import DAILY_SCORE_KEY, latest_scores, probability
 from porchlight.operators.skew import broadcast_if_small
 from porchlight.operators.targeting import passes_threshold
 from porchlight.sources.keyed import KeyedTable
@@ -48,6 +48,11 @@ def track_passing_scores(scores: DataFrame, store: Store, config: DataFrame) ->
     """Per campaign and day, the renters whose newest score passes. A newer score that does not removes them."""
     key = ["campaign_id", "score_date", "renter_id"]
     passing = F.when(passes_threshold(), F.col("probability")).alias("probability")
-    current = latest_scores(scores, DAILY_SCORE_KEY).join(broadcast_if_small(config), "model_version")
+    # A renter none of whose scores has ever passed cannot be in the table, so there is nothing to remove.
+    current = (
+        latest_scores(scores, DAILY_SCORE_KEY, highest=F.max(probability()))
+        .join(broadcast_if_small(config), "model_version")
+        .where(F.col("highest") >= F.col("score_threshold"))
+    )
     apply = partial(KeyedTable.upsert, keep=F.col("probability").isNotNull())
     return LiveTable(store, "passing_scores", key, current.select(*key, passing, "scored_at"), apply)

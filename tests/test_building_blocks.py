@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.components import component_roots
 from porchlight.operators.percentiles import interpolated_percentile, nearest_rank_percentile, with_ranks
-from porchlight.operators.provider_health import breaker_trips
+from porchlight.operators.provider_health import breaker_trips, judged_batches
 from porchlight.operators.skew import running
 from porchlight.plans.sql import statement
 from porchlight.sources.tables import control_rows, read_table
@@ -80,5 +80,5 @@ def test_breaker_trips_do_not_depend_on_where_a_lane_is_cut(spark, tmp_path, str
         status_code = draw.choice([400, 400, 503]) if draw.random() < lane / 50 else 200
         calls.append(run | {"lane": lane, "batch_id": batch_id, "attempt": 0, "status_code": status_code})
     data_dir = write_tables(tmp_path, send_attempts=calls)
-    trips = breaker_trips(read_table(spark, data_dir, "send_attempts"), stretch_batches=stretch_batches)
+    trips = breaker_trips(judged_batches(read_table(spark, data_dir, "send_attempts")), stretch_batches=stretch_batches)
     assert_matches_sql(trips, statement("breaker_trips"), data_dir)

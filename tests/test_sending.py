@@ -17,8 +17,9 @@ from porchlight.delivery.options import Delivery, Probing
 from porchlight.delivery.provider import Response
 from porchlight.delivery.send import resend_batches, send_campaigns
 from porchlight.operators import calls
-from porchlight.operators.provider_health import THREE_IN_A_ROW, BreakerRule, breaker_trips
+from porchlight.operators.provider_health import THREE_IN_A_ROW, BreakerRule, breaker_trips, judged_batches
 from porchlight.sources.snapshots import MissingSnapshotError
+from porchlight.sources.task_files import TaskFolder
 from tests.support import RUN_DATE, rows_of, table, values_of
 
 
@@ -190,6 +191,19 @@ def test_a_lost_task_repeats_only_the_batch_in_flight(store, witness):
     assert call_log(outcomes).count() == 150
 
 
+def test_a_try_that_was_given_up_for_lost_stops_once_another_takes_over(tmp_path):
+    folder = TaskFolder(tmp_path.as_uri())
+    stale = Journal(folder, sender=0, task_id=7)
+    assert stale.advance(batch_id=1) is None
+    stale.record({"batch_id": 1, "outcome": "sent"})
+
+    current, slow_to_start = Journal(folder, sender=0, task_id=12), Journal(folder, sender=0, task_id=9)
+    assert current.advance(batch_id=1) == {"batch_id": 1, "outcome": "sent"}
+    for journal in (stale, slow_to_start):
+        with pytest.raises(RuntimeError, match="taken over"):
+            journal.advance(batch_id=2)
+
+
 def test_a_killed_job_is_resumed_from_its_receipts(store, witness):
     save_audience(store, 500)
     with pytest.raises(Exception, match="KeyboardInterrupt"):
@@ -237,7 +251,7 @@ def test_a_breaker_stops_where_the_audit_says_it_would(store, witness, rule, ans
     assert len(witness.calls) == last_tried + 1
     assert result.totals["spring"][:3] == (sent, len(answers) - sent, 0) and result.totals["spring"].breaker_open
     assert len(ledger_ids(store)) == sent
-    audited = breaker_trips(call_log(result.outcomes), {"rule": rule})
+    audited = breaker_trips(judged_batches(call_log(result.outcomes)), {"rule": rule})
     assert values_of(audited, "batch_id") == values_of(result.outcomes.where("opened_breaker"), "batch_id")
 
 

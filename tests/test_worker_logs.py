@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from porchlight.plans.audits.duplicates import cross_worker_double_sends
 from porchlight.plans.ingest import worker_logs
+from porchlight.session import session_settings
 from porchlight.sources.folders import Folder
 from porchlight.sources.send_logs import FIELDS, LAYOUTS
 from porchlight.sources.sent_logs import write_sent_logs
-from tests.support import RUN_DATE, assert_same_rows, rows_of, session_settings, stored_rows, values_of
+from tests.support import RUN_DATE, assert_same_rows, rows_of, stored_rows, values_of
 
 
 def lists_in(content: str | None) -> dict | None:
