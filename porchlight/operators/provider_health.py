@@ -33,7 +33,7 @@ from porchlight.sources.schemas import CALL_KEY, CAMPAIGN_DAY, LANE_KEY, RUN_KEY
 
 # Lower bounds of the latency histogram, in milliseconds.
 LATENCY_BUCKETS_MS = (0, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
-# The most batches of one lane that a single task looks at when replaying a breaker.
+# How many consecutive batches of one lane a single task looks at.
 STRETCH_BATCHES = 65_536
 
 
@@ -104,6 +104,11 @@ def approx_latency_percentiles(attempts: DataFrame, accuracy: int) -> DataFrame:
     )
 
 
+def stretch_of_batch(width: int = STRETCH_BATCHES) -> Column:
+    """Cuts a lane into consecutive stretches of ids. Ids are distinct, so the width bounds a stretch's size."""
+    return F.call_function("div", F.col("batch_id"), F.lit(width))
+
+
 def judged_batches(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each batch with its lane and whether it ``failed``: 1 if dropped, 0 if accepted, and null while unfinished."""
     result = outcome(policy)
@@ -128,7 +133,7 @@ def breaker_trips(
         join_lookup(batches.dropna(subset="failed"), troubled, LANE_KEY, "left_semi"),
         LANE_KEY,
         order=["batch_id"],
-        block=F.call_function("div", F.col("batch_id"), F.lit(stretch_batches)),
+        block=stretch_of_batch(stretch_batches),
         sums={"batches": F.lit(1), "successes": 1 - F.col("failed")},
     )
 

@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None)
     ``no_larger_than`` is counted instead where it is cheaper and known to have at least as many rows.
     """
     counted = rows if no_larger_than is None else no_larger_than
-    return F.broadcast(rows) if counted.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
+    return F.broadcast(rows) if counted.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,18 +3,18 @@
 import json
 import uuid
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.campaign import run_campaign
 from porchlight.delivery.dispatch import call_log, recipient_outcomes
-from porchlight.delivery.options import Probing, rehearsal
-from porchlight.delivery.provider import Answer, Batch, Response
+from porchlight.delivery.options import Delivery, Probing, rehearsal
+from porchlight.delivery.provider import Batch, Response
 from porchlight.delivery.send import read_recipients, resend_batches, send_campaigns
 from porchlight.operators.audience import select_audience
-from porchlight.operators.batching import BATCH_SIZE, mark_already_sent
+from porchlight.operators.batching import BATCH_SIZE, lanes_needed, mark_already_sent
 from porchlight.operators.calls import batches_to_resend, send_events
 from porchlight.operators.provider_health import THREE_IN_A_ROW
 from porchlight.plans.rehearsals.dry_runs import TOTALS
@@ -35,12 +35,30 @@ MIXED_ANSWERS = ([200], [Response(429, {"Retry-After": "2"}), 200], [400], [503]
 FLAPPING_ANSWERS = ([200], [200], [200], [503], [503], [503], [503])
 
 _RECIPIENT = ["campaign_id", "renter_id"]
+_CRASH_MARKER = "_CRASHED"
 
 
 class SenderKilled(BaseException):
     """Stands in for a sender's process dying: no retry loop catches it, so the task and the job fail."""
 
 
+class RecordingProvider:
+    """Accepts every batch and writes it down. With ``crash_after``, all senders die once one has sent that many."""
+
+    def __init__(self, record_uri: str, crash_after: int | None = None) -> None:
+        self._record = TaskFolder(record_uri)
+        self._crash_after = crash_after
+        self._accepted = 0
+
+    def send_batch(self, campaign_id: str, recipients: Batch) -> Response:
+        if self._crash_after and (self._accepted == self._crash_after or self._record.has(_CRASH_MARKER)):
+            self._record.replace(_CRASH_MARKER, [])
+            raise SenderKilled
+        self._record.replace(f"{uuid.uuid4().hex}.json", [json.dumps(recipients)])
+        self._accepted += 1
+        return Response(200)
+
+
 def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Send the audience under three campaigns that meet a flaky, a broken and a refusing provider.
 
@@ -65,31 +83,24 @@ def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date
 def drill_crash_and_resume(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Kill a send before its end, restart it from stored state alone, and count the messages each renter got.
+    """Kill a send midway, restart it from stored state alone, and count the messages each renter got.
 
     The provider keeps its own record of what it accepted, so ``messages`` does not rely on our receipts.
     """
     store, recipients = _prepare_send(spark, data_dir, [campaign_id], run_date)
-    pending, last_renter = recipients.where(~F.col("already_sent")).agg(F.count("*"), F.max("renter_id")).first()
+    pending = recipients.where(~F.col("already_sent")).count()
     accepted = (store.root / "accepted_by_provider").create()
-    accepted_uri = accepted.uri
-
-    def accept(campaign_id: str, batch: Batch) -> list[Answer]:
-        TaskFolder(accepted_uri).replace(f"{uuid.uuid4().hex}.json", [json.dumps(batch)])
-        return [200]
-
-    def die_before_the_end(campaign_id: str, batch: Batch) -> list[Answer]:
-        # Lanes go out in renter order, so this batch is the last of its lane and others are recorded before it.
-        is_fatal = pending > BATCH_SIZE and batch[-1]["renter_id"] == last_renter
-        return [SenderKilled()] if is_fatal else accept(campaign_id, batch)
-
+    # With no more senders than full lanes, one of them is sure to get further than half an even share of batches.
+    senders = lanes_needed(pending)
+    crashing = partial(RecordingProvider, accepted.uri, crash_after=max(1, pending // BATCH_SIZE // senders // 2))
     try:
-        send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal(die_before_the_end))
-    except Exception as failure:
-        if SenderKilled.__name__ not in str(failure):
+        send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, Delivery(crashing, senders=senders))
+    except Exception:
+        if not (accepted / _CRASH_MARKER).exists():
             raise
-    restarted = Store(spark, store.root.path)
-    outcomes = send_campaigns(restarted, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal(accept)).outcomes
+
+    restarted, healthy = Store(spark, store.root.path), Delivery(partial(RecordingProvider, accepted.uri))
+    outcomes = send_campaigns(restarted, [campaign_id], run_date, DEFAULT_RUN_ID, healthy).outcomes
 
     sightings = {
         "sent_before": recipients.where("already_sent"),

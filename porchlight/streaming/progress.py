@@ -1,12 +1,12 @@
 """How far each sender has come, from a call log that arrives late and repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import RetryPolicy
+from porchlight.functions.values import is_true, sum_if
 from porchlight.operators.calls import ACCEPTED, DEFAULT_POLICY, DROPPED, outcome
-from porchlight.operators.provider_health import THREE_IN_A_ROW
-from porchlight.operators.skew import join_lookup
+from porchlight.operators.provider_health import THREE_IN_A_ROW, stretch_of_batch
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import LANE_KEY
 from porchlight.sources.store import Store
@@ -38,30 +38,39 @@ def track_send_progress(
 
     def apply(table: KeyedTable, changed: DataFrame) -> None:
         touched = batches.upsert(changed, keep=F.col("outcome").isNotNull()).select(LANE_KEY).distinct()
-        lanes = touched.join(lane_progress(batches.read(matching=touched), max_streak), LANE_KEY, "left")
-        table.upsert(lanes, keep=F.col("last_call_at").isNotNull())
+        # The bare lanes go in too, so that one whose batches have all moved away comes out empty and is deleted.
+        current = batches.read(matching=touched).unionByName(touched, allowMissingColumns=True)
+        table.upsert(lane_progress(current, max_streak), keep=F.col("last_call_at").isNotNull())
 
     return LiveTable(store, "send_progress", LANE_KEY, placements, apply)
 
 
 def lane_progress(batches: DataFrame, max_streak: int) -> DataFrame:
-    """Sum up batches, each with its lane, ``outcome`` and last ``attempted_at``, per lane."""
+    """Sum up batches, each with its lane, ``outcome`` and last ``attempted_at``, per lane.
+
+    A lane is first reduced in stretches of batch ids, each of which knows its own trailing failures.
+    """
+    batch_id = F.col("batch_id")
     accepted, failed = F.col("outcome").isin(*ACCEPTED), F.col("outcome").isin(*DROPPED)
     counts = {"accepted_batches": accepted, "failed_batches": failed, "open_batches": ~accepted & ~failed}
-    lanes = batches.groupBy(LANE_KEY).agg(
+    stretches = batches.groupBy(*LANE_KEY, stretch_of_batch().alias("stretch")).agg(
         *(F.count_if(state).alias(name) for name, state in counts.items()),
-        F.max(F.when(accepted, F.col("batch_id"))).alias("last_accepted"),
+        F.max(F.when(accepted, batch_id)).alias("last_accepted"),
+        F.collect_list(F.when(failed, batch_id)).alias("failed_ids"),
         F.max("attempted_at").alias("last_call_at"),
     )
-    streaks = (
-        join_lookup(batches.where(failed), lanes, LANE_KEY)
-        .where(F.col("last_accepted").isNull() | (F.col("batch_id") > F.col("last_accepted")))
-        .groupBy(LANE_KEY)
-        .agg(F.count("*").alias("failure_streak"))
-    )
-    breaker_due = (F.col("failure_streak") >= max_streak).alias("breaker_due")
+    trailing = F.size(F.filter("failed_ids", lambda failed_id: ~is_true(failed_id < F.col("last_accepted"))))
+    good_stretch = F.when(F.col("accepted_batches") > 0, F.col("stretch"))
+    streak = sum_if(~is_true(F.col("stretch") < F.col("last_good_stretch")), F.col("trailing"))
     return (
-        lanes.join(streaks, LANE_KEY, "left")
-        .fillna(0, ["failure_streak"])
-        .select(*LANE_KEY, *counts, "failure_streak", breaker_due, "last_call_at")
+        stretches.withColumn("trailing", trailing)
+        .drop("failed_ids")
+        .withColumn("last_good_stretch", F.max(good_stretch).over(Window.partitionBy(LANE_KEY)))
+        .groupBy(LANE_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            streak.alias("failure_streak"),
+            (streak >= max_streak).alias("breaker_due"),
+            F.max("last_call_at").alias("last_call_at"),
+        )
     )

@@ -127,5 +127,6 @@ def test_learned_scores_predict_the_held_out_fortnight_without_seeing_it(spark,
 
 def test_a_history_without_conversions_gives_low_scores(spark, tmp_path):
     activity = [{"renter_id": "r1", "event_type": "search", "event_timestamp": at("03-01")}]
-    data_dir = write_tables(tmp_path, renter_activity=activity, renter_profiles=[{"renter_id": r} for r in ("r1", "r2")])
+    profiles = [{"renter_id": "r1"}, {"renter_id": "r2"}]
+    data_dir = write_tables(tmp_path, renter_activity=activity, renter_profiles=profiles)
     assert values_of(conversion_model_scores(spark, data_dir), "predicted_conversion_probability") == [0, 0]

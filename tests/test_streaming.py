@@ -33,8 +33,9 @@ def feed(spark, store, tmp_path):
     return arrive
 
 
-def callback(message_id, status, time, **labels):
-    return {"message_id": message_id, "campaign_id": "c", "status": status, "occurred_at": at(f"04-25 {time}"), **labels}
+def callback(message_id, status, time, renter_id=None):
+    labels = {"message_id": message_id, "campaign_id": "c", "renter_id": renter_id}
+    return labels | {"status": status, "occurred_at": at(f"04-25 {time}")}
 
 
 def call(batch_id, attempt, status_code, time="05:00", lane=0):
