@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import seconds_between
+from porchlight.functions.values import sum_if
 from porchlight.operators.percentiles import interpolated_percentile, with_ranks
 from porchlight.sources.folders import stage
 from porchlight.sources.schemas import CAMPAIGN_DAY, LEDGER_KEY
@@ -74,31 +75,33 @@ def duplicate_sends(callbacks: DataFrame) -> DataFrame:
     )
 
 
-def ledger_differences(ledger: DataFrame, callbacks: DataFrame) -> DataFrame:
-    """The entries that do not have exactly one message and one ledger row, with a ``label`` from ``DIFFERENCES``."""
+def label_entries(ledger: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """Label every entry that the ledger or the provider knows as 'matched' or with one of ``DIFFERENCES``.
+
+    An entry that differs keeps its own row. Matches, the great majority, become one count of ``entries`` per
+    campaign day, without a renter.
+    """
     handled = callbacks.where(is_attributable()).select(*LEDGER_KEY, "message_id").distinct()
-    messages, in_ledger = F.col("messages"), F.col("in_ledger")
-    label = F.when(messages > 1, "duplicated").when(messages == 0, "ledger_only").when(~in_ledger, "provider_only")
     # Ledger rows are the ones without a message id, so one aggregation does the work of a full outer join.
+    messages, in_ledger = F.count("message_id"), F.bool_or(F.col("message_id").isNull())
+    label = F.when(messages > 1, "duplicated").when(messages == 0, "ledger_only").when(in_ledger, "matched")
     return (
         handled.unionByName(ledger, allowMissingColumns=True)
         .groupBy(LEDGER_KEY)
-        .agg(F.count("message_id").alias("messages"), F.bool_or(F.col("message_id").isNull()).alias("in_ledger"))
-        .withColumn("label", label)
-        .dropna(subset="label")
+        .agg(label.otherwise("provider_only").alias("label"))
+        .groupBy(*CAMPAIGN_DAY, F.when(F.col("label") != "matched", F.col("renter_id")).alias("renter_id"), "label")
+        .agg(F.count("*").alias("entries"))
     )
 
 
-def reconciliation_summary(ledger: DataFrame, differences: DataFrame, tolerance: int) -> DataFrame:
-    """Each campaign day's matches and :func:`ledger_differences` by label, with an ``alert`` above the tolerance."""
-    label = F.col("label")
+def reconciliation_summary(labelled: DataFrame, tolerance: int) -> DataFrame:
+    """From :func:`label_entries`, each campaign day's entries by label, with an ``alert`` above the tolerance."""
+    label, entries = F.col("label"), F.col("entries")
     return (
-        differences.unionByName(ledger, allowMissingColumns=True)
-        .groupBy(CAMPAIGN_DAY)
+        labelled.groupBy(CAMPAIGN_DAY)
         .agg(
-            (F.count_if(label.isNull()) - F.count_if("in_ledger")).alias("matched"),
-            *(F.count_if(label == name).alias(name) for name in DIFFERENCES),
-            F.count(label).alias("differences"),
+            *(sum_if(label == name, entries).alias(name) for name in ("matched", *DIFFERENCES)),
+            sum_if(label != "matched", entries).alias("differences"),
         )
         .withColumn("alert", F.col("differences") > tolerance)
     )

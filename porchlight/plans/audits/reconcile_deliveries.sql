@@ -8,5 +8,5 @@ SELECT campaign_id, run_date,
        count(*) FILTER (messages = 1 AND recorded IS NULL) AS provider_only,
        count(*) FILTER (messages > 1) AS duplicated,
        ledger_only + provider_only + duplicated AS differences, differences > 0 AS alert
-FROM (SELECT *, true AS recorded FROM sent_ledger) FULL JOIN handled USING (campaign_id, run_date, renter_id)
+FROM (SELECT *, true AS recorded FROM {{ledger_entries}}) FULL JOIN handled USING (campaign_id, run_date, renter_id)
 GROUP BY campaign_id, run_date

@@ -8,8 +8,8 @@ credited AS (
     WHERE event_timestamp >= run_date + INTERVAL 5 HOUR AND event_timestamp < run_date + INTERVAL '7 days 5 hours'
     ORDER BY conversion, run_date DESC, campaign_id
 )
-SELECT campaign_id, run_date, count(DISTINCT renter_id) AS recipients, count(conversion) AS conversions,
-       count(DISTINCT renter_id) FILTER (conversion IS NOT NULL) AS converters,
+SELECT campaign_id, run_date, recipients, count(conversion) AS conversions, count(DISTINCT renter_id) AS converters,
        converters / recipients AS conversion_rate
-FROM sent_ledger LEFT JOIN credited USING (campaign_id, run_date, renter_id)
-GROUP BY campaign_id, run_date
+FROM (SELECT campaign_id, run_date, count(*) AS recipients FROM sent_ledger GROUP BY ALL)
+LEFT JOIN credited USING (campaign_id, run_date)
+GROUP BY campaign_id, run_date, recipients

@@ -1,7 +1,7 @@
-SELECT *, false AS added FROM sent_ledger
+SELECT *, false AS added FROM {{ledger_entries}}
 UNION ALL
 SELECT *, true FROM (
     SELECT campaign_id, run_date, renter_id FROM provider_deliveries
     WHERE status = 'accepted' AND run_date IS NOT NULL AND renter_id IS NOT NULL
-    EXCEPT FROM sent_ledger
+    EXCEPT FROM {{ledger_entries}}
 )

@@ -24,13 +24,12 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     """Merge the messages that the provider accepted into the stored ledger and return it, marking what was added."""
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")
     ledger = Store(spark, store_dir).ledger
-    ledger.seed(known)
-    receipts = accepted_entries(callbacks)
+    ledger.record(known)
+    before, receipts = ledger.read(), accepted_entries(callbacks)
     ledger.record(receipts)
     # Receipts come at least once, so the merge has to take the same ones again and add nothing.
     ledger.record(receipts)
-    marked = ledger.read().join(known.withColumn("added", F.lit(False)), LEDGER_KEY, "left")
-    return marked.fillna({"added": True})
+    return ledger.read().join(before.withColumn("added", F.lit(False)), LEDGER_KEY, "left").fillna({"added": True})
 
 
 def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

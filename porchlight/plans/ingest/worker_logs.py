@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from porchlight.sources import send_logs, sent_logs
 from porchlight.sources.folders import Folder, scratch_folder, stage
-from porchlight.sources.schemas import LEDGER_KEY
 from porchlight.sources.store import Store
 from porchlight.sources.tables import read_table, read_tables
 
@@ -30,13 +29,7 @@ def import_sent_logs(spark: SparkSession, data_dir: str, *, store_dir: str | Non
         logger.warning("%d corrupt sent logs are quarantined under %s and not imported", corrupt, store.root.path)
 
     store.ledger.seed(known)
-    entries = (
-        sent_logs.listed_entries(logs)
-        .groupBy(LEDGER_KEY)
-        .agg(F.count("*").alias("files"))
-        .join(store.ledger.read().withColumn("already_known", F.lit(True)), LEDGER_KEY, "left")
-        .fillna({"already_known": False})
-    )
+    entries = sent_logs.compare_with_ledger(sent_logs.listed_entries(logs), store.ledger.read())
     imported = store.replace("imported_sent_logs", entries)
     store.ledger.append(imported.where(~F.col("already_known")))
     return imported

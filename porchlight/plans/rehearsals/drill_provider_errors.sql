@@ -5,4 +5,4 @@ WITH recipients AS (
 )
 SELECT campaign_id, renter_id, if(run_date IS NULL, result, 'skipped') AS outcome,
        if(run_date IS NULL, calls_needed, 0) AS calls, outcome <> 'failed' AS in_ledger
-FROM recipients LEFT JOIN (FROM sent_ledger WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)
+FROM recipients LEFT JOIN (FROM {{ledger_entries}} WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)

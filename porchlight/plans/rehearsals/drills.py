@@ -18,6 +18,7 @@ from porchlight.operators.batching import BATCH_SIZE, lanes_needed, mark_already
 from porchlight.operators.calls import batches_to_resend, send_events
 from porchlight.operators.provider_health import THREE_IN_A_ROW
 from porchlight.plans.rehearsals.dry_runs import TOTALS
+from porchlight.session import concurrently
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE, DEFAULT_RUN_ID
 from porchlight.sources.store import Store, scratch_copy
 from porchlight.sources.tables import read_audience_sources, read_table
@@ -209,10 +210,14 @@ def _prepare_send(
     spark: SparkSession, data_dir: str, campaign_ids: list[str], run_date: date
 ) -> tuple[Store, DataFrame]:
     """A scratch store with the day's audience saved for each campaign, and the recipients as they stand before."""
-    store = scratch_copy(spark, data_dir, with_reports=False)
-    audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
-    for campaign_id in campaign_ids:
-        audience = store.snapshots.save(audience, campaign_id, run_date)
+    store = Store(spark)
+
+    def save_audiences() -> None:
+        audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
+        for campaign_id in campaign_ids:
+            audience = store.snapshots.save(audience, campaign_id, run_date)
+
+    concurrently(spark, save_audiences, lambda: store.ledger.record(read_table(spark, data_dir, "sent_ledger")))
     recipients = read_recipients(store, campaign_ids, run_date)
     return store, mark_already_sent(recipients, store.ledger.already_sent(campaign_ids, run_date))
 

@@ -13,7 +13,7 @@ modes AS (
 members AS (
     SELECT campaign_id, renter_id, run_date AS sent_on
     FROM {{base_audiences}} JOIN modes USING (campaign_id) LEFT JOIN latest USING (renter_id, model_version)
-    LEFT JOIN (FROM sent_ledger WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)
+    LEFT JOIN (FROM {{ledger_entries}} WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)
     WHERE mode = 'send_unfiltered' OR mode = 'scored' AND probability >= score_threshold
 ),
 gated AS (

@@ -1 +1,3 @@
-SELECT campaign_id, renter_id FROM sent_ledger WHERE campaign_id = 'reactivation_sms' AND run_date = DATE '2024-04-25'
+SELECT campaign_id, renter_id
+FROM {{ledger_entries}}
+WHERE campaign_id = 'reactivation_sms' AND run_date = DATE '2024-04-25'

@@ -76,6 +76,16 @@ def listed_entries(logs: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_ledger(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """From :func:`listed_entries`, each entry once: how many ``files`` list it and whether it is ``already_known``."""
+    return (
+        entries.unionByName(ledger, allowMissingColumns=True)
+        .groupBy(LEDGER_KEY)
+        .agg(F.count("host").alias("files"), F.bool_or(F.col("host").isNull()).alias("already_known"))
+        .where(F.col("files") > 0)
+    )
+
+
 def cross_worker_double_sends(entries: DataFrame) -> DataFrame:
     """From :func:`listed_entries`, the entries that the logs of several hosts each claim to have sent."""
     return (

@@ -1,7 +1,6 @@
 """The one place where a deployment keeps everything that its jobs write."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,13 +52,12 @@ class Store:
         return KeyedTable(self.root / name, key)
 
 
-def scratch_copy(spark: SparkSession, data_dir: str, with_reports: bool = True) -> Store:
-    """A fresh store that starts from copies of the source folder's ledger and, if wanted, its run reports."""
+def scratch_copy(spark: SparkSession, data_dir: str) -> Store:
+    """A fresh store that starts from exact copies of the source folder's ledger and run reports."""
     store = Store(spark)
-
-    def copy(name: str, table: AppendTable) -> None:
-        table.seed(read_table(spark, data_dir, name))
-
-    tables = {"sent_ledger": store.ledger} | ({"campaign_runs": store.reports} if with_reports else {})
-    concurrently(spark, *(partial(copy, name, table) for name, table in tables.items()))
+    concurrently(
+        spark,
+        lambda: store.ledger.seed(read_table(spark, data_dir, "sent_ledger")),
+        lambda: store.reports.seed(read_table(spark, data_dir, "campaign_runs")),
+    )
     return store

@@ -82,7 +82,7 @@ LOG_TIMES = ["2024-03-10T02:30:00.123"] * 6 + ["2024-02-30T05:00:00.000", " 2024
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all source tables. They keep the tables' uniqueness and not-null guarantees and nothing else."""
+    """Rows for all source tables. Required columns are filled and rows with one key are copies; no more."""
     return _Generator(seed).tables()
 
 
@@ -95,7 +95,7 @@ class _Generator(random.Random):
             "suppression_list": self.with_repeats(self.suppression() for _ in range(40)),
             "renter_send_scores": self.with_repeats(self.score() for _ in range(4000)),
             "campaign_config": list(self.config()),
-            "sent_ledger": self.unique((self.entry() for _ in range(1500)), "campaign_id", "run_date", "renter_id"),
+            "sent_ledger": self.with_repeats(self.entry() for _ in range(1500)),
             "campaign_runs": self.with_repeats(self.report() for _ in range(250)),
             "task_runs": self.unique((self.task_try() for _ in range(900)), *self.run(), "task_id", "try_number"),
             "send_attempts": self.with_repeats(call for number in range(-20, 500) for call in self.calls(number)),

@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
@@ -77,13 +77,13 @@ def test_states_of_sent_logs(spark, data_dir):
 
 def test_import_adds_absent_entries_once_and_quarantines_corrupt_logs(spark, data_dir, store):
     hosts = hosts_by_entry(data_dir)
-    known = {tuple(row.values()) for row in stored_rows(data_dir, "sent_ledger")}
+    known = Counter(tuple(row.values()) for row in stored_rows(data_dir, "sent_ledger"))
     imported = worker_logs.import_sent_logs(spark, data_dir, store_dir=store.root.path)
     assert_same_rows(rows_of(imported), ((*entry, len(hosts[entry]), entry in known) for entry in hosts))
 
     again = worker_logs.import_sent_logs(spark, data_dir, store_dir=store.root.path)
     assert again.where("NOT already_known").isEmpty()
-    assert_same_rows(rows_of(store.ledger.read()), known | hosts.keys())
+    assert_same_rows(rows_of(store.ledger.read()), [*known.elements(), *(hosts.keys() - known.keys())])
     files = stored_rows(data_dir, "worker_files")
     corrupt = (tuple(file.values()) for file in files if date_in(file["path"]) and lists_in(file["content"]) is None)
     assert_same_rows(rows_of(store.read("quarantine/sent_logs")), corrupt)
