@@ -5,11 +5,10 @@ accepted batches are in the ledger, so an unpublished folder is a dispatch that
 """
 
 import uuid
-from datetime import date
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -123,12 +122,10 @@ def call_log(outcomes: DataFrame) -> DataFrame:
 def _close(store: Store, version: Version, answered: DataFrame, name: str) -> DataFrame:
     """Store the batches with their receipts, which is the one action on a sending plan, and update the ledger."""
     unpacked = answered.withColumn("receipt", F.from_json("receipt", _RECEIPT_FIELDS)).select("*", "receipt.*")
+    outcomes = (version.folder / name).write(unpacked.drop("receipt"))
+    sent = outcomes.where(F.col("outcome") == "sent")
     # The calendar bounds this set, and it keeps the ledger from being compared on any other date.
-    sent_dates = F.collect_set(F.when(F.col("outcome") == "sent", F.col("run_date").cast("string")))
-    observation = Observation()
-    outcomes = (version.folder / name).write(unpacked.drop("receipt").observe(observation, sent_dates.alias("dates")))
-    if run_dates := [date.fromisoformat(day) for day in observation.get["dates"]]:
-        sent = recipient_outcomes(outcomes).where((F.col("outcome") == "sent") & F.col("renter_id").isNotNull())
-        store.ledger.record(sent, run_dates)
+    if run_dates := sent.agg(F.collect_set("run_date")).first()[0]:
+        store.ledger.record(recipient_outcomes(sent).dropna(subset="renter_id"), run_dates)
     version.publish(outcomes=name)
     return outcomes

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from porchlight.delivery.dispatch import dispatch, read_outcomes, recover
 from porchlight.delivery.options import Delivery
+from porchlight.delivery.probing import probe_and_resume
 from porchlight.functions.messages import notice
 from porchlight.functions.values import sum_if
 from porchlight.operators.batching import assign_batches, exclude_already_sent, lanes_needed, with_idempotency_keys
-from porchlight.operators.calls import ACCEPTED
 from porchlight.operators.reports import as_notices, as_reports
 from porchlight.sources.schemas import RUN_KEY, SEND_TOTALS
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows
 
-_UNSENT = ("exhausted", "not_attempted")
-
 
 class SendTotals(NamedTuple):
     """One campaign's send, in recipients. Sent, failed and skipped add up to its audience."""
@@ -72,12 +70,7 @@ def send_campaigns(
     batches = assign_batches(_pending_recipients(store, campaign_ids, run_date, delivery), lanes, delivery.batch_size)
     batches = batches.withColumns({"run_date": F.lit(run_date), "dag_run_id": F.lit(run_id)})
 
-    first = dispatch(store, batches, delivery, lanes=sum(lanes.values()), renumber=True)
-    outcomes, is_open = first.withColumn("resumed", F.lit(False)), F.bool_or("opened_breaker")
-    if delivery.probing:
-        later, still_open = _probe_and_resume(store, first, delivery, sum(lanes.values()))
-        outcomes = reduce(DataFrame.unionByName, (part.withColumn("resumed", F.lit(True)) for part in later), outcomes)
-        is_open = F.lit(still_open)
+    outcomes, is_open = _deliver(store, batches, delivery, sum(lanes.values()))
     counted = outcomes.groupBy("campaign_id").agg(_recipients(_was_sent()), _recipients(~F.col("resumed")), is_open)
     tried = {campaign_id: figures for campaign_id, *figures in counted.collect()}
 
@@ -94,6 +87,9 @@ def send_campaigns(
 def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Delivery) -> DataFrame:
     """Send logged batches again, each whole and under its own id, leaving out those that were resent already.
 
+    Recipients are not checked against the ledger or the suppression list again. If the day has been rerun since, or
+    time has passed, start from ``failed_recipient_backlog`` instead.
+
     With a breaker, each campaign's lane is one sequence across dates, which by its nature runs in one task. A run
     that the breaker stops gets a failed report and a notice. Without one, batches are spread over all senders.
     """
@@ -102,18 +98,7 @@ def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Deli
     pending = batches.join(done, "batch_id", "left_anti").withColumn("dag_run_id", F.lit(run_id))
     outcomes = dispatch(store, pending, delivery, keep_lanes_together=delivery.breaker is not None)
     if delivery.breaker:
-        stopped = (
-            outcomes.groupBy(RUN_KEY)
-            .agg(
-                F.sum(F.size("recipients")).alias("audience_count"),
-                _recipients(_was_sent()).alias("total_sent"),
-                _recipients(~_was_sent()).alias("total_failed"),
-                F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
-            )
-            .where("stopped")
-        )
-        store.reports.insert_absent(as_reports(stopped.withColumn("status", F.lit("failed"))))
-        store.outbox.insert_absent(as_notices(outcomes, notice("breaker_open", F.col("opened_breaker"))).distinct())
+        _report_stopped_runs(store, outcomes)
     return outcomes
 
 
@@ -126,6 +111,28 @@ def _pending_recipients(store: Store, campaign_ids: Sequence[str], run_date: dat
     return with_idempotency_keys(pending, run_date).select(*pending.columns, key.alias("idempotency_key"))
 
 
+def _deliver(store: Store, batches: DataFrame, delivery: Delivery, lanes: int) -> tuple[DataFrame, Column]:
+    """The outcomes of all dispatches that the batches take, and an aggregate for whether a breaker is left open."""
+    first = dispatch(store, batches, delivery, lanes=lanes, renumber=True)
+    outcomes = first.withColumn("resumed", F.lit(False))
+    if not delivery.probing:
+        return outcomes, F.bool_or("opened_breaker")
+    later, is_open = probe_and_resume(store, first, delivery, lanes)
+    resumed = (part.withColumn("resumed", F.lit(True)) for part in later)
+    return reduce(DataFrame.unionByName, resumed, outcomes), F.lit(is_open)
+
+
+def _report_stopped_runs(store: Store, outcomes: DataFrame) -> None:
+    runs = outcomes.groupBy(RUN_KEY).agg(
+        F.sum(F.size("recipients")).alias("audience_count"),
+        _recipients(_was_sent()).alias("total_sent"),
+        _recipients(~_was_sent()).alias("total_failed"),
+        F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
+    )
+    store.reports.insert_absent(as_reports(runs.where("stopped").withColumn("status", F.lit("failed"))))
+    store.outbox.insert_absent(as_notices(outcomes, notice("breaker_open", F.col("opened_breaker"))).distinct())
+
+
 def _was_sent() -> Column:
     return F.col("outcome") == "sent"
 
@@ -133,30 +140,3 @@ def _was_sent() -> Column:
 def _recipients(condition: Column) -> Column:
     """Aggregate: the recipients of the batches that meet a condition."""
     return sum_if(condition, F.size("recipients"))
-
-
-def _probe_and_resume(store: Store, first: DataFrame, delivery: Delivery, lanes: int) -> tuple[list[DataFrame], bool]:
-    """While the shared breaker is open, wait, try a single batch, and resume all senders once one gets through.
-
-    Returns the outcomes of each further dispatch, and whether the breaker is still open when the probes run out.
-    """
-
-    def state_after(outcomes: DataFrame) -> tuple[DataFrame, bool]:
-        return outcomes.where(F.col("outcome").isin(*_UNSENT)), not outcomes.where("opened_breaker").isEmpty()
-
-    results = []
-    unsent, is_open = state_after(first)
-    for _ in range(delivery.probing.max_probes):
-        probe_id = unsent.agg(F.min("batch_id")).first()[0] if is_open else None
-        if probe_id is None:
-            break
-        delivery.probing.wait(delivery.probing.cooldown_seconds)
-        is_probe = F.col("batch_id") == probe_id
-        results.append(dispatch(store, unsent.where(is_probe), delivery, lanes=1, renumber=True))
-        probed = results[-1].select("outcome").first().outcome
-        if probed not in _UNSENT:
-            unsent = unsent.where(~is_probe)
-        if probed in ACCEPTED:
-            results.append(dispatch(store, unsent, delivery, lanes=lanes, renumber=True))
-            unsent, is_open = state_after(results[-1])
-    return results, is_open

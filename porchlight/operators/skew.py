@@ -17,10 +17,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all cores ahead of costly per-row work if they come from few files; many files need no shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *key) if len(rows.inputFiles()) < cores else rows
 
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:

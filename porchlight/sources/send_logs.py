@@ -40,12 +40,9 @@ def parse_send_logs(files: DataFrame) -> DataFrame:
     Where ``is_event`` is true the row has the typed ``EVENT_COLUMNS``. Any other line, be it cut, foreign or with
     an impossible time or number, keeps its text in ``line``.
     """
-    lines = (
-        spread(files.where(F.col("path").endswith(".log")), "path")
-        .select("path", F.posexplode(F.split("content", "\n")).alias("offset", "line"))
-        .where(F.col("line") != "")
-        .withColumn("fields", F.split(_fields_of(F.col("line")), "\n"))
-    )
+    logs = files.where(F.col("path").endswith(".log"))
+    numbered = logs.select("path", F.posexplode(F.split("content", "\n")).alias("offset", "line")).where("line != ''")
+    lines = spread(numbered, "path", "offset").withColumn("fields", F.split(_fields_of(F.col("line")), "\n"))
     typed, fits = {}, F.size("fields") == len(_COLUMN_TYPES)
     for index, (name, data_type) in enumerate(_COLUMN_TYPES.items()):
         slot = F.get("fields", index)

@@ -18,8 +18,8 @@ from porchlight.sources.versions import Versions
 class Store:
     """Snapshots, ledger, dispatches, reports, outbox and result tables under one shared folder.
 
-    Without a path the store is a fresh folder under ``spark.checkpoint.dir``. One job at a time may write to a
-    given table; campaigns that run together go through one job.
+    Without a path the store is a fresh folder under ``spark.checkpoint.dir``. One job at a time may write to it:
+    a send that finds another one unfinished halts it and takes over. Run campaigns in one job or give each a store.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:

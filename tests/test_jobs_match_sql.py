@@ -1,5 +1,7 @@
 """Every job that has a SQL statement beside it returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from porchlight.plans.catalog import jobs
@@ -9,6 +11,19 @@ from tests.support import assert_matches_sql
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Small jobs leave most cores idle, so the selected ones run side by side, each in a session of its own."""
+
+    def compare(session, name):
+        assert_matches_sql(JOBS[name](session, data_dir), statement(name), data_dir)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, spark.newSession(), name) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & set(statement_names())))
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -283,6 +283,14 @@ def test_a_shared_breaker_gives_up_when_the_probes_run_out(store, witness):
     assert len(witness.calls) == (3 + 2) * 5
 
 
+def test_probes_move_on_from_a_batch_that_always_fails(store, witness):
+    save_audience(store, 6)
+    options = {"batch_size": 1, "breaker": BreakerRule(1, 1), "probing": Probing(max_probes=2, wait=lambda _: None)}
+    delivery = witness.delivery(lambda _, batch: [503 if first_number(batch) == 0 else 200], **options)
+    send(store, delivery)
+    assert ledger_ids(store) == [renter(1)]
+
+
 def test_all_senders_together_keep_to_the_rate_limit(store, witness):
     save_audience(store, 60)
     send(store, witness.delivery(batch_size=1, batches_per_lane=3, senders=4, calls_per_second=25, sleep=time.sleep))
