@@ -22,6 +22,7 @@ from porchlight.operators.gate import DEFAULT_GATE, SizeGate, gate_decisions
 from porchlight.operators.reports import as_notices, as_reports, succeeded
 from porchlight.operators.scores import DEFAULT_WAIT, ScoreWait, fallback_decisions
 from porchlight.operators.targeting import campaign_candidates, passes_threshold
+from porchlight.sources.schemas import RUN_TOTALS
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows, read_audience_sources, read_tables
 
@@ -106,10 +107,9 @@ def run_scored_campaigns(
     store.snapshots.save_all(audiences.select("campaign_id", "run_date", *AUDIENCE_COLUMNS), built, [run_date])
 
     modes = decisions.select("campaign_id", F.when(F.col("ml_filtered"), "scored").otherwise(decision).alias("mode"))
-    totals = ["audience_count", "total_sent", "total_failed", "total_skipped"]
     status = F.coalesce("status", F.when(F.col("mode") == "fail", "failed").otherwise("skipped"))
-    runs = run_from_snapshots(store, built, run_date, run_id, delivery, gate)
-    return modes.join(runs, "campaign_id", "left").select(*modes.columns, *totals, status.alias("status")).fillna(0)
+    runs = modes.join(run_from_snapshots(store, built, run_date, run_id, delivery, gate), "campaign_id", "left")
+    return runs.select(*modes.columns, *RUN_TOTALS, status.alias("status")).fillna(0)
 
 
 def run_from_snapshots(

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know no table locations and send nothing."""
+"""Transformations from DataFrames to DataFrames. They know no table locations and send nothing.
+
+Most are lazy. Those that use an intermediate result several times compute it once into shared scratch space.
+"""

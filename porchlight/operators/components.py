@@ -18,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.distinct(), "components")
     while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges), "components")), "components")
+        edges = stage(_small_star(_large_star(edges)), "components")
     return edges
 
 

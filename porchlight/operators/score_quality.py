@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import DAY, EPOCH, midnight
@@ -149,7 +149,7 @@ def approx_score_percentiles(scores: DataFrame, accuracy: int) -> DataFrame:
     )
 
 
-def _by_threshold(scored: DataFrame, thresholds_pct: Sequence[int], measures: dict[str, Column]):
+def _by_threshold(scored: DataFrame, thresholds_pct: Sequence[int], measures: dict[str, Column]) -> GroupedData:
     """Group by model and threshold, with partial ``measures`` in rows that say whether they ``passes``.
 
     Rows are first reduced by the highest threshold that they reach, so only those totals are repeated.

@@ -20,7 +20,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all cores ahead of costly per-row work if they come from few files; many files need no shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if len(rows.inputFiles()) < cores else rows
+    # Counted on the JVM side: the Python method would fetch every file name one by one.
+    return rows.repartition(cores, *key) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:

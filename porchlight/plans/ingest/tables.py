@@ -1,4 +1,4 @@
-"""Checking the source tables and merging the provider's callbacks into our own."""
+"""Checking the source tables, and merging events, profiles and the provider's callbacks into stored ones."""
 
 from functools import reduce
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.callbacks import SUPPRESSING, accepted_entries, has_status, new_suppressions
 from porchlight.operators.profiling import profile_columns
+from porchlight.sources.activity import ActivityTable
+from porchlight.sources.folders import Folder
+from porchlight.sources.profiles import CurrentProfiles
 from porchlight.sources.schemas import LEDGER_KEY, TABLES
 from porchlight.sources.store import Store
 from porchlight.sources.tables import read_table, read_tables
@@ -20,6 +23,25 @@ def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (profile_columns(table, name) for name, table in tables.items()))
 
 
+def load_activity(
+    spark: SparkSession, data_dir: str, *, load_id: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Add the folder's site events to the day-partitioned table, once per load id, and count what is stored.
+
+    The load id defaults to the folder's path, so each delivery of events should come in a folder of its own.
+    """
+    activity = ActivityTable(Store(spark, store_dir))
+    activity.load(read_table(spark, data_dir, "renter_activity"), load_id or Folder(spark, data_dir).uri)
+    return activity.daily_counts()
+
+
+def upsert_profiles(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Upsert the folder's profile versions into the table of current profiles and return that table."""
+    current = CurrentProfiles(Store(spark, store_dir))
+    current.upsert(read_table(spark, data_dir, "renter_profiles"))
+    return current.read()
+
+
 def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Merge the messages that the provider accepted into the stored ledger and return it, marking what was added."""
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")

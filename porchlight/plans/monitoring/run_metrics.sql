@@ -17,4 +17,4 @@ UNION ALL
 SELECT campaign_id, run_date, dag_run_id, 'run_seconds', seconds FROM {{run_spans}}
 UNION ALL
 SELECT campaign_id, run_date, dag_run_id, 'breaker_trips', count(*) FILTER (rule = 'consecutive')
-FROM {{send_summary}} LEFT JOIN {{breaker_trips}} USING (campaign_id, run_date, dag_run_id) GROUP BY ALL
+FROM {{logged_totals}} LEFT JOIN {{breaker_trips}} USING (campaign_id, run_date, dag_run_id) GROUP BY ALL

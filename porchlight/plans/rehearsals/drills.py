@@ -1,7 +1,5 @@
 """Sends that go wrong on purpose: refusals, outages and crashes, and the recovery from each."""
 
-import json
-import uuid
 from datetime import date
 from functools import partial, reduce
 
@@ -11,18 +9,16 @@ from pyspark.sql import functions as F
 from porchlight.campaign import run_campaign
 from porchlight.delivery.dispatch import call_log, recipient_outcomes
 from porchlight.delivery.options import Delivery, Probing, rehearsal
-from porchlight.delivery.provider import Batch, Response
-from porchlight.delivery.send import read_recipients, resend_batches, send_campaigns
-from porchlight.operators.audience import select_audience
-from porchlight.operators.batching import BATCH_SIZE, lanes_needed, mark_already_sent
+from porchlight.delivery.provider import Response
+from porchlight.delivery.send import resend_batches, send_campaigns
+from porchlight.operators.batching import BATCH_SIZE, lanes_needed
 from porchlight.operators.calls import batches_to_resend, send_events
 from porchlight.operators.provider_health import THREE_IN_A_ROW
-from porchlight.plans.rehearsals.dry_runs import TOTALS
-from porchlight.session import concurrently
+from porchlight.plans.rehearsals.sandbox import CRASH_MARKER, RecordingProvider, copy_history, prepare_send
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE, DEFAULT_RUN_ID
-from porchlight.sources.store import Store, scratch_copy
-from porchlight.sources.tables import read_audience_sources, read_table
-from porchlight.sources.task_files import TaskFolder
+from porchlight.sources.schemas import RUN_TOTALS
+from porchlight.sources.store import Store
+from porchlight.sources.tables import read_table
 
 NO_ANSWER = TimeoutError("the provider did not answer")
 # The provider's answers to each campaign's batches: every retryable kind and then success, an outage, a refusal.
@@ -36,28 +32,6 @@ MIXED_ANSWERS = ([200], [Response(429, {"Retry-After": "2"}), 200], [400], [503]
 FLAPPING_ANSWERS = ([200], [200], [200], [503], [503], [503], [503])
 
 _RECIPIENT = ["campaign_id", "renter_id"]
-_CRASH_MARKER = "_CRASHED"
-
-
-class SenderKilled(BaseException):
-    """Stands in for a sender's process dying: no retry loop catches it, so the task and the job fail."""
-
-
-class RecordingProvider:
-    """Accepts every batch and writes it down. With ``crash_after``, all senders die once one has sent that many."""
-
-    def __init__(self, record_uri: str, crash_after: int | None = None) -> None:
-        self._record = TaskFolder(record_uri)
-        self._crash_after = crash_after
-        self._accepted = 0
-
-    def send_batch(self, campaign_id: str, recipients: Batch) -> Response:
-        if self._crash_after and (self._accepted == self._crash_after or self._record.has(_CRASH_MARKER)):
-            self._record.replace(_CRASH_MARKER, [])
-            raise SenderKilled
-        self._record.replace(f"{uuid.uuid4().hex}.json", [json.dumps(recipients)])
-        self._accepted += 1
-        return Response(200)
 
 
 def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -66,7 +40,8 @@ def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date
     Gives each recipient's outcome, the calls that carried them, and whether the ledger holds them afterwards.
     """
     campaign_ids = list(ANSWERS_BY_CAMPAIGN)
-    store, recipients = _prepare_send(spark, data_dir, campaign_ids, run_date)
+    store = Store(spark)
+    recipients = prepare_send(store, data_dir, campaign_ids, run_date)
     delivery = rehearsal(lambda campaign_id, batch: ANSWERS_BY_CAMPAIGN[campaign_id])
     outcomes = send_campaigns(store, campaign_ids, run_date, DEFAULT_RUN_ID, delivery).outcomes
     store.replace("send_events", send_events(call_log(outcomes)))
@@ -88,7 +63,8 @@ def drill_crash_and_resume(
 
     The provider keeps its own record of what it accepted, so ``messages`` does not rely on our receipts.
     """
-    store, recipients = _prepare_send(spark, data_dir, [campaign_id], run_date)
+    store = Store(spark)
+    recipients = prepare_send(store, data_dir, [campaign_id], run_date)
     pending = recipients.where(~F.col("already_sent")).count()
     accepted = (store.root / "accepted_by_provider").create()
     # With no more senders than full lanes, one of them is sure to get further than half an even share of batches.
@@ -97,7 +73,7 @@ def drill_crash_and_resume(
     try:
         send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, Delivery(crashing, senders=senders))
     except Exception:
-        if not (accepted / _CRASH_MARKER).exists():
+        if not (accepted / CRASH_MARKER).exists():
             raise
 
     restarted, healthy = Store(spark, store.root.path), Delivery(partial(RecordingProvider, accepted.uri))
@@ -132,12 +108,12 @@ def drill_reruns(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Run a day during an outage, again after it, and once more by mistake, without messaging anyone twice."""
-    store = scratch_copy(spark, data_dir)
+    store = copy_history(Store(spark), data_dir)
     runs = []
     for run_id, status_code in {"run-1": 503, "run-2": 200, "run-3": 200}.items():
         run = run_campaign(data_dir, store, campaign_id, run_date, run_id, rehearsal([status_code]))
         ledger_rows = F.lit(store.ledger.already_sent([campaign_id], run_date).count()).cast("bigint")
-        runs.append(run.select("dag_run_id", *TOTALS, "status", ledger_rows.alias("ledger_rows")))
+        runs.append(run.select("dag_run_id", *RUN_TOTALS, "status", ledger_rows.alias("ledger_rows")))
     return reduce(DataFrame.unionByName, runs)
 
 
@@ -185,7 +161,8 @@ def drill_shared_breaker(
     The outage runs on a pretend clock that the cooldowns advance. Gives each recipient's final outcome, the
     dispatches in which they were tried, and the calls that carried them.
     """
-    store, recipients = _prepare_send(spark, data_dir, [campaign_id], run_date)
+    store = Store(spark)
+    recipients = prepare_send(store, data_dir, [campaign_id], run_date)
     cooldowns = []
     delivery = rehearsal(
         lambda campaign_id, batch: [503 if sum(cooldowns) < outage_seconds else 200],
@@ -206,22 +183,6 @@ def drill_shared_breaker(
     )
 
 
-def _prepare_send(
-    spark: SparkSession, data_dir: str, campaign_ids: list[str], run_date: date
-) -> tuple[Store, DataFrame]:
-    """A scratch store with the day's audience saved for each campaign, and the recipients as they stand before."""
-    store = Store(spark)
-
-    def save_audiences() -> None:
-        audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
-        for campaign_id in campaign_ids:
-            audience = store.snapshots.save(audience, campaign_id, run_date)
-
-    concurrently(spark, save_audiences, lambda: store.ledger.record(read_table(spark, data_dir, "sent_ledger")))
-    recipients = read_recipients(store, campaign_ids, run_date)
-    return store, mark_already_sent(recipients, store.ledger.already_sent(campaign_ids, run_date))
-
-
 def _sent_or_failed() -> Column:
     """A batch's outcome without the reason for a failure."""
     return F.when(F.col("outcome").isin("sent", "not_attempted"), F.col("outcome")).otherwise("failed")

@@ -1,4 +1,4 @@
-"""Whole runs as they would go today."""
+"""Sends and whole runs as they would go today."""
 
 from datetime import date
 
@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from porchlight import campaign
 from porchlight.delivery.options import rehearsal
+from porchlight.delivery.send import send_campaigns
 from porchlight.functions.times import DAY
+from porchlight.plans.rehearsals.sandbox import copy_history, prepare_send
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE, DEFAULT_RUN_ID
-from porchlight.sources.schemas import RUN_KEY
-from porchlight.sources.store import Store, scratch_copy
+from porchlight.sources.schemas import RUN_KEY, RUN_TOTALS
+from porchlight.sources.store import Store
 
-TOTALS = ["audience_count", "total_sent", "total_failed", "total_skipped"]
+
+def rehearse_send(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
+) -> DataFrame:
+    """Rehearse the send alone and give its sent, failed and skipped recipients and its duration."""
+    store = Store(spark)
+    prepare_send(store, data_dir, [campaign_id], run_date)
+    send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal())
+    return store.send_totals.read()
 
 
 def rehearse_campaign(
@@ -24,12 +34,11 @@ def rehearse_campaign(
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """Rehearse the daily job from sources to report, with a provider that throttles every batch once."""
-    store = scratch_copy(spark, data_dir)
+    store = copy_history(Store(spark), data_dir)
     run = campaign.run_campaign(data_dir, store, campaign_id, run_date, run_id, rehearsal([429, 200]))
-    sizes = {"ledger_rows": store.ledger.read().count(), "report_rows": store.reports.read().count()}
-    return run.select(
-        *RUN_KEY, *TOTALS, "elapsed_seconds", "status", *(F.lit(n).cast("bigint").alias(k) for k, n in sizes.items())
-    )
+    tables = {"ledger_rows": store.ledger, "report_rows": store.reports}
+    sizes = {name: F.lit(table.read().count()).cast("bigint") for name, table in tables.items()}
+    return run.select(*RUN_KEY, *RUN_TOTALS, "elapsed_seconds", "status").withColumns(sizes)
 
 
 def rehearse_campaign_days(
@@ -50,5 +59,5 @@ def rehearse_scored_campaigns(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
     """Rehearse every configured campaign: freshness check, fallback, size gate, send and report."""
-    runs = campaign.run_scored_campaigns(data_dir, scratch_copy(spark, data_dir), run_date, run_id, rehearsal())
-    return runs.drop("total_failed")
+    store = copy_history(Store(spark), data_dir)
+    return campaign.run_scored_campaigns(data_dir, store, run_date, run_id, rehearsal()).drop("total_failed")

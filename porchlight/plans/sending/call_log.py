@@ -23,7 +23,7 @@ def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.batch_outcomes(read_table(spark, data_dir, "send_attempts"))
 
 
-def send_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each run's sent and failed recipients from the call log."""
     return calls.logged_totals(read_table(spark, data_dir, "send_attempts"))
 

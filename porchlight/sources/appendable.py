@@ -27,7 +27,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. A missing table is empty; an unreadable one raises."""
-        return self._scan([self.folder] if self.folder.names() else [])
+        return self._scan([self.folder] if self.folder.has_data() else [])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are."""
@@ -35,7 +35,7 @@ class AppendTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, repeats included, unless it has data already."""
-        if not self.folder.names():
+        if not self.folder.has_data():
             self.append(rows)
             self._is_checked = True
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +41,24 @@ class Folder:
             raise OSError(f"Cannot create {self.path}")
         return self
 
-    def names(self) -> list[str]:
-        """The visible entries of the folder; none if it does not exist."""
+    def _listing(self):
         filesystem, path = self._locate()
-        if not filesystem.exists(path):
-            return []
-        names = (status.getPath().getName() for status in filesystem.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return filesystem.listStatus(path) if filesystem.exists(path) else []
+
+    def _visible_names(self) -> Iterator[str]:
+        names = (status.getPath().getName() for status in self._listing())
+        return (name for name in names if not name.startswith(("_", ".")))
+
+    def names(self) -> list[str]:
+        """The entries that Spark would read; none if the folder does not exist. Meant for short listings."""
+        return sorted(self._visible_names())
+
+    def has_data(self) -> bool:
+        """Whether there is any entry that Spark would read."""
+        return any(self._visible_names())
+
+    def count_entries(self) -> int:
+        return len(self._listing())
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a place that is still free."""

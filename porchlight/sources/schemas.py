@@ -24,6 +24,7 @@ LANE_KEY = [*RUN_KEY, "lane"]
 TRY_KEY = [*RUN_KEY, "task_id", "try_number"]
 CALL_KEY = ["batch_id", "attempt"]
 SAMPLE_KEY = ["host", "metric", "sampled_at"]
+RUN_TOTALS = ["audience_count", "total_sent", "total_failed", "total_skipped"]
 
 
 def _columns(**types: DataType) -> StructType:

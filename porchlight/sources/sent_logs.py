@@ -21,6 +21,8 @@ _DATED_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What URL encoding lets through but Spark would take for a pattern or a hidden file.
 _UNSAFE_IN_NAMES = {r"\*": "%2A", "^_": "%5F", r"^\.": "%2E"}
+# A piece of an exported file holds at most two to this power of ids.
+_PIECE_BITS = 12
 
 
 def parse_sent_logs(files: DataFrame) -> DataFrame:
@@ -102,13 +104,16 @@ def write_sent_logs(ledger: DataFrame, folder: Folder) -> None:
     Sorting and encoding are spread by ranges of renter ids, so a large campaign's file is prepared by many tasks
     and its writer only streams finished pieces. Characters that are unsafe in a file name are percent-encoded.
     """
-    ids = F.to_json(F.sort_array(F.collect_set("renter_id")))
+    ids = F.to_json(F.sort_array(F.collect_list("renter_id")))
     name = F.url_encode(F.concat("campaign_id", F.lit("_"), "run_date", F.lit(".json")))
     for unsafe, encoded in _UNSAFE_IN_NAMES.items():
         name = F.regexp_replace(name, unsafe, encoded)
+    # The rows are distinct and fully sorted when they are numbered, so a repeated task cuts the same pieces.
     pieces = (
-        ledger.repartitionByRange(*LEDGER_KEY)
-        .withColumn("piece", F.spark_partition_id())
+        ledger.distinct()
+        .repartitionByRange(*LEDGER_KEY)
+        .sortWithinPartitions(LEDGER_KEY)
+        .withColumn("piece", F.shiftright(F.monotonically_increasing_id(), _PIECE_BITS))
         .groupBy(*CAMPAIGN_DAY, "piece")
         .agg(ids.alias("ids"))
         .select(name.alias("name"), "piece", F.to_json(F.array("campaign_id")).alias("key"), "ids")

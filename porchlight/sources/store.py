@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from porchlight.session import concurrently
 from porchlight.sources.appendable import AppendTable, Ledger
 from porchlight.sources.folders import Folder, scratch_folder
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import NOTICES, RUN_KEY, SEND_TOTALS, TABLES
 from porchlight.sources.snapshots import Snapshots
-from porchlight.sources.tables import read_table
 from porchlight.sources.versions import Versions
 
 
@@ -50,14 +48,3 @@ class Store:
     def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
         """A table with one current row per key."""
         return KeyedTable(self.root / name, key)
-
-
-def scratch_copy(spark: SparkSession, data_dir: str) -> Store:
-    """A fresh store that starts from exact copies of the source folder's ledger and run reports."""
-    store = Store(spark)
-    concurrently(
-        spark,
-        lambda: store.ledger.seed(read_table(spark, data_dir, "sent_ledger")),
-        lambda: store.reports.seed(read_table(spark, data_dir, "campaign_runs")),
-    )
-    return store

@@ -4,7 +4,7 @@ By default a row counts however late it comes, and state is never dropped. A job
 ``max_lateness``, such as "2 days", which lets old state go and ignores rows later than that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import RATE_LIMITED, TRANSIENT_ERROR
-from porchlight.functions.times import MICROSECOND, period_number, period_start
+from porchlight.functions.times import MICROSECOND, period_start
 from porchlight.operators.calls import answer
 from porchlight.operators.workers import CPU, DISK, IO_WAIT, MEMORY_USABLE, finite_samples
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import CALL_KEY
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable
+from porchlight.streaming.live import LiveTable, with_event_time
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def track_error_rates(
     answered = attempts.dropna(subset="status_code").select(
         *CALL_KEY, "campaign_id", "attempted_at", answer().alias("kind")
     )
-    calls = _timed(answered, "attempted_at", max_lateness).dropDuplicates([*CALL_KEY, "event_time"])
+    calls = with_event_time(answered, "attempted_at", max_lateness).dropDuplicates([*CALL_KEY, "event_time"])
 
     def figures(rule: RateRule) -> Column:
         counts = _minute_in_window() < rule.minutes
@@ -105,12 +105,13 @@ def track_sustained_breaches(
     if not 1 <= minutes <= 60:
         raise ValueError("A sustained window lasts 1 to 60 minutes")
 
-    def by_metric(choose) -> Column:
+    def by_metric(choose: Callable[[GaugeRule], Column | str]) -> Column:
         return F.coalesce(*(F.when(F.col("metric") == rule.metric, choose(rule)) for rule in rules))
 
     value, breaches = F.col("value"), F.col("breaches")
     in_pool = metrics.where(F.col("worker_pool") == worker_pool)
-    samples = _timed(finite_samples(in_pool, *(rule.metric for rule in rules)), "sampled_at", max_lateness).withColumn(
+    watched = finite_samples(in_pool, *(rule.metric for rule in rules))
+    samples = with_event_time(watched, "sampled_at", max_lateness).withColumn(
         "breaches", by_metric(lambda rule: value < rule.limit if rule.floor else value > rule.limit)
     )
     # Only breaches are ever counted, so the calm majority needs no deduplication state.
@@ -139,13 +140,6 @@ def track_sustained_breaches(
     return LiveTable(store, "sustained_breaches", ["host", "metric", "window_start"], windows, apply)
 
 
-def _timed(rows: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:
-    """Replace a time by ``event_time``, the same instant as a zoned timestamp, the only type that watermarks take."""
-    event_time = F.timestamp_micros(period_number(F.col(time_column), MICROSECOND))
-    timed = rows.withColumn("event_time", event_time).drop(time_column)
-    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
-
-
 def _in_windows(rows: DataFrame, minutes: int) -> DataFrame:
     return rows.select("*", F.window("event_time", f"{minutes} minutes", "1 minute"))
 

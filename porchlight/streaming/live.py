@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from porchlight.functions.times import MICROSECOND, period_number
 from porchlight.session import session_settings
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
@@ -66,3 +68,12 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
         return self._table.read()
+
+
+def with_event_time(rows: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:
+    """Add ``event_time``, the same instant as a zoned timestamp, which is the only type that watermarks take.
+
+    Without ``max_lateness`` there is no watermark: every row counts however late it is, and no state is dropped.
+    """
+    timed = rows.withColumn("event_time", F.timestamp_micros(period_number(F.col(time_column), MICROSECOND)))
+    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed

@@ -30,7 +30,7 @@ def replay(history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], i
         (waiting / "increment=0").write(history)
 
     first, *later = waiting.names()
-    files_per_increment = max(len((waiting / name).names()) for name in later or [first])
+    files_per_increment = max((waiting / name).count_entries() for name in later or [first])
     files = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", files_per_increment)
     live = track(files.parquet(arrived.path, recursiveFileLookup=True), store)
     for arrivals in ([first], later):

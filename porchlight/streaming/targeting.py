@@ -20,7 +20,7 @@ from porchlight.operators.skew import broadcast_if_small
 from porchlight.operators.targeting import passes_threshold
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable
+from porchlight.streaming.live import LiveTable, with_event_time
 
 
 def track_audience(
@@ -34,6 +34,7 @@ def track_audience(
     """The audience of one run date: a renter enters with enough searches, and later ones raise the count.
 
     The state is one counter per searcher. Profiles and suppressions are resolved once, here, not per micro-batch.
+    A later change to them does not remove a stored member, so apply ``exclude_suppressed`` again before sending.
     """
     eligible = store.replace(
         f"eligible_profiles_{run_date}",
@@ -44,13 +45,19 @@ def track_audience(
     return LiveTable(store, f"live_audience_{run_date}", ["renter_id"], members)
 
 
-def track_passing_scores(scores: DataFrame, store: Store, config: DataFrame) -> LiveTable:
-    """Per campaign and day, the renters whose newest score passes. A newer score that does not removes them."""
+def track_passing_scores(
+    scores: DataFrame, store: Store, config: DataFrame, max_lateness: str | None = None
+) -> LiveTable:
+    """Per campaign and day, the renters whose newest score passes. A newer score that does not removes them.
+
+    With ``max_lateness``, such as "2 days", a day's state is dropped that long after the day ends.
+    """
+    by_day = with_event_time(scores, "scored_at", max_lateness).select("*", F.window("event_time", "1 day"))
     key = ["campaign_id", "score_date", "renter_id"]
     passing = F.when(passes_threshold(), F.col("probability")).alias("probability")
     # A renter none of whose scores has ever passed cannot be in the table, so there is nothing to remove.
     current = (
-        latest_scores(scores, DAILY_SCORE_KEY, highest=F.max(probability()))
+        latest_scores(by_day, [*DAILY_SCORE_KEY, "window"], highest=F.max(probability()))
         .join(broadcast_if_small(config), "model_version")
         .where(F.col("highest") >= F.col("score_threshold"))
     )

@@ -22,6 +22,13 @@ def test_batches_hold_each_pending_renter_once_and_are_nearly_full(spark, data_d
     assert len(sizes) <= 1 + len(rows) / 99
 
 
+def test_a_rehearsed_sends_totals_add_up_to_the_audience(spark, data_dir):
+    before = Counter(sent_before(data_dir).values())
+    (totals,) = dry_runs.rehearse_send(spark, data_dir).collect()
+    assert (totals.total_sent, totals.total_failed, totals.total_skipped) == (before[False], 0, before[True])
+    assert totals.elapsed_seconds > 0
+
+
 def test_a_rehearsed_run_sends_the_pending_and_reports(spark, data_dir):
     history = sent_before(data_dir)
     (gate,) = run_sql(statement("validate_audience"), data_dir).to_pylist()

@@ -69,6 +69,15 @@ def test_a_newer_low_score_removes_a_renter_and_an_older_high_one_does_not_resto
     assert [arrive("02:00", 0.5), arrive("04:00", float("nan")), arrive("03:00", 0.9)] == [[0.5], [], []]
 
 
+def test_scores_of_a_day_that_is_over_are_ignored_if_lateness_is_limited(spark, feed):
+    config = table(spark, "campaign_config", [{"campaign_id": "c", "model_version": "v", "score_threshold": 0.5}])
+    arrive = partial(feed, "renter_send_scores", partial(track_passing_scores, config=config, max_lateness="1 day"))
+    score = {"renter_id": "r", "model_version": "v", "predicted_conversion_probability": 0.9}
+    arrive(score | {"scored_at": at("04-25 05:00")})
+    passing = arrive(score | {"scored_at": at("04-23 23:59")}, score | {"scored_at": at("04-24 00:00")})
+    assert [day.day for day in values_of(passing, "score_date")] == [24, 25]
+
+
 def test_delivery_status_follows_event_time(feed):
     arrive = partial(feed, "provider_deliveries", track_delivery_status)
     columns = ("status", "callbacks", "renter_id")

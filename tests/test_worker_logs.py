@@ -114,7 +114,7 @@ def test_every_line_becomes_an_event_or_is_quarantined(spark, data_dir, store):
 def test_a_log_prepared_by_many_tasks_is_one_sorted_file_and_replaces_the_old(spark, tmp_path):
     folder = tmp_path / "logs with spaces"
     labels = {"campaign_id": F.lit('say "hi"'), "run_date": F.lit(RUN_DATE)}
-    ledger = spark.range(5000).select(F.concat(F.lit('é"\\]'), "id").alias("renter_id")).withColumns(labels)
+    ledger = spark.range(50_000).select(F.concat(F.lit('é"\\]'), "id").alias("renter_id")).withColumns(labels)
     write_sent_logs(ledger.limit(3), Folder(spark, str(folder)))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_sent_logs(ledger, Folder(spark, str(folder)))
