@@ -53,8 +53,8 @@ def dispatch(
         keep_lanes_together: Send each lane in order from one task. Otherwise batches are spread evenly.
     """
     context = store.spark.sparkContext
-    if context.getConf().get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("spark.speculation would run a sending task twice at once; turn it off to send")
+    if context.getConf().get("spark.speculation", "false").lower() == "true" and not delivery.allow_speculation:
+        raise RuntimeError("Under spark.speculation every slow sender may repeat a batch; turn it off to send")
     senders = delivery.senders or context.defaultParallelism
     senders = min(senders, lanes or senders)
 
@@ -64,9 +64,11 @@ def dispatch(
         batches = batches.withColumn("batch_id", own_id)
     staged = (version.folder / "batches").write(batches.select(*LANE_KEY, "batch_id", "recipients"))
 
-    # A fixed number of hash partitions, fully sorted, gives a repeated task the same batches in the same order.
-    order = ["campaign_id", "lane", "batch_id"]
-    queues = staged.repartition(senders, *(order[:2] if keep_lanes_together else order)).sortWithinPartitions(order)
+    # A campaign's lanes are dealt to the senders in turn. The deal depends on the rows alone and each hand is fully
+    # sorted, so a repeated task gets the same batches in the same order.
+    turn = F.hash("campaign_id").cast("bigint") + F.col("lane") if keep_lanes_together else F.hash("batch_id")
+    dealt = staged.repartitionById(senders, F.pmod(turn, F.lit(senders)).cast("int"))
+    queues = dealt.sortWithinPartitions("campaign_id", "lane", "batch_id")
     send = partial(send_partition, delivery, (version.folder / "receipts").create().uri, senders)
     answered = map_in_tasks(queues, send, StructType([*staged.schema, StructField("receipt", StringType())]))
     return _close(store, version, answered, "outcomes")

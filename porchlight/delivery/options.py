@@ -36,6 +36,7 @@ class Delivery:
         senders: The most tasks that call the provider at once; by default the cluster's parallelism.
         calls_per_second: A limit for all senders together, retries included.
         breaker: Stops a lane, or with ``probing`` every sender, when too many batches fail.
+        allow_speculation: Send even under ``spark.speculation``, where each speculative task may repeat a batch.
         journal: Makes a sender's journal of receipts.
     """
 
@@ -50,6 +51,7 @@ class Delivery:
     retry: RetryPolicy = RetryPolicy()
     breaker: BreakerRule | None = None
     probing: Probing | None = None
+    allow_speculation: bool = False
     journal: Callable[[TaskFolder, int, int], Journal] = Journal
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.monotonic
@@ -57,6 +59,8 @@ class Delivery:
     def __post_init__(self) -> None:
         if self.batch_size < 1 or self.batches_per_lane < 1:
             raise ValueError("batch_size and batches_per_lane must be at least 1")
+        if any(limit is not None and limit <= 0 for limit in (self.senders, self.calls_per_second)):
+            raise ValueError("senders and calls_per_second must be positive if given")
         if self.probing and not self.breaker:
             raise ValueError("Probing needs a breaker")
 
@@ -67,4 +71,5 @@ def rehearsal(script: Callable[[str, Batch], Sequence[Answer]] | Sequence[Answer
     ``script`` is a function of campaign and batch, or one list of answers for every batch.
     """
     answers_for = script if callable(script) else lambda campaign_id, batch: script
-    return Delivery(provider=partial(ScriptedProvider, answers_for), **{"sleep": lambda seconds: None, **options})
+    harmless = {"provider": partial(ScriptedProvider, answers_for), "sleep": lambda _: None, "allow_speculation": True}
+    return Delivery(**(harmless | options))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.keys import campaign_key, daily_key
 from porchlight.operators.skew import MAX_BROADCAST_ROWS
+from porchlight.sources.schemas import RECIPIENT_KEY
 from porchlight.sources.tables import control_rows
 
 BATCH_SIZE = 100
@@ -19,12 +20,12 @@ BATCHES_PER_LANE = 100
 def mark_already_sent(recipients: DataFrame, sent: DataFrame) -> DataFrame:
     """Add ``already_sent``: whether the distinct (campaign, renter) pairs in ``sent`` hold the recipient."""
     flagged = sent.withColumn("already_sent", F.lit(True))
-    return recipients.join(flagged, ["campaign_id", "renter_id"], "left").fillna({"already_sent": False})
+    return recipients.join(flagged, RECIPIENT_KEY, "left").fillna({"already_sent": False})
 
 
 def exclude_already_sent(recipients: DataFrame, sent: DataFrame) -> DataFrame:
     """The recipients who are still pending. One who is listed twice stays twice."""
-    return recipients.join(sent, ["campaign_id", "renter_id"], "left_anti")
+    return recipients.join(sent, RECIPIENT_KEY, "left_anti")
 
 
 def with_idempotency_keys(recipients: DataFrame, run_date: date | Column) -> DataFrame:

@@ -20,9 +20,9 @@ from porchlight.functions.responses import (
 )
 from porchlight.functions.times import MICROSECOND, whole_periods
 from porchlight.functions.values import is_finite, sum_if
-from porchlight.operators.audience import exclude_suppressed
-from porchlight.operators.skew import first_per_key
-from porchlight.sources.schemas import CALL_KEY, CAMPAIGN_DAY, LANE_KEY, LEDGER_KEY, RUN_KEY
+from porchlight.operators.audience import suppressed_renters
+from porchlight.operators.skew import first_per_key, join_lookup
+from porchlight.sources.schemas import CALL_KEY, CAMPAIGN_DAY, LANE_KEY, LEDGER_KEY, RENTER_FIRST, RUN_KEY
 
 DEFAULT_POLICY = RetryPolicy()
 
@@ -157,10 +157,12 @@ def failed_recipient_backlog(
         last_calls(attempts, *CAMPAIGN_DAY, "attempted_at", dropped_ids.alias("renter_ids"))
         .withColumn("renter_id", F.explode("renter_ids"))
         .dropna(subset="renter_id")
-        .groupBy(LEDGER_KEY)
+        .groupBy(RENTER_FIRST)
         .agg(F.count("*").alias("failed_batches"), F.max("attempted_at").alias("last_failed_at"))
     )
-    return exclude_suppressed(listed, suppressions).join(ledger, LEDGER_KEY, "left_anti").select(listed.columns)
+    unsent = listed.join(ledger, RENTER_FIRST, "left_anti")
+    allowed = join_lookup(unsent, suppressed_renters(suppressions), ["renter_id"], "left_anti")
+    return allowed.select(*LEDGER_KEY, "failed_batches", "last_failed_at")
 
 
 def duplicate_risk_batches(attempts: DataFrame) -> DataFrame:

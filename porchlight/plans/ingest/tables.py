@@ -10,7 +10,7 @@ from porchlight.operators.profiling import profile_columns
 from porchlight.sources.activity import ActivityTable
 from porchlight.sources.folders import Folder
 from porchlight.sources.profiles import CurrentProfiles
-from porchlight.sources.schemas import LEDGER_KEY, TABLES
+from porchlight.sources.schemas import LEDGER_KEY, RENTER_FIRST, TABLES
 from porchlight.sources.store import Store
 from porchlight.sources.tables import read_table, read_tables
 
@@ -51,7 +51,8 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     ledger.record(receipts)
     # Receipts come at least once, so the merge has to take the same ones again and add nothing.
     ledger.record(receipts)
-    return ledger.read().join(before.withColumn("added", F.lit(False)), LEDGER_KEY, "left").fillna({"added": True})
+    marked = ledger.read().join(before.withColumn("was_there", F.lit(True)), RENTER_FIRST, "left")
+    return marked.select(*LEDGER_KEY, F.col("was_there").isNull().alias("added"))
 
 
 def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

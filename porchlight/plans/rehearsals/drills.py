@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.campaign import run_campaign
 from porchlight.delivery.dispatch import call_log, recipient_outcomes
-from porchlight.delivery.options import Delivery, Probing, rehearsal
+from porchlight.delivery.options import Probing, rehearsal
 from porchlight.delivery.provider import Response
 from porchlight.delivery.send import resend_batches, send_campaigns
 from porchlight.operators.batching import BATCH_SIZE, lanes_needed
@@ -16,7 +16,7 @@ from porchlight.operators.calls import batches_to_resend, send_events
 from porchlight.operators.provider_health import THREE_IN_A_ROW
 from porchlight.plans.rehearsals.sandbox import CRASH_MARKER, RecordingProvider, copy_history, prepare_send
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE, DEFAULT_RUN_ID
-from porchlight.sources.schemas import RUN_TOTALS
+from porchlight.sources.schemas import RECIPIENT_KEY, RUN_TOTALS
 from porchlight.sources.store import Store
 from porchlight.sources.tables import read_table
 
@@ -31,8 +31,6 @@ ANSWERS_BY_CAMPAIGN = {
 MIXED_ANSWERS = ([200], [Response(429, {"Retry-After": "2"}), 200], [400], [503], [NO_ANSWER, 200])
 FLAPPING_ANSWERS = ([200], [200], [200], [503], [503], [503], [503])
 
-_RECIPIENT = ["campaign_id", "renter_id"]
-
 
 def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Send the audience under three campaigns that meet a flaky, a broken and a refusing provider.
@@ -48,10 +46,10 @@ def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date
 
     recorded = store.ledger.already_sent(campaign_ids, run_date).withColumn("in_ledger", F.lit(True))
     return (
-        recipients.join(recipient_outcomes(outcomes), _RECIPIENT, "left")
-        .join(recorded, _RECIPIENT, "left")
+        recipients.join(recipient_outcomes(outcomes), RECIPIENT_KEY, "left")
+        .join(recorded, RECIPIENT_KEY, "left")
         .withColumn("outcome", F.when(F.col("already_sent"), "skipped").otherwise(_sent_or_failed()))
-        .select(*_RECIPIENT, "outcome", "calls", "in_ledger")
+        .select("campaign_id", "renter_id", "outcome", "calls", "in_ledger")
         .fillna({"calls": 0, "in_ledger": False})
     )
 
@@ -71,12 +69,12 @@ def drill_crash_and_resume(
     senders = lanes_needed(pending)
     crashing = partial(RecordingProvider, accepted.uri, crash_after=max(1, pending // BATCH_SIZE // senders // 2))
     try:
-        send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, Delivery(crashing, senders=senders))
+        send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal(provider=crashing, senders=senders))
     except Exception:
         if not (accepted / CRASH_MARKER).exists():
             raise
 
-    restarted, healthy = Store(spark, store.root.path), Delivery(partial(RecordingProvider, accepted.uri))
+    restarted, healthy = Store(spark, store.root.path), rehearsal(provider=partial(RecordingProvider, accepted.uri))
     outcomes = send_campaigns(restarted, [campaign_id], run_date, DEFAULT_RUN_ID, healthy).outcomes
 
     sightings = {
@@ -171,13 +169,13 @@ def drill_shared_breaker(
         calls_per_second=calls_per_second,
     )
     outcomes = send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, delivery).outcomes
-    tried = recipient_outcomes(outcomes).groupBy(_RECIPIENT).agg(
+    tried = recipient_outcomes(outcomes).groupBy(RECIPIENT_KEY).agg(
         F.max_by(_sent_or_failed(), "batch_id").alias("outcome"),
         F.count_if(F.col("calls") > 0).alias("dispatches"),
         F.sum("calls").alias("calls"),
     )
     return (
-        recipients.join(tried, _RECIPIENT, "left")
+        recipients.join(tried, RECIPIENT_KEY, "left")
         .select("renter_id", "outcome", "dispatches", "calls")
         .fillna({"outcome": "skipped", "dispatches": 0, "calls": 0})
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.sources.folders import Folder
-from porchlight.sources.schemas import LEDGER_KEY, TABLES
+from porchlight.sources.schemas import LEDGER_KEY, RENTER_FIRST, TABLES
 from porchlight.sources.tables import check_schema, control_rows
 
 Scope = Literal["run_date", "campaign"]
@@ -100,7 +100,7 @@ class Ledger(AppendTable):
 
     def record(self, entries: DataFrame, run_dates: Sequence[date] | None = None) -> None:
         """Insert the absent entries. Pass the entries' ``run_dates``, if known, to compare with those dates only."""
-        self.append(entries.select(LEDGER_KEY).distinct().join(self.read(run_dates), LEDGER_KEY, "left_anti"))
+        self.append(entries.select(RENTER_FIRST).distinct().join(self.read(run_dates), RENTER_FIRST, "left_anti"))
 
 
 def sent_renters(ledger: DataFrame, campaign_ids: Sequence[str], run_date: date, scope: Scope) -> DataFrame:

@@ -19,6 +19,9 @@ INT, BIGINT, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 CAMPAIGN_DAY = ["campaign_id", "run_date"]
 LEDGER_KEY = [*CAMPAIGN_DAY, "renter_id"]
+# For joins and sorts: Spark compares the first column before whole rows, so it should be the one that rarely ties.
+RENTER_FIRST = ["renter_id", *CAMPAIGN_DAY]
+RECIPIENT_KEY = ["renter_id", "campaign_id"]
 RUN_KEY = [*CAMPAIGN_DAY, "dag_run_id"]
 LANE_KEY = [*RUN_KEY, "lane"]
 TRY_KEY = [*RUN_KEY, "task_id", "try_number"]

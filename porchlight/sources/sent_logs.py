@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.skew import spread
 from porchlight.sources.folders import Folder
-from porchlight.sources.schemas import CAMPAIGN_DAY, LEDGER_KEY
+from porchlight.sources.schemas import CAMPAIGN_DAY, LEDGER_KEY, RENTER_FIRST
 from porchlight.sources.task_files import TaskFolder, map_in_tasks
 
 _DATED_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
@@ -91,7 +91,7 @@ def compare_with_ledger(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 def cross_worker_double_sends(entries: DataFrame) -> DataFrame:
     """From :func:`listed_entries`, the entries that the logs of several hosts each claim to have sent."""
     return (
-        entries.groupBy(LEDGER_KEY)
+        entries.groupBy(RENTER_FIRST)
         .agg(F.sort_array(F.collect_set("host")).alias("hosts"))
         .select(*LEDGER_KEY, F.size("hosts").alias("host_count"), "hosts")
         .where(F.col("host_count") > 1)

@@ -227,6 +227,21 @@ def test_recovery_passes_over_dispatches_that_died_before_any_receipt(store, wit
     assert send(store, witness.delivery())[0] == (5, 0, 0)
 
 
+def test_a_real_send_refuses_to_start_under_speculation(store, witness, monkeypatch):
+    save_audience(store, 5)
+    monkeypatch.setattr(store.spark.sparkContext, "getConf", lambda: {"spark.speculation": "true"})
+    with pytest.raises(RuntimeError, match="speculation"):
+        send(store, Delivery(witness.delivery().provider))
+    assert witness.calls == []
+
+
+def test_lanes_are_dealt_evenly_to_the_senders(store, witness):
+    save_audience(store, 800)
+    delivery = witness.delivery(lambda *_: [200 + TaskContext.get().partitionId()], batches_per_lane=1, senders=4)
+    lanes = call_log(send(store, delivery)[1]).select("lane", "status_code").distinct()
+    assert values_of(lanes, "status_code") == [200, 200, 201, 201, 202, 202, 203, 203]
+
+
 def test_a_client_that_cannot_be_made_fails_the_job_rather_than_the_batches(store):
     def no_client():
         raise PermissionError("no credentials")

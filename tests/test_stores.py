@@ -2,6 +2,7 @@
 
 from datetime import timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,6 +64,11 @@ class TestSources:
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert first.path.startswith(shared) and first.path != second.path
 
+    def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(self):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
 
 class TestLedger:
     def test_recording_is_a_union_that_leaves_other_campaigns_alone(self, spark, store):
