@@ -5,10 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.skew import spread
+from porchlight.sources.folders import Folder
 from porchlight.sources.store import Store
 from porchlight.streaming.live import LiveTable
 
 ROWS_PER_STATE_PARTITION = 5_000_000
+# Neighbouring rows are copied in blocks of this many, which keeps them as compressible as they were.
+ROWS_PER_BLOCK = 20_000
 
 
 def replay(history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], increments: int = 3) -> DataFrame:
@@ -21,13 +25,7 @@ def replay(history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], i
     spark = history.sparkSession
     store = Store(spark)
     waiting, arrived = store.root / "waiting", (store.root / "arrived").create()
-    position = F.col("_metadata.row_index")
-    rows, last_position = history.select(position.alias("position")).agg(F.count("*"), F.max("position")).first()
-    if rows:
-        increment = F.floor(position * increments / (last_position + 1))
-        history.select("*", increment.alias("increment")).write.partitionBy("increment").parquet(waiting.path)
-    else:
-        (waiting / "increment=0").write(history)
+    rows = _write_increments(history, waiting, increments)
 
     first, *later = waiting.names()
     files_per_increment = max((waiting / name).count_entries() for name in later or [first])
@@ -38,3 +36,17 @@ def replay(history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], i
             (waiting / name).move_to(arrived / name)
         live.catch_up(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION))
     return live.read()
+
+
+def _write_increments(history: DataFrame, folder: Folder, increments: int) -> int:
+    """Copy the table into one subfolder per increment, of which there is at least one, and return its row count."""
+    placed = history.withColumn("position", F.col("_metadata.row_index"))
+    rows, last_position = placed.agg(F.count("*"), F.max("position")).first()
+    if not rows:
+        (folder / "increment=0").write(history)
+        return 0
+    position = F.col("position")
+    blocks = spread(placed.withColumn("block", F.floor(position / ROWS_PER_BLOCK)), "block")
+    increment = F.floor(position * increments / (last_position + 1)).alias("increment")
+    blocks.select(*history.columns, increment).write.partitionBy("increment").parquet(folder.path)
+    return rows
