@@ -18,7 +18,7 @@ from porchlight.operators.workers import CPU, DISK, IO_WAIT, MEMORY_USABLE, fini
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import CALL_KEY
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable, with_event_time
+from porchlight.streaming.live import LiveTable, thin_out_copies, with_event_time
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ def track_error_rates(
     answered = attempts.dropna(subset="status_code").select(
         *CALL_KEY, "campaign_id", "attempted_at", answer().alias("kind")
     )
-    calls = with_event_time(answered, "attempted_at", max_lateness).dropDuplicates([*CALL_KEY, "event_time"])
+    timed = with_event_time(thin_out_copies(answered), "attempted_at", max_lateness)
+    calls = timed.dropDuplicates([*CALL_KEY, "event_time"])
 
     def figures(rule: RateRule) -> Column:
         counts = _minute_in_window() < rule.minutes
@@ -110,12 +111,15 @@ def track_sustained_breaches(
 
     value, breaches = F.col("value"), F.col("breaches")
     in_pool = metrics.where(F.col("worker_pool") == worker_pool)
-    watched = finite_samples(in_pool, *(rule.metric for rule in rules))
-    samples = with_event_time(watched, "sampled_at", max_lateness).withColumn(
+    samples = finite_samples(in_pool, *(rule.metric for rule in rules)).withColumn(
         "breaches", by_metric(lambda rule: value < rule.limit if rule.floor else value > rule.limit)
     )
     # Only breaches are ever counted, so the calm majority needs no deduplication state.
-    counted = samples.where(breaches).dropDuplicates(["host", "metric", "event_time"]).union(samples.where(~breaches))
+    breaching, calm = (
+        with_event_time(part, "sampled_at", max_lateness)
+        for part in (thin_out_copies(samples.where(breaches)), samples.where(~breaches))
+    )
+    counted = breaching.dropDuplicates(["host", "metric", "event_time"]).union(calm)
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _minute_in_window().cast("int"))
     windows = (
         _in_windows(counted, minutes)

@@ -1,8 +1,9 @@
 """A streaming aggregation together with the stored table that it keeps current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from porchlight.functions.times import MICROSECOND, period_number
 from porchlight.session import session_settings
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
+from porchlight.sources.task_files import map_in_tasks
 
 # State grows with the number of keys, so unless the session says otherwise it is kept on disk, only its changes are
 # uploaded with each batch, and no extra read per write is spent on counting its rows.
@@ -77,3 +79,17 @@ def with_event_time(rows: DataFrame, time_column: str, max_lateness: str | None)
     """
     timed = rows.withColumn("event_time", F.timestamp_micros(period_number(F.col(time_column), MICROSECOND)))
     return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop identical rows that lie close together, without a shuffle or any state.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` combines nothing before it shuffles, so a flood of copies
+    of one row would all go to one task. After this step at most one per Arrow batch does.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return map_in_tasks(rows, distinct_per_batch, rows.schema)

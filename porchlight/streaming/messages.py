@@ -10,7 +10,7 @@ from porchlight.operators.callbacks import SETTLED, first_time, has_status
 from porchlight.sources.folders import stage
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable
+from porchlight.streaming.live import LiveTable, thin_out_copies
 
 # Which status wins among callbacks of the same instant. Unknown statuses come after these, in alphabetical order.
 STATUS_PRECEDENCE = ("complained", "unsubscribed", "delivered", "bounced", "failed", "accepted")
@@ -20,7 +20,7 @@ def track_delivery_status(callbacks: DataFrame, store: Store) -> LiveTable:
     """Each message's latest status, its first and last callback time, and its number of distinct callbacks."""
     identity = ["message_id", "status", "occurred_at"]
     # Repeats of a callback may differ in their labels, so every row is aggregated but only one of them is counted.
-    counted = callbacks.select(identity).dropDuplicates().withColumn("counts", F.lit(True))
+    counted = thin_out_copies(callbacks.select(identity)).dropDuplicates().withColumn("counts", F.lit(True))
     place = F.array_position(F.lit(list(STATUS_PRECEDENCE)), F.col("status"))
     newest_first = -period_number(F.col("occurred_at"), MICROSECOND)
     current = F.min(F.struct(newest_first, F.when(place > 0, place).otherwise(len(STATUS_PRECEDENCE) + 1), "status"))

@@ -7,11 +7,12 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import TABLES
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
-from porchlight.streaming.live import STATE_SETTINGS
+from porchlight.streaming.live import STATE_SETTINGS, thin_out_copies
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
 from porchlight.streaming.progress import track_send_progress
 from porchlight.streaming.targeting import track_audience, track_passing_scores
@@ -43,6 +44,12 @@ def call(batch_id, attempt, status_code, time="05:00", lane=0):
     return run | {"lane": lane, "batch_id": batch_id, "attempt": attempt, "status_code": status_code}
 
 
+def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
+    rows = spark.range(90_000, numPartitions=3).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
+    copies, others = thin_out_copies(rows).agg(F.count_if(F.col("id").isNull()), F.count("id")).first()
+    assert 1 <= copies <= 9 and others == 60_000
+
+
 def test_a_crash_after_the_write_neither_loses_nor_repeats_searches(spark, feed, monkeypatch):
     profiles = table(spark, "renter_profiles", [{"renter_id": "r"} | PROFILE])
     standing = {"profiles": profiles, "suppressions": table(spark, "suppression_list", []), "run_date": RUN_DATE}
