@@ -135,10 +135,10 @@ def run_from_snapshots(
     rows = ((*row, run_id, *totals.get(row.campaign_id, SendTotals())) for row in gated)
     runs = control_rows(store.spark, rows, _RUN_SCHEMA).withColumn("status", status.otherwise("success"))
     if passed:
-        store.reports.insert_absent(as_reports(runs.where(decision == "pass")), _of_run(run_date, run_id))
         nothing_new = succeeded() & (F.col("total_skipped") == F.col("audience_count"))
         kinds = {"completed": succeeded(), "already_sent": nothing_new, "breaker_open": breaker_open}
-        store.outbox.insert_absent(as_notices(runs, *starmap(notice, kinds.items())), _of_run(run_date, run_id))
+        notices = as_notices(runs, *starmap(notice, kinds.items()))
+        store.report(as_reports(runs.where(decision == "pass")), notices, _of_run(run_date, run_id))
     return runs
 
 

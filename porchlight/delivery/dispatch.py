@@ -4,6 +4,7 @@ The folder holds the staged ``batches``, the senders' ``receipts`` and the ``out
 accepted batches are in the ledger, so an unpublished folder is a dispatch that was interrupted.
 """
 
+import json
 import uuid
 from functools import partial
 from itertools import takewhile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from porchlight.delivery.options import Delivery
-from porchlight.delivery.sender import HALT_MARKER, send_partition
+from porchlight.delivery.sender import HALT_MARKER, NOT_ATTEMPTED, send_partition
 from porchlight.functions.times import MICROSECOND, period_start
 from porchlight.sources.schemas import LANE_KEY, TABLES
 from porchlight.sources.store import Store
@@ -21,6 +22,7 @@ from porchlight.sources.tables import control_rows
 from porchlight.sources.task_files import map_in_tasks
 from porchlight.sources.versions import Version
 
+_BATCH_COLUMNS = [*LANE_KEY, "batch_id", "recipients"]
 _BATCH_FIELDS = (
     "campaign_id string, run_date date, dag_run_id string, lane int, batch_id bigint, "
     "recipients array<struct<renter_id: string>>"
@@ -47,6 +49,8 @@ def dispatch(
     ``opened_breaker`` and an ``outcome``: 'sent', 'persist_failed', 'rejected', 'exhausted' or 'not_attempted'.
     Reading the result sends nothing. Call :func:`recover` before working out what is still pending.
 
+    A lane that goes on from an earlier dispatch brings ``recent_failures``: whether each of its last batches failed.
+
     Args:
         lanes: How many lanes there are, if known, so that no idle senders are started.
         renumber: Move the batch ids into a range that no other dispatch of the store uses.
@@ -62,7 +66,9 @@ def dispatch(
     if renumber:
         own_id = F.col("batch_id") % _BATCH_IDS_PER_DISPATCH + version.number * _BATCH_IDS_PER_DISPATCH
         batches = batches.withColumn("batch_id", own_id)
-    staged = (version.folder / "batches").write(batches.select(*LANE_KEY, "batch_id", "recipients"))
+    if "recent_failures" not in batches.columns:
+        batches = batches.withColumn("recent_failures", F.array().cast("array<boolean>"))
+    staged = (version.folder / "batches").write(batches.select(*_BATCH_COLUMNS, "recent_failures"))
 
     # A campaign's lanes are dealt to the senders in turn. The deal depends on the rows alone and each hand is fully
     # sorted, so a repeated task gets the same batches in the same order.
@@ -74,6 +80,12 @@ def dispatch(
     return _close(store, version, answered, "outcomes")
 
 
+def hold_back(store: Store, batches: DataFrame) -> DataFrame:
+    """Store batches as 'not_attempted' without starting a sender, and return those outcomes."""
+    unsent = batches.withColumn("receipt", F.lit(json.dumps(NOT_ATTEMPTED)))
+    return _close(store, store.dispatches.draft(), unsent, "outcomes")
+
+
 def recover(store: Store) -> None:
     """Bring what interrupted dispatches had sent into the ledger, from their receipts alone. Sends nothing."""
     interrupted = list(takewhile(lambda version: version.note is None, store.dispatches.newest_first()))
@@ -123,8 +135,8 @@ def call_log(outcomes: DataFrame) -> DataFrame:
 
 def _close(store: Store, version: Version, answered: DataFrame, name: str) -> DataFrame:
     """Store the batches with their receipts, which is the one action on a sending plan, and update the ledger."""
-    unpacked = answered.withColumn("receipt", F.from_json("receipt", _RECEIPT_FIELDS)).select("*", "receipt.*")
-    outcomes = (version.folder / name).write(unpacked.drop("receipt"))
+    unpacked = answered.withColumn("receipt", F.from_json("receipt", _RECEIPT_FIELDS))
+    outcomes = (version.folder / name).write(unpacked.select(*_BATCH_COLUMNS, "receipt.*"))
     sent = outcomes.where(F.col("outcome") == "sent")
     # The calendar bounds this set, and it keeps the ledger from being compared on any other date.
     if run_dates := sent.agg(F.collect_set("run_date")).first()[0]:

@@ -33,6 +33,7 @@ class Delivery:
         scope: Whether a renter may get the campaign once per ``run_date`` or once per ``campaign``.
         payload: The snapshot columns that the provider gets for each recipient besides ``renter_id``.
         idempotency_keys: Also give each recipient an ``idempotency_key`` that fits the scope.
+        batches_per_wave: The most batches of one lane that a task is given when resending behind a breaker.
         senders: The most tasks that call the provider at once; by default the cluster's parallelism.
         calls_per_second: A limit for all senders together, retries included.
         breaker: Stops a lane, or with ``probing`` every sender, when too many batches fail.
@@ -46,6 +47,7 @@ class Delivery:
     idempotency_keys: bool = False
     batch_size: int = BATCH_SIZE
     batches_per_lane: int = BATCHES_PER_LANE
+    batches_per_wave: int = 10_000
     senders: int | None = None
     calls_per_second: float | None = None
     retry: RetryPolicy = RetryPolicy()
@@ -57,8 +59,8 @@ class Delivery:
     clock: Callable[[], float] = time.monotonic
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1 or self.batches_per_lane < 1:
-            raise ValueError("batch_size and batches_per_lane must be at least 1")
+        if min(self.batch_size, self.batches_per_lane, self.batches_per_wave) < 1:
+            raise ValueError("batch_size, batches_per_lane and batches_per_wave must be at least 1")
         if any(limit is not None and limit <= 0 for limit in (self.senders, self.calls_per_second)):
             raise ValueError("senders and calls_per_second must be positive if given")
         if self.probing and not self.breaker:

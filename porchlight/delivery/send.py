@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from porchlight.delivery.dispatch import dispatch, read_outcomes, recover
 from porchlight.delivery.options import Delivery
 from porchlight.delivery.probing import probe_and_resume
+from porchlight.delivery.waves import dispatch_in_waves
 from porchlight.functions.messages import notice
 from porchlight.functions.values import sum_if
 from porchlight.operators.batching import assign_batches, exclude_already_sent, lanes_needed, with_idempotency_keys
@@ -90,15 +91,18 @@ def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Deli
     Recipients are not checked against the ledger or the suppression list again. If the day has been rerun since, or
     time has passed, start from ``failed_recipient_backlog`` instead.
 
-    With a breaker, each campaign's lane is one sequence across dates, which by its nature runs in one task. A run
-    that the breaker stops gets a failed report and a notice. Without one, batches are spread over all senders.
+    With a breaker per lane, each campaign's lane is one sequence across dates and is sent in order. Otherwise batches
+    are spread over all senders. A run that a breaker stops gets a failed report and a notice.
     """
     recover(store)
     done = read_outcomes(store).where(_was_sent())
     pending = batches.join(done, "batch_id", "left_anti").withColumn("dag_run_id", F.lit(run_id))
-    outcomes = dispatch(store, pending, delivery, keep_lanes_together=delivery.breaker is not None)
+    if delivery.breaker and not delivery.probing:
+        outcomes = dispatch_in_waves(store, pending, delivery)
+    else:
+        outcomes = dispatch(store, pending, delivery, keep_lanes_together=False)
     if delivery.breaker:
-        _report_stopped_runs(store, outcomes)
+        _report_stopped_runs(store, outcomes, run_id)
     return outcomes
 
 
@@ -122,15 +126,16 @@ def _deliver(store: Store, batches: DataFrame, delivery: Delivery, lanes: int) -
     return reduce(DataFrame.unionByName, resumed, outcomes), F.lit(is_open)
 
 
-def _report_stopped_runs(store: Store, outcomes: DataFrame) -> None:
+def _report_stopped_runs(store: Store, outcomes: DataFrame, run_id: str) -> None:
     runs = outcomes.groupBy(RUN_KEY).agg(
         F.sum(F.size("recipients")).alias("audience_count"),
         _recipients(_was_sent()).alias("total_sent"),
         _recipients(~_was_sent()).alias("total_failed"),
         F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
     )
-    store.reports.insert_absent(as_reports(runs.where("stopped").withColumn("status", F.lit("failed"))))
-    store.outbox.insert_absent(as_notices(outcomes, notice("breaker_open", F.col("opened_breaker"))).distinct())
+    reports = as_reports(runs.where("stopped").withColumn("status", F.lit("failed")))
+    notices = as_notices(outcomes, notice("breaker_open", F.col("opened_breaker"))).distinct()
+    store.report(reports, notices, among=F.col("dag_run_id") == run_id)
 
 
 def _was_sent() -> Column:

@@ -21,6 +21,9 @@ from porchlight.sources.task_files import TaskFolder
 # While a file of this name lies among the receipts, no sender starts another batch.
 HALT_MARKER = "_HALT"
 
+# The receipt, but for its batch id, of a batch that was never offered to the provider.
+NOT_ATTEMPTED = {"outcome": "not_attempted", "opened_breaker": False, "calls": ()}
+
 _OUTCOMES = {SUCCESS: "sent", PERMANENT_FAILURE: "rejected"} | dict.fromkeys(RETRYABLE, "exhausted")
 
 
@@ -30,7 +33,7 @@ def send_partition(
     """Send a task's batches, which come lane by lane, and pass each on with its ``receipt`` as JSON."""
     sender = Sender(delivery, TaskFolder(receipts_uri), TaskContext.get(), senders)
     for chunk in chunks:
-        labels = (chunk[name].to_pylist() for name in ("campaign_id", "lane", "batch_id"))
+        labels = (chunk[name].to_pylist() for name in ("campaign_id", "lane", "batch_id", "recent_failures"))
         receipts = [json.dumps(sender.handle(*batch)) for batch in zip(*labels, chunk["recipients"], strict=True)]
         yield chunk.append_column("receipt", pa.array(receipts, pa.string()))
 
@@ -54,17 +57,19 @@ class Sender:
     def _client(self) -> ProviderClient:
         return self._delivery.provider()
 
-    def handle(self, campaign_id: str, lane: int, batch_id: int, recipients: pa.ListScalar) -> Receipt:
+    def handle(
+        self, campaign_id: str, lane: int, batch_id: int, recent_failures: list[bool], recipients: pa.ListScalar
+    ) -> Receipt:
         """Send one batch unless an earlier try has finished it or sending has been stopped."""
         if (campaign_id, lane) != self._lane and not self._delivery.probing:
             self._lane, self._is_open = (campaign_id, lane), False
-            self._recent_failures.clear()
+            self._recent_failures = deque(recent_failures, self._recent_failures.maxlen)
 
         receipt = self._journal.advance(batch_id)
         if receipt is not None:
             self._update_breaker(receipt["outcome"])
         elif self._is_open or self._receipts.has(HALT_MARKER):
-            receipt = {"batch_id": batch_id, "outcome": "not_attempted", "opened_breaker": False, "calls": []}
+            receipt = {"batch_id": batch_id, **NOT_ATTEMPTED}
         else:
             batch = Batch(pa.RecordBatch.from_struct_array(recipients.values).to_pylist(), batch_id)
             calls = self._call_until_final(campaign_id, batch)

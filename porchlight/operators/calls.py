@@ -62,6 +62,14 @@ def last_calls(attempts: DataFrame, *columns: str | Column) -> DataFrame:
     return first_per_key(attempts.select(*CALL_KEY, *columns), ["batch_id"], [F.desc("attempt")])
 
 
+def last_calls_where(attempts: DataFrame, condition: Column, *columns: str | Column) -> DataFrame:
+    """The :func:`last_calls` that meet a rare condition. Of all other calls only the key is shuffled."""
+    highest = attempts.groupBy("batch_id").agg(F.max("attempt").alias("highest"))
+    candidates = last_calls(attempts.where(condition), *columns).join(highest, "batch_id")
+    # An equality would become part of the join key, and both sides would be shuffled once more.
+    return candidates.where(F.col("attempt") >= F.col("highest")).drop("highest")
+
+
 def previous_calls(attempts: DataFrame, *columns: Column) -> DataFrame:
     """Each call once under the key of the call that would follow it, to be joined to that retry."""
     return attempts.select("batch_id", (F.col("attempt").cast("bigint") + 1).alias("attempt"), *columns).distinct()
@@ -139,23 +147,19 @@ def send_events(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> Da
 
 def batches_to_resend(attempts: DataFrame) -> DataFrame:
     """The batches whose last call was not accepted and logged its recipients, ready to be dispatched."""
-    unaccepted_ids = F.when(~is_accepted(F.col("status_code")), F.col("renter_ids"))
+    is_unsent = ~is_accepted(F.col("status_code")) & (F.size("renter_ids") > 0)
     recipients = F.transform("renter_ids", lambda renter_id: F.struct(renter_id.alias("renter_id")))
-    return (
-        last_calls(attempts, *LANE_KEY, unaccepted_ids.alias("renter_ids"))
-        .where(F.size("renter_ids") > 0)
-        .select(*LANE_KEY, "batch_id", recipients.alias("recipients"))
-    )
+    unsent = last_calls_where(attempts, is_unsent, *LANE_KEY, "renter_ids")
+    return unsent.select(*LANE_KEY, "batch_id", recipients.alias("recipients"))
 
 
 def failed_recipient_backlog(
     attempts: DataFrame, ledger: DataFrame, suppressions: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The renters of dropped batches who were neither sent that day's message in the end nor are suppressed."""
-    dropped_ids = F.when(outcome(policy).isin(*DROPPED), F.array_distinct("renter_ids"))
     listed = (
-        last_calls(attempts, *CAMPAIGN_DAY, "attempted_at", dropped_ids.alias("renter_ids"))
-        .withColumn("renter_id", F.explode("renter_ids"))
+        last_calls_where(attempts, outcome(policy).isin(*DROPPED), *CAMPAIGN_DAY, "attempted_at", "renter_ids")
+        .withColumn("renter_id", F.explode(F.array_distinct("renter_ids")))
         .dropna(subset="renter_id")
         .groupBy(RENTER_FIRST)
         .agg(F.count("*").alias("failed_batches"), F.max("attempted_at").alias("last_failed_at"))

@@ -5,6 +5,7 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from porchlight.delivery.provider import Batch, Response
 from porchlight.delivery.send import read_recipients
@@ -61,6 +62,11 @@ def prepare_send(store: Store, data_dir: str, campaign_ids: list[str], run_date:
         for campaign_id in campaign_ids:
             audience = store.snapshots.save(audience, campaign_id, run_date)
 
-    concurrently(spark, save_audiences, lambda: store.ledger.record(read_table(spark, data_dir, "sent_ledger")))
+    def copy_ledger() -> None:
+        # Only the run date's entries are ever counted, so the other days are not shuffled to look for repeats.
+        ledger, is_today = read_table(spark, data_dir, "sent_ledger"), F.col("run_date") == run_date
+        store.ledger.seed(ledger.where(~is_today).unionByName(ledger.where(is_today).distinct()))
+
+    concurrently(spark, save_audiences, copy_ledger)
     recipients = read_recipients(store, campaign_ids, run_date)
     return mark_already_sent(recipients, store.ledger.already_sent(campaign_ids, run_date))

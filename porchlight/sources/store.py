@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from porchlight.session import concurrently
 from porchlight.sources.appendable import AppendTable, Ledger
 from porchlight.sources.folders import Folder, scratch_folder
 from porchlight.sources.keyed import KeyedTable
@@ -30,6 +31,14 @@ class Store:
         self.reports = self.appendable("campaign_runs", TABLES["campaign_runs"], [*RUN_KEY, "status"])
         self.outbox = self.appendable("outbox", NOTICES)
 
+    def report(self, reports: DataFrame, notices: DataFrame, among: Column) -> None:
+        """Add the run reports and notices that are not there yet. ``among`` is a condition that all of them meet."""
+        concurrently(
+            self.spark,
+            lambda: self.reports.insert_absent(reports, among),
+            lambda: self.outbox.insert_absent(notices, among),
+        )
+
     def replace(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Make ``rows`` the content of a result table and return the stored rows."""
         return Versions(self.root / name).add(rows, partition_by).read()

@@ -325,6 +325,37 @@ def test_dropped_batches_can_be_resent_from_the_call_log_once(store, witness):
     assert len(ledger_ids(store)) == 300
 
 
+@pytest.mark.parametrize(("rule", "batches_per_wave"), [(THREE_IN_A_ROW, 4), (BreakerRule(failures=3, window=5), 2)])
+def test_a_breaker_remembers_failures_from_one_wave_to_the_next(store, witness, rule, batches_per_wave):
+    lanes = ["...xxx......", ".xxx....", "xxx.......", "..xx.xx.x", "x..", "......xxx.."]
+    answers = {100 * place + lane: answer for lane, text in enumerate(lanes) for place, answer in enumerate(text)}
+    run = {"campaign_id": "spring", "run_date": RUN_DATE, "attempt": 4}
+    logged = (run | {"lane": number % 100, "batch_id": number, "renter_ids": [renter(number)]} for number in answers)
+    delivery = witness.delivery(
+        lambda _, batch: [400 if answers[batch.batch_id] == "x" else 200],
+        breaker=rule,
+        batches_per_wave=batches_per_wave,
+    )
+    batches = calls.batches_to_resend(table(store.spark, "send_attempts", logged))
+    outcomes = resend_batches(store, batches, "retry", delivery)
+
+    expected = []
+    for lane, text in enumerate(lanes):
+        is_open = False
+        for place, answer in enumerate(text):
+            recent = text[: place + 1][-rule.window :]
+            opens = not is_open and len(recent) == rule.window and recent.count("x") >= rule.failures
+            outcome = "not_attempted" if is_open else "rejected" if answer == "x" else "sent"
+            expected.append((100 * place + lane, outcome, opens))
+            is_open |= opens
+    columns = ("batch_id", "outcome", "opened_breaker")
+    assert rows_of(outcomes, *columns) == rows_of(read_outcomes(store), *columns) == sorted(expected)
+    assert witness.calls_per_renter == {renter(row[0]): 1 for row in expected if row[1] != "not_attempted"}
+    assert ledger_ids(store) == sorted(renter(row[0]) for row in expected if row[1] == "sent")
+    tried = read_outcomes(store).where("outcome != 'not_attempted'")
+    assert max(values_of(tried.groupBy("lane", "_metadata.file_path").count(), "count")) == max(batches_per_wave, rule.window)
+
+
 def test_a_resend_that_trips_is_reported_as_failed(store, witness):
     logged = (
         {"campaign_id": name, "run_date": RUN_DATE, "lane": 0, "batch_id": batch_id, "attempt": 4, "renter_ids": ["r"]}
