@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.times import HOUR, MICROSECOND, MINUTE, period_number, period_start
+from porchlight.functions.times import HOUR, period_number
 from porchlight.functions.values import is_finite
+from porchlight.operators.intervals import totals_within
 from porchlight.operators.percentiles import nearest_rank_percentile, with_ranks
-from porchlight.operators.skew import join_lookup, running
+from porchlight.operators.skew import running
 from porchlight.sources.folders import stage
 from porchlight.sources.schemas import SAMPLE_KEY, TRY_KEY
 
@@ -28,52 +29,26 @@ def _value_of(metric: str) -> Column:
 
 
 def task_resource_usage(task_runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The load on its host while each task try ran; tries without a sample are left out.
-
-    The range join is an equality join on host and clock minute. A try takes one ready-made total for each minute
-    that it covers whole, and meets single samples only in the minutes in which it starts and ends.
-    """
+    """The load on its host while each task try ran. Overlapping tries share samples; tries without any are left out."""
     # Repeated samples are copies, so taking the maximum drops them while it puts the three metrics side by side.
     gauges = {"cpu": CPU, "memory": MEMORY_USED, "io_wait": IO_WAIT}
-    instants = (
+    readings = (
         finite_samples(metrics, *gauges.values())
         .groupBy("host", "sampled_at")
         .agg(*(F.max(_value_of(metric)).alias(name) for name, metric in gauges.items()))
-        .withColumn("minute", period_number(F.col("sampled_at"), MINUTE))
         .withColumn("samples", sum(F.col(name).isNotNull().cast("bigint") for name in gauges))
         .withColumn("cpu_samples", F.col("cpu").isNotNull().cast("bigint"))
     )
-    instants = stage(instants, "gauge-readings")
     totals = [F.sum(name).alias(name) for name in ("samples", "cpu_samples", "cpu")]
     totals += [F.max(name).alias(name) for name in ("memory", "io_wait")]
-    minute_start = period_start(F.col("minute"), MINUTE)
-    whole_minutes = instants.groupBy("host", "minute").agg(*totals).withColumn("sampled_at", minute_start)
-    readings = instants.withColumn("whole", F.lit(False)).unionByName(whole_minutes.withColumn("whole", F.lit(True)))
-
-    # Clipping to the sampled span drops tries that cannot have samples and defuses absurdly long ones.
-    sampled = instants.groupBy("host").agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
-    started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    minutes = (
-        join_lookup(task_runs.where(started_at < ended_at), sampled, ["host"])
-        .withColumn("first", F.greatest("first", period_number(started_at, MINUTE)))
-        .withColumn("last", F.least("last", period_number(ended_at - F.lit(MICROSECOND), MINUTE)))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("minute", F.explode(F.sequence("first", "last")))
-        .withColumn("whole", (started_at <= minute_start) & (minute_start + F.lit(MINUTE) <= ended_at))
-    )
-    return (
-        minutes.join(readings, ["host", "minute", "whole"])
-        .where((started_at <= F.col("sampled_at")) & (F.col("sampled_at") < ended_at))
-        .groupBy(*TRY_KEY, "host")
-        .agg(*totals)
-        .select(
-            *TRY_KEY,
-            "host",
-            "samples",
-            F.try_divide("cpu", "cpu_samples").alias("mean_cpu"),
-            F.col("memory").alias("peak_memory"),
-            F.col("io_wait").alias("peak_io_wait"),
-        )
+    tries = task_runs.select(*TRY_KEY, "host", "started_at", "ended_at")
+    return totals_within(tries, stage(readings, "gauge-readings"), ["host"], totals).select(
+        *TRY_KEY,
+        "host",
+        "samples",
+        F.try_divide("cpu", "cpu_samples").alias("mean_cpu"),
+        F.col("memory").alias("peak_memory"),
+        F.col("io_wait").alias("peak_io_wait"),
     )
 
 

@@ -3,13 +3,16 @@
 import math
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from porchlight.functions.times import MICROSECOND, period_start
 from porchlight.operators.components import component_roots
+from porchlight.operators.intervals import totals_within
 from porchlight.operators.percentiles import interpolated_percentile, nearest_rank_percentile, with_ranks
 from porchlight.operators.provider_health import breaker_trips, judged_batches
 from porchlight.operators.skew import running
@@ -54,6 +57,35 @@ def test_percentiles_are_exact_across_signs_and_magnitudes(spark):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_interval_totals_equal_those_of_pairing_every_interval_with_every_reading(spark):
+    draw = random.Random(5)
+    times = [at("04-25 05:00") + timedelta(seconds=20 * step) for step in range(70)]
+    readings = [(key, time, n, n) for key in "ab" for time in draw.sample(times, 45) for n in [draw.randint(-99, 99)]]
+    intervals = [(key, start, end) for key in "abc" for start in [*times, None] for end in [*times, None]]
+    result = totals_within(
+        control_rows(spark, intervals, "key string, started_at timestamp_ntz, ended_at timestamp_ntz"),
+        control_rows(spark, readings, "key string, sampled_at timestamp_ntz, total bigint, peak bigint"),
+        ["key"],
+        [F.sum("total").alias("total"), F.max("peak").alias("peak")],
+    )
+
+    def held(key, start, end):
+        return [n for other, time, n, _ in readings if other == key and start and end and start <= time < end]
+
+    assert rows_of(result) == [(*row, sum(values), max(values)) for row in intervals if (values := held(*row))]
+
+
+def test_interval_totals_cope_with_ten_billion_pairs_of_one_key(spark):
+    def after(microseconds):
+        return period_start(F.col("id") + microseconds, MICROSECOND)
+
+    rows = spark.range(150_000).withColumn("key", F.lit("busy"))
+    intervals = rows.withColumns({"started_at": after(0), "ended_at": after(150_000)})
+    readings = rows.select("key", after(0).alias("sampled_at"), F.lit(1).alias("readings"))
+    result = totals_within(intervals, readings, ["key"], [F.sum("readings").alias("readings")])
+    assert result.where("readings = 150000 - id").count() == 150_000
+
+
 def test_components_of_long_chains_hubs_and_a_random_graph(spark):
     draw = random.Random(3)
     shuffled = draw.sample(range(1000), 1000)
