@@ -43,9 +43,14 @@ class ConversionModel:
         return renters.join(active, "renter_id", "left").withColumns(idle).fillna({"label": 0.0})
 
     def train(self, examples: DataFrame, model_path: str) -> None:
-        """Fit the model and save it to a path that is still free."""
-        learner = LogisticRegression(family="binomial", regParam=self.regularization)
-        learner.fit(examples.select(array_to_vector("past_features").alias("features"), "label")).save(model_path)
+        """Fit the model and save it to a path that is still free.
+
+        Features are small counts, so most renters look like many others. Each distinct example is weighted by its
+        renters, and the optimizer's many passes go over those few rows instead of over everyone.
+        """
+        weighted = examples.groupBy("past_features", "label").agg(F.count("*").alias("renters"))
+        learner = LogisticRegression(family="binomial", regParam=self.regularization, weightCol="renters")
+        learner.fit(weighted.withColumn("features", array_to_vector("past_features"))).save(model_path)
 
     def score(self, examples: DataFrame, model_path: str, score_date: date) -> DataFrame:
         """Apply the saved model, giving rows in the schema of the score table."""
