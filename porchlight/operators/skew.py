@@ -17,11 +17,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from."""
+    # Counted on the JVM side: the Python method would fetch every file name one by one.
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all cores ahead of costly per-row work if they come from few files; many files need no shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counted on the JVM side: the Python method would fetch every file name one by one.
-    return rows.repartition(cores, *key) if len(rows._jdf.inputFiles()) < cores else rows
+    return rows.repartition(cores, *key) if file_count(rows) < cores else rows
 
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:

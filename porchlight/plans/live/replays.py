@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.settings import DEFAULT_RUN_DATE
-from porchlight.sources.tables import read_audience_sources, read_table, read_tables
+from porchlight.sources.tables import read_table, read_tables
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
 from porchlight.streaming.progress import track_send_progress
@@ -16,38 +16,38 @@ from porchlight.streaming.targeting import track_audience, track_passing_scores
 
 def rolling_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each campaign's share of 5xx and 429 answers in rolling windows, alerting when it is too high."""
-    return replay(read_table(spark, data_dir, "send_attempts"), track_error_rates)
+    return replay(spark, data_dir, "send_attempts", track_error_rates)
 
 
 def sustained_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a campaign worker's CPU, memory, disk or I/O wait stays beyond its limit for five minutes."""
-    return replay(read_table(spark, data_dir, "worker_metrics"), track_sustained_breaches)
+    return replay(spark, data_dir, "worker_metrics", track_sustained_breaches)
 
 
 def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Keep the coming run's audience up to date as site events arrive."""
-    activity, profiles, suppressions = read_audience_sources(spark, data_dir)
+    profiles, suppressions = read_tables(spark, data_dir, "renter_profiles", "suppression_list")
     track = partial(track_audience, profiles=profiles, suppressions=suppressions, run_date=run_date)
-    events = activity.select("renter_id", "event_type", "event_timestamp")
-    return replay(events, track).select("renter_id", "phone", "search_count", "days_since_login")
+    audience = replay(spark, data_dir, "renter_activity", track, ["renter_id", "event_type", "event_timestamp"])
+    return audience.select("renter_id", "phone", "search_count", "days_since_login")
 
 
 def stream_passing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the renters whose newest score passes each campaign's threshold, removing those rescored below it."""
-    scores, config = read_tables(spark, data_dir, "renter_send_scores", "campaign_config")
-    return replay(scores, partial(track_passing_scores, config=config))
+    track = partial(track_passing_scores, config=read_table(spark, data_dir, "campaign_config"))
+    return replay(spark, data_dir, "renter_send_scores", track)
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the current state of every message from the provider's late and repeated callbacks."""
-    return replay(read_table(spark, data_dir, "provider_deliveries"), track_delivery_status)
+    return replay(spark, data_dir, "provider_deliveries", track_delivery_status)
 
 
 def stream_unconfirmed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the messages that the provider accepted but did not settle within an hour."""
-    return replay(read_table(spark, data_dir, "provider_deliveries"), track_unconfirmed_messages)
+    return replay(spark, data_dir, "provider_deliveries", track_unconfirmed_messages)
 
 
 def stream_send_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far every sender of every run is, and whether its failures warrant opening the breaker."""
-    return replay(read_table(spark, data_dir, "send_attempts"), track_send_progress)
+    return replay(spark, data_dir, "send_attempts", track_send_progress)

@@ -41,12 +41,10 @@ class Folder:
             raise OSError(f"Cannot create {self.path}")
         return self
 
-    def _listing(self):
-        filesystem, path = self._locate()
-        return filesystem.listStatus(path) if filesystem.exists(path) else []
-
     def _visible_names(self) -> Iterator[str]:
-        names = (status.getPath().getName() for status in self._listing())
+        filesystem, path = self._locate()
+        listing = filesystem.listStatus(path) if filesystem.exists(path) else []
+        names = (status.getPath().getName() for status in listing)
         return (name for name in names if not name.startswith(("_", ".")))
 
     def names(self) -> list[str]:
@@ -57,8 +55,10 @@ class Folder:
         """Whether there is any entry that Spark would read."""
         return any(self._visible_names())
 
-    def count_entries(self) -> int:
-        return len(self._listing())
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        filesystem, path = self._locate()
+        return filesystem.getContentSummary(path).getLength()
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a place that is still free."""

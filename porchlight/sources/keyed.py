@@ -14,7 +14,8 @@ from porchlight.sources.versions import Version, Versions, read_versions
 class KeyedTable:
     """Each upsert stores only its changed rows, and readers take the newest row of each key.
 
-    After ``max_changes`` upserts the table is written out whole again, which bounds the work of a read.
+    When a read would span more than ``max_changes`` versions, the recent ones are merged. An old version takes part
+    only once the changes have caught up with it in size, so a trickle of upserts never rewrites a large table.
     """
 
     def __init__(self, root: Folder, key: Sequence[str], max_changes: int = 16) -> None:
@@ -32,7 +33,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        self._versions.add(rows.withColumn("live", F.lit(True)), whole=True, progress=progress)
+        self._add(rows.withColumn("live", F.lit(True)), [], progress)
 
     def upsert(self, changes: DataFrame, keep: Column | None = None, **progress: Any) -> DataFrame:
         """Insert or update ``changes``, which have distinct keys, and delete those where ``keep`` is not true.
@@ -41,9 +42,9 @@ class KeyedTable:
         Returns the changes as stored, deletions included.
         """
         live = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        version = self._versions.add(changes.withColumn("live", live), whole=False, progress=progress)
-        if len(self._current_versions()) > self.max_changes:
-            self.replace(self.read(), **progress)
+        older = self._current_versions()
+        version = self._add(changes.withColumn("live", live), older, progress)
+        self._merge_if_due([version, *older])
         return version.read().drop("live")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -51,19 +52,30 @@ class KeyedTable:
         versions = self._current_versions()
         if not versions:
             raise LookupError(f"Nothing has been written to {self._versions.root.path}")
+        return self._newest_rows(versions, matching).where("live").drop("live")
+
+    def _add(self, rows: DataFrame, older: list[Version], progress: dict[str, Any]) -> Version:
+        return self._versions.add(rows, rests_on=[version.number for version in older], progress=progress)
+
+    def _current_versions(self) -> list[Version]:
+        latest = self._versions.latest()
+        return [latest, *map(self._versions.numbered, latest.note["rests_on"])] if latest else []
+
+    def _newest_rows(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
         rows = read_versions(versions, with_version=True)
-        columns = [column for column in rows.columns if column not in ("live", "version")]
+        columns = [column for column in rows.columns if column != "version"]
         if matching is not None:
             rows = join_lookup(rows, matching, matching.columns, "left_semi")
         if len(versions) > 1:
             # The sort looks at its first column before whole rows, and unlike a campaign id a hash rarely ties.
             rows = first_per_key(rows, [F.xxhash64(*self.key), *self.key], [F.desc("version")])
-        return rows.where("live").select(columns)
+        return rows.select(columns)
 
-    def _current_versions(self) -> list[Version]:
-        versions = []
-        for version in self._versions.published():
-            versions.append(version)
-            if version.note["whole"]:
-                break
-        return versions
+    def _merge_if_due(self, versions: list[Version]) -> None:
+        if len(versions) <= self.max_changes:
+            return
+        sizes = [version.folder.size() for version in versions]
+        oldest = max((age for age in range(1, len(sizes)) if sizes[age] <= sum(sizes[:age])), default=1)
+        merged, older = self._newest_rows(versions[: oldest + 1]), versions[oldest + 1 :]
+        # A deletion has to stay on record for as long as an older version may still hold the row.
+        self._add(merged if older else merged.where("live"), older, versions[0].note["progress"])

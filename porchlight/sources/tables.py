@@ -41,9 +41,14 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaError(f"{name} does not match its schema: {'; '.join(problems)}")
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a source table lies: ``<data_dir>/<name>.parquet``."""
+    return Folder(spark, data_dir) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet``, a file or a folder, with exactly its declared columns."""
-    path, declared = (Folder(spark, data_dir) / f"{name}.parquet").path, TABLES[name]
+    """Open a source table, which may be a file or a folder, with exactly its declared columns."""
+    path, declared = table_folder(spark, data_dir, name).path, TABLES[name]
     table = spark.read.parquet(path)
     check_schema(name, table.schema, declared)
     columns = declared.names + [column[0] for column in table.dtypes if column == _PRUNING_COLUMNS.get(name)]
@@ -54,11 +59,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, except that a table that does not exist yet is empty. An unreadable one raises."""
-    if (Folder(spark, data_dir) / f"{name}.parquet").exists():
+    if table_folder(spark, data_dir, name).exists():
         return read_table(spark, data_dir, name)
     return control_rows(spark, [], TABLES[name])
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the files that are in a source table's folder or land there later, after checking the table's schema."""
+    folder = table_folder(spark, data_dir, name)
+    schema = read_table(spark, data_dir, name).schema if folder.has_data() else TABLES[name]
+    return spark.readStream.schema(schema).parquet(folder.path).select(schema.names)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables, in the order named."""
     return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))

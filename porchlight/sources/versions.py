@@ -41,11 +41,14 @@ class Versions:
         matches = (re.fullmatch(r"version=(\d+)", name) for name in self.root.names())
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
+    def numbered(self, number: int) -> Version:
+        """The version with this number, published or not."""
+        folder = self.root / f"version={number}"
+        return Version(number, folder, json.loads(folder.read_text(_MARKER) or "null"))
+
     def newest_first(self) -> Iterator[Version]:
         """All versions, published or not. Notes are read only as far as the caller iterates."""
-        for number in self._numbers():
-            folder = self.root / f"version={number}"
-            yield Version(number, folder, json.loads(folder.read_text(_MARKER) or "null"))
+        return map(self.numbered, self._numbers())
 
     def published(self) -> Iterator[Version]:
         """The published versions, newest first."""

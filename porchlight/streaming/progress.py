@@ -37,9 +37,12 @@ def track_send_progress(
     batches = store.keyed("batch_states", ["batch_id", *LANE_KEY])
 
     def apply(table: KeyedTable, changed: DataFrame) -> None:
-        touched = batches.upsert(changed, keep=F.col("outcome").isNotNull()).select(LANE_KEY).distinct()
+        stored = batches.upsert(changed, keep=F.col("outcome").isNotNull())
+        touched = stored.select(LANE_KEY).distinct()
+        # As a literal, the earliest date lets the scan skip the files of all runs that were over by then.
+        is_recent = F.col("run_date") >= stored.agg(F.min("run_date")).first()[0]
         # The bare lanes go in too, so that one whose batches have all moved away comes out empty and is deleted.
-        current = batches.read(matching=touched).unionByName(touched, allowMissingColumns=True)
+        current = batches.read(matching=touched).where(is_recent).unionByName(touched, allowMissingColumns=True)
         table.upsert(lane_progress(current, max_streak), keep=F.col("last_call_at").isNotNull())
 
     return LiveTable(store, "send_progress", LANE_KEY, placements, apply)

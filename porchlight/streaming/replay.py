@@ -1,52 +1,57 @@
 """Running a live job over stored history, to see what it would have shown or to try new rules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators.skew import spread
-from porchlight.sources.folders import Folder
+from porchlight.operators.skew import file_count
 from porchlight.sources.store import Store
+from porchlight.sources.tables import read_table, table_folder
 from porchlight.streaming.live import LiveTable
 
-ROWS_PER_STATE_PARTITION = 5_000_000
-# Neighbouring rows are copied in blocks of this many, which keeps them as compressible as they were.
-ROWS_PER_BLOCK = 20_000
+# Fewer rows than the first are not worth a task of their own; more than the second are too much state for one.
+MIN_ROWS_PER_TASK = 15_000
+MAX_ROWS_PER_TASK = 5_000_000
 
 
-def replay(history: DataFrame, track: Callable[[DataFrame, Store], LiveTable], increments: int = 3) -> DataFrame:
-    """Stream a Parquet table through a live job, in a scratch store, and return the job's table at the end.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    track: Callable[[DataFrame, Store], LiveTable],
+    columns: Sequence[str] = ("*",),
+    increments: int = 3,
+) -> DataFrame:
+    """Stream a source table through a live job, in a scratch store, and return the job's table at the end.
 
-    Rows arrive in the order in which they are stored, so late ones are as late as they were: the first increment
-    is the first part of every file, and so on. The job is stopped after the first increment and takes up the
-    others from its checkpoint, so that every replay also proves a restart.
+    The table's files arrive oldest first, in about ``increments`` micro-batches. They are read where they lie; only a
+    table with too few files to divide is first copied into more. The job is stopped after its first micro-batch and
+    takes up the others from its checkpoint, so that every replay also proves a restart.
     """
-    spark = history.sparkSession
-    store = Store(spark)
-    waiting, arrived = store.root / "waiting", (store.root / "arrived").create()
-    rows = _write_increments(history, waiting, increments)
-
-    first, *later = waiting.names()
-    files_per_increment = max((waiting / name).count_entries() for name in later or [first])
-    files = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", files_per_increment)
-    live = track(files.parquet(arrived.path, recursiveFileLookup=True), store)
-    for arrivals in ([first], later):
-        for name in arrivals:
-            (waiting / name).move_to(arrived / name)
-        live.catch_up(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION))
+    store, source = Store(spark), table_folder(spark, data_dir, table)
+    history = read_table(spark, data_dir, table).select(*columns)
+    rows = history.count()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, ceil(rows / MIN_ROWS_PER_TASK)), rows // MAX_ROWS_PER_TASK)
+
+    if file_count(history) < increments**2:
+        source = store.root / table
+        history.write.option("maxRecordsPerFile", ceil(rows / increments / tasks)).parquet(source.path)
+        history = spark.read.schema(history.schema).parquet(source.path)
+
+    arrivals = spark.readStream.option("maxFilesPerTrigger", ceil(file_count(history) / increments))
+    live = track(arrivals.schema(history.schema).parquet(source.path).select(history.columns), store)
+    _run_first_micro_batch(live, tasks)
+    live.catch_up(tasks)
     return live.read()
 
 
-def _write_increments(history: DataFrame, folder: Folder, increments: int) -> int:
-    """Copy the table into one subfolder per increment, of which there is at least one, and return its row count."""
-    placed = history.withColumn("position", F.col("_metadata.row_index"))
-    rows, last_position = placed.agg(F.count("*"), F.max("position")).first()
-    if not rows:
-        (folder / "increment=0").write(history)
-        return 0
-    position = F.col("position")
-    blocks = spread(placed.withColumn("block", F.floor(position / ROWS_PER_BLOCK)), "block")
-    increment = F.floor(position * increments / (last_position + 1)).alias("increment")
-    blocks.select(*history.columns, increment).write.partitionBy("increment").parquet(folder.path)
-    return rows
+def _run_first_micro_batch(live: LiveTable, state_partitions: int) -> None:
+    # A timed trigger fires at once and then sleeps. Unlike ``once``, it keeps to the source's limit on files.
+    query = live.start(state_partitions, processingTime="36500 days")
+    try:
+        while query.lastProgress is None and not query.awaitTermination(timeout=0.05):
+            pass
+    finally:
+        query.stop()

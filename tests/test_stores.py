@@ -142,6 +142,18 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, store):
         assert (dict(rows_of(keyed.read())), keyed.progress()) == (expected, {"step": step})
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_keyed_table(spark, store):
+    keyed = KeyedTable(store.root / "keyed", ["id"], max_changes=2)
+    keyed.replace(spark.range(50_000))
+    first_files = set(keyed.read().inputFiles())
+    for deleted in range(4):
+        keyed.upsert(spark.range(deleted, deleted + 1, numPartitions=1), keep=F.lit(False))
+
+    files = set(keyed.read().inputFiles())
+    assert first_files < files and len({Path(file).parent for file in files}) == 2
+    assert keyed.read().agg(F.min("id"), F.count("*")).first() == (4, 49_996)
+
+
 def test_activity_loads_apply_once_and_stay_clustered(spark, store):
     rows = awkward_tables(seed=2)["renter_activity"][:150]
     activity = ActivityTable(store)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import TABLES
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
-from porchlight.streaming.live import STATE_SETTINGS, thin_out_copies
+from porchlight.streaming.live import STATE_SETTINGS, LiveTable, thin_out_copies
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
 from porchlight.streaming.progress import track_send_progress
+from porchlight.streaming.replay import replay
 from porchlight.streaming.targeting import track_audience, track_passing_scores
 from tests.support import PROFILE, RUN_DATE, SEARCH, arrow_table, at, rows_of, table, values_of
 
@@ -50,17 +51,37 @@ def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
     assert 1 <= copies <= 9 and others == 60_000
 
 
+@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (12, False)])
+def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark, tmp_path, files, is_copied):
+    folder = tmp_path / "send_attempts.parquet" / f"run_date={RUN_DATE}"
+    folder.mkdir(parents=True)
+    for number in range(files):
+        calls = arrow_table("send_attempts", (call(batch_id, 0, 200) for batch_id in range(number, 24, files)))
+        pq.write_table(calls.drop_columns("run_date"), folder / f"{number}.parquet")
+    counts, copies = [], []
+
+    def apply(stored, changed):
+        counts.extend(values_of(stored.upsert(changed), "count"))
+
+    def track(attempts, store):
+        copies.append((store.root / "send_attempts").exists())
+        return LiveTable(store, "calls", ["run_date"], attempts.groupBy("run_date").count(), apply)
+
+    assert rows_of(replay(spark, str(tmp_path), "send_attempts", track)) == [(RUN_DATE, 24)]
+    assert (counts, copies) == ([8, 16, 24], [is_copied])
+
+
 def test_a_crash_after_the_write_neither_loses_nor_repeats_searches(spark, feed, monkeypatch):
     profiles = table(spark, "renter_profiles", [{"renter_id": "r"} | PROFILE])
     standing = {"profiles": profiles, "suppressions": table(spark, "suppression_list", []), "run_date": RUN_DATE}
     arrive = partial(feed, "renter_activity", partial(track_audience, **standing))
-    search, stored_versions = {"renter_id": "r"} | SEARCH, KeyedTable._current_versions
+    search, after_the_write = {"renter_id": "r"} | SEARCH, KeyedTable._merge_if_due
     assert arrive(search, search).isEmpty()
 
-    monkeypatch.setattr(KeyedTable, "_current_versions", lambda self: 1 / 0)
+    monkeypatch.setattr(KeyedTable, "_merge_if_due", lambda self, versions: 1 / 0)
     with pytest.raises(StreamingQueryException):
         arrive(search)
-    monkeypatch.setattr(KeyedTable, "_current_versions", stored_versions)
+    monkeypatch.setattr(KeyedTable, "_merge_if_due", after_the_write)
     assert rows_of(arrive(search), "renter_id", "search_count") == [("r", 4)]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
