@@ -29,7 +29,7 @@ class LiveTable:
     """Feeds the rows that each micro-batch changes to ``apply``, which by default upserts them as they are.
 
     Changed rows carry whole values rather than increments, so a batch that is repeated after a crash writes the
-    same rows again and nothing is counted twice.
+    same rows again and nothing is counted twice. A table that is stored in parts has a ``view`` that joins them up.
     """
 
     def __init__(
@@ -39,11 +39,13 @@ class LiveTable:
         key: Sequence[str],
         updates: DataFrame,
         apply: Callable[[KeyedTable, DataFrame], Any] = KeyedTable.upsert,
+        view: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     ) -> None:
         self._table = store.keyed(name, key)
         self._checkpoint = store.root / "checkpoints" / name
         self._updates = updates
         self._apply = apply
+        self._view = view
 
     def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start, or go on from the checkpoint. ``trigger`` is that of ``DataStreamWriter.trigger``.
@@ -67,9 +69,13 @@ class LiveTable:
         """Process everything that has arrived and stop."""
         self.start(state_partitions, availableNow=True).awaitTermination()
 
+    def exists(self) -> bool:
+        """Whether any micro-batch has finished."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self._table.read()
+        return self._view(self._table.read())
 
 
 def with_event_time(rows: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:

@@ -10,23 +10,33 @@ from porchlight.operators.callbacks import SETTLED, first_time, has_status
 from porchlight.sources.folders import stage
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable, thin_out_copies
+from porchlight.streaming.live import LiveTable, thin_out_copies, with_event_time
 
 # Which status wins among callbacks of the same instant. Unknown statuses come after these, in alphabetical order.
 STATUS_PRECEDENCE = ("complained", "unsubscribed", "delivered", "bounced", "failed", "accepted")
 
 
-def track_delivery_status(callbacks: DataFrame, store: Store) -> LiveTable:
-    """Each message's latest status, its first and last callback time, and its number of distinct callbacks."""
-    identity = ["message_id", "status", "occurred_at"]
+def track_delivery_status(callbacks: DataFrame, store: Store, max_lateness: str | None = None) -> LiveTable:
+    """Each message's latest status, its first and last callback time, and its number of distinct callbacks.
+
+    With ``max_lateness``, such as "2 days", a message is summed up per day of its callbacks, and a day's state is
+    dropped that long after it ends. Reading merges the days, so an opt-out weeks later still reaches its message.
+    """
+    timed = with_event_time(callbacks, "occurred_at", max_lateness)
+    identities = thin_out_copies(callbacks.select("message_id", "status", "occurred_at"))
     # Repeats of a callback may differ in their labels, so every row is aggregated but only one of them is counted.
-    counted = thin_out_copies(callbacks.select(identity)).dropDuplicates().withColumn("counts", F.lit(True))
+    counted = (
+        with_event_time(identities, "occurred_at", max_lateness)
+        .dropDuplicates(["message_id", "status", "event_time"])
+        .withColumn("counts", F.lit(True))
+    )
     place = F.array_position(F.lit(list(STATUS_PRECEDENCE)), F.col("status"))
     newest_first = -period_number(F.col("occurred_at"), MICROSECOND)
     current = F.min(F.struct(newest_first, F.when(place > 0, place).otherwise(len(STATUS_PRECEDENCE) + 1), "status"))
+    day = [F.window("event_time", "1 day")] if max_lateness else []
     messages = (
-        callbacks.unionByName(counted, allowMissingColumns=True)
-        .groupBy("message_id")
+        timed.unionByName(counted, allowMissingColumns=True)
+        .groupBy("message_id", *day)
         .agg(
             F.min("campaign_id").alias("campaign_id"),
             F.min("renter_id").alias("renter_id"),
@@ -36,9 +46,22 @@ def track_delivery_status(callbacks: DataFrame, store: Store) -> LiveTable:
             F.count("counts").alias("callbacks"),
         )
     )
+    if max_lateness:
+        return LiveTable(store, "delivery_status_by_day", ["message_id", "window"], messages, view=_merge_days)
     return LiveTable(store, "delivery_status", ["message_id"], messages)
 
 
+def _merge_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("message_id").agg(
+        F.min("campaign_id").alias("campaign_id"),
+        F.min("renter_id").alias("renter_id"),
+        F.max_by("status", "updated_at").alias("status"),
+        F.min("first_at").alias("first_at"),
+        F.max("updated_at").alias("updated_at"),
+        F.sum("callbacks").alias("callbacks"),
+    )
+
+
 def track_unconfirmed_messages(callbacks: DataFrame, store: Store, time_limit: timedelta = HOUR) -> LiveTable:
     """The messages that were accepted but not settled within ``time_limit``.
 

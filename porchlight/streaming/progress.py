@@ -4,27 +4,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import RetryPolicy
+from porchlight.functions.times import midnight
 from porchlight.functions.values import is_true, sum_if
 from porchlight.operators.calls import ACCEPTED, DEFAULT_POLICY, DROPPED, outcome
 from porchlight.operators.provider_health import THREE_IN_A_ROW, stretch_of_batch
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import LANE_KEY
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable
+from porchlight.streaming.live import LiveTable, with_event_time
 
 
 def track_send_progress(
-    attempts: DataFrame, store: Store, max_streak: int = THREE_IN_A_ROW.failures, policy: RetryPolicy = DEFAULT_POLICY
+    attempts: DataFrame,
+    store: Store,
+    max_streak: int = THREE_IN_A_ROW.failures,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    max_lateness: str | None = None,
 ) -> LiveTable:
     """Per lane, its batches by state, its current run of failures, and whether the breaker is due.
 
     The stream keeps each batch's last call. Only the lanes that a micro-batch touches are summed up again.
+
+    With ``max_lateness``, such as "2 days", batches are followed within their run date, and that date's state is
+    dropped once calls come in for a run date that much after its end.
     """
+    dated = with_event_time(attempts.withColumn("day", midnight(F.col("run_date"))), "day", max_lateness)
+    day = [F.window("event_time", "1 day")] if max_lateness else []
     lane = F.struct(*LANE_KEY)
     last_call = F.max(F.struct("attempt", lane.alias("lane_key"), outcome(policy).alias("outcome"), "attempted_at"))
     # Should a later call name another lane, the batch has to leave the lanes that its earlier calls named.
     placements = (
-        attempts.groupBy("batch_id")
+        dated.groupBy("batch_id", *day)
         .agg(last_call.alias("last"), F.collect_set(lane).alias("lane_keys"))
         .withColumn("lane_key", F.explode("lane_keys"))
         .select(

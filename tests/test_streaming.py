@@ -115,6 +115,15 @@ def test_delivery_status_follows_event_time(feed):
     assert rows_of(arrive(callback("m", "delivered", "05:01")), *columns) == [("delivered", 3, "r")]
 
 
+def test_an_opt_out_reaches_a_message_whose_state_was_dropped_long_ago(feed):
+    arrive = partial(feed, "provider_deliveries", partial(track_delivery_status, max_lateness="1 day"))
+    delivered = callback("m", "delivered", "05:01", renter_id="r")
+    arrive(callback("m", "accepted", "05:00"), delivered, delivered)
+    arrive(callback("other", "accepted", "05:00") | {"occurred_at": at("05-10")})
+    messages = arrive(delivered, callback("m", "unsubscribed", "05:00") | {"occurred_at": at("05-11")})
+    assert rows_of(messages)[0] == ("m", "c", "r", "unsubscribed", at("04-25 05:00"), at("05-11"), 3)
+
+
 def test_other_traffic_makes_a_message_overdue_and_a_late_timely_callback_clears_it(feed):
     arrive = partial(feed, "provider_deliveries", track_unconfirmed_messages)
     assert arrive(callback("m", "accepted", "05:00"), callback("other", "delivered", "06:00")).isEmpty()
@@ -131,6 +140,14 @@ def test_progress_follows_each_batchs_last_call(feed):
     assert rows_of(arrive(call(2, 1, 200), call(3, 0, 503)), *columns) == [(0, 1, 3, 0, 2, False)]
 
 
+def test_the_progress_of_a_run_long_over_is_frozen_if_lateness_is_limited(feed):
+    arrive = partial(feed, "send_attempts", partial(track_send_progress, max_lateness="2 days"))
+    next_week = {"run_date": RUN_DATE + timedelta(days=7)}
+    arrive(call(1, 0, 503), call(2, 0, 503) | next_week)
+    lanes = arrive(call(1, 1, 200), call(2, 1, 200) | next_week)
+    assert [row[1:] for row in rows_of(lanes, "run_date", "accepted_batches", "open_batches")] == [(0, 1), (1, 0)]
+
+
 def test_a_late_calm_sample_withdraws_an_alert(feed):
     def sample(seconds, value):
         labels = {"host": "h", "worker_pool": "campaign", "metric": "system.cpu.user"}
