@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or carry out a campaign for real."""
+"""The command line: look up and run jobs, keep a live table current, or carry out a campaign for real."""
 
 import argparse
 import inspect
@@ -18,6 +18,7 @@ from porchlight.plans.catalog import jobs
 from porchlight.session import create_session
 from porchlight.sources.appendable import Scope
 from porchlight.sources.store import Store
+from porchlight.streaming.catalog import LIVE_TABLES, open_live_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,13 +32,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
+    job_name = {"choices": sorted(jobs()), "metavar": "name", "help": "see the list command"}
+    describe = commands.add_parser("describe", help="tell what a job computes and which settings it has")
+    describe.set_defaults(command=_describe_job)
+    describe.add_argument("name", **job_name)
+
     job = commands.add_parser("job", help="run one job; none of them messages anyone")
     job.set_defaults(command=_run_job, fail=job.error)
-    job.add_argument("name", choices=sorted(jobs()), metavar="name", help="see the list command")
+    job.add_argument("name", **job_name)
     job.add_argument("--data", required=True, help="the folder of the source tables")
     job.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a keyword argument of the job")
 
+    watch = commands.add_parser("watch", help="keep a live table current as files land in its source table")
+    watch.set_defaults(command=_watch, fail=watch.error)
+    watch.add_argument("name", choices=sorted(LIVE_TABLES))
+    watch.add_argument("--data", required=True, help="the folder of the source tables")
+    watch.add_argument("--store", required=True, help="the shared folder for the table and its checkpoint")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'; else catch up once")
+    watch.add_argument("--max-lateness", metavar="INTERVAL", help="let state go after this long, such as '2 days'")
+    watch.add_argument("--run-date", type=date.fromisoformat, help="the coming run, for the audience")
+
     run = commands.add_parser("run", help="build, validate, send and report")
     run.set_defaults(command=_run_campaigns, fail=run.error)
     which = run.add_mutually_exclusive_group(required=True)
@@ -64,6 +79,16 @@ def _list_jobs(options: argparse.Namespace) -> int:
     return 0
 
 
+def _describe_job(options: argparse.Namespace) -> int:
+    job = jobs()[options.name]
+    print(inspect.getdoc(job))
+    if job.__kwdefaults__:
+        print("\nSettings and their defaults:")
+        for name, default in job.__kwdefaults__.items():
+            print(f"  {name} = {default}")
+    return 0
+
+
 def _run_job(options: argparse.Namespace) -> int:
     job = jobs()[options.name]
     try:
@@ -97,6 +122,21 @@ def _setting(job: Callable[..., DataFrame], text: str) -> tuple[str, Any]:
             return name, json.loads(value)
 
 
+def _watch(options: argparse.Namespace) -> int:
+    settings = {name: value for name in ("max_lateness", "run_date") if (value := getattr(options, name))}
+    try:
+        live = open_live_table(options.name, options.data, Store(create_session(), options.store), **settings)
+    except ValueError as problem:
+        options.fail(str(problem))
+    if options.every:
+        live.start(processingTime=options.every).awaitTermination()
+    else:
+        live.catch_up()
+    if live.exists():
+        live.read().show(truncate=60)
+    return 0
+
+
 def _run_campaigns(options: argparse.Namespace) -> int:
     if not options.data and not options.resume:
         options.fail("--data is required unless --resume is given")

@@ -35,6 +35,10 @@ class Folder:
         filesystem, path = self._locate()
         return filesystem.exists(path)
 
+    def is_directory(self) -> bool:
+        filesystem, path = self._locate()
+        return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
+
     def create(self) -> "Folder":
         filesystem, path = self._locate()
         if not filesystem.mkdirs(path):

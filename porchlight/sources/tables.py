@@ -67,6 +67,8 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream the files that are in a source table's folder or land there later, after checking the table's schema."""
     folder = table_folder(spark, data_dir, name)
+    if not folder.is_directory():
+        raise ValueError(f"{folder.path} must be a folder for new files to land in")
     schema = read_table(spark, data_dir, name).schema if folder.has_data() else TABLES[name]
     return spark.readStream.schema(schema).parquet(folder.path).select(schema.names)
 

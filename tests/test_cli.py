@@ -1,9 +1,10 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from porchlight import cli
-from tests.support import eligible_renters, values_of, write_tables
+from tests.support import arrow_table, eligible_renters, values_of, write_tables
 
 PROVIDER = ["--provider", "tests.providers:accepting_provider"]
 
@@ -18,6 +19,35 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())
 
 
+def test_a_job_is_described_with_its_settings(capsys):
+    assert cli.main(["describe", "build_scored_audience"]) == 0
+    assert "  threshold = 0.3" in capsys.readouterr().out.splitlines()
+
+
+def test_a_watched_audience_takes_up_the_files_that_have_landed_since(tmp_path, store, capsys):
+    rows, landing = eligible_renters(1), tmp_path / "renter_activity.parquet"
+    for name in ("renter_profiles", "suppression_list"):
+        pq.write_table(arrow_table(name, rows.get(name, [])), tmp_path / f"{name}.parquet")
+    command = ["watch", "audience", "--data", str(tmp_path), "--store", store.root.path]
+
+    def refusal() -> str:
+        with pytest.raises(SystemExit):
+            cli.main(command)
+        return capsys.readouterr().err
+
+    def is_member_after(searches: int) -> bool:
+        if searches:
+            events = arrow_table("renter_activity", rows["renter_activity"][:searches])
+            pq.write_table(events, landing / f"{searches}.parquet")
+        assert cli.main([*command, "--run-date", "2024-04-25"]) == 0
+        return "r0" in capsys.readouterr().out
+
+    assert "must be a folder" in refusal()
+    landing.mkdir()
+    assert "missing a required argument: 'run_date'" in refusal()
+    assert [is_member_after(searches) for searches in (0, 2, 1)] == [False, False, True]
+
+
 def test_a_job_takes_settings_and_writes_its_result(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "data", **eligible_renters(1)), str(tmp_path / "result")
     settings = ["--set", "run_date=2024-04-02", "--set", 'rules={"inactive_days": 60}']
