@@ -44,9 +44,10 @@ def dispatch_in_waves(store: Store, batches: DataFrame, delivery: Delivery) -> D
 def _lanes_going_on(outcomes: DataFrame, length: int, window: int) -> DataFrame:
     """The lanes that filled a wave with their breaker still closed, and the ``recent_failures`` that it remembers."""
     failed = F.struct("batch_id", (~F.col("outcome").isin(*ACCEPTED)).alias("failed"))
+    in_order = F.sort_array(F.collect_list(failed))["failed"]
     return (
         outcomes.groupBy(_SEQUENCE)
-        .agg(F.sort_array(F.collect_list(failed))["failed"].alias("failures"), F.bool_or("opened_breaker").alias("open"))
+        .agg(in_order.alias("failures"), F.bool_or("opened_breaker").alias("open"))
         .where(~F.col("open") & (F.size("failures") == length))
         .select(*_SEQUENCE, F.slice("failures", -window, window).alias("recent_failures"))
     )

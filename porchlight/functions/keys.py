@@ -7,7 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNIT_SEPARATOR = "\x1f"
+# The shortest local number, and the longest international one that E.164 allows.
 MIN_PHONE_DIGITS = 7
+MAX_PHONE_DIGITS = 15
 
 
 def campaign_key(campaign_id: Column, renter_id: Column) -> Column:

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.keys import email_key, phone_key
+from porchlight.functions.keys import MAX_PHONE_DIGITS, email_key, phone_key
 from porchlight.functions.values import is_true
 from porchlight.operators.audience import (
     REACTIVATION,
@@ -163,6 +163,31 @@ def consent_conflicts(
     )
 
 
+def repeated_search_members(audience: DataFrame, searches: DataFrame, rules: AudienceRules = REACTIVATION) -> DataFrame:
+    """Audience members who would have too few searches if identical event rows counted once."""
+    too_few = (
+        searches.distinct()
+        .groupBy("renter_id")
+        .agg(F.count("*").alias("distinct_searches"))
+        .where(F.col("distinct_searches") < rules.min_searches)
+    )
+    return audience.select("renter_id", "search_count").join(too_few, "renter_id")
+
+
+def doubtful_phones(audience: DataFrame) -> DataFrame:
+    """Audience members whose phone is 'malformed', or 'shared' by as many members as ``holders`` says."""
+    digits = phone_key(F.col("phone"))
+    members = audience.withColumn("number", F.when(F.length(digits) <= MAX_PHONE_DIGITS, digits))
+    dialable = members.where(F.col("number").isNotNull())
+    shared = dialable.groupBy("number").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    problem = F.when(F.col("number").isNull(), "malformed").otherwise("shared")
+    return (
+        join_lookup(dialable, shared, ["number"])
+        .unionByName(members.where(F.col("number").isNull()), allowMissingColumns=True)
+        .select("renter_id", "phone", problem.alias("problem"), "holders")
+    )
+
+
 def heavy_searchers(searches: DataFrame, min_share: float) -> DataFrame:
     """Renters with more than ``min_share`` of all searches.
 

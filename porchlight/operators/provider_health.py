@@ -13,9 +13,10 @@ from porchlight.functions.responses import (
     SUCCESS,
     TRANSIENT_ERROR,
     RetryPolicy,
+    is_accepted,
 )
 from porchlight.functions.times import MINUTE, period_number, period_start
-from porchlight.functions.values import is_true
+from porchlight.functions.values import is_true, sum_if
 from porchlight.operators.calls import (
     ACCEPTED,
     DEFAULT_POLICY,
@@ -166,6 +167,33 @@ def breaker_trips(
     )
 
 
+def breaker_tradeoffs(trips: DataFrame) -> DataFrame:
+    """From :func:`breaker_trips`, per run date and rule, the batches that stopping would have spared and cost."""
+    successes = F.col("successes_after")
+    return trips.groupBy("run_date", "rule").agg(
+        F.count("*").alias("lanes_stopped"),
+        F.count_if(successes > 0).alias("lanes_recovered"),
+        F.sum(F.col("batches_after") - successes).alias("failures_avoided"),
+        F.sum(successes).alias("successes_lost"),
+    )
+
+
+def retry_yield(attempts: DataFrame) -> DataFrame:
+    """How often a retry got through, by its attempt number and the ``reason``, the class of the answer before it."""
+    accepted = F.col("accepted")
+    return (
+        distinct_calls(attempts, "batch_size", is_accepted(F.col("status_code")).alias("accepted"))
+        .join(previous_calls(attempts, answer().alias("reason")), CALL_KEY)
+        .groupBy("attempt", "reason")
+        .agg(
+            F.count("*").alias("retries"),
+            F.count_if(accepted).alias("successes"),
+            sum_if(accepted, F.col("batch_size")).alias("recipients_rescued"),
+        )
+        .withColumn("success_rate", F.col("successes") / F.col("retries"))
+    )
+
+
 def retry_spikes(attempts: DataFrame, history_days: int, allowed_excess_pct: int) -> DataFrame:
     """Each campaign day's retries against the mean of the campaign's earlier days with calls."""
     earlier = Window.partitionBy("campaign_id").orderBy(F.unix_date("run_date")).rangeBetween(-history_days, -1)

@@ -1,10 +1,14 @@
 """Run reports: their shape, the notices made from them, and what they say over time."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.messages import notice
 from porchlight.functions.times import seconds_between, week_start
+from porchlight.functions.values import sum_if
 from porchlight.operators.calls import logged_totals
 from porchlight.operators.gate import DEFAULT_GATE, SizeGate
 from porchlight.operators.skew import join_lookup
@@ -91,6 +95,31 @@ def audience_anomalies(reports: DataFrame, history_days: int, high: float, low:
     )
 
 
+def gate_backtest(reports: DataFrame, growth_limits: Sequence[float], gate: SizeGate = DEFAULT_GATE) -> DataFrame:
+    """Per campaign and growth limit, the past runs and recipients that the gate would have blocked.
+
+    Only runs with an audience and a positive baseline are judged, as no limit can block any other.
+    """
+
+    def verdicts(limit: float) -> Column:
+        is_blocked = replace(gate, max_growth=limit).is_exceeded(F.col("baseline"))
+        return F.struct(
+            F.lit(float(limit)).alias("max_growth"),
+            F.count("*").alias("runs"),
+            F.count_if(is_blocked).alias("runs_blocked"),
+            sum_if(is_blocked, F.col("audience_count")).alias("recipients_blocked"),
+        )
+
+    runs = reports.where(F.col("audience_count") > 0).select(*RUN_KEY, "audience_count").distinct()
+    return (
+        with_baseline(runs, reports, gate.history_days)
+        .where(F.col("baseline") > 0)
+        .groupBy("campaign_id")
+        .agg(F.array(*map(verdicts, growth_limits)).alias("limits"))
+        .select("campaign_id", F.inline("limits"))
+    )
+
+
 def render_notifications(reports: DataFrame, gate: SizeGate = DEFAULT_GATE) -> DataFrame:
     """At most one notice per distinct report: ``empty``, else ``completed``, else ``anomaly``."""
     baseline = F.col("baseline")

@@ -9,17 +9,25 @@ from porchlight.functions.times import DAY
 from porchlight.operators import audience_analysis, audience_history
 from porchlight.operators.audience import filter_activity_window, select_audience
 from porchlight.settings import DEFAULT_RUN_DATE
+from porchlight.sources.folders import stage
 from porchlight.sources.tables import read_audience_sources, read_table
 
 
 def audience_funnel(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Count the renters that each audience rule removes, to explain a failed size check."""
+    """Apply the audience rules one after another and count who is left after each.
+
+    When the size gate fails, the stage whose ``removed`` differs from other days points at the source that broke. The
+    last stage's ``remaining`` is the audience.
+    """
     stages = audience_analysis.renter_stages(*read_audience_sources(spark, data_dir), run_date)
     return audience_analysis.audience_funnel(stages)
 
 
 def audience_exclusions(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Tell for every renter who is not in the audience which rule was the first to leave them out."""
+    """Tell for every renter who is not in the audience which rule was the first to leave them out.
+
+    This answers a support question about one renter in the terms that ``audience_funnel`` uses for all of them.
+    """
     stages = audience_analysis.renter_stages(*read_audience_sources(spark, data_dir), run_date)
     return audience_analysis.audience_exclusions(stages)
 
@@ -31,7 +39,11 @@ def audience_changes(
     first_date: date = DEFAULT_RUN_DATE - 13 * DAY,
     last_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """List who entered and left the audience from each day to the next, and which rule caused it."""
+    """List the renters who joined or dropped out of the audience from each day to the next.
+
+    ``cause`` says whether their 'profile' began to qualify, their 'searches' crossed the minimum, or 'both'.
+    Suppressions apply to all dates alike and so move nobody.
+    """
     return audience_history.audience_changes(*read_audience_sources(spark, data_dir), first_date, last_date)
 
 
@@ -44,26 +56,64 @@ def audience_rule_sweep(
     inactive_days: Sequence[int] = (14, 30, 60, 90),
     min_searches: Sequence[int] = (1, 3, 5, 10),
 ) -> DataFrame:
-    """Size the audience under other search windows, inactivity periods and search minimums."""
+    """Preview the audience's size under every combination of three criteria.
+
+    It is meant for weighing a change of rules before making it. All combinations come from one pass over the sources,
+    and one that selects nobody is listed with 0.
+    """
     sources = read_audience_sources(spark, data_dir)
     return audience_analysis.audience_rule_sweep(*sources, run_date, window_days, inactive_days, min_searches)
 
 
 def consent_conflicts(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Find audience members who were selected through an old profile row that their newest one contradicts."""
+    """Find audience members whose newest profile contradicts the older row that selected them.
+
+    Selection takes any qualifying row, so a renter can be messaged after withdrawing consent, coming back, turning on
+    do-not-disturb or changing phones. Each of these has a flag, and a member is listed if any flag is set.
+    """
     activity, profiles, suppressions = read_audience_sources(spark, data_dir)
     audience = select_audience(activity, profiles, suppressions, run_date)
     return audience_analysis.consent_conflicts(audience, profiles, run_date)
 
 
+def repeated_search_members(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Find audience members who reach the search minimum only through identical event rows.
+
+    Events have no id, so selection has to count a row that was delivered twice as two searches. These are the members
+    who would drop out if such rows counted once, which shows what deduplicating upstream would change.
+    """
+    activity, profiles, suppressions = read_audience_sources(spark, data_dir)
+    audience = select_audience(activity, profiles, suppressions, run_date)
+    return audience_analysis.repeated_search_members(audience, filter_activity_window(activity, run_date))
+
+
+def doubtful_phones(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Find audience members whose message would be wasted or would land on someone else's phone too.
+
+    Selection only asks for a phone that is not blank. A phone is 'malformed' here unless it has 7 to 15 digits, and
+    'shared' if other members have the same digits; ``holders`` then counts them all.
+    """
+    audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
+    return audience_analysis.doubtful_phones(stage(audience.select("renter_id", "phone"), "audience"))
+
+
 def approx_heavy_searchers(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, min_share: float = 0.002
 ) -> DataFrame:
-    """Spot accounts with an implausible share of the window's searches, such as crawlers."""
+    """Find the accounts that make more than ``min_share`` of all searches in the audience window.
+
+    No person searches that much, yet a crawler passes for the keenest of renters. The counts are exact, because they
+    are combined before the shuffle and a sketch would save little.
+    """
     searches = filter_activity_window(read_table(spark, data_dir, "renter_activity"), run_date)
     return audience_analysis.heavy_searchers(searches, min_share)
 
 
 def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts linked by shared phones or emails, since each of them would get its own message."""
+    """Give every account the group of accounts that it is linked to by shared phones or emails.
+
+    Sends are deduplicated by renter id, so a person with several accounts gets several messages. Phones are compared
+    by their digits and emails without case or padding, and links chain to any length. A group is named after its
+    smallest renter id.
+    """
     return audience_analysis.contact_groups(read_table(spark, data_dir, "renter_profiles"))

@@ -22,7 +22,14 @@ def build_audience(
     rules: AudienceRules = REACTIVATION,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Select the day's text-message reactivation audience, save it as a snapshot and return the stored rows."""
+    """Choose who gets the reactivation text on a run date, and freeze that list as the day's snapshot.
+
+    The campaign is for renters who left but are evidently still looking for a home. One and the same profile row must
+    be churned, consent to texts, hold a phone, be over 30 days past its last login and be free of do-not-disturb. The
+    renter also needs three searches in the 90 days before the run date, and no suppression row.
+
+    Returns the stored rows, one per renter. Retries send from the snapshot, so they cannot see different sources.
+    """
     audience = select_audience(*read_audience_sources(spark, data_dir), run_date, rules)
     return Store(spark, store_dir).snapshots.save(audience, campaign_id, run_date)
 
@@ -35,7 +42,11 @@ def email_audience(
     campaign_id: str = "reactivation_email",
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Select and save the reactivation audience for email, telling who can be reached by text message too."""
+    """Choose and save the reactivation audience for email instead of text messages.
+
+    Email consent and a non-blank address take the place of text consent and a phone. ``also_sms`` marks the renters
+    whom the text campaign selects too, so that a team can avoid reaching them on both channels.
+    """
     audience = select_email_audience(*read_audience_sources(spark, data_dir), run_date)
     return Store(spark, store_dir).snapshots.save(audience, campaign_id, run_date)
 
@@ -48,7 +59,10 @@ def audience_count(
     campaign_id: str = DEFAULT_CAMPAIGN,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Build the day's snapshot and size what was stored."""
+    """Build the day's snapshot and size what was stored.
+
+    The count is taken from the written files, so it is the number of renters that a send would really start from.
+    """
     store = Store(spark, store_dir)
     build_audience(spark, data_dir, run_date=run_date, campaign_id=campaign_id, store_dir=store.root.path)
     return store.snapshots.sizes([campaign_id], [run_date])
@@ -63,7 +77,12 @@ def validate_audience(
     run_id: str = DEFAULT_RUN_ID,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Build the day's snapshot and gate it: skip when it is empty, fail when it is over twice the recent average."""
+    """Build the day's snapshot and decide whether its size is believable enough to send.
+
+    A broken source can inflate an audience, and messages cannot be recalled. The ``decision`` is 'fail' for more than
+    twice the mean of the campaign's successful runs since 14 days before, 'skip' for nobody, and otherwise 'pass',
+    also without any history. A skip or failure leaves a notice in the outbox.
+    """
     store = Store(spark, store_dir)
     build_audience(spark, data_dir, run_date=run_date, campaign_id=campaign_id, store_dir=store.root.path)
     return validate_snapshots(store, read_table(spark, data_dir, "campaign_runs"), [campaign_id], run_date, run_id)
@@ -78,7 +97,11 @@ def backfill_audiences(
     campaign_id: str = DEFAULT_CAMPAIGN,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild the snapshots of a range of run dates in one job. Running it again replaces just those dates."""
+    """Recreate the snapshots of many run dates from one pass over the sources.
+
+    Each date gets what ``build_audience`` would choose for it from the tables as they are now, so today's
+    suppressions apply to past dates too. Running it again replaces just those dates.
+    """
     return backfill_snapshots(data_dir, Store(spark, store_dir), campaign_id, first_date, last_date).drop("campaign_id")
 
 
@@ -90,7 +113,11 @@ def incremental_search_counts(
     start_date: date = DEFAULT_RUN_DATE - 3 * DAY,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Advance the stored 90-day search counts to the run date, first counting them for ``start_date`` if need be."""
+    """Roll the stored 90-day search counts forward to the run date.
+
+    A step reads only the day that enters the window and the day that leaves it, instead of all 90. An empty store is
+    first counted in full for ``start_date``. Returns every renter with a search, and whether they have enough.
+    """
     activity = read_table(spark, data_dir, "renter_activity")
     counts = SearchCounts(Store(spark, store_dir))
     if counts.run_date is None:

@@ -8,26 +8,45 @@ from porchlight.sources.tables import read_table
 
 
 def duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the campaign days with more than one successful report, the sign of a possible double send."""
+    """Find the campaign days that were reported as successful several times.
+
+    One ``run_ids`` means that a report was merely inserted twice. Several ``sending_runs`` mean that different runs
+    sent messages, which is worth checking with ``duplicate_sends``.
+    """
     return reports.duplicate_runs(read_table(spark, data_dir, "campaign_runs"))
 
 
 def duplicate_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the renters for whom the provider handled more than one message of the same campaign and day."""
+    """Find the renters who got one campaign several times on one day, by the provider's own record.
+
+    The ledger is a set and cannot show this. Messages are told apart by their id, so repeated callbacks are no
+    finding.
+    """
     return callbacks.duplicate_sends(read_table(spark, data_dir, "provider_deliveries"))
 
 
 def duplicate_risk_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the batches that may have gone out twice because of an unanswered call or an unrecorded success."""
+    """Count per batch the messages that may have gone out twice, going by the call log.
+
+    A call without an answer may still have reached the provider before it was repeated, and an accepted batch that
+    missed the ledger is sent again by a rerun.
+    """
     return calls.duplicate_risk_batches(read_table(spark, data_dir, "send_attempts"))
 
 
 def cross_worker_double_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the renters sent twice because a retry ran on a worker that could not see the first one's sent log."""
+    """Find the renters whom the sent logs of several hosts each claim for one campaign and day.
+
+    A sent log lay on its worker's own disk, so a retry that landed on another host started from nothing.
+    """
     logs = sent_logs.parse_sent_logs(read_table(spark, data_dir, "worker_files"))
     return sent_logs.cross_worker_double_sends(sent_logs.listed_entries(logs))
 
 
 def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the renters who got the same campaign on several days, which the once-per-day rule allows."""
+    """Show how often the same renter gets the same campaign on different days.
+
+    By default only repeats within a day are prevented. Long streaks and busy weeks here are the case for sending with
+    scope 'campaign' instead.
+    """
     return contact_history.repeat_contacts(read_table(spark, data_dir, "sent_ledger"))

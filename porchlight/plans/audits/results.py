@@ -7,11 +7,18 @@ from porchlight.sources.tables import read_table, read_tables
 
 
 def send_conversions(spark: SparkSession, data_dir: str, *, window_days: int = 7) -> DataFrame:
-    """Credit completed applications and signed leases to the last campaign message before them."""
+    """Measure each campaign day by the applications and leases that followed its messages.
+
+    A conversion goes to the renter's last message in the ``window_days`` before it, and to that one only.
+    """
     ledger, activity = read_tables(spark, data_dir, "sent_ledger", "renter_activity")
     return contact_history.send_conversions(ledger, activity, window_days)
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, *, precision: int = 14) -> DataFrame:
-    """Estimate the distinct renters messaged per campaign and week; the default precision errs by about 0.8%."""
+    """Estimate how many people, rather than messages, each campaign reached per week.
+
+    Distinct counts do not add up, so the totals over campaigns, weeks or both are rows of their own, with null in
+    those columns. The default precision errs by about 0.8%.
+    """
     return contact_history.approx_campaign_reach(read_table(spark, data_dir, "sent_ledger"), precision)

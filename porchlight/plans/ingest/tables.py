@@ -18,7 +18,11 @@ SOURCE_TABLES = ("renter_activity", "renter_profiles", "suppression_list", "rent
 
 
 def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the four source tables against their schemas and count missing and undocumented values."""
+    """Check that the four tables behind an audience have their columns, and profile each column.
+
+    Selection matches text exactly and lets nulls fail, so bad values shrink an audience without any error.
+    ``invalid_count`` covers unknown labels, blank text and probabilities outside 0 to 1.
+    """
     tables = {name: read_table(spark, data_dir, name).select(TABLES[name].names) for name in SOURCE_TABLES}
     return reduce(DataFrame.unionByName, (profile_columns(table, name) for name, table in tables.items()))
 
@@ -43,7 +47,11 @@ def upsert_profiles(spark: SparkSession, data_dir: str, *, store_dir: str | None
 
 
 def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Merge the messages that the provider accepted into the stored ledger and return it, marking what was added."""
+    """Complete the stored ledger from the provider's 'accepted' callbacks.
+
+    A send whose ledger write failed would be repeated by the next run, unless the provider's own record fills the
+    gap. Existing entries are never changed. Returns the whole ledger, with ``added`` on the new entries.
+    """
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")
     ledger = Store(spark, store_dir).ledger
     ledger.record(known)
@@ -56,7 +64,11 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
 
 
 def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Feed bounces, complaints and opt-outs into the stored suppression list and return the inserted rows."""
+    """Suppress the renters whose messages bounced or who complained or opted out.
+
+    Each renter and reason is added to the stored list once, dated by its first callback. Callbacks without a renter
+    are quarantined. Returns the added rows; ``newly_suppressed`` marks renters who were contactable until now.
+    """
     callbacks, known = read_tables(spark, data_dir, "provider_deliveries", "suppression_list")
     store = Store(spark, store_dir)
     nameless = callbacks.where(has_status(*SUPPRESSING) & F.col("renter_id").isNull())

@@ -14,12 +14,21 @@ logger = logging.getLogger(__name__)
 
 
 def check_sent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sent logs that are corrupt, half-written or edited before a restart relies on them."""
+    """Inspect the JSON sent logs that were collected from the workers.
+
+    A damaged log makes a restart forget who was sent. Each file's ``state`` is 'ok', 'untidy' (edited by hand),
+    'undated', 'corrupt' or 'leftover' (from a write that never finished).
+    """
     return sent_logs.check_sent_logs(read_table(spark, data_dir, "worker_files"))
 
 
 def import_sent_logs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Import the workers' sent logs into the stored ledger, quarantining the corrupt ones, and list their entries."""
+    """Carry the history in the workers' JSON sent logs over into the stored ledger.
+
+    A corrupt log is quarantined and reported rather than read as empty, because its renters would be sent again.
+    Returns each entry found, in how many ``files``, and whether it was ``already_known``. A second import adds
+    nothing.
+    """
     files, known = read_tables(spark, data_dir, "worker_files", "sent_ledger")
     store = Store(spark, store_dir)
     is_corrupt = F.col("lists").isNull()
@@ -36,7 +45,10 @@ def import_sent_logs(spark: SparkSession, data_dir: str, *, store_dir: str | Non
 
 
 def export_sent_logs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the ledger out as one JSON sent log per campaign and day, and return the files as read back."""
+    """Write one JSON sent log per campaign and day of the ledger, for tools that still read those.
+
+    A file appears whole or not at all. Returns the files as read back, so the result shows what a consumer will find.
+    """
     folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark, "sent-logs")
     sent_logs.write_sent_logs(read_table(spark, data_dir, "sent_ledger"), folder)
     return sent_logs.read_sent_logs(folder)
@@ -48,7 +60,11 @@ def sent_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_send_logs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Turn the sender's text logs into a typed event table. Other lines go to its quarantine partition."""
+    """Read the sender's text logs into a stored table of typed events.
+
+    Every event keeps its path and line number. A line that is cut, foreign or holds an impossible value goes to the
+    table's quarantine partition instead of being dropped.
+    """
     lines = send_logs.parse_send_logs(read_table(spark, data_dir, "worker_files"))
     area = F.when(F.col("is_event"), "events").otherwise("quarantine")
     stored = Store(spark, store_dir).replace("send_log", lines.withColumn("area", area).drop("is_event"), ("area",))

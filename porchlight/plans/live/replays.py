@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.settings import DEFAULT_RUN_DATE
+from porchlight.sources.schemas import CALL_KEY, LANE_KEY
 from porchlight.sources.tables import read_table, read_tables
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
@@ -15,17 +16,30 @@ from porchlight.streaming.targeting import track_audience, track_passing_scores
 
 
 def rolling_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each campaign's share of 5xx and 429 answers in rolling windows, alerting when it is too high."""
-    return replay(spark, data_dir, "send_attempts", track_error_rates)
+    """Replay the call log through the alert on provider errors.
+
+    Each campaign has a window starting at every minute. Over 5% of 5xx answers in ten minutes is a P1, and over 15%
+    of 429s in five minutes a P2. All windows with an answer are returned; ``severity`` marks those that fire.
+    """
+    columns = [*CALL_KEY, "campaign_id", "attempted_at", "status_code"]
+    return replay(spark, data_dir, "send_attempts", track_error_rates, columns)
 
 
 def sustained_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a campaign worker's CPU, memory, disk or I/O wait stays beyond its limit for five minutes."""
+    """Replay the host gauges through the alert on overloaded campaign workers.
+
+    CPU, free memory, disk use or I/O wait must be past its limit in every sample of five minutes, with no minute
+    missing, so that neither a spike nor a gap wakes anyone.
+    """
     return replay(spark, data_dir, "worker_metrics", track_sustained_breaches)
 
 
 def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Keep the coming run's audience up to date as site events arrive."""
+    """Replay the site events through the live audience of a run date.
+
+    An eligible renter enters with their third search, so at send time nothing is left to compute. The final table has
+    the members that ``build_audience`` chooses.
+    """
     profiles, suppressions = read_tables(spark, data_dir, "renter_profiles", "suppression_list")
     track = partial(track_audience, profiles=profiles, suppressions=suppressions, run_date=run_date)
     audience = replay(spark, data_dir, "renter_activity", track, ["renter_id", "event_type", "event_timestamp"])
@@ -33,21 +47,39 @@ def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFA
 
 
 def stream_passing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the renters whose newest score passes each campaign's threshold, removing those rescored below it."""
+    """Replay the scores through the live table of who passes each campaign's threshold.
+
+    Per day, a renter's score with the latest ``scored_at`` decides, whenever it arrives. A newer low score removes
+    them and an older high one does not bring them back. Audience rules are not applied here.
+    """
     track = partial(track_passing_scores, config=read_table(spark, data_dir, "campaign_config"))
     return replay(spark, data_dir, "renter_send_scores", track)
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the current state of every message from the provider's late and repeated callbacks."""
+    """Replay the provider's callbacks through the live table of message states.
+
+    Callbacks come late, twice and out of order, so a message's status is that of the one that occurred last, not of
+    the one that arrived last.
+    """
     return replay(spark, data_dir, "provider_deliveries", track_delivery_status)
 
 
 def stream_unconfirmed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the messages that the provider accepted but did not settle within an hour."""
-    return replay(spark, data_dir, "provider_deliveries", track_unconfirmed_messages)
+    """Replay the provider's callbacks through the watch on messages stuck in its queue.
+
+    A message is stuck if it was not delivered, bounced or failed within an hour of being accepted. Time is told by
+    the callbacks themselves, so a delay in receiving them raises no lasting alarm.
+    """
+    columns = ["message_id", "campaign_id", "status", "occurred_at"]
+    return replay(spark, data_dir, "provider_deliveries", track_unconfirmed_messages, columns)
 
 
 def stream_send_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far every sender of every run is, and whether its failures warrant opening the breaker."""
-    return replay(spark, data_dir, "send_attempts", track_send_progress)
+    """Replay the call log through the live view of running sends.
+
+    Each lane shows its accepted, failed and still open batches. ``failure_streak`` counts the failures since its last
+    success, and from three on ``breaker_due`` suggests stopping it.
+    """
+    columns = [*LANE_KEY, *CALL_KEY, "attempted_at", "status_code", "error"]
+    return replay(spark, data_dir, "send_attempts", track_send_progress, columns)

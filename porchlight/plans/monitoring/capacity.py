@@ -7,10 +7,18 @@ from porchlight.sources.tables import read_table, read_tables
 
 
 def task_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the CPU, memory and I/O load on the worker during each try of a campaign task."""
+    """Sum up the gauges of the host on which each try of a task ran, while it ran.
+
+    Mean CPU, peak memory and peak I/O wait show which step of which campaign needs a bigger worker. The gauges are
+    the whole host's, so tries that overlap share them.
+    """
     return workers.task_resource_usage(*read_tables(spark, data_dir, "task_runs", "worker_metrics"))
 
 
 def worker_rightsizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the memory that each worker requested with what it used."""
+    """Show per host how much of its requested memory it really used.
+
+    Each sample is held against the request in force at the time. Low utilisation is money wasted, ``over_request`` is
+    a risk of eviction, and the exact ``used_p95`` is a starting point for a new request.
+    """
     return workers.worker_rightsizing(read_table(spark, data_dir, "worker_metrics"))

@@ -1,5 +1,7 @@
 """The provider's answers, speed, outages and deliveries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators import callbacks, provider_health
@@ -7,39 +9,89 @@ from porchlight.sources.tables import read_table
 
 
 def esp_status_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's provider responses by class, its batches, and its retries by reason."""
+    """Break each run's provider calls down by the kind of answer.
+
+    Retries are also counted by the answer that prompted them, which tells being throttled from a provider that is
+    failing or out of reach.
+    """
     return provider_health.esp_status_metrics(read_table(spark, data_dir, "send_attempts"))
 
 
 def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a daily histogram of provider latency per status code."""
+    """Sort each day's provider calls into latency buckets, status by status.
+
+    Fast refusals would hide slow successes in a common average. ``cumulative_share`` is the share of calls in that
+    bucket or a faster one.
+    """
     return provider_health.latency_histogram(read_table(spark, data_dir, "send_attempts"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str, *, accuracy: int = 1000) -> DataFrame:
-    """Estimate latency percentiles per campaign, per day and overall, to a rank error of about ``1 / accuracy``."""
+    """Estimate the typical and the tail latency of provider calls.
+
+    There is a row per campaign, per run date and for everything, with null in whichever column it spans. The rank
+    error is about ``1 / accuracy``.
+    """
     return provider_health.approx_latency_percentiles(read_table(spark, data_dir, "send_attempts"), accuracy)
 
 
 def breaker_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where a circuit breaker would have stopped each sender, and how much was tried afterwards."""
+    """Replay the call log under two circuit breakers and tell where each lane would have stopped.
+
+    Rule 'consecutive' opens on three failed batches in a row and 'rate' on ten of the last twenty.
+    ``successes_after`` is what stopping would have cost.
+    """
     return provider_health.breaker_trips(provider_health.judged_batches(read_table(spark, data_dir, "send_attempts")))
 
 
+def breaker_rule_sweep(
+    spark: SparkSession, data_dir: str, *, rules: Sequence[tuple[int, int]] = ((3, 3), (5, 5), (10, 20))
+) -> DataFrame:
+    """Compare circuit breaker settings by what they would have spared and cost on each run date.
+
+    A rule is a number of failures within a number of batches. An eager one avoids more doomed batches, but also stops
+    lanes that recovered by themselves. Dates on which a rule never opens have no row for it.
+    """
+    named = {f"{failures}_of_{window}": provider_health.BreakerRule(failures, window) for failures, window in rules}
+    batches = provider_health.judged_batches(read_table(spark, data_dir, "send_attempts"))
+    return provider_health.breaker_tradeoffs(provider_health.breaker_trips(batches, named))
+
+
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often each further attempt at a batch pays off, by the answer that prompted it.
+
+    Late attempts hold a sender up the longest, so a low ``success_rate`` there argues for fewer of them, and many
+    ``recipients_rescued`` argue for more. A retry whose previous call is missing from the log is left out.
+    """
+    return provider_health.retry_yield(read_table(spark, data_dir, "send_attempts"))
+
+
 def retry_spikes(
     spark: SparkSession, data_dir: str, *, history_days: int = 14, allowed_excess_pct: int = 50
 ) -> DataFrame:
-    """Flag the campaign days whose retries are well above the campaign's recent baseline."""
+    """Compare each campaign day's retries with the campaign's mean over the days before.
+
+    Retries that succeed leave no mark on a report, so a ``spike`` is often the first sign of provider trouble. Days
+    without calls do not lower the mean.
+    """
     return provider_health.retry_spikes(read_table(spark, data_dir, "send_attempts"), history_days, allowed_excess_pct)
 
 
 def provider_outages(
     spark: SparkSession, data_dir: str, *, min_failures: int = 3, min_failed_pct: int = 50
 ) -> DataFrame:
-    """Reconstruct the provider's outages across all campaigns: when they began and ended, and how much they hit."""
+    """Find the periods in which the provider was down, from the calls of all campaigns together.
+
+    A minute is bad if enough of its calls, in number and in share, got a 5xx or no answer. Adjacent bad minutes make
+    one outage, which is listed with the calls and campaigns that it caught.
+    """
     return provider_health.provider_outages(read_table(spark, data_dir, "send_attempts"), min_failures, min_failed_pct)
 
 
 def delivery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many of each campaign day's messages were delivered, how fast, and how many drew an opt-out."""
+    """Follow each campaign day's messages past acceptance, through the provider's callbacks.
+
+    A report's 'sent' only means that the provider queued a message. Here each one is delivered, bounced, failed or
+    still pending; opt-outs and the exact median time to delivery come with it.
+    """
     return callbacks.delivery_rates(read_table(spark, data_dir, "provider_deliveries"))

@@ -1,5 +1,6 @@
 """Reports, notices, metrics and alerts about campaign runs."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,11 @@ from porchlight.sources.tables import read_table, read_tables
 
 
 def append_run_report(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Append a report and a summary notice for every finished send that lacks a report; return the new reports."""
+    """Write the reports that are missing because a run died between its send and its last step.
+
+    Their totals are rebuilt from the call log, so that the gate's average and the trends include those days. Each
+    gets a notice in the outbox. Returns the new reports; running it again on the same store adds none.
+    """
     task_runs, attempts, known = read_tables(spark, data_dir, "task_runs", "send_attempts", "campaign_runs")
     store = Store(spark, store_dir)
     store.reports.seed(known)
@@ -25,30 +30,60 @@ def append_run_report(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 
 def render_notifications(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Build an outbox of completed, empty-audience and anomaly messages from the run reports. Nothing is posted."""
+    """Write the chat message that each run report calls for into an outbox.
+
+    A run gets its totals if it completed, a note if its audience was empty, or the figures that failed its gate.
+    Posting is left to a relay, so that a chat outage cannot fail a run.
+    """
     messages = reports.render_notifications(read_table(spark, data_dir, "campaign_runs"))
     return Store(spark, store_dir).replace("report_outbox", messages)
 
 
 def historical_average(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Compute the run date's size baseline and largest allowed audience for every campaign at once."""
+    """Show every campaign's recent mean audience and the largest audience that its gate would pass.
+
+    Look here before widening a campaign's rules. A null ``max_audience`` means that there is no history to limit it.
+    """
     return gate.historical_average(read_table(spark, data_dir, "campaign_runs"), run_date)
 
 
 def audience_anomalies(
     spark: SparkSession, data_dir: str, *, history_days: int = 14, high: float = 2.0, low: float = 0.5
 ) -> DataFrame:
-    """Flag the runs whose audience is unusually large or small against their campaign's preceding days."""
+    """Hold each run's audience against its campaign's mean over the days before.
+
+    The gate only stops audiences that are too large. This also flags those under ``low`` times the baseline, as
+    happens when a source arrives incomplete. It blocks nothing.
+    """
     return reports.audience_anomalies(read_table(spark, data_dir, "campaign_runs"), history_days, high, low)
 
 
+def gate_backtest(
+    spark: SparkSession, data_dir: str, *, growth_limits: Sequence[float] = (1.25, 1.5, 2, 3, 5)
+) -> DataFrame:
+    """Count the past runs that the size gate would have blocked under other growth limits.
+
+    A steady campaign can afford a tight limit that would stop a volatile one every week. Each run is held against the
+    successful runs of the 14 days before it, as they were reported.
+    """
+    return reports.gate_backtest(read_table(spark, data_dir, "campaign_runs"), growth_limits)
+
+
 def campaign_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each campaign's runs by week, with the week-over-week change."""
+    """Add up each campaign's successful runs by calendar week.
+
+    ``sent_change`` is the growth over the week just before, and is null after a pause. A report that was inserted
+    twice counts once.
+    """
     return reports.campaign_trend(read_table(spark, data_dir, "campaign_runs"))
 
 
 def run_metrics(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish each run's sizes, totals, completion ratios, durations and breaker trips as tagged metric rows."""
+    """Store everything measurable about each run as ``(metric, value)`` rows for a dashboard.
+
+    Sizes, totals and completion come from the reports, durations from the scheduler's records, and breaker trips from
+    the call log. A run that one of these lacks keeps the metrics of the others.
+    """
     metrics = run_health.run_metrics(*read_tables(spark, data_dir, "campaign_runs", "task_runs", "send_attempts"))
     return Store(spark, store_dir).replace("run_metrics", metrics)
 
@@ -61,11 +96,19 @@ def run_alerts(
     time_limit: timedelta = RUN_TIME_LIMIT,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Raise the alerts for low completion, overlong run time and failure, into an outbox of their own."""
+    """Store an alert for each run that failed, overran its time limit or reached too little of its audience.
+
+    The first two are routed to the pager and the last to chat. Skipped recipients do not count as reached, so a
+    harmless rerun shows up as low completion.
+    """
     sources = read_tables(spark, data_dir, "campaign_runs", "task_runs")
     return Store(spark, store_dir).replace("alert_outbox", run_health.run_alerts(*sources, min_completion, time_limit))
 
 
 def sla_misses(spark: SparkSession, data_dir: str, *, deadline: timedelta = RUN_START + RUN_TIME_LIMIT) -> DataFrame:
-    """List the days on which a daily campaign had not finished by the deadline, including days it never ran."""
+    """List the days on which a daily campaign missed its morning deadline.
+
+    A day is 'late', 'unfinished' or had 'no_run' at all, which no alert on a run can notice. A run that was skipped
+    in time for an empty audience has met the deadline.
+    """
     return run_health.sla_misses(read_table(spark, data_dir, "task_runs"), deadline)

@@ -105,7 +105,11 @@ def drill_crash_and_resume(
 def drill_reruns(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Run a day during an outage, again after it, and once more by mistake, without messaging anyone twice."""
+    """Run a day during an outage, again after it, and once more by mistake.
+
+    The first run fails everyone pending and records nothing, the second sends exactly those, and the third makes no
+    call and leaves a warning. Together they show that triggering a day again is always safe.
+    """
     store = copy_history(Store(spark), data_dir)
     runs = []
     for run_id, status_code in {"run-1": 503, "run-2": 200, "run-3": 200}.items():
@@ -116,7 +120,11 @@ def drill_reruns(
 
 
 def drill_resend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resend the batches logged for manual retry to a provider with mixed answers, under the retry policy."""
+    """Send the call log's undelivered batches again, to a provider with mixed answers.
+
+    Batches keep their ids and recipients and take ``MIXED_ANSWERS`` in turn, which exercises every branch of the
+    retry policy. Gives each batch's calls, outcome and planned waits.
+    """
     batches = batches_to_resend(read_table(spark, data_dir, "send_attempts"))
     delivery = rehearsal(lambda campaign_id, batch: MIXED_ANSWERS[batch.batch_id % len(MIXED_ANSWERS)])
     return resend_batches(Store(spark), batches, DEFAULT_RUN_ID, delivery).select(
@@ -130,7 +138,11 @@ def drill_resend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drill_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resend the logged batches to a flapping provider, stopping each lane after three failed batches in a row."""
+    """Send the call log's undelivered batches again, to a flapping provider and behind circuit breakers.
+
+    Each lane of a campaign goes in order of batch id until three batches in a row have failed; the rest of it is
+    'not_attempted'. What was accepted stays in the ledger, and the stopped run gets a failed report and a notice.
+    """
     batches = batches_to_resend(read_table(spark, data_dir, "send_attempts"))
     delivery = rehearsal(
         lambda campaign_id, batch: FLAPPING_ANSWERS[batch.batch_id % len(FLAPPING_ANSWERS)], breaker=THREE_IN_A_ROW

@@ -33,7 +33,11 @@ def rehearse_campaign(
     campaign_id: str = DEFAULT_CAMPAIGN,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
-    """Rehearse the daily job from sources to report, with a provider that throttles every batch once."""
+    """Rehearse the daily run: build the snapshot, gate it, send it and report.
+
+    It works on copies of the ledger and the reports, with a provider that throttles every batch once. Returns the
+    run's report and the sizes of both copies afterwards. ``porchlight.campaign.run_campaign`` is the real thing.
+    """
     store = copy_history(Store(spark), data_dir)
     run = campaign.run_campaign(data_dir, store, campaign_id, run_date, run_id, rehearsal([429, 200]))
     tables = {"ledger_rows": store.ledger, "report_rows": store.reports}
@@ -49,7 +53,11 @@ def rehearse_campaign_days(
     last_date: date = DEFAULT_RUN_DATE,
     campaign_id: str = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
-    """Rehearse a new campaign day after day under the rule that no renter ever gets it twice."""
+    """Rehearse the first days of a campaign that each renter may get only once.
+
+    It starts without any history. Each day's gate sees the reports before it and each send skips everyone sent so
+    far, so the result shows how quickly a launch runs out of new renters.
+    """
     delivery = rehearsal(scope="campaign")
     runs = campaign.run_campaign_days(data_dir, Store(spark), campaign_id, first_date, last_date, delivery)
     return runs.select("run_date", "audience_count", "historical_avg", "total_sent", "total_skipped", "status")
@@ -58,6 +66,10 @@ def rehearse_campaign_days(
 def rehearse_scored_campaigns(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
-    """Rehearse every configured campaign: freshness check, fallback, size gate, send and report."""
+    """Rehearse the day for all campaigns of ``campaign_config`` together.
+
+    Only scores that came by 06:00 are used; a campaign without any follows its ``timeout_action``. Each is gated on
+    its own, so one failure holds up no other. Returns one row per campaign.
+    """
     store = copy_history(Store(spark), data_dir)
     return campaign.run_scored_campaigns(data_dir, store, run_date, run_id, rehearsal()).drop("total_failed")

@@ -27,14 +27,22 @@ def score_threshold_sweep(
     run_date: date = DEFAULT_RUN_DATE,
     thresholds_pct: Sequence[int] = range(0, 101, 5),
 ) -> DataFrame:
-    """Show how the audience shrinks as the threshold rises, for every model that scored on the run date."""
+    """Size the day's audience at a range of thresholds, for every model with scores on that day.
+
+    ``expected_conversions`` adds up the probabilities of the renters kept, which puts a price on each step by which
+    the threshold saves messages.
+    """
     audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
     latest = latest_scores(filter_scores_for_run(read_table(spark, data_dir, "renter_send_scores"), run_date))
     return score_quality.score_threshold_sweep(stage(audience.select("renter_id"), "audience"), latest, thresholds_pct)
 
 
 def rescoring_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how same-day rescoring moves renters across a threshold, which would change a rebuilt audience."""
+    """Count the renters whose first and last score of a day lie on different sides of a threshold.
+
+    These are the renters ``gained`` or ``lost`` if a campaign's audience is rebuilt later that day, so they measure
+    how much a retry depends on the frozen snapshot.
+    """
     return score_quality.rescoring_flips(*read_tables(spark, data_dir, "renter_send_scores", "campaign_config"))
 
 
@@ -46,7 +54,12 @@ def score_threshold_backtest(
     horizon_days: int = HORIZON_DAYS,
     thresholds_pct: Sequence[int] = range(0, 100, 10),
 ) -> DataFrame:
-    """Weigh wasted messages against lost conversions per model and threshold, by what renters did afterwards."""
+    """Check past scores against what renters went on to do, per model and threshold.
+
+    A renter converted if they completed an application or signed a lease within ``horizon_days`` after the day of the
+    score. ``hit_rate`` falls with wasted messages and ``recall`` with missed conversions. Days too recent to have a
+    full horizon are left out.
+    """
     scores, activity = read_tables(spark, data_dir, "renter_send_scores", "renter_activity")
     examples = score_quality.labelled_scores(scores, activity, observed_until, horizon_days)
     return score_quality.score_threshold_backtest(examples, thresholds_pct)
@@ -60,14 +73,22 @@ def calibrate_scores(
     horizon_days: int = HORIZON_DAYS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Learn and store how each model's scores translate into conversion rates, so that thresholds compare."""
+    """Fit and store the real conversion rate behind each hundredth of each model's score range.
+
+    A score of 0.3 means different things in different models, so a threshold cannot be carried over as it is. The fit
+    is isotonic: as close to the observed rates as it can be while never falling as the score rises.
+    """
     scores, activity = read_tables(spark, data_dir, "renter_send_scores", "renter_activity")
     examples = score_quality.labelled_scores(scores, activity, observed_until, horizon_days)
     return Store(spark, store_dir).replace("score_calibration", score_quality.calibrate_scores(examples))
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str, *, accuracy: int = 1000) -> DataFrame:
-    """Estimate each model's median and 95th-percentile score, to a rank error of about ``1 / accuracy``."""
+    """Track the middle and the top of each model's scores from day to day.
+
+    A shift changes audience sizes even though no threshold moved. The row with a null date covers all of a model's
+    days. Only scores from 0 to 1 count, and the rank error is about ``1 / accuracy``.
+    """
     return score_quality.approx_score_percentiles(read_table(spark, data_dir, "renter_send_scores"), accuracy)
 
 
@@ -79,7 +100,11 @@ def conversion_model_scores(
     model_version: str = ConversionModel.version,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save a conversion model, and store its score for every renter in the format that targeting reads."""
+    """Train and save a baseline conversion model, and score every renter with it.
+
+    It serves campaigns that have no outside model, so its rows have the columns of ``renter_send_scores``. It learns
+    only from activity before ``score_date`` and predicts an application or lease in the 14 days from then on.
+    """
     store, model = Store(spark, store_dir), ConversionModel(model_version)
     activity, profiles = read_tables(spark, data_dir, "renter_activity", "renter_profiles")
     examples = stage(model.examples(activity, profiles, score_date), "examples")

@@ -25,7 +25,11 @@ def filter_scores_for_run(
 def latest_score(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, store_dir: str | None = None
 ) -> DataFrame:
-    """Freeze the run date's latest score per renter and model, so that retries see one consistent set."""
+    """Store the score that counts on the run date for each renter and model.
+
+    Models may rescore during the day, so a retry that read the live table could target other people. The newest score
+    wins, and the highest among equally new ones. If that score is null or NaN the probability is null.
+    """
     same_day = scores.filter_scores_for_run(read_table(spark, data_dir, "renter_send_scores"), run_date)
     return Store(spark, store_dir).replace(f"score_snapshots/{run_date}", scores.latest_scores(same_day))
 
@@ -67,7 +71,11 @@ def build_scored_audience(
     campaign_id: str = DEFAULT_CAMPAIGN,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Narrow the day's audience by model score and save it, so that later rescoring cannot change it."""
+    """Save the part of the day's audience that a model rates at ``threshold`` or above.
+
+    Texts cost money, so they go to the renters who are likely to convert. Only the newest score of the run date
+    counts, and a renter without one is left out. Later rescoring cannot change the saved snapshot.
+    """
     audience = join_scores(spark, data_dir, run_date=run_date, model_version=model_version, threshold=threshold)
     return Store(spark, store_dir).snapshots.save(audience, campaign_id, run_date)
 
@@ -75,7 +83,11 @@ def build_scored_audience(
 def multi_model_targeting(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, store_dir: str | None = None
 ) -> DataFrame:
-    """Build and save the audiences of all configured campaigns together."""
+    """Build and save a snapshot for every campaign of ``campaign_config`` from one pass over the sources.
+
+    A campaign's segment replaces the rule that renters have churned, and its model and threshold narrow the rest. A
+    renter can be in several campaigns. A campaign without scores gets an empty snapshot.
+    """
     *sources, config = read_targeting_sources(spark, data_dir)
     audiences = targeting.campaign_candidates(*sources, config, run_date).where(targeting.passes_threshold())
     campaign_ids = [row.campaign_id for row in configured_campaigns(config)]
@@ -94,25 +106,43 @@ def high_confidence_fallback(
     min_coverage_pct: int = 90,
     partial_threshold: float = 0.6,
 ) -> DataFrame:
-    """Target only high scores where a model has scored too little of a campaign's audience."""
+    """Target by score, but demand more of a score where the model has covered too few renters.
+
+    This is the middle way between skipping a day and sending unfiltered. A campaign with less than
+    ``min_coverage_pct`` of its candidates scored is in tier 'partial', and its threshold rises to at least
+    ``partial_threshold``.
+    """
     *sources, config = read_targeting_sources(spark, data_dir)
     candidates = targeting.campaign_candidates(*sources, config, run_date)
     return targeting.high_confidence_fallback(candidates, config, min_coverage_pct, partial_threshold)
 
 
 def score_impact(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Measure what the model filter does to each campaign's size, and how its scores are distributed."""
+    """Show for each configured campaign how much of its audience the model filter removes.
+
+    Comparing ``scored`` with ``size_before`` tells missing scores from low ones. The median and 95th percentile are
+    exact and are taken before the threshold.
+    """
     *sources, config = read_targeting_sources(spark, data_dir)
     return targeting.score_impact(targeting.campaign_candidates(*sources, config, run_date), config)
 
 
 def score_freshness(spark: SparkSession, data_dir: str, *, min_rows: int = 1) -> DataFrame:
-    """Tell for each configured model and day whether scores exist, when they came and how stale the newest are."""
+    """Lay out a calendar of when each configured model delivered scores.
+
+    Every day of the score table's span has a row, so a model that went quiet shows as not ``ready``, with
+    ``days_stale`` counting up from its last delivery.
+    """
     return scores.score_freshness(*read_tables(spark, data_dir, "renter_send_scores", "campaign_config"), min_rows)
 
 
 def score_fallback(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Decide for each campaign and day how long it waits for scores and what it does then, noting each timeout."""
+    """Work out for each campaign and day whether scores came in time, and what the run does otherwise.
+
+    A run looks at 05:00 and then every 15 minutes until 06:00, which leaves time to meet its deadline. After that its
+    ``timeout_action`` applies and a notice goes to the outbox. The waiting is computed from the scores' times, not
+    slept.
+    """
     store = Store(spark, store_dir)
     decided = scores.fallback_decisions(*read_tables(spark, data_dir, "renter_send_scores", "campaign_config"))
     decisions = store.replace("score_decisions", decided)

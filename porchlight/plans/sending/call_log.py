@@ -14,12 +14,20 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give for every call the bounds of the wait that the retry policy prescribes."""
+    """Tell for every logged call whether the retry policy calls again, and after how long.
+
+    A 429, a 5xx or no answer is retried until the fifth call. The wait lies between ``min_delay`` and ``max_delay``
+    seconds: it doubles with each attempt, unless a 429 named a number of seconds in Retry-After.
+    """
     return calls.retry_schedule(read_table(spark, data_dir, "send_attempts"))
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the call log to the final outcome of each batch."""
+    """Tell how each batch in the call log ended, going by its last logged call.
+
+    It was 'sent', accepted but not recorded ('persist_failed'), 'rejected' for good, or 'exhausted' by its retries.
+    It is 'unfinished' if the log ends where another call was due.
+    """
     return calls.batch_outcomes(read_table(spark, data_dir, "send_attempts"))
 
 
@@ -29,7 +37,11 @@ def logged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_event_log(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Append the sender's eight kinds of event to a queryable table, once each, and return that table."""
+    """Derive the sender's log events from its calls and add the new ones to a stored table.
+
+    One call can give several events, such as an attempt, a transient error and a dropped batch, each with its log
+    level. Having them in a table replaces searching log files host by host. Returns the whole table.
+    """
     events = calls.send_events(read_table(spark, data_dir, "send_attempts"))
     table = Store(spark, store_dir).appendable("send_events", events.schema, [*CALL_KEY, "event"])
     table.insert_absent(events)
@@ -37,6 +49,10 @@ def send_event_log(spark: SparkSession, data_dir: str, *, store_dir: str | None
 
 
 def failed_recipient_backlog(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """List and store the renters of dropped batches who still need a manual retry."""
+    """Store the list of renters who are still owed a message because their batch was dropped.
+
+    A dropped batch does not fail its run, so nothing else brings these renters up again. Those who were sent that
+    day's message after all, or who are suppressed, are left out.
+    """
     sources = read_tables(spark, data_dir, "send_attempts", "sent_ledger", "suppression_list")
     return Store(spark, store_dir).replace("retry_backlog", calls.failed_recipient_backlog(*sources))

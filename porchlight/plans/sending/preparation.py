@@ -45,7 +45,11 @@ def load_sent_ledger(
 def exclude_already_sent(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Preview who is pending and who is skipped under both duplicate rules: once per day and once per campaign."""
+    """Show for each audience member whether a send would skip them, without sending.
+
+    The audience is listed twice: for scope 'run_date', where only that day's sends count, and for scope 'campaign',
+    where any earlier send does. An unreadable ledger raises, since taking it for empty would message everyone again.
+    """
     recipients = read_recipients(spark, data_dir, run_date=run_date, campaign_id=campaign_id)
     ledger = read_table_or_empty(spark, data_dir, "sent_ledger")
     action = F.when(F.col("already_sent"), "skipped").otherwise("pending")
@@ -66,7 +70,11 @@ def assign_batches(
     batch_size: int = batching.BATCH_SIZE,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Cut the pending recipients into provider requests, store those, and tell each recipient's batch."""
+    """Pack the renters who are still pending into provider requests, and store those.
+
+    The provider takes ``batch_size`` recipients at most and limits the rate of calls, so all batches but the last of
+    each lane are full. Returns each recipient with their batch.
+    """
     store = Store(spark, store_dir)
     recipients = read_recipients(spark, data_dir, run_date=run_date, campaign_id=campaign_id, store_dir=store.root.path)
     sent = load_sent_ledger(spark, data_dir, run_date=run_date, campaign_id=campaign_id)
@@ -80,7 +88,11 @@ def assign_batches(
 def idempotency_keys(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, campaign_id: str = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Give every recipient the deterministic keys with which the provider can drop repeated sends."""
+    """Derive the keys by which the provider can recognise a message that it has seen before.
+
+    A crash between a call and its receipt repeats a batch, and only the provider can stop that. ``daily_key`` allows
+    one message per run date and ``campaign_key`` one for good. Both are SHA-256 digests, the same on every rerun.
+    """
     audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
     keyed = batching.with_idempotency_keys(audience.withColumn("campaign_id", F.lit(campaign_id)), run_date)
     return keyed.select("renter_id", "phone", "campaign_key", "daily_key")

@@ -62,6 +62,12 @@ def test_resent_batches_follow_the_retry_policy(spark, data_dir):
     assert waits == rows_of(resent, "batch_id", "wait_seconds")
 
 
+def test_a_send_under_a_shared_breaker_that_never_opens_calls_once_for_everyone_pending(spark, data_dir):
+    outcomes = drills.drill_shared_breaker(spark, data_dir, outage_seconds=0)
+    fates = {True: ("skipped", 0, 0), False: ("sent", 1, 1)}
+    assert rows_of(outcomes) == sorted((renter, *fates[before]) for renter, before in sent_before(data_dir).items())
+
+
 def test_a_send_under_a_shared_breaker_outlasts_the_outage(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     outcomes = drills.drill_shared_breaker(spark, data_dir)
