@@ -2,7 +2,7 @@
 
 Whether a batch may go out depends on the answers to those before it, so the calls of a lane cannot overlap. A long
 lane is therefore sent in waves. Each wave is a dispatch of its own and hands the breaker's state to the next. Once a
-breaker has opened, the rest of its lane is written off by all executors together and never reaches a sender.
+breaker has opened, its lane's later waves are written off by all executors together and never reach a sender.
 """
 
 from functools import reduce

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.callbacks import SUPPRESSING, accepted_entries, has_status, new_suppressions
 from porchlight.operators.profiling import profile_columns
+from porchlight.session import concurrently
 from porchlight.sources.activity import ActivityTable
 from porchlight.sources.folders import Folder
 from porchlight.sources.profiles import CurrentProfiles
@@ -23,8 +24,9 @@ def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     Selection matches text exactly and lets nulls fail, so bad values shrink an audience without any error.
     ``invalid_count`` covers unknown labels, blank text and probabilities outside 0 to 1.
     """
-    tables = {name: read_table(spark, data_dir, name).select(TABLES[name].names) for name in SOURCE_TABLES}
-    return reduce(DataFrame.unionByName, (profile_columns(table, name) for name, table in tables.items()))
+    tables = zip(SOURCE_TABLES, read_tables(spark, data_dir, *SOURCE_TABLES), strict=True)
+    profiles = (profile_columns(table.select(TABLES[name].names), name) for name, table in tables)
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def load_activity(
@@ -72,10 +74,10 @@ def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir
     callbacks, known = read_tables(spark, data_dir, "provider_deliveries", "suppression_list")
     store = Store(spark, store_dir)
     nameless = callbacks.where(has_status(*SUPPRESSING) & F.col("renter_id").isNull())
-    store.replace("quarantine/suppressing_callbacks", nameless)
-
     suppressions = store.appendable("suppression_list", TABLES["suppression_list"])
-    suppressions.seed(known)
+    concurrently(
+        spark, lambda: suppressions.seed(known), lambda: store.replace("quarantine/suppressing_callbacks", nameless)
+    )
     inserted = store.replace("new_suppressions", new_suppressions(callbacks, suppressions.read()))
     suppressions.append(inserted)
     return inserted

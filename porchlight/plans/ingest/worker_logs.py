@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.session import concurrently
 from porchlight.sources import send_logs, sent_logs
 from porchlight.sources.folders import Folder, scratch_folder, stage
 from porchlight.sources.store import Store
@@ -33,11 +34,11 @@ def import_sent_logs(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     store = Store(spark, store_dir)
     is_corrupt = F.col("lists").isNull()
     dated = sent_logs.parse_sent_logs(files).dropna(subset="run_date")
-    logs = stage(dated.withColumn("content", F.when(is_corrupt, F.col("content"))), "sent-logs")
+    parsed = dated.withColumn("content", F.when(is_corrupt, F.col("content")))
+    logs, _ = concurrently(spark, lambda: stage(parsed, "sent-logs"), lambda: store.ledger.seed(known))
     if corrupt := store.replace("quarantine/sent_logs", logs.where(is_corrupt).select(files.columns)).count():
         logger.warning("%d corrupt sent logs are quarantined under %s and not imported", corrupt, store.root.path)
 
-    store.ledger.seed(known)
     entries = sent_logs.compare_with_ledger(sent_logs.listed_entries(logs), store.ledger.read())
     imported = store.replace("imported_sent_logs", entries)
     store.ledger.append(imported.where(~F.col("already_known")))

@@ -59,8 +59,8 @@ def prepare_send(store: Store, data_dir: str, campaign_ids: list[str], run_date:
 
     def save_audiences() -> None:
         audience = select_audience(*read_audience_sources(spark, data_dir), run_date)
-        for campaign_id in campaign_ids:
-            audience = store.snapshots.save(audience, campaign_id, run_date)
+        labels = {"campaign_id": F.explode(F.lit(campaign_ids)), "run_date": F.lit(run_date)}
+        store.snapshots.save_all(audience.withColumns(labels), campaign_ids, [run_date])
 
     def copy_ledger() -> None:
         # Only the run date's entries are ever counted, so the other days are not shuffled to look for repeats.

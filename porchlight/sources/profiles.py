@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.skew import first_per_key
+from porchlight.session import concurrently
 from porchlight.sources.schemas import TABLES
 from porchlight.sources.store import Store
 
@@ -21,12 +22,15 @@ class CurrentProfiles:
 
     def upsert(self, versions: DataFrame) -> None:
         """Insert new renters, update those for whom a better version came, and set aside rows without a renter."""
-        self.quarantine.insert_absent(versions.where(F.col("renter_id").isNull()).distinct())
         order = [F.desc_nulls_last("last_login"), *map(F.asc_nulls_last, TIE_BREAKERS), F.asc("is_new")]
         contenders = versions.dropna(subset="renter_id").withColumn("is_new", F.lit(True))
         if self._table.exists():
             contenders = contenders.unionByName(self.read().withColumn("is_new", F.lit(False)))
-        self._table.upsert(first_per_key(contenders, ["renter_id"], order).where("is_new").drop("is_new"))
+        winners = first_per_key(contenders, ["renter_id"], order).where("is_new").drop("is_new")
+        nameless = versions.where(F.col("renter_id").isNull()).distinct()
+        concurrently(
+            versions.sparkSession, lambda: self._table.upsert(winners), lambda: self.quarantine.insert_absent(nameless)
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()

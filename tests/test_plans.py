@@ -62,6 +62,15 @@ def test_day_partitioned_activity_is_pruned(spark, store, plan_of):
     assert pruned_to(search_count_changes(activity.events(), RUN_DATE)) == {date(2024, 1, 25), date(2024, 4, 24)}
 
 
+def test_a_filter_on_the_key_of_a_keyed_table_reaches_its_files(spark, store, plan_of):
+    rows = table(spark, "sent_ledger", [{"campaign_id": "spring", "run_date": RUN_DATE, "renter_id": "r"}])
+    keyed = store.keyed("entries", ["renter_id", "run_date"])
+    keyed.replace(rows)
+    keyed.upsert(rows)
+    recent = keyed.read(matching=rows.select("renter_id")).where(F.col("run_date") >= RUN_DATE)
+    assert "GreaterThanOrEqual(run_date,2024-04-25)" in plan_of(recent)
+
+
 @pytest.mark.parametrize("name", sorted(READ_ONLY_JOBS))
 def test_no_job_joins_without_keys_or_leaves_the_jvm(spark, data_root, plan_of, name):
     plan = plan_of(READ_ONLY_JOBS[name](spark, str(data_root / "sf0.001")))

@@ -353,7 +353,8 @@ def test_a_breaker_remembers_failures_from_one_wave_to_the_next(store, witness,
     assert witness.calls_per_renter == {renter(row[0]): 1 for row in expected if row[1] != "not_attempted"}
     assert ledger_ids(store) == sorted(renter(row[0]) for row in expected if row[1] == "sent")
     tried = read_outcomes(store).where("outcome != 'not_attempted'")
-    assert max(values_of(tried.groupBy("lane", "_metadata.file_path").count(), "count")) == max(batches_per_wave, rule.window)
+    per_task = tried.groupBy("lane", "_metadata.file_path").count()
+    assert max(values_of(per_task, "count")) == max(batches_per_wave, rule.window)
 
 
 def test_a_resend_that_trips_is_reported_as_failed(store, witness):

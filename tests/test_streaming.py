@@ -51,8 +51,10 @@ def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
     assert 1 <= copies <= 9 and others == 60_000
 
 
-@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (12, False)])
-def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark, tmp_path, files, is_copied):
+@pytest.mark.parametrize(
+    ("files", "column", "is_copied"), [(1, "run_date", True), (12, "run_date", False), (12, "lane", False)]
+)
+def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark, tmp_path, files, column, is_copied):
     folder = tmp_path / "send_attempts.parquet" / f"run_date={RUN_DATE}"
     folder.mkdir(parents=True)
     for number in range(files):
@@ -65,9 +67,9 @@ def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark
 
     def track(attempts, store):
         copies.append((store.root / "send_attempts").exists())
-        return LiveTable(store, "calls", ["run_date"], attempts.groupBy("run_date").count(), apply)
+        return LiveTable(store, "calls", [column], attempts.groupBy(column).count(), apply)
 
-    assert rows_of(replay(spark, str(tmp_path), "send_attempts", track)) == [(RUN_DATE, 24)]
+    assert rows_of(replay(spark, str(tmp_path), "send_attempts", track, [column])) == [(call(0, 0, 200)[column], 24)]
     assert (counts, copies) == ([8, 16, 24], [is_copied])
 
 
