@@ -22,17 +22,30 @@ class TaskFolder:
     def has(self, name: str) -> bool:
         return self._filesystem.get_file_info(f"{self._path}/{name}").type != fs.FileType.NotFound
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file's bytes as they are stored, with random access."""
+        return self._filesystem.open_input_file(f"{self._path}/{name}")
+
+    def create(self, name: str) -> pa.NativeFile:
+        """A new file that stores bytes as they are written."""
+        return self._filesystem.open_output_stream(f"{self._path}/{name}", compression=None)
+
     def read_text(self, name: str) -> str:
-        with self._filesystem.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
+        with self.open(name) as stream:
             return stream.read().decode()
 
     def replace(self, name: str, pieces: Iterable[str]) -> None:
         """Write a file piece by piece under a hidden name and then swap it in, whole or not at all."""
-        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-        with self._filesystem.open_output_stream(draft, compression=None) as stream:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with self.create(draft) as stream:
             for piece in pieces:
                 stream.write(piece.encode())
-        self._filesystem.move(draft, f"{self._path}/{name}")
+        self._filesystem.move(f"{self._path}/{draft}", f"{self._path}/{name}")
+
+
+def ship_package() -> None:
+    """Have Python functions take this package's code along, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(porchlight)
 
 
 def map_in_tasks(
@@ -40,6 +53,6 @@ def map_in_tasks(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` that takes this package's code along, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(porchlight)
+    """``mapInArrow`` that takes this package's code along."""
+    ship_package()
     return rows.mapInArrow(function, schema)
