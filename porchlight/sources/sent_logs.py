@@ -19,6 +19,9 @@ from porchlight.sources.task_files import TaskFolder, map_in_tasks
 
 _DATED_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string after its opening quote, up to the end of the text if it was cut off.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_TAG = "s"
 # What URL encoding lets through but Spark would take for a pattern or a hidden file.
 _UNSAFE_IN_NAMES = {r"\*": "%2A", "^_": "%5F", r"^\.": "%2E"}
 # A piece of an exported file holds at most two to this power of ids.
@@ -34,14 +37,13 @@ def parse_sent_logs(files: DataFrame) -> DataFrame:
     # from_json ignores whatever follows the first value. It reaches an end mark placed after the content only if
     # the content is one whole value, and no file can fake a mark that is its own digest.
     end_mark = F.md5("content")
-    wrapped = F.concat(F.lit("["), "content", F.lit(',{"'), end_mark, F.lit('":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
+    # It also turns any value into a string when asked for one. A tag at the start of each real string tells them apart.
+    tagged = F.regexp_replace("content", _JSON_STRING, f'"{_STRING_TAG}$1')
+    wrapped = F.concat(F.lit("["), tagged, F.lit(',{"'), end_mark, F.lit('":0}]'))
+    parsed = F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)
     is_whole = (F.size("parsed") == 2) & F.array_contains(F.map_keys(F.get("parsed", 1)), end_mark)
     members = F.when(is_whole, _last_per_key(F.get("parsed", 0)))
-    lists = F.transform(
-        "members",
-        lambda member: F.struct(member.key.alias("campaign_id"), _as_strings(member.value).alias("renter_ids")),
-    )
+    lists = F.transform("members", _as_id_list)
     is_sound = F.forall("lists", lambda entry: F.forall(entry.renter_ids, lambda renter_id: renter_id.isNotNull()))
     logs = spread(files.where(F.col("path").endswith(".json")), "path")
     for name, step in {"parsed": parsed, "members": members, "lists": lists}.items():
@@ -163,7 +165,11 @@ def _last_per_key(document: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last)
 
 
-def _as_strings(value: Column) -> Column:
-    """A JSON array as strings, or null for any other shape. Parsing alone would turn numbers into ids."""
-    is_string_array = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(is_string_array, F.from_json(F.to_json(value), "array<string>"))
+def _as_id_list(member: Column) -> Column:
+    """A key and its array. The array is null if the value is none, and so is each element that is no string."""
+    elements = F.when(member.value.startswith("["), F.from_json(member.value, "array<string>"))
+    return F.struct(_untagged(member.key).alias("campaign_id"), F.transform(elements, _untagged).alias("renter_ids"))
+
+
+def _untagged(text: Column) -> Column:
+    return F.when(text.startswith(_STRING_TAG), F.substr(text, F.lit(len(_STRING_TAG) + 1)))

@@ -14,8 +14,8 @@ from porchlight.plans.ingest import worker_logs
 from porchlight.session import session_settings
 from porchlight.sources.folders import Folder
 from porchlight.sources.send_logs import FIELDS, LAYOUTS
-from porchlight.sources.sent_logs import write_sent_logs
-from tests.support import RUN_DATE, assert_same_rows, rows_of, stored_rows, values_of
+from porchlight.sources.sent_logs import check_sent_logs, listed_entries, parse_sent_logs, write_sent_logs
+from tests.support import RUN_DATE, assert_same_rows, rows_of, stored_rows, table, values_of
 
 
 def lists_in(content: str | None) -> dict | None:
@@ -121,3 +121,29 @@ def test_a_log_prepared_by_many_tasks_is_one_sorted_file_and_replaces_the_old(sp
 
     (path,) = Path(folder).iterdir()
     assert json.loads(path.read_text(encoding="utf-8")) == {'say "hi"': values_of(ledger, "renter_id")}
+
+
+def test_only_the_last_value_of_a_key_and_only_real_strings_count(spark):
+    # The contents are made up for the test, most of them to be wrong.
+    contents = [
+        '{"a":{"k":1,"k":2},"a":["x"]}',
+        '{"a":["x"],"\\u0061":7}',
+        ' {"a" :\n [ "\\"", "\\\\" ] , "" : [""] } ',
+        '{"a":"[\\"x\\"]"}',
+        '{"a":[1]}',
+        '{"a":[null]}',
+        '{"a":[["x"]]}',
+        '{"a":["x"]} x',
+        '{"a":["x"],}',
+        '{"a":["x\\',
+    ]
+    files = table(spark, "worker_files", ({"path": f"{n}_{RUN_DATE}.json", "content": c} for n, c in enumerate(contents)))
+    states = [state for _, state in rows_of(check_sent_logs(files), "path", "state")]
+    assert states == ["corrupt" if lists_in(content) is None else "ok" for content in contents]
+
+
+def test_a_sound_log_of_140_megabytes_is_read_whole(spark):
+    ids = F.transform(F.sequence(F.lit(1), F.col("id") + 14_000), lambda number: F.lpad(number.cast("string"), 10_000, "r"))
+    content = F.to_json(F.create_map(F.lit("spring"), ids)).alias("content")
+    files = spark.range(1).select(F.lit(f"spring_{RUN_DATE}.json").alias("path"), F.lit("h").alias("host"), content)
+    assert listed_entries(parse_sent_logs(files)).count() == 14_000
