@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.times import MINUTE, seconds_between, time_on, whole_periods
 from porchlight.operators.provider_health import THREE_IN_A_ROW, breaker_trips, judged_batches
 from porchlight.operators.reports import succeeded
-from porchlight.sources.schemas import CAMPAIGN_DAY, RUN_KEY
+from porchlight.sources.schemas import CAMPAIGN_DAY, RUN_KEY, TRY_KEY
 
 # Metric name and the report column that it publishes.
 REPORT_METRICS = {
@@ -34,6 +34,8 @@ def run_metrics(reports: DataFrame, task_runs: DataFrame, attempts: DataFrame) -
     task_seconds = F.sum(seconds_between(F.col("started_at"), F.col("ended_at")))
     durations = (
         task_runs.dropna(subset=["started_at", "ended_at"])
+        .select(*TRY_KEY, "started_at", "ended_at")
+        .distinct()
         .groupingSets([RUN_KEY, [*RUN_KEY, "task_id"]], *RUN_KEY, "task_id")
         .agg(F.when(F.grouping("task_id") == 0, task_seconds).otherwise(_run_seconds()).alias("value"))
         .withColumn("metric", F.coalesce(F.concat(F.lit("task_seconds:"), "task_id"), F.lit("run_seconds")))
