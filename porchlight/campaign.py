@@ -2,12 +2,15 @@
 
 These are the entry points for a scheduler. Each step hands the next one stored tables only, and all that comes
 back from the cluster is one row of counts per campaign.
+
+A run holds the store's lease from start to end. A trigger that finds the same campaigns and date under way leaves a
+warning and ends as 'withdrawn', and so does a run that stalled until another took over. Other runs wait their turn.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
-from itertools import starmap
+from functools import partial, reduce
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,22 +23,30 @@ from porchlight.operators.audience import AUDIENCE_COLUMNS, REACTIVATION, Audien
 from porchlight.operators.audience_history import audiences_by_date
 from porchlight.operators.gate import DEFAULT_GATE, SizeGate, gate_decisions
 from porchlight.operators.reports import as_notices, as_reports, succeeded
-from porchlight.operators.scores import DEFAULT_WAIT, ScoreWait, fallback_decisions
-from porchlight.operators.targeting import campaign_candidates, passes_threshold
+from porchlight.operators.scores import (
+    DEFAULT_WAIT,
+    ScoreWait,
+    fallback_decisions,
+    filter_scores_for_run,
+    latest_scores,
+)
+from porchlight.operators.targeting import ConfidenceTier, passes_threshold, scored_candidates, with_tiers
+from porchlight.sources.lease import Superseded
 from porchlight.sources.schemas import RUN_TOTALS
 from porchlight.sources.store import Store
-from porchlight.sources.tables import control_rows, read_audience_sources, read_tables
+from porchlight.sources.tables import control_rows, read_audience_sources, read_table
 
 # A configuration is written by people. One with more rows than this is a wrong table, not a busy day.
 MAX_CAMPAIGNS = 100_000
 # Each date of a backfill adds a counter per renter, so long ranges are built in several passes.
 BACKFILL_DAYS_PER_PASS = 31
 
+_GATE_SCHEMA = "campaign_id string, run_date date, audience_count bigint, historical_avg double, decision string"
 _RUN_SCHEMA = (
-    "campaign_id string, run_date date, audience_count bigint, historical_avg double, decision string, "
-    "dag_run_id string, total_sent bigint, total_failed bigint, total_skipped bigint, elapsed_seconds double, "
-    "breaker_open boolean"
+    f"{_GATE_SCHEMA}, dag_run_id string, total_sent bigint, total_failed bigint, total_skipped bigint, "
+    "elapsed_seconds double, breaker_open boolean, total_missed bigint, status string"
 )
+_GATED_STATUS = {"skip": "skipped", "fail": "failed"}
 
 
 def run_campaign(
@@ -50,11 +61,16 @@ def run_campaign(
 ) -> DataFrame:
     """Run one campaign for one day, from the source tables to its report; see :func:`run_from_snapshots`.
 
-    Triggering the day again replaces its snapshot and sends only to renters whom the ledger lacks.
+    Opt-outs that were merged into the store count beside the source's suppression list. Triggering the day again
+    replaces its snapshot and sends only to renters whom the ledger lacks.
     """
-    audience = select_audience(*read_audience_sources(store.spark, data_dir), run_date, rules)
-    store.snapshots.save(audience, campaign_id, run_date)
-    return run_from_snapshots(store, [campaign_id], run_date, run_id, delivery, gate)
+
+    def run() -> DataFrame:
+        audience = select_audience(*_audience_sources(data_dir, store), run_date, rules)
+        store.snapshots.save(audience, campaign_id, run_date)
+        return run_from_snapshots(store, [campaign_id], run_date, run_id, delivery, gate)
+
+    return _alone(run, store, [campaign_id], [run_date], run_id)
 
 
 def run_campaign_days(
@@ -68,10 +84,14 @@ def run_campaign_days(
     gate: SizeGate = DEFAULT_GATE,
 ) -> DataFrame:
     """Run one campaign for a range of days in order. Each day's gate and send see what the days before it stored."""
-    backfill_snapshots(data_dir, store, campaign_id, first_date, last_date, rules)
     days = date_range(first_date, last_date)
-    runs = [run_from_snapshots(store, [campaign_id], day, f"scheduled__{day}", delivery, gate) for day in days]
-    return reduce(DataFrame.unionByName, runs)
+
+    def run() -> DataFrame:
+        backfill_snapshots(data_dir, store, campaign_id, first_date, last_date, rules)
+        runs = [run_from_snapshots(store, [campaign_id], day, f"scheduled__{day}", delivery, gate) for day in days]
+        return reduce(DataFrame.unionByName, runs)
+
+    return _alone(run, store, [campaign_id], days, f"scheduled__{first_date}")
 
 
 def run_scored_campaigns(
@@ -83,33 +103,50 @@ def run_scored_campaigns(
     rules: AudienceRules = REACTIVATION,
     gate: SizeGate = DEFAULT_GATE,
     wait: ScoreWait = DEFAULT_WAIT,
+    freeze: bool = False,
+    tier: ConfidenceTier | None = None,
 ) -> DataFrame:
     """Run every configured campaign in one job, using the scores that had come when waiting for them ended.
 
     Each campaign gets one row, whose ``mode`` is 'scored' or else what it did without scores: 'send_unfiltered',
     'skip' or 'fail'. One campaign's failure does not stop another.
+
+    With ``freeze``, the day's first try stores each campaign's mode, the scores and the gate's decisions, and any
+    further try goes on from those and the snapshots without reading a source. With a ``tier``, a campaign whose model
+    has scored too few of its renters is sent only to those with a high score.
     """
     spark = store.spark
-    scores, config = read_tables(spark, data_dir, "renter_send_scores", "campaign_config")
-    decided = fallback_decisions(scores, config, run_date, wait).withColumn("dag_run_id", F.lit(run_id))
-    campaigns = configured_campaigns(decided)
-    decisions = control_rows(spark, campaigns, decided.schema)
-    decision = F.col("decision")
-    late = notice("scores_late", ~F.col("ml_filtered"))
-    given_up = (notice(f"scores_{action}", decision == action) for action in ("skip", "fail"))
-    store.outbox.insert_absent(as_notices(decisions, late, *given_up), _of_run(run_date, run_id))
+    scores = partial(read_table, spark, data_dir, "renter_send_scores")
+
+    def settled(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        return store.freeze(f"{name}/{run_date}", make) if freeze else make()
+
+    def decide() -> DataFrame:
+        return fallback_decisions(scores(), read_table(spark, data_dir, "campaign_config"), run_date, wait)
 
-    built = [row.campaign_id for row in campaigns if row.decision not in ("skip", "fail")]
-    visible = scores.where(F.col("scored_at") <= wait.check_time(run_date, wait.max_retries))
-    building = decisions.where(F.col("campaign_id").isin(built))
-    candidates = campaign_candidates(*read_audience_sources(spark, data_dir), visible, building, run_date, rules)
-    audiences = candidates.where(~F.col("ml_filtered") | passes_threshold())
-    store.snapshots.save_all(audiences.select("campaign_id", "run_date", *AUDIENCE_COLUMNS), built, [run_date])
+    def visible_scores() -> DataFrame:
+        in_time = scores().where(F.col("scored_at") <= wait.check_time(run_date, wait.max_retries))
+        return latest_scores(filter_scores_for_run(in_time, run_date))
 
-    modes = decisions.select("campaign_id", F.when(F.col("ml_filtered"), "scored").otherwise(decision).alias("mode"))
-    status = F.coalesce("status", F.when(F.col("mode") == "fail", "failed").otherwise("skipped"))
-    runs = modes.join(run_from_snapshots(store, built, run_date, run_id, delivery, gate), "campaign_id", "left")
-    return runs.select(*modes.columns, *RUN_TOTALS, status.alias("status")).fillna(0)
+    def build_and_gate(decisions: DataFrame, built: list[str]) -> DataFrame:
+        config, latest = decisions.where(F.col("campaign_id").isin(built)), settled("score_snapshots", visible_scores)
+        candidates = scored_candidates(*_audience_sources(data_dir, store), latest, config, run_date, rules)
+        store.snapshots.save_all(_targeted(candidates, config, tier), built, [run_date])
+        return _gate(store, store.reports.read(), built, run_date, gate)
+
+    try:
+        with store.lease.held(["configured", run_date]):
+            decisions, built = _announce_modes(store, settled("score_decisions", decide), run_date, run_id)
+            gated = settled("gate_decisions", partial(build_and_gate, decisions, built)).collect()
+            runs = _send_and_report(store, gated, run_date, run_id, delivery, gate)
+    except Superseded:
+        decisions = decide()
+        runs = _withdraw(store, [row.campaign_id for row in configured_campaigns(decisions)], [run_date], run_id)
+
+    mode = F.when(F.col("ml_filtered"), "scored").otherwise(F.col("decision")).alias("mode")
+    status = F.coalesce("status", F.when(F.col("mode") == "fail", "failed").otherwise("skipped")).alias("status")
+    runs = decisions.select("campaign_id", mode).join(runs, "campaign_id", "left")
+    return runs.select("campaign_id", "mode", *RUN_TOTALS, status).fillna(0)
 
 
 def run_from_snapshots(
@@ -124,22 +161,15 @@ def run_from_snapshots(
 
     Returns one row per campaign with the gate's figures, the send's totals and a ``status``. 'success' means that
     the run went through, even if every batch failed. A run that the gate has 'skipped' or 'failed' sends nothing
-    and leaves a notice but no report; one that its breaker stopped is reported as 'failed'.
+    and leaves a notice but no report. One that its breaker stopped is reported as 'failed', and one that its
+    deadline stopped as 'partial' or 'missed'.
     """
-    gated = validate_snapshots(store, store.reports.read(), campaign_ids, run_date, run_id, gate).collect()
-    passed = {row.campaign_id: row.audience_count for row in gated if row.decision == "pass"}
-    totals = send_campaigns(store, list(passed), run_date, run_id, delivery, passed).totals if passed else {}
 
-    decision, breaker_open = F.col("decision"), F.col("breaker_open")
-    status = F.when(decision == "skip", "skipped").when((decision == "fail") | breaker_open, "failed")
-    rows = ((*row, run_id, *totals.get(row.campaign_id, SendTotals())) for row in gated)
-    runs = control_rows(store.spark, rows, _RUN_SCHEMA).withColumn("status", status.otherwise("success"))
-    if passed:
-        nothing_new = succeeded() & (F.col("total_skipped") == F.col("audience_count"))
-        kinds = {"completed": succeeded(), "already_sent": nothing_new, "breaker_open": breaker_open}
-        notices = as_notices(runs, *starmap(notice, kinds.items()))
-        store.report(as_reports(runs.where(decision == "pass")), notices, _of_run(run_date, run_id))
-    return runs
+    def run() -> DataFrame:
+        gated = _gate(store, store.reports.read(), campaign_ids, run_date, gate).collect()
+        return _send_and_report(store, gated, run_date, run_id, delivery, gate)
+
+    return _alone(run, store, campaign_ids, [run_date], run_id)
 
 
 def validate_snapshots(
@@ -151,16 +181,7 @@ def validate_snapshots(
     gate: SizeGate = DEFAULT_GATE,
 ) -> DataFrame:
     """Gate stored audiences against earlier reports, leaving a notice for each one that is skipped or fails."""
-    own_reports = reports.where(F.col("campaign_id").isin(list(campaign_ids)))
-    decided = gate_decisions(store.snapshots.sizes(campaign_ids, [run_date]), own_reports, run_date, gate)
-    rows = decided.collect()
-    decisions = control_rows(store.spark, rows, decided.schema)
-    if any(row.decision != "pass" for row in rows):
-        empty = notice("empty", F.col("decision") == "skip")
-        anomaly = gate.anomaly_notice(F.col("decision") == "fail", F.col("historical_avg"))
-        notices = as_notices(decisions.withColumn("dag_run_id", F.lit(run_id)), empty, anomaly)
-        store.outbox.insert_absent(notices, _of_run(run_date, run_id))
-    return decisions
+    return _announce_gate(store, _gate(store, reports, campaign_ids, run_date, gate).collect(), run_date, run_id, gate)
 
 
 def backfill_snapshots(
@@ -172,7 +193,7 @@ def backfill_snapshots(
     rules: AudienceRules = REACTIVATION,
 ) -> DataFrame:
     """Build or replace a campaign's snapshots for a range of dates and return the stored rows."""
-    sources = read_audience_sources(store.spark, data_dir)
+    sources = _audience_sources(data_dir, store)
     days = date_range(first_date, last_date)
     for start in range(0, len(days), BACKFILL_DAYS_PER_PASS):
         part = days[start : start + BACKFILL_DAYS_PER_PASS]
@@ -189,5 +210,84 @@ def configured_campaigns(config: DataFrame) -> list[Row]:
     return rows
 
 
+def _alone(
+    run: Callable[[], DataFrame], store: Store, campaign_ids: Sequence[str], run_dates: Sequence[date], run_id: str
+) -> DataFrame:
+    try:
+        with store.lease.held([*run_dates, *campaign_ids]):
+            return run()
+    except Superseded:
+        return _withdraw(store, campaign_ids, run_dates, run_id)
+
+
+def _withdraw(store: Store, campaign_ids: Sequence[str], run_dates: Sequence[date], run_id: str) -> DataFrame:
+    rows = ((*day, 0, None, None, run_id, *SendTotals(), "withdrawn") for day in product(campaign_ids, run_dates))
+    runs = control_rows(store.spark, rows, _RUN_SCHEMA)
+    store.outbox.append_beside_writer(as_notices(runs, notice("overlap", F.lit(True))).coalesce(1))
+    return runs
+
+
+def _audience_sources(data_dir: str, store: Store) -> list[DataFrame]:
+    activity, profiles, suppressions = read_audience_sources(store.spark, data_dir)
+    return [activity, profiles, store.all_suppressions(suppressions)]
+
+
+def _announce_modes(store: Store, decided: DataFrame, run_date: date, run_id: str) -> tuple[DataFrame, list[str]]:
+    """Leave notices about late scores. Returns the decisions as a small table, and the campaigns to be built."""
+    decided = decided.withColumn("dag_run_id", F.lit(run_id))
+    campaigns = configured_campaigns(decided)
+    decisions = control_rows(store.spark, campaigns, decided.schema)
+    late = notice("scores_late", ~F.col("ml_filtered"))
+    given_up = (notice(f"scores_{action}", F.col("decision") == action) for action in _GATED_STATUS)
+    store.outbox.insert_absent(as_notices(decisions, late, *given_up), _of_run(run_date, run_id))
+    return decisions, [row.campaign_id for row in campaigns if row.decision not in _GATED_STATUS]
+
+
+def _targeted(candidates: DataFrame, config: DataFrame, tier: ConfidenceTier | None) -> DataFrame:
+    """The campaigns' audiences, with the ``tier`` and ``probability`` that chose each renter."""
+    tiered = with_tiers(candidates, config, tier) if tier else candidates.withColumn("tier", F.lit("full"))
+    is_filtered = F.col("ml_filtered")
+    return tiered.where(~is_filtered | passes_threshold()).select(
+        "campaign_id",
+        "run_date",
+        *AUDIENCE_COLUMNS,
+        F.when(is_filtered, F.col("tier")).otherwise("unfiltered").alias("tier"),
+        F.when(is_filtered, F.col("probability")).alias("probability"),
+    )
+
+
+def _gate(store: Store, reports: DataFrame, campaign_ids: Sequence[str], run_date: date, gate: SizeGate) -> DataFrame:
+    own_reports = reports.where(F.col("campaign_id").isin(list(campaign_ids)))
+    return gate_decisions(store.snapshots.sizes(campaign_ids, [run_date]), own_reports, run_date, gate)
+
+
+def _announce_gate(store: Store, gated: list[Row], run_date: date, run_id: str, gate: SizeGate) -> DataFrame:
+    decisions = control_rows(store.spark, gated, _GATE_SCHEMA)
+    if any(row.decision != "pass" for row in gated):
+        empty = notice("empty", F.col("decision") == "skip")
+        anomaly = gate.anomaly_notice(F.col("decision") == "fail", F.col("historical_avg"))
+        notices = as_notices(decisions.withColumn("dag_run_id", F.lit(run_id)), empty, anomaly)
+        store.outbox.insert_absent(notices, _of_run(run_date, run_id))
+    return decisions
+
+
+def _send_and_report(
+    store: Store, gated: list[Row], run_date: date, run_id: str, delivery: Delivery, gate: SizeGate
+) -> DataFrame:
+    _announce_gate(store, gated, run_date, run_id, gate)
+    passed = {row.campaign_id: row.audience_count for row in gated if row.decision == "pass"}
+    sends = send_campaigns(store, list(passed), run_date, run_id, delivery, passed).totals if passed else {}
+
+    results = ((row, sends.get(row.campaign_id, SendTotals())) for row in gated)
+    rows = ((*row, run_id, *totals, _GATED_STATUS.get(row.decision, totals.status)) for row, totals in results)
+    runs = control_rows(store.spark, rows, _RUN_SCHEMA)
+    if passed:
+        nothing_new = succeeded() & (F.col("total_skipped") == F.col("audience_count"))
+        kinds = {"completed": succeeded(), "already_sent": nothing_new, "breaker_open": F.col("breaker_open")}
+        notices = as_notices(runs, *starmap(notice, kinds.items()))
+        store.report(as_reports(runs.where(F.col("decision") == "pass")), notices, _of_run(run_date, run_id))
+    return runs
+
+
 def _of_run(run_date: date, run_id: str) -> Column:
     return (F.col("run_date") == run_date) & (F.col("dag_run_id") == run_id)

@@ -6,23 +6,26 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
 from porchlight import campaign
 from porchlight.delivery.options import Delivery, Probing
+from porchlight.delivery.send import clear_sent, send_backlog
 from porchlight.operators.provider_health import BreakerRule
+from porchlight.operators.targeting import ConfidenceTier
 from porchlight.plans.catalog import jobs
 from porchlight.session import create_session
 from porchlight.sources.appendable import Scope
 from porchlight.sources.store import Store
+from porchlight.sources.tables import read_tables
 from porchlight.streaming.catalog import LIVE_TABLES, open_live_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code, which is 1 if a campaign's run failed."""
+    """Run a command and return its exit code, which is 1 if a campaign's run or a batch of the backlog failed."""
     options = _parser().parse_args(arguments)
     return options.command(options)
 
@@ -60,19 +63,38 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--configured", action="store_true", help="run every campaign of campaign_config")
     which.add_argument("--resume", nargs="+", metavar="CAMPAIGN", help="go on from these campaigns' stored snapshots")
     run.add_argument("--data", help="the folder of the source tables; not needed with --resume")
-    run.add_argument("--store", required=True, help="the shared folder of the ledger, snapshots, reports and outbox")
-    run.add_argument("--run-date", required=True, type=date.fromisoformat)
-    run.add_argument("--run-id", required=True)
-    run.add_argument("--provider", required=True, metavar="MODULE:FACTORY", help="makes a provider client")
-    run.add_argument("--scope", choices=get_args(Scope), default=Delivery.scope, help="send once per day or once ever")
-    run.add_argument("--idempotency-keys", action="store_true", help="give each recipient an idempotency key")
-    run.add_argument("--senders", type=int, help="the most tasks that call the provider at once")
-    run.add_argument("--calls-per-second", type=float, help="a rate limit for all senders together")
-    run.add_argument("--breaker", type=int, metavar="N", help="stop a lane after N failed batches in a row")
-    run.add_argument("--cooldown", type=float, metavar="SECONDS", help="share the breaker and probe after this wait")
+    run.add_argument("--freeze-scores", action="store_true", help="with --configured: retries keep the first audiences")
+    run.add_argument("--high-confidence", action="store_true", help="with --configured: demand more of partial scores")
+    _add_sending_options(run)
+
+    backlog = commands.add_parser("backlog", help="send the recipients of the store's dropped batches")
+    backlog.set_defaults(command=_send_backlog, fail=backlog.error)
+    backlog.add_argument("--data", required=True, help="the folder of the profiles and the suppression list")
+    _add_sending_options(backlog)
+
+    clear = commands.add_parser("clear", help="forget who was sent a campaign on a day, so that it is sent again")
+    clear.set_defaults(command=_clear)
+    clear.add_argument("--store", required=True)
+    clear.add_argument("--campaign", required=True)
+    clear.add_argument("--run-date", required=True, type=date.fromisoformat)
     return parser
 
 
+def _add_sending_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("--store", required=True, help="the shared folder of the ledger, snapshots, reports and outbox")
+    add("--run-date", required=True, type=date.fromisoformat)
+    add("--run-id", required=True)
+    add("--provider", required=True, metavar="MODULE:FACTORY", help="makes a provider client")
+    add("--scope", choices=get_args(Scope), default=Delivery.scope, help="send once per day or once ever")
+    add("--idempotency-keys", action="store_true", help="give each recipient an idempotency key")
+    add("--senders", type=int, default=Delivery.senders, help="the most tasks that call the provider at once")
+    add("--calls-per-second", type=float, help="a rate limit for all senders together")
+    add("--breaker", type=int, metavar="N", help="stop a sender after N failed batches in a row")
+    add("--cooldown", type=float, metavar="SECONDS", help="share the breaker and probe after this wait")
+    add("--deadline", type=datetime.fromisoformat, metavar="TIME", help="start no call from this UTC time on")
+
+
 def _list_jobs(options: argparse.Namespace) -> int:
     for name, job in sorted(jobs().items()):
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
@@ -137,11 +159,9 @@ def _watch(options: argparse.Namespace) -> int:
     return 0
 
 
-def _run_campaigns(options: argparse.Namespace) -> int:
-    if not options.data and not options.resume:
-        options.fail("--data is required unless --resume is given")
+def _delivery(options: argparse.Namespace) -> Delivery:
     try:
-        delivery = Delivery(
+        return Delivery(
             provider=pkgutil.resolve_name(options.provider),
             scope=options.scope,
             idempotency_keys=options.idempotency_keys,
@@ -149,15 +169,35 @@ def _run_campaigns(options: argparse.Namespace) -> int:
             calls_per_second=options.calls_per_second,
             breaker=None if options.breaker is None else BreakerRule(options.breaker, options.breaker),
             probing=None if options.cooldown is None else Probing(options.cooldown),
+            deadline=options.deadline,
         )
     except (ImportError, AttributeError, ValueError) as problem:
         options.fail(str(problem))
 
-    store, run = Store(create_session(), options.store), (options.run_date, options.run_id, delivery)
+
+def _send_backlog(options: argparse.Namespace) -> int:
+    delivery, store = _delivery(options), Store(create_session(), options.store)
+    sources = read_tables(store.spark, options.data, "renter_profiles", "suppression_list")
+    result = send_backlog(store, store.calls.read(), *sources, options.run_date, options.run_id, delivery)
+    result.decisions.groupBy("decision").count().show()
+    return 0 if result.outcomes.where("outcome != 'sent'").isEmpty() else 1
+
+
+def _clear(options: argparse.Namespace) -> int:
+    clear_sent(Store(create_session(), options.store), options.campaign, options.run_date)
+    return 0
+
+
+def _run_campaigns(options: argparse.Namespace) -> int:
+    if not options.data and not options.resume:
+        options.fail("--data is required unless --resume is given")
+    run = options.run_date, options.run_id, _delivery(options)
+    store = Store(create_session(), options.store)
     if options.resume:
         runs = campaign.run_from_snapshots(store, options.resume, *run)
     elif options.configured:
-        runs = campaign.run_scored_campaigns(options.data, store, *run)
+        tier = ConfidenceTier() if options.high_confidence else None
+        runs = campaign.run_scored_campaigns(options.data, store, *run, freeze=options.freeze_scores, tier=tier)
     else:
         runs = campaign.run_campaign(options.data, store, options.campaign, *run)
     runs.show(campaign.MAX_CAMPAIGNS, truncate=False)

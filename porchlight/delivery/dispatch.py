@@ -4,23 +4,31 @@ The folder holds the staged ``batches``, the senders' ``receipts`` and the ``out
 accepted batches are in the ledger, so an unpublished folder is a dispatch that was interrupted.
 """
 
+import hashlib
 import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from porchlight.delivery.call_log import call_log
 from porchlight.delivery.options import Delivery
-from porchlight.delivery.sender import HALT_MARKER, NOT_ATTEMPTED, send_partition
-from porchlight.functions.times import MICROSECOND, period_start
-from porchlight.sources.schemas import LANE_KEY, TABLES
+from porchlight.delivery.sender import HALT_MARKER, NOT_ATTEMPTED, Assignment, send_partition
+from porchlight.operators.calls import events_of_calls
+from porchlight.session import concurrently
+from porchlight.sources.appendable import run_dates_of
+from porchlight.sources.folders import Folder
+from porchlight.sources.lease import Superseded
+from porchlight.sources.schemas import LANE_KEY
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows
 from porchlight.sources.task_files import map_in_tasks
-from porchlight.sources.versions import Version
 
 _BATCH_COLUMNS = [*LANE_KEY, "batch_id", "recipients"]
 _BATCH_FIELDS = (
@@ -28,118 +36,160 @@ _BATCH_FIELDS = (
     "recipients array<struct<renter_id: string>>"
 )
 _RECEIPT_FIELDS = (
-    "outcome string, opened_breaker boolean, calls array<struct<attempt: int, attempted_at: bigint, "
-    "status_code: int, retry_after: string, latency_ms: double, error: string, wait_seconds: double>>"
+    "outcome string, opened_breaker boolean, response_id string, calls array<struct<attempt: int, "
+    "attempted_at: bigint, status_code: int, retry_after: string, latency_ms: double, error: string, "
+    "wait_seconds: double>>"
 )
-_BATCH_IDS_PER_DISPATCH = 10**12
-
-
-def dispatch(
-    store: Store,
-    batches: DataFrame,
-    delivery: Delivery,
-    *,
-    lanes: int | None = None,
-    renumber: bool = False,
-    keep_lanes_together: bool = True,
-) -> DataFrame:
-    """Send batches, record the accepted ones in the ledger, and return the stored outcomes.
-
-    ``batches`` has the lane key, a distinct ``batch_id`` and ``recipients``. Each comes back with its ``calls``,
-    ``opened_breaker`` and an ``outcome``: 'sent', 'persist_failed', 'rejected', 'exhausted' or 'not_attempted'.
-    Reading the result sends nothing. Call :func:`recover` before working out what is still pending.
-
-    A lane that goes on from an earlier dispatch brings ``recent_failures``: whether each of its last batches failed.
-
-    Args:
-        lanes: How many lanes there are, if known, so that no idle senders are started.
-        renumber: Move the batch ids into a range that no other dispatch of the store uses.
-        keep_lanes_together: Send each lane in order from one task. Otherwise batches are spread evenly.
+_BATCH_IDS_PER_DISPATCH = 1 << 36
+
+
+class Dispatch:
+    """Stages batches; :meth:`send` them and then :meth:`close` it. The caller holds the lease and has recovered.
+
+    ``batches`` has the lane key, a distinct ``batch_id`` and ``recipients``, and may number them by ``wave``.
+    ``run_dates`` are all that occur in it. With ``renumber``, the ids count from :attr:`first_batch_id` on: each
+    dispatch has the next range of its store, and each store starts at a point that its location hashes to.
     """
-    context = store.spark.sparkContext
-    if context.getConf().get("spark.speculation", "false").lower() == "true" and not delivery.allow_speculation:
-        raise RuntimeError("Under spark.speculation every slow sender may repeat a batch; turn it off to send")
-    senders = delivery.senders or context.defaultParallelism
-    senders = min(senders, lanes or senders)
-
-    version = store.dispatches.draft()
-    if renumber:
-        own_id = F.col("batch_id") % _BATCH_IDS_PER_DISPATCH + version.number * _BATCH_IDS_PER_DISPATCH
-        batches = batches.withColumn("batch_id", own_id)
-    if "recent_failures" not in batches.columns:
-        batches = batches.withColumn("recent_failures", F.array().cast("array<boolean>"))
-    staged = (version.folder / "batches").write(batches.select(*_BATCH_COLUMNS, "recent_failures"))
-
-    # A campaign's lanes are dealt to the senders in turn. The deal depends on the rows alone and each hand is fully
-    # sorted, so a repeated task gets the same batches in the same order.
-    turn = F.hash("campaign_id").cast("bigint") + F.col("lane") if keep_lanes_together else F.hash("batch_id")
-    dealt = staged.repartitionById(senders, F.pmod(turn, F.lit(senders)).cast("int"))
-    queues = dealt.sortWithinPartitions("campaign_id", "lane", "batch_id")
-    send = partial(send_partition, delivery, (version.folder / "receipts").create().uri, senders)
-    answered = map_in_tasks(queues, send, StructType([*staged.schema, StructField("receipt", StringType())]))
-    return _close(store, version, answered, "outcomes")
-
-
-def hold_back(store: Store, batches: DataFrame) -> DataFrame:
-    """Store batches as 'not_attempted' without starting a sender, and return those outcomes."""
-    unsent = batches.withColumn("receipt", F.lit(json.dumps(NOT_ATTEMPTED)))
-    return _close(store, store.dispatches.draft(), unsent, "outcomes")
+
+    def __init__(
+        self, store: Store, batches: DataFrame, run_dates: Sequence[date], delivery: Delivery, renumber: bool = False
+    ) -> None:
+        is_speculating = store.spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true"
+        if is_speculating and not delivery.allow_speculation:
+            raise RuntimeError("Under spark.speculation every slow sender may repeat a batch; turn it off to send")
+        store.lease.check()
+        self._store, self._run_dates, self._delivery = store, run_dates, replace(delivery, review=None)
+        self._version = store.dispatches.draft()
+        self._folder = self._version.folder.create()
+        self.outcomes_folder = (self._folder / "outcomes").create()
+
+        store_start = int.from_bytes(hashlib.sha256(store.root.uri.encode()).digest()[:8]) >> 2
+        self.first_batch_id = store_start + self._version.number * _BATCH_IDS_PER_DISPATCH if renumber else 0
+        waves = ("wave",) if "wave" in batches.columns else ()
+        numbered = batches.withColumn("batch_id", F.col("batch_id") + self.first_batch_id)
+        self.batches = (self._folder / "batches").write(numbered.select(*_BATCH_COLUMNS, *waves), waves)
+        if delivery.review:
+            delivery.review(self.batches)
+
+    def send(
+        self,
+        batches: DataFrame | None = None,
+        *,
+        wave: int = 1,
+        lanes: int | None = None,
+        keep_lanes_together: bool = True,
+        breaker_key: Sequence[str] = ("campaign_id",),
+    ) -> DataFrame:
+        """Send the staged batches, or some of them as one ``wave``, and return the stored outcomes.
+
+        Each batch comes back with its ``calls``, ``response_id``, ``opened_breaker`` and an ``outcome``: 'sent',
+        'persist_failed', 'rejected', 'exhausted', 'missed', 'halted' or 'not_attempted'. Reading them sends nothing.
+        A lane that goes on from an earlier wave brings ``recent_failures``: whether each of its last batches failed.
+
+        Args:
+            lanes: How many lanes there are, if known, so that no idle senders are started.
+            keep_lanes_together: Send each lane in order from one task. Otherwise batches are spread evenly.
+            breaker_key: The columns within which a sender keeps its breaker.
+        """
+        senders = self._delivery.senders or self._store.spark.sparkContext.defaultParallelism
+        senders = min(senders, lanes or senders)
+        # A campaign's lanes are dealt to the senders in turn. The deal depends on the rows alone and each hand is fully
+        # sorted, so a repeated task gets the same batches in the same order.
+        turn = F.hash("campaign_id").cast("bigint") + F.col("lane") if keep_lanes_together else F.hash("batch_id")
+        due = self.batches if batches is None else batches
+        dealt = due.repartitionById(senders, F.pmod(turn, F.lit(senders)).cast("int"))
+        queues = dealt.sortWithinPartitions("campaign_id", "lane", "batch_id")
+
+        folders = self._folder, self._folder / f"receipts/wave-{wave}", self._store.calls.folder
+        assignment = Assignment(self._delivery, senders, breaker_key, *(folder.create().uri for folder in folders))
+        schema = StructType([*queues.schema, StructField("receipt", StringType())])
+        # A job that takes over from now on finds this dispatch and halts it.
+        self._store.lease.check()
+        answered = map_in_tasks(queues, partial(send_partition, assignment), schema)
+        return _store_outcomes(self.outcomes_folder / f"wave-{wave}", answered)
+
+    def hold_back(self, batches: DataFrame) -> None:
+        """Store some of the batches as 'not_attempted' without starting a sender."""
+        unsent = batches.withColumn("receipt", F.lit(json.dumps(NOT_ATTEMPTED)))
+        _store_outcomes(self.outcomes_folder / "held-back", unsent)
+
+    def outcomes(self) -> DataFrame:
+        """The outcomes so far, with the recipients' ids only."""
+        return scan_outcomes(self._store, [self.outcomes_folder])
+
+    def close(self) -> DataFrame:
+        """Record the accepted batches in the ledger and the calls' events in their table; return all outcomes."""
+        store, outcomes = self._store, self.outcomes()
+        store.lease.check()
+        if store.dispatches.numbered(self._version.number).note is not None:
+            raise Superseded("A later send has taken over this dispatch")
+        concurrently(
+            store.spark,
+            lambda: store.ledger.record(_ledger_entries(outcomes), self._run_dates),
+            lambda: store.send_events.append(events_of_calls(call_log(outcomes), self._delivery.retry)),
+        )
+        self._version.publish(outcomes="outcomes", run_dates=list(map(str, self._run_dates)))
+        return outcomes
 
 
 def recover(store: Store) -> None:
-    """Bring what interrupted dispatches had sent into the ledger, from their receipts alone. Sends nothing."""
+    """Halt interrupted dispatches and bring what they had sent into the ledger and the logs. Sends nothing."""
     interrupted = list(takewhile(lambda version: version.note is None, store.dispatches.newest_first()))
     for version in reversed(interrupted):
-        receipts = version.folder / "receipts"
+        # Its job may only have stalled, and tasks can outlive their job. The marker stops them before their next call.
+        version.folder.put_text(HALT_MARKER, "A later send has taken over.")
+        receipts, name = version.folder / "receipts", f"recovered-{uuid.uuid4().hex}"
         if not receipts.exists():
             version.publish(outcomes=None)
             continue
-        # Tasks can outlive their job for a while. The marker stops them after the batch they have in flight.
-        if not (receipts / HALT_MARKER).exists():
-            receipts.add_text(HALT_MARKER, "A later send has taken over.")
-        batch_id = F.from_json("value", "batch_id bigint")["batch_id"]
-        lines = store.spark.read.text(receipts.path, wholetext=True).select(F.explode(F.split("value", "\n")))
-        found = lines.toDF("value").select(batch_id.alias("batch_id"), F.col("value").alias("receipt"))
-        staged = store.spark.read.parquet((version.folder / "batches").path)
-        _close(store, version, staged.join(found, "batch_id"), f"recovered-{uuid.uuid4().hex}")
-
-
-def read_outcomes(store: Store) -> DataFrame:
-    """The outcomes of all finished and recovered dispatches, with the recipients' ids only."""
+        files = store.spark.read.text(receipts.path, wholetext=True, recursiveFileLookup=True)
+        found = files.select(F.explode(F.split("value", "\n")).alias("receipt"))
+        found = found.withColumn("batch_id", F.from_json("receipt", "batch_id bigint")["batch_id"])
+        staged = store.spark.read.schema(_BATCH_FIELDS).parquet((version.folder / "batches").path)
+        outcomes = _store_outcomes(version.folder / name, staged.join(found, "batch_id"))
+        if run_dates := run_dates_of(outcomes):
+            concurrently(
+                store.spark,
+                partial(store.ledger.record, _ledger_entries(outcomes), run_dates),
+                partial(store.calls.append, call_log(outcomes)),
+                partial(store.send_events.record, events_of_calls(call_log(outcomes)), run_dates),
+            )
+        version.publish(outcomes=name, run_dates=list(map(str, run_dates)))
+
+
+def read_outcomes(store: Store, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """The outcomes of the finished and recovered dispatches, or of those that touch some dates, with ids only."""
     closed = (version for version in store.dispatches.published() if version.note["outcomes"])
-    paths = [(version.folder / version.note["outcomes"]).path for version in closed]
+    if run_dates is not None:
+        days = set(map(str, run_dates))
+        closed = (version for version in closed if days.intersection(version.note.get("run_dates", days)))
+    return scan_outcomes(store, [version.folder / version.note["outcomes"] for version in closed])
+
+
+def scan_outcomes(store: Store, folders: Sequence[Folder]) -> DataFrame:
+    """The outcomes in some dispatches' folders, in one scan."""
     schema = f"{_BATCH_FIELDS}, {_RECEIPT_FIELDS}"
-    return store.spark.read.schema(schema).parquet(*paths) if paths else control_rows(store.spark, [], schema)
+    if not folders:
+        return control_rows(store.spark, [], schema)
+    return store.spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
 
 
 def recipient_outcomes(outcomes: DataFrame) -> DataFrame:
-    """One row per batch and recipient, with the batch's ``outcome`` and number of ``calls``."""
+    """One row per batch and recipient, with the batch's ``outcome``, ``response_id`` and number of ``calls``."""
     renter_id = F.explode("recipients.renter_id").alias("renter_id")
-    return outcomes.select(*LANE_KEY, "batch_id", renter_id, "outcome", F.size("calls").alias("calls"))
+    return outcomes.select(*LANE_KEY, "batch_id", renter_id, "outcome", "response_id", F.size("calls").alias("calls"))
 
 
-def call_log(outcomes: DataFrame) -> DataFrame:
-    """Every provider call in the schema of ``send_attempts``, which the monitors and audits take.
+def was_sent() -> Column:
+    """Whether a batch was accepted and recorded."""
+    return F.col("outcome") == "sent"
 
-    The last call of a batch that was dropped or left unrecorded lists its recipients for a manual retry.
-    """
-    calls = outcomes.withColumns({"batch_size": F.size("recipients"), "last_attempt": F.size("calls") - 1})
-    needs_retry = (F.col("outcome") != "sent") & (F.col("attempt") == F.col("last_attempt"))
-    return (
-        calls.select("*", F.inline("calls"))
-        .withColumn("attempted_at", period_start(F.col("attempted_at"), MICROSECOND))
-        .withColumn("renter_ids", F.when(needs_retry, F.col("recipients.renter_id")))
-        .select(TABLES["send_attempts"].names)
-    )
-
-
-def _close(store: Store, version: Version, answered: DataFrame, name: str) -> DataFrame:
-    """Store the batches with their receipts, which is the one action on a sending plan, and update the ledger."""
+
+def _store_outcomes(folder: Folder, answered: DataFrame) -> DataFrame:
+    """Store the batches with their receipts. This is the one action on a sending plan."""
     unpacked = answered.withColumn("receipt", F.from_json("receipt", _RECEIPT_FIELDS))
-    outcomes = (version.folder / name).write(unpacked.select(*_BATCH_COLUMNS, "receipt.*"))
-    sent = outcomes.where(F.col("outcome") == "sent")
-    # The calendar bounds this set, and it keeps the ledger from being compared on any other date.
-    if run_dates := sent.agg(F.collect_set("run_date")).first()[0]:
-        store.ledger.record(recipient_outcomes(sent).dropna(subset="renter_id"), run_dates)
-    version.publish(outcomes=name)
-    return outcomes
+    return folder.write(unpacked.select(*_BATCH_COLUMNS, "receipt.*"))
+
+
+def _ledger_entries(outcomes: DataFrame) -> DataFrame:
+    return recipient_outcomes(outcomes.where(was_sent())).dropna(subset="renter_id")

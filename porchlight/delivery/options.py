@@ -1,15 +1,19 @@
 """How a send is carried out."""
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from porchlight.delivery.journal import Journal
 from porchlight.delivery.provider import Answer, Batch, ProviderClient, ScriptedProvider
 from porchlight.functions.responses import RetryPolicy
-from porchlight.operators.batching import BATCH_SIZE, BATCHES_PER_LANE
+from porchlight.operators.batching import BATCH_SIZE, BATCHES_PER_LANE, lanes_needed
 from porchlight.operators.provider_health import BreakerRule
 from porchlight.sources.appendable import Scope
 from porchlight.sources.task_files import TaskFolder
@@ -17,7 +21,10 @@ from porchlight.sources.task_files import TaskFolder
 
 @dataclass(frozen=True)
 class Probing:
-    """Makes one breaker of all senders' breakers: when it opens everyone stops until a probe batch gets through."""
+    """Puts all senders behind one breaker: when it opens everyone stops until a probe batch gets through.
+
+    A send gives up after ``max_probes`` failed probes in a row. It outlasts any number of shorter outages.
+    """
 
     cooldown_seconds: float = 60.0
     max_probes: int = 30
@@ -34,9 +41,14 @@ class Delivery:
         payload: The snapshot columns that the provider gets for each recipient besides ``renter_id``.
         idempotency_keys: Also give each recipient an ``idempotency_key`` that fits the scope.
         batches_per_wave: The most batches of one lane that a task is given when resending behind a breaker.
-        senders: The most tasks that call the provider at once; by default the cluster's parallelism.
+        min_lanes: The fewest lanes per campaign, so that even a small audience is shared among several senders.
+        senders: The most tasks that call the provider at once. None means one per core and needs a rate limit, so
+            that the load on the provider never follows the size of the cluster.
         calls_per_second: A limit for all senders together, retries included.
-        breaker: Stops a lane, or with ``probing`` every sender, when too many batches fail.
+        breaker: Stops a sender's share of a campaign, or with ``probing`` every sender, when too many batches fail.
+        deadline: No call starts from this time on, by the clock ``now``. A time without a zone is in UTC.
+        review: Is shown the staged batches before their first call. It may wait for approval, or raise to stop.
+        log_interval_seconds: How often each sender adds its latest calls to the store's call log.
         allow_speculation: Send even under ``spark.speculation``, where each speculative task may repeat a batch.
         journal: Makes a sender's journal of receipts.
     """
@@ -48,30 +60,47 @@ class Delivery:
     batch_size: int = BATCH_SIZE
     batches_per_lane: int = BATCHES_PER_LANE
     batches_per_wave: int = 10_000
-    senders: int | None = None
+    min_lanes: int = 1
+    senders: int | None = 4
     calls_per_second: float | None = None
     retry: RetryPolicy = RetryPolicy()
     breaker: BreakerRule | None = None
     probing: Probing | None = None
+    deadline: datetime | None = None
+    review: Callable[[DataFrame], None] | None = None
+    log_interval_seconds: float = 10.0
     allow_speculation: bool = False
     journal: Callable[[TaskFolder, int, int], Journal] = Journal
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.monotonic
+    now: Callable[[], float] = time.time
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.batches_per_lane, self.batches_per_wave) < 1:
-            raise ValueError("batch_size, batches_per_lane and batches_per_wave must be at least 1")
+        if min(self.batch_size, self.batches_per_lane, self.batches_per_wave, self.min_lanes) < 1:
+            raise ValueError("batch_size, batches_per_lane, batches_per_wave and min_lanes must be at least 1")
         if any(limit is not None and limit <= 0 for limit in (self.senders, self.calls_per_second)):
             raise ValueError("senders and calls_per_second must be positive if given")
+        if self.senders is None and self.calls_per_second is None:
+            raise ValueError("Limit the load on the provider by senders or calls_per_second")
         if self.probing and not self.breaker:
             raise ValueError("Probing needs a breaker")
 
+    def lanes_for(self, recipients: int) -> int:
+        """How many lanes a campaign of this size gets."""
+        return max(self.min_lanes, lanes_needed(recipients, self.batch_size, self.batches_per_lane))
+
+    def seconds_left(self) -> float:
+        """The time until the deadline, if there is one."""
+        if self.deadline is None:
+            return math.inf
+        return self.deadline.replace(tzinfo=self.deadline.tzinfo or UTC).timestamp() - self.now()
+
 
 def rehearsal(script: Callable[[str, Batch], Sequence[Answer]] | Sequence[Answer] = (200,), **options: Any) -> Delivery:
-    """A delivery to a :class:`ScriptedProvider`, with waits planned and logged but not slept.
+    """A delivery to a :class:`ScriptedProvider`, from all cores and with waits planned and logged but not slept.
 
     ``script`` is a function of campaign and batch, or one list of answers for every batch.
     """
     answers_for = script if callable(script) else lambda campaign_id, batch: script
     harmless = {"provider": partial(ScriptedProvider, answers_for), "sleep": lambda _: None, "allow_speculation": True}
-    return Delivery(**(harmless | options))
+    return Delivery(**(harmless | {"senders": None, "calls_per_second": math.inf} | options))

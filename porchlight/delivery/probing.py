@@ -1,43 +1,56 @@
 """One circuit breaker for all senders: open, cool down, probe with a single batch, and close again.
 
-Senders share no memory. The first whose breaker opens leaves a marker that halts the others, which ends the
-dispatch; waiting and probing then happen here, between dispatches, with no executor kept busy.
+The sender that sees the shared breaker open leaves a marker that halts the others, which ends the dispatch. Waiting
+and probing then happen here, between dispatches, with no executor kept busy.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import dispatch
+from porchlight.delivery.dispatch import Dispatch, scan_outcomes
 from porchlight.delivery.options import Delivery
 from porchlight.operators.calls import ACCEPTED
 from porchlight.sources.store import Store
 
 # The outcomes of batches that deserve another go once the provider is back.
-_UNSENT = ("exhausted", "not_attempted")
+_UNSENT = ("exhausted", "halted", "not_attempted")
 
 
-def probe_and_resume(store: Store, first: DataFrame, delivery: Delivery, lanes: int) -> tuple[list[DataFrame], bool]:
-    """Go on after the ``first`` dispatch for as long as the breaker opens and probes are left.
+def send_with_probes(
+    store: Store, batches: DataFrame, run_dates: Sequence[date], delivery: Delivery, lanes: int | None
+) -> tuple[DataFrame, bool]:
+    """Send batches, and go on after every outage that ends before too many probes in a row have failed.
 
-    Returns the outcomes of each further dispatch, and whether the breaker is still open at the end.
+    Returns the outcomes of all dispatches, ``resumed`` unless from the first, and whether the breaker is left open.
     """
-    batch_id, probe_id = F.col("batch_id"), -1
-    results = []
-    unsent, is_open = _state_after(first)
-    for _ in range(delivery.probing.max_probes):
-        if not is_open or unsent.isEmpty():
-            break
+    batch_id, folders = F.col("batch_id"), []
+
+    def attempt(due: DataFrame, lane_count: int | None) -> DataFrame:
+        """The outcomes of one more dispatch, under the ids that the batches came with."""
+        dispatch = Dispatch(store, due, run_dates, delivery, renumber=True)
+        outcomes = dispatch.send(lanes=lane_count)
+        dispatch.close()
+        folders.append(dispatch.outcomes_folder)
+        return outcomes.withColumn("batch_id", batch_id - dispatch.first_batch_id)
+
+    (unsent, is_open), probe_id, failed_probes = _state_after(attempt(batches, lanes)), -1, 0
+    while is_open and failed_probes < delivery.probing.max_probes and not unsent.isEmpty():
         delivery.probing.wait(delivery.probing.cooldown_seconds)
         # Probes take turns, so that one batch that the provider always chokes on cannot hold the breaker open.
         probe_id = unsent.agg(F.coalesce(F.min(F.when(batch_id > probe_id, batch_id)), F.min(batch_id))).first()[0]
-        results.append(dispatch(store, unsent.where(batch_id == probe_id), delivery, lanes=1, renumber=True))
-        probed = results[-1].select("outcome").first().outcome
+        probed = attempt(unsent.where(batch_id == probe_id), 1).select("outcome").first().outcome
         if probed not in _UNSENT:
             unsent = unsent.where(batch_id != probe_id)
-        if probed in ACCEPTED:
-            results.append(dispatch(store, unsent, delivery, lanes=lanes, renumber=True))
-            unsent, is_open = _state_after(results[-1])
-    return results, is_open
+        # Past the deadline, one more dispatch writes off the rest without a call.
+        if probed in (*ACCEPTED, "missed"):
+            (unsent, is_open), failed_probes = _state_after(attempt(unsent, lanes)), 0
+        else:
+            failed_probes += 1
+    first, later = (scan_outcomes(store, part) for part in (folders[:1], folders[1:]))
+    return first.withColumn("resumed", F.lit(False)).union(later.withColumn("resumed", F.lit(True))), is_open
 
 
 def _state_after(outcomes: DataFrame) -> tuple[DataFrame, bool]:

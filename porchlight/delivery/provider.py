@@ -2,23 +2,29 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any, Protocol
 
 
 class Batch(list):
-    """The recipients of one request, as plain dicts. A client may use ``batch_id`` to label the request."""
+    """The recipients of one request, as plain dicts. A client may label it by ``batch_id`` and ``run_date``."""
 
-    def __init__(self, recipients: Sequence[dict[str, Any]], batch_id: int) -> None:
+    def __init__(self, recipients: Sequence[dict[str, Any]], batch_id: int, run_date: date) -> None:
         super().__init__(recipients)
         self.batch_id = batch_id
+        self.run_date = run_date
 
 
 @dataclass(frozen=True)
 class Response:
-    """A provider's answer. Any object with a ``status_code`` will do, such as an HTTP library's response."""
+    """A provider's answer. Any object with a ``status_code`` will do, such as an HTTP library's response.
+
+    A ``response_id``, the provider's own name for the request, is kept in the receipt for reconciliation.
+    """
 
     status_code: int
     headers: Mapping[str, str] = field(default_factory=dict)
+    response_id: str | None = None
 
 
 class ProviderClient(Protocol):

@@ -1,34 +1,55 @@
-"""Sending stored audiences, and resending batches from the call log."""
+"""Sending stored audiences and the backlog of dropped recipients, and resending batches from the call log.
+
+Each of these holds the store's lease. It raises :class:`~porchlight.sources.lease.Superseded` if the same send is
+under way already, or if it stalls and another takes over.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import dispatch, read_outcomes, recover
+from porchlight.delivery.dispatch import Dispatch, recover, was_sent
 from porchlight.delivery.options import Delivery
-from porchlight.delivery.probing import probe_and_resume
+from porchlight.delivery.probing import send_with_probes
 from porchlight.delivery.waves import dispatch_in_waves
 from porchlight.functions.messages import notice
+from porchlight.functions.responses import is_accepted
 from porchlight.functions.values import sum_if
-from porchlight.operators.batching import assign_batches, exclude_already_sent, lanes_needed, with_idempotency_keys
+from porchlight.operators import batching
+from porchlight.operators.audience import REACTIVATION, AudienceRules, exclude_suppressed
+from porchlight.operators.backlog import backlog_decisions
+from porchlight.operators.calls import dropped_recipients
 from porchlight.operators.reports import as_notices, as_reports
-from porchlight.sources.schemas import RUN_KEY, SEND_TOTALS
+from porchlight.sources.appendable import run_dates_of
+from porchlight.sources.folders import stage
+from porchlight.sources.schemas import LEDGER_KEY, RUN_KEY, SEND_TOTALS
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows
 
 
 class SendTotals(NamedTuple):
-    """One campaign's send, in recipients. Sent, failed and skipped add up to its audience."""
+    """One campaign's send, in recipients. Sent, failed and skipped add up to its audience.
+
+    The missed are those of the failed whom the deadline cut off. The elapsed time leaves out the stretches in which
+    only other campaigns of the same job were being sent.
+    """
 
     total_sent: int = 0
     total_failed: int = 0
     total_skipped: int = 0
     elapsed_seconds: float = 0.0
     breaker_open: bool = False
+    total_missed: int = 0
+
+    @property
+    def status(self) -> str:
+        """'success' if the send went through; 'partial' or 'missed' at the deadline; 'failed' at an open breaker."""
+        if self.total_missed:
+            return "partial" if self.total_sent else "missed"
+        return "failed" if self.breaker_open else "success"
 
 
 class SendResult(NamedTuple):
@@ -38,6 +59,13 @@ class SendResult(NamedTuple):
     outcomes: DataFrame
 
 
+class BacklogResult(NamedTuple):
+    """What was decided for each dropped recipient, and the stored outcomes of the batches of those to be sent."""
+
+    decisions: DataFrame
+    outcomes: DataFrame
+
+
 def read_recipients(
     store: Store, campaign_ids: Sequence[str], run_date: date, payload: Sequence[str] = Delivery.payload
 ) -> DataFrame:
@@ -53,84 +81,154 @@ def send_campaigns(
     delivery: Delivery,
     audience_counts: Mapping[str, int] | None = None,
 ) -> SendResult:
-    """Send the stored snapshots of some campaigns to everyone whom the ledger does not hold yet.
+    """Send the stored snapshots of some campaigns, skipping whom the store's ledger or suppression list holds.
 
     Calling this again after a crash, an outage or by mistake sends only the remainder. A failed batch does not
     stop the others and does not raise; it shows in the totals, which are also added to ``store.send_totals``.
     A caller who has just counted the snapshots can pass their ``audience_counts``.
     """
-    started = delivery.clock()
-    recover(store)
-    if audience_counts is None:
-        sizes = store.snapshots.sizes(campaign_ids, [run_date])
-        audience_counts = dict(sizes.select("campaign_id", "audience_count").collect())
-    lanes = {
-        campaign_id: lanes_needed(audience_counts[campaign_id], delivery.batch_size, delivery.batches_per_lane)
-        for campaign_id in campaign_ids
-    }
-    batches = assign_batches(_pending_recipients(store, campaign_ids, run_date, delivery), lanes, delivery.batch_size)
-    batches = batches.withColumns({"run_date": F.lit(run_date), "dag_run_id": F.lit(run_id)})
-
-    outcomes, is_open = _deliver(store, batches, delivery, sum(lanes.values()))
-    counted = outcomes.groupBy("campaign_id").agg(_recipients(_was_sent()), _recipients(~F.col("resumed")), is_open)
-    tried = {campaign_id: figures for campaign_id, *figures in counted.collect()}
-
-    totals, elapsed_seconds = {}, delivery.clock() - started
-    for campaign_id in campaign_ids:
-        sent, pending, stopped = tried.get(campaign_id, (0, 0, False))
-        skipped = audience_counts[campaign_id] - pending
-        totals[campaign_id] = SendTotals(sent, pending - sent, skipped, elapsed_seconds, stopped and sent < pending)
-    rows = ((campaign_id, run_date, run_id, *figures) for campaign_id, figures in totals.items())
-    store.send_totals.append(control_rows(store.spark, rows, SEND_TOTALS))
-    return SendResult(totals, outcomes)
+    with store.lease.held([run_date, *campaign_ids]):
+        started = delivery.clock()
+        recover(store)
+        if audience_counts is None:
+            sizes = store.snapshots.sizes(campaign_ids, [run_date])
+            audience_counts = dict(sizes.select("campaign_id", "audience_count").collect())
+        lanes = {campaign_id: delivery.lanes_for(audience_counts[campaign_id]) for campaign_id in campaign_ids}
+        pending = _pending_recipients(store, campaign_ids, run_date, delivery)
+        batches = batching.assign_batches(pending, lanes, delivery.batch_size).withColumn("run_date", F.lit(run_date))
+        outcomes, is_open = _deliver(store, batches, [run_date], run_id, delivery, sum(lanes.values()))
+
+        sizes = {campaign_id: audience_counts[campaign_id] for campaign_id in campaign_ids}
+        totals = _totals(outcomes, is_open, sizes, delivery.clock() - started)
+        rows = ((campaign_id, run_date, run_id, *figures, figures.status) for campaign_id, figures in totals.items())
+        sends = control_rows(store.spark, rows, SEND_TOTALS)
+        store.send_totals.append(sends)
+        if any(figures.total_missed for figures in totals.values()):
+            late = as_notices(sends, notice("deadline", F.col("total_missed") > 0))
+            store.outbox.insert_absent(late, among=F.col("run_date") == run_date)
+        return SendResult(totals, outcomes)
+
+
+def send_backlog(
+    store: Store,
+    attempts: DataFrame,
+    profiles: DataFrame,
+    suppressions: DataFrame,
+    today: date,
+    run_id: str,
+    delivery: Delivery,
+    rules: AudienceRules = REACTIVATION,
+) -> BacklogResult:
+    """Send the recipients of a call log's dropped batches, such as ``store.calls.read()``, at their current contacts.
+
+    :func:`~porchlight.operators.backlog.backlog_decisions` says who is left out; the store's own suppressions count
+    beside those given. Each message is recorded under its original run date, so a second call sends nothing.
+    """
+    with store.lease.held(["backlog", run_id]):
+        recover(store)
+        dropped, blocked = dropped_recipients(attempts, delivery.retry), store.all_suppressions(suppressions)
+        decisions = backlog_decisions(dropped, store.ledger.read(), blocked, profiles, today, delivery.scope, rules)
+        decisions = store.replace("backlog_decisions", decisions)
+        due = decisions.where(F.col("decision") == "send").select(*LEDGER_KEY, *delivery.payload)
+        keyed = _with_keys(due, F.col("run_date"), delivery)
+        batches = batching.assign_dated_batches(keyed, delivery.batch_size, delivery.batches_per_lane)
+        return BacklogResult(decisions, _deliver(store, batches, run_dates_of(due), run_id, delivery)[0])
 
 
 def resend_batches(store: Store, batches: DataFrame, run_id: str, delivery: Delivery) -> DataFrame:
     """Send logged batches again, each whole and under its own id, leaving out those that were resent already.
 
-    Recipients are not checked against the ledger or the suppression list again. If the day has been rerun since, or
-    time has passed, start from ``failed_recipient_backlog`` instead.
+    This replays requests as they were logged: recipients have only their id, and are checked against neither the ledger
+    nor the suppression list. To reach people after an outage, use :func:`send_backlog`.
 
     With a breaker per lane, each campaign's lane is one sequence across dates and is sent in order. Otherwise batches
     are spread over all senders. A run that a breaker stops gets a failed report and a notice.
     """
-    recover(store)
-    done = read_outcomes(store).where(_was_sent())
-    pending = batches.join(done, "batch_id", "left_anti").withColumn("dag_run_id", F.lit(run_id))
-    if delivery.breaker and not delivery.probing:
-        outcomes = dispatch_in_waves(store, pending, delivery)
-    else:
-        outcomes = dispatch(store, pending, delivery, keep_lanes_together=False)
-    if delivery.breaker:
-        _report_stopped_runs(store, outcomes, run_id)
-    return outcomes
+    with store.lease.held(["resend", run_id]):
+        recover(store)
+        logged = stage(batches.withColumn("dag_run_id", F.lit(run_id)), "logged-batches")
+        run_dates = run_dates_of(logged)
+        done = store.send_events.read(run_dates).where(is_accepted(F.col("status_code")) & F.col("error").isNull())
+        pending = logged.join(done, "batch_id", "left_anti")
+        if delivery.breaker and not delivery.probing:
+            outcomes = dispatch_in_waves(store, pending, run_dates, delivery)
+        else:
+            dispatch = Dispatch(store, pending, run_dates, delivery)
+            dispatch.send(keep_lanes_together=False)
+            outcomes = dispatch.close()
+        if delivery.breaker:
+            _report_stopped_runs(store, outcomes, run_id)
+        return outcomes
+
+
+def clear_sent(store: Store, campaign_id: str, run_date: date) -> None:
+    """Forget who was sent one campaign on one day, so that the next send messages them all again.
+
+    The receipts of interrupted sends are settled first, so none of them brings an entry back. A provider that honours
+    idempotency keys will still drop the repeats; send without keys to get past it.
+    """
+    with store.lease.held(["clear", run_date, campaign_id]):
+        recover(store)
+        store.ledger.clear(campaign_id, run_date)
 
 
 def _pending_recipients(store: Store, campaign_ids: Sequence[str], run_date: date, delivery: Delivery) -> DataFrame:
     recipients = read_recipients(store, campaign_ids, run_date, delivery.payload)
-    pending = exclude_already_sent(recipients, store.ledger.already_sent(campaign_ids, run_date, delivery.scope))
+    allowed = exclude_suppressed(recipients, store.suppressions.read())
+    pending = batching.exclude_already_sent(allowed, store.ledger.already_sent(campaign_ids, run_date, delivery.scope))
+    return _with_keys(pending, run_date, delivery)
+
+
+def _with_keys(recipients: DataFrame, run_date: date | Column, delivery: Delivery) -> DataFrame:
     if not delivery.idempotency_keys:
-        return pending
-    key = F.col("daily_key" if delivery.scope == "run_date" else "campaign_key")
-    return with_idempotency_keys(pending, run_date).select(*pending.columns, key.alias("idempotency_key"))
+        return recipients
+    key = F.col("daily_key" if delivery.scope == "run_date" else "campaign_key").alias("idempotency_key")
+    return batching.with_idempotency_keys(recipients, run_date).select(*recipients.columns, key)
 
 
-def _deliver(store: Store, batches: DataFrame, delivery: Delivery, lanes: int) -> tuple[DataFrame, Column]:
+def _deliver(
+    store: Store,
+    batches: DataFrame,
+    run_dates: Sequence[date],
+    run_id: str,
+    delivery: Delivery,
+    lanes: int | None = None,
+) -> tuple[DataFrame, Column]:
     """The outcomes of all dispatches that the batches take, and an aggregate for whether a breaker is left open."""
-    first = dispatch(store, batches, delivery, lanes=lanes, renumber=True)
-    outcomes = first.withColumn("resumed", F.lit(False))
-    if not delivery.probing:
-        return outcomes, F.bool_or("opened_breaker")
-    later, is_open = probe_and_resume(store, first, delivery, lanes)
-    resumed = (part.withColumn("resumed", F.lit(True)) for part in later)
-    return reduce(DataFrame.unionByName, resumed, outcomes), F.lit(is_open)
+    batches = batches.withColumn("dag_run_id", F.lit(run_id))
+    if delivery.probing:
+        outcomes, is_open = send_with_probes(store, batches, run_dates, delivery, lanes)
+        return outcomes, F.lit(is_open)
+    dispatch = Dispatch(store, batches, run_dates, delivery, renumber=True)
+    dispatch.send(lanes=lanes)
+    return dispatch.close().withColumn("resumed", F.lit(False)), F.bool_or("opened_breaker")
+
+
+def _totals(outcomes: DataFrame, is_open: Column, sizes: Mapping[str, int], seconds: float) -> dict[str, SendTotals]:
+    counted = outcomes.groupBy("campaign_id").agg(
+        _recipients(was_sent()).alias("sent"),
+        _recipients(~F.col("resumed")).alias("pending"),
+        _recipients(F.col("outcome") == "missed").alias("missed"),
+        is_open.alias("is_open"),
+        (F.min(F.array_min("calls.attempted_at")) / 1e6).alias("first_call"),
+        (F.max(F.array_max("calls.attempted_at")) / 1e6).alias("last_call"),
+    )
+    rows = counted.collect()
+    moments = [moment for row in rows for moment in (row.first_call, row.last_call) if moment is not None] or [0.0]
+    shared_seconds = max(0.0, seconds - (max(moments) - min(moments)))
+    totals = {campaign_id: SendTotals(0, 0, size, shared_seconds) for campaign_id, size in sizes.items()}
+    for row in rows:
+        failed, skipped = row.pending - row.sent, sizes[row.campaign_id] - row.pending
+        elapsed = shared_seconds + (0.0 if row.first_call is None else row.last_call - row.first_call)
+        totals[row.campaign_id] = SendTotals(row.sent, failed, skipped, elapsed, row.is_open and failed > 0, row.missed)
+    return totals
 
 
 def _report_stopped_runs(store: Store, outcomes: DataFrame, run_id: str) -> None:
     runs = outcomes.groupBy(RUN_KEY).agg(
         F.sum(F.size("recipients")).alias("audience_count"),
-        _recipients(_was_sent()).alias("total_sent"),
-        _recipients(~_was_sent()).alias("total_failed"),
+        _recipients(was_sent()).alias("total_sent"),
+        _recipients(~was_sent()).alias("total_failed"),
         F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
     )
     reports = as_reports(runs.where("stopped").withColumn("status", F.lit("failed")))
@@ -138,10 +236,6 @@ def _report_stopped_runs(store: Store, outcomes: DataFrame, run_id: str) -> None
     store.report(reports, notices, among=F.col("dag_run_id") == run_id)
 
 
-def _was_sent() -> Column:
-    return F.col("outcome") == "sent"
-
-
 def _recipients(condition: Column) -> Column:
     """Aggregate: the recipients of the batches that meet a condition."""
     return sum_if(condition, F.size("recipients"))

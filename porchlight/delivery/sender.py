@@ -3,22 +3,22 @@
 import json
 import logging
 import random
-import time
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
 
+from porchlight.delivery.breaker import Breaker, SharedBreaker
+from porchlight.delivery.call_log import CallLogWriter
 from porchlight.delivery.journal import Receipt
 from porchlight.delivery.options import Delivery
 from porchlight.delivery.provider import Batch, ProviderClient
 from porchlight.functions.responses import PERMANENT_FAILURE, RETRYABLE, SUCCESS, class_of
 from porchlight.sources.task_files import TaskFolder
 
-# While a file of this name lies among the receipts, no sender starts another batch.
+# While a file of this name lies in a dispatch's folder, no sender starts another call.
 HALT_MARKER = "_HALT"
 
 # The receipt, but for its batch id, of a batch that was never offered to the provider.
@@ -27,97 +27,117 @@ NOT_ATTEMPTED = {"outcome": "not_attempted", "opened_breaker": False, "calls": (
 _OUTCOMES = {SUCCESS: "sent", PERMANENT_FAILURE: "rejected"} | dict.fromkeys(RETRYABLE, "exhausted")
 
 
-def send_partition(
-    delivery: Delivery, receipts_uri: str, senders: int, chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+class Assignment(NamedTuple):
+    """What the ``senders`` of one wave have in common. A breaker lasts while ``breaker_key`` stays the same."""
+
+    delivery: Delivery
+    senders: int
+    breaker_key: Sequence[str]
+    dispatch_uri: str
+    receipts_uri: str
+    call_log_uri: str
+
+
+def send_partition(assignment: Assignment, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send a task's batches, which come lane by lane, and pass each on with its ``receipt`` as JSON."""
-    sender = Sender(delivery, TaskFolder(receipts_uri), TaskContext.get(), senders)
-    for chunk in chunks:
-        labels = (chunk[name].to_pylist() for name in ("campaign_id", "lane", "batch_id", "recent_failures"))
-        receipts = [json.dumps(sender.handle(*batch)) for batch in zip(*labels, chunk["recipients"], strict=True)]
-        yield chunk.append_column("receipt", pa.array(receipts, pa.string()))
+    sender = Sender(assignment, TaskContext.get())
+    log = CallLogWriter(TaskFolder(assignment.call_log_uri), assignment.delivery.log_interval_seconds)
+    try:
+        for chunk in chunks:
+            receipts = []
+            for labels, recipients in zip(chunk.drop_columns("recipients").to_pylist(), chunk["recipients"]):
+                receipt = sender.handle(labels, recipients.values)
+                log.add(labels, recipients.values.field("renter_id"), receipt)
+                receipts.append(json.dumps(receipt))
+            yield chunk.append_column("receipt", pa.array(receipts, pa.string()))
+    finally:
+        log.ship()
 
 
 class Sender:
-    """One of a dispatch's parallel senders, with its own client, journal, pace and breaker."""
+    """One of a dispatch's parallel senders, with its own client, journal and pace."""
 
-    def __init__(self, delivery: Delivery, receipts: TaskFolder, task: TaskContext, senders: int) -> None:
-        self._delivery = delivery
-        self._receipts = receipts
+    def __init__(self, assignment: Assignment, task: TaskContext) -> None:
+        self._delivery = delivery = assignment.delivery
+        self._dispatch, receipts = TaskFolder(assignment.dispatch_uri), TaskFolder(assignment.receipts_uri)
         self._journal = delivery.journal(receipts, task.partitionId(), task.taskAttemptId())
-        self._lane: tuple[str, int] | None = None
-        self._recent_failures = deque(maxlen=delivery.breaker.window if delivery.breaker else 0)
-        self._is_open = False
+        self._breaker_key, self._sequence = assignment.breaker_key, None
+        if delivery.probing:
+            self._breaker = SharedBreaker(delivery.breaker, receipts, task.partitionId(), assignment.senders)
+        else:
+            self._breaker = Breaker(delivery.breaker)
         # The senders take turns: each starts at its own offset and then keeps to its share of the rate.
         turn = 1 / delivery.calls_per_second if delivery.calls_per_second else 0.0
-        self._call_interval = turn * senders
+        self._call_interval = turn * assignment.senders
         self._next_call_at = delivery.clock() + turn * task.partitionId()
 
     @cached_property
     def _client(self) -> ProviderClient:
         return self._delivery.provider()
 
-    def handle(
-        self, campaign_id: str, lane: int, batch_id: int, recent_failures: list[bool], recipients: pa.ListScalar
-    ) -> Receipt:
+    def handle(self, labels: dict[str, Any], recipients: pa.StructArray) -> Receipt:
         """Send one batch unless an earlier try has finished it or sending has been stopped."""
-        if (campaign_id, lane) != self._lane and not self._delivery.probing:
-            self._lane, self._is_open = (campaign_id, lane), False
-            self._recent_failures = deque(recent_failures, self._recent_failures.maxlen)
-
-        receipt = self._journal.advance(batch_id)
-        if receipt is not None:
-            self._update_breaker(receipt["outcome"])
-        elif self._is_open or self._receipts.has(HALT_MARKER):
-            receipt = {"batch_id": batch_id, **NOT_ATTEMPTED}
-        else:
-            batch = Batch(pa.RecordBatch.from_struct_array(recipients.values).to_pylist(), batch_id)
-            calls = self._call_until_final(campaign_id, batch)
-            outcome = _OUTCOMES[class_of(calls[-1]["status_code"])]
-            self._update_breaker(outcome)
-            receipt = {"batch_id": batch_id, "outcome": outcome, "opened_breaker": self._is_open, "calls": calls}
+        sequence = [labels[name] for name in self._breaker_key]
+        if sequence != self._sequence and not self._delivery.probing:
+            self._sequence, self._breaker = sequence, Breaker(self._delivery.breaker, labels.get("recent_failures", ()))
+
+        if receipt := self._journal.advance(labels["batch_id"]):
+            self._update_breaker(receipt)
+            return receipt
+        receipt = {"batch_id": labels["batch_id"], **NOT_ATTEMPTED}
+        if not self._breaker.is_open:
+            rows = pa.RecordBatch.from_struct_array(recipients).to_pylist()
+            batch = Batch(rows, labels["batch_id"], labels["run_date"])
+            receipt |= self._call_until_final(labels["campaign_id"], batch)
+        if receipt["calls"]:
+            self._update_breaker(receipt)
+            receipt["opened_breaker"] = self._breaker.is_open
             self._record(receipt)
         return receipt
 
-    def _call_until_final(self, campaign_id: str, batch: Batch) -> list[dict[str, Any]]:
-        policy, calls = self._delivery.retry, []
-        while True:
-            call = {"attempt": len(calls), "wait_seconds": 0.0, **self._call(campaign_id, batch)}
-            calls.append(call)
-            answer = class_of(call["status_code"])
-            if answer not in RETRYABLE or policy.is_last(call["attempt"]):
-                return calls
-            call["wait_seconds"] = random.uniform(*policy.wait_bounds(call["attempt"], answer, call["retry_after"]))
-            self._delivery.sleep(call["wait_seconds"])
-
-    def _call(self, campaign_id: str, batch: Batch) -> dict[str, Any]:
-        client, clock = self._client, self._delivery.clock
-        self._wait_for_turn()
-        call = {"attempted_at": time.time_ns() // 1000, "status_code": None, "retry_after": None}
-        started = clock()
+    def _call_until_final(self, campaign_id: str, batch: Batch) -> dict[str, Any]:
+        """Call until an answer is final, the deadline would pass ('missed') or the dispatch is halted."""
+        delivery, calls = self._delivery, []
+        while not self._dispatch.has(HALT_MARKER):
+            client = self._client
+            if not self._wait_for_turn():
+                return {"outcome": "missed", "calls": calls}
+            call, response_id = self._call(client, campaign_id, batch)
+            calls.append({"attempt": len(calls), "wait_seconds": 0.0, **call})
+            answer, attempt = class_of(call["status_code"]), len(calls) - 1
+            if answer not in RETRYABLE or delivery.retry.is_last(attempt):
+                return {"outcome": _OUTCOMES[answer], "calls": calls, "response_id": response_id}
+            wait = random.uniform(*delivery.retry.wait_bounds(attempt, answer, call["retry_after"]))
+            # A wait that ends too late is still sat out until the deadline: the next batch must not ignore it either.
+            calls[-1]["wait_seconds"] = max(0.0, min(wait, delivery.seconds_left()))
+            delivery.sleep(calls[-1]["wait_seconds"])
+        return {"outcome": "halted" if calls else "not_attempted", "calls": calls}
+
+    def _call(self, client: ProviderClient, campaign_id: str, batch: Batch) -> tuple[dict[str, Any], str | None]:
+        call = {"attempted_at": round(self._delivery.now() * 1e6), "status_code": None, "retry_after": None}
+        started, response_id = self._delivery.clock(), None
         try:
             response = client.send_batch(campaign_id, batch)
             call |= {"status_code": int(response.status_code), "retry_after": _retry_after(response)}
+            response_id = _text_or_none(getattr(response, "response_id", None))
         except Exception as problem:
             call["error"] = _describe(problem)
-        return call | {"latency_ms": (clock() - started) * 1000}
-
-    def _wait_for_turn(self) -> None:
-        if not self._call_interval:
-            return
-        now = self._delivery.clock()
-        if now < self._next_call_at:
-            self._delivery.sleep(self._next_call_at - now)
-        self._next_call_at = max(now, self._next_call_at) + self._call_interval
-
-    def _update_breaker(self, outcome: str) -> None:
-        rule = self._delivery.breaker
-        if rule is None:
-            return
-        self._recent_failures.append(outcome != "sent")
-        self._is_open = len(self._recent_failures) == rule.window and sum(self._recent_failures) >= rule.failures
-        if self._is_open and self._delivery.probing:
-            self._receipts.replace(HALT_MARKER, ["The circuit breaker is open."])
+        return call | {"latency_ms": (self._delivery.clock() - started) * 1000}, response_id
+
+    def _wait_for_turn(self) -> bool:
+        """Keep to the rate limit, and tell whether a call may still start."""
+        if self._call_interval and self._delivery.seconds_left() > 0:
+            now = self._delivery.clock()
+            if now < self._next_call_at:
+                self._delivery.sleep(self._next_call_at - now)
+            self._next_call_at = max(now, self._next_call_at) + self._call_interval
+        return self._delivery.seconds_left() > 0
+
+    def _update_breaker(self, receipt: Receipt) -> None:
+        if receipt["outcome"] in _OUTCOMES.values():
+            self._breaker.record(receipt["outcome"] != "sent", receipt["calls"][-1]["attempted_at"])
+        if self._breaker.is_open and self._delivery.probing:
+            self._dispatch.replace(HALT_MARKER, ["The circuit breaker is open."])
 
     def _record(self, receipt: Receipt) -> None:
         try:
@@ -135,7 +155,10 @@ class Sender:
 
 def _retry_after(response: Any) -> str | None:
     headers = getattr(response, "headers", None)
-    value = headers.get("Retry-After") if hasattr(headers, "get") else None
+    return _text_or_none(headers.get("Retry-After") if hasattr(headers, "get") else None)
+
+
+def _text_or_none(value: Any) -> str | None:
     return None if value is None else str(value)
 
 

@@ -1,44 +1,45 @@
 """Sending lanes of any length in order, each behind its own breaker, without giving one task a whole lane.
 
 Whether a batch may go out depends on the answers to those before it, so the calls of a lane cannot overlap. A long
-lane is therefore sent in waves. Each wave is a dispatch of its own and hands the breaker's state to the next. Once a
+lane is therefore sent in waves. Each wave is a job of its own and hands the breaker's state to the next. Once a
 breaker has opened, its lane's later waves are written off by all executors together and never reach a sender.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import dispatch, hold_back
+from porchlight.delivery.dispatch import Dispatch
 from porchlight.delivery.options import Delivery
 from porchlight.operators.calls import ACCEPTED
 from porchlight.operators.provider_health import stretch_of_batch
 from porchlight.operators.skew import running
-from porchlight.sources.folders import stage
 from porchlight.sources.store import Store
 
 # A lane is one sequence across run dates.
 _SEQUENCE = ["campaign_id", "lane"]
 
 
-def dispatch_in_waves(store: Store, batches: DataFrame, delivery: Delivery) -> DataFrame:
-    """Like :func:`~.dispatch.dispatch`, but with ``delivery.batches_per_wave`` batches of each lane at a time."""
+def dispatch_in_waves(store: Store, batches: DataFrame, run_dates: Sequence[date], delivery: Delivery) -> DataFrame:
+    """One dispatch that takes ``delivery.batches_per_wave`` batches of each lane at a time; returns its outcomes.
+
+    The staged batches are partitioned by wave, and the ledger is brought up to date once, at the end.
+    """
     length = max(delivery.batches_per_wave, delivery.breaker.window)
-    queued = stage(batches, "queued-batches")
-    if queued.groupBy(_SEQUENCE).count().where(F.col("count") > length).isEmpty():
-        return dispatch(store, queued, delivery)
+    numbered = running(batches, _SEQUENCE, ["batch_id"], stretch_of_batch(), sums={"place": F.lit(1)})
+    dispatch = Dispatch(store, numbered.withColumn("wave", F.ceil(F.col("place") / length)), run_dates, delivery)
 
-    numbered = running(queued, _SEQUENCE, ["batch_id"], stretch_of_batch(), sums={"place": F.lit(1)})
-    waves = stage(numbered.select(*queued.columns, F.ceil(F.col("place") / length).alias("wave")), "waves")
-    results, due = [], waves.where(F.col("wave") == 1)
+    wave, due = 1, dispatch.batches.where(F.col("wave") == 1)
     while not due.isEmpty():
-        results.append(dispatch(store, due, delivery))
-        going_on = _lanes_going_on(results[-1], length, delivery.breaker.window)
-        due = waves.where(F.col("wave") == len(results) + 1).join(going_on, _SEQUENCE)
+        outcomes = dispatch.send(due, wave=wave, breaker_key=_SEQUENCE)
+        wave += 1
+        going_on = _lanes_going_on(outcomes, length, delivery.breaker.window)
+        due = dispatch.batches.where(F.col("wave") == wave).join(going_on, _SEQUENCE)
 
-    dispatched = reduce(DataFrame.unionByName, results)
-    return dispatched.unionByName(hold_back(store, queued.join(dispatched, "batch_id", "left_anti")))
+    dispatch.hold_back(dispatch.batches.where(F.col("wave") > 1).join(dispatch.outcomes(), "batch_id", "left_anti"))
+    return dispatch.close()
 
 
 def _lanes_going_on(outcomes: DataFrame, length: int, window: int) -> DataFrame:

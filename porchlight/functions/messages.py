@@ -24,6 +24,14 @@ TEMPLATES = {
     "scores_skip": ":information_source: `{campaign_id}` skipped for {run_date}: no scores from {model_version}.",
     "scores_fail": ":x: `{campaign_id}` failed for {run_date}: no scores from {model_version}.",
     "breaker_open": ":rotating_light: Circuit breaker open for `{campaign_id}` — ESP unresponsive.",
+    "overlap": ":warning: `{campaign_id}` was triggered twice for {run_date}; `{dag_run_id}` left it to the other run.",
+    "deadline": (
+        ":hourglass: `{campaign_id}` reached its deadline on {run_date}.\nSent: {total_sent} | Missed: {total_missed}"
+    ),
+    "receipts_differ": (
+        ":x: `{campaign_id}` does not reconcile for {run_date}: "
+        "{provider_only} messages have no receipt and {receipt_only} receipts have no message."
+    ),
 }
 
 

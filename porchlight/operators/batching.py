@@ -1,6 +1,6 @@
 """From an audience to provider requests: who is still pending, and in which batch they go."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from math import ceil
@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.keys import campaign_key, daily_key
-from porchlight.operators.skew import MAX_BROADCAST_ROWS
-from porchlight.sources.schemas import RECIPIENT_KEY
+from porchlight.operators.skew import MAX_BROADCAST_ROWS, join_lookup, running
+from porchlight.sources.schemas import CAMPAIGN_DAY, RECIPIENT_KEY
 from porchlight.sources.tables import control_rows
 
 BATCH_SIZE = 100
 BATCHES_PER_LANE = 100
+_LAYOUT_BLOCKS = 1024
 
 
 def mark_already_sent(recipients: DataFrame, sent: DataFrame) -> DataFrame:
@@ -52,13 +53,31 @@ def assign_batches(pending: DataFrame, lanes: Mapping[str, int], batch_size: int
     layout = control_rows(
         pending.sparkSession, zip(lanes, lanes.values(), first_slots), "campaign_id string, lanes int, first_slot int"
     )
-    others = [column for column in pending.columns if column not in ("campaign_id", "renter_id")]
-    place = F.row_number().over(Window.partitionBy("lane", "campaign_id").orderBy("renter_id", *others)) - 1
-    batch_id = F.floor(place / batch_size) * sum(lanes.values()) + F.col("first_slot") + F.col("lane")
+    layout = layout.withColumn("slots", F.lit(sum(lanes.values())))
+    laid_out = pending.join(F.broadcast(layout) if len(lanes) <= MAX_BROADCAST_ROWS else layout, "campaign_id")
+    return _cut_lanes(laid_out, ["campaign_id"], pending.columns, batch_size)
+
+
+def assign_dated_batches(
+    pending: DataFrame, batch_size: int = BATCH_SIZE, batches_per_lane: int = BATCHES_PER_LANE
+) -> DataFrame:
+    """Like :func:`assign_batches` for any number of campaigns and run dates; a batch never mixes two of either."""
+    lanes = F.ceil(F.count("*") / (batch_size * batches_per_lane)).alias("lanes")
+    groups = pending.groupBy(CAMPAIGN_DAY).agg(lanes).withColumn("all", F.lit(0))
+    block = F.pmod(F.xxhash64(*CAMPAIGN_DAY), F.lit(_LAYOUT_BLOCKS))
+    layout = running(groups, ["all"], CAMPAIGN_DAY, block, sums={"end": F.col("lanes")}).select(
+        *CAMPAIGN_DAY, "lanes", (F.col("end") - F.col("lanes")).alias("first_slot"), F.col("end_total").alias("slots")
+    )
+    return _cut_lanes(join_lookup(pending, layout, CAMPAIGN_DAY), CAMPAIGN_DAY, pending.columns, batch_size)
+
+
+def _cut_lanes(laid_out: DataFrame, group: Sequence[str], columns: Sequence[str], batch_size: int) -> DataFrame:
+    """Each row brings its group's number of ``lanes``, and its ``first_slot`` among the ``slots`` of all lanes."""
+    others = [column for column in columns if column not in (*group, "renter_id")]
+    place = F.row_number().over(Window.partitionBy("lane", *group).orderBy("renter_id", *others)) - 1
     return (
-        pending.join(F.broadcast(layout) if len(lanes) <= MAX_BROADCAST_ROWS else layout, "campaign_id")
-        .withColumn("lane", F.pmod(F.xxhash64("renter_id"), "lanes").cast("int"))
-        .withColumn("batch_id", batch_id)
-        .groupBy("campaign_id", "lane", "batch_id")
+        laid_out.withColumn("lane", F.pmod(F.xxhash64("renter_id"), "lanes").cast("int"))
+        .withColumn("batch_id", F.floor(place / batch_size) * F.col("slots") + F.col("first_slot") + F.col("lane"))
+        .groupBy(*group, "lane", "batch_id")
         .agg(F.sort_array(F.collect_list(F.struct("renter_id", *others))).alias("recipients"))
     )

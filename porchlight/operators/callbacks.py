@@ -131,3 +131,14 @@ def delivery_rates(callbacks: DataFrame) -> DataFrame:
             interpolated_percentile("seconds", 50).alias("median_seconds"),
         )
     )
+
+
+def reconcile_receipts(receipts: DataFrame, queued: DataFrame) -> DataFrame:
+    """Match our receipts with the messages that the provider queued, both ways, by ``response_id`` and renter.
+
+    Gives each ledger key and response id with its ``receipts`` and ``messages``; they differ where something is wrong.
+    """
+    key = [*LEDGER_KEY, "response_id"]
+    both = receipts.select(*key, F.lit(True).alias("is_receipt")).union(queued.select(*key, F.lit(False)))
+    counts = F.count_if("is_receipt").alias("receipts"), F.count_if(~F.col("is_receipt")).alias("messages")
+    return both.groupBy(key).agg(*counts)

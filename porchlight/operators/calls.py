@@ -4,7 +4,7 @@ Log shipping repeats and loses rows. Rows with the same batch and attempt are co
 never inferred.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import (
@@ -30,6 +30,9 @@ DEFAULT_POLICY = RetryPolicy()
 ACCEPTED = ("sent", "persist_failed")
 DROPPED = ("rejected", "exhausted")
 
+# What each event repeats of its call.
+_EVENT_DETAILS = [*CAMPAIGN_DAY, "batch_size", "status_code", "latency_ms", "error"]
+
 
 def answer() -> Column:
     """The response class of a call."""
@@ -70,9 +73,16 @@ def last_calls_where(attempts: DataFrame, condition: Column, *columns: str | Col
     return candidates.where(F.col("attempt") >= F.col("highest")).drop("highest")
 
 
-def previous_calls(attempts: DataFrame, *columns: Column) -> DataFrame:
-    """Each call once under the key of the call that would follow it, to be joined to that retry."""
-    return attempts.select("batch_id", (F.col("attempt").cast("bigint") + 1).alias("attempt"), *columns).distinct()
+def with_previous_call(attempts: DataFrame, *columns: str | Column) -> DataFrame:
+    """Each call once, with its key, the given columns and ``previous``: the same of the attempt just before it.
+
+    ``previous`` is null if the log lacks that attempt. The log is read once and shuffled once, by batch.
+    """
+    calls = attempts.select(*CALL_KEY, *columns)
+    before = F.lag(F.struct(*calls.drop("batch_id").columns)).over(Window.partitionBy("batch_id").orderBy("attempt"))
+    step = F.col("attempt").cast("bigint") - F.col("previous.attempt")
+    distinct = calls.withColumn("previous", before).where(~step.eqNullSafe(0))
+    return distinct.withColumn("previous", F.when(step == 1, F.col("previous")))
 
 
 def classify_responses(attempts: DataFrame) -> DataFrame:
@@ -119,8 +129,8 @@ def logged_totals(attempts: DataFrame) -> DataFrame:
     )
 
 
-def send_events(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The events that each call gives rise to, with their log levels."""
+def events_of_calls(calls: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The events that each row gives rise to, be it a copy or not. Works on a stream too."""
     kind, result = F.col("kind"), F.col("result")
     events = [
         ("batch_attempt", "info", kind != EXCEPTION),
@@ -136,11 +146,9 @@ def send_events(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> Da
         F.when(applies, F.struct(F.lit(event).alias("event"), F.lit(level).alias("level")))
         for event, level, applies in events
     )
-    copied = ["campaign_id", "batch_size", "status_code", "latency_ms", "error"]
     return (
-        distinct_calls(attempts, *copied)
-        .withColumns({"kind": answer(), "result": outcome(policy)})
-        .select(*CALL_KEY, F.inline(F.array(*candidates)), *copied)
+        calls.withColumns({"kind": answer(), "result": outcome(policy)})
+        .select(*CALL_KEY, F.inline(F.array(*candidates)), *_EVENT_DETAILS)
         .dropna(subset="event")
     )
 
@@ -153,18 +161,22 @@ def batches_to_resend(attempts: DataFrame) -> DataFrame:
     return unsent.select(*LANE_KEY, "batch_id", recipients.alias("recipients"))
 
 
-def failed_recipient_backlog(
-    attempts: DataFrame, ledger: DataFrame, suppressions: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The renters of dropped batches who were neither sent that day's message in the end nor are suppressed."""
-    listed = (
+def dropped_recipients(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each campaign, run date and renter that dropped batches list, with how many do and when the last one failed."""
+    return (
         last_calls_where(attempts, outcome(policy).isin(*DROPPED), *CAMPAIGN_DAY, "attempted_at", "renter_ids")
         .withColumn("renter_id", F.explode(F.array_distinct("renter_ids")))
         .dropna(subset="renter_id")
         .groupBy(RENTER_FIRST)
         .agg(F.count("*").alias("failed_batches"), F.max("attempted_at").alias("last_failed_at"))
     )
-    unsent = listed.join(ledger, RENTER_FIRST, "left_anti")
+
+
+def failed_recipient_backlog(
+    attempts: DataFrame, ledger: DataFrame, suppressions: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The renters of dropped batches who were neither sent that day's message in the end nor are suppressed."""
+    unsent = dropped_recipients(attempts, policy).join(ledger, RENTER_FIRST, "left_anti")
     allowed = join_lookup(unsent, suppressed_renters(suppressions), ["renter_id"], "left_anti")
     return allowed.select(*LEDGER_KEY, "failed_batches", "last_failed_at")
 
@@ -195,24 +207,21 @@ def duplicate_risk_batches(attempts: DataFrame) -> DataFrame:
 
 def retry_policy_audit(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, grace_ms: int = 1000) -> DataFrame:
     """The retries that were ``not_allowed`` at all, came ``too_early``, or more than ``grace_ms`` ``too_late``."""
-    shortest, longest = policy.wait_bound_columns(F.col("attempt"), F.col("kind"), F.col("retry_after"))
-    earlier = previous_calls(
-        attempts.withColumn("kind", answer()),
-        F.col("attempted_at").alias("called_at"),
-        F.when(has_latency(), F.col("latency_ms")).otherwise(0.0).alias("answered_after_ms"),
-        F.when(~policy.is_last(F.col("attempt")), shortest * 1000).alias("shortest_ms"),
-        (longest * 1000).alias("longest_ms"),
+    latency = F.when(has_latency(), F.col("latency_ms")).otherwise(0.0).alias("latency_ms")
+    calls = with_previous_call(attempts, "campaign_id", "attempted_at", "status_code", "retry_after", latency)
+    previous, waited = F.col("previous"), F.col("waited_ms")
+    shortest, longest = policy.wait_bound_columns(
+        previous["attempt"], response_class(previous["status_code"]), previous["retry_after"]
     )
-    retries = distinct_calls(attempts, "campaign_id", "attempted_at").join(earlier, CALL_KEY)
-    between_ms = whole_periods(F.col("called_at"), F.col("attempted_at"), MICROSECOND) / 1000
-    waited = F.col("waited_ms")
+    between_ms = whole_periods(previous["attempted_at"], F.col("attempted_at"), MICROSECOND) / 1000
     verdict = (
-        F.when(F.col("shortest_ms").isNull(), "not_allowed")
-        .when(waited < F.col("shortest_ms"), "too_early")
-        .when(waited > F.col("longest_ms") + grace_ms, "too_late")
+        F.when(policy.is_last(previous["attempt"]) | shortest.isNull(), "not_allowed")
+        .when(waited < shortest * 1000, "too_early")
+        .when(waited > longest * 1000 + grace_ms, "too_late")
     )
     return (
-        retries.withColumn("waited_ms", F.floor(between_ms - F.col("answered_after_ms")))
+        calls.where(previous.isNotNull())
+        .withColumn("waited_ms", F.floor(between_ms - previous["latency_ms"]))
         .select(*CALL_KEY, "campaign_id", "waited_ms", verdict.alias("verdict"))
         .dropna(subset="verdict")
     )

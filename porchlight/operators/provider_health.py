@@ -14,6 +14,7 @@ from porchlight.functions.responses import (
     TRANSIENT_ERROR,
     RetryPolicy,
     is_accepted,
+    response_class,
 )
 from porchlight.functions.times import MINUTE, period_number, period_start
 from porchlight.functions.values import is_true, sum_if
@@ -26,11 +27,11 @@ from porchlight.operators.calls import (
     has_latency,
     last_calls,
     outcome,
-    previous_calls,
+    with_previous_call,
 )
 from porchlight.operators.skew import join_lookup, running
 from porchlight.sources.folders import stage
-from porchlight.sources.schemas import CALL_KEY, CAMPAIGN_DAY, LANE_KEY, RUN_KEY
+from porchlight.sources.schemas import CAMPAIGN_DAY, LANE_KEY, RUN_KEY
 
 # Lower bounds of the latency histogram, in milliseconds.
 LATENCY_BUCKETS_MS = (0, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
@@ -64,12 +65,10 @@ def esp_status_metrics(attempts: DataFrame) -> DataFrame:
         "status_other": PERMANENT_FAILURE,
     }
     reasons = {"retries_429": RATE_LIMITED, "retries_5xx": TRANSIENT_ERROR, "retries_timeout": EXCEPTION}
-    prompts = previous_calls(attempts.where(answer().isin(*reasons.values())), answer().alias("reason"))
     is_retry = F.col("attempt") > 0
     return (
-        distinct_calls(attempts, *RUN_KEY, "status_code")
-        .join(prompts, CALL_KEY, "left")
-        .withColumn("kind", answer())
+        with_previous_call(attempts, *RUN_KEY, "status_code")
+        .withColumns({"kind": answer(), "reason": _retry_reason()})
         .groupBy(RUN_KEY)
         .agg(
             F.count("*").alias("calls"),
@@ -81,6 +80,11 @@ def esp_status_metrics(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _retry_reason() -> Column:
+    """The class of the answer to the call before, if that call is in the log."""
+    return F.when(F.col("previous").isNotNull(), response_class(F.col("previous.status_code")))
+
+
 def latency_histogram(attempts: DataFrame, buckets_ms: Sequence[int] = LATENCY_BUCKETS_MS) -> DataFrame:
     """Calls and mean latency per run date, status and bucket, with the share in that bucket or a lower one."""
     bucket = F.coalesce(*(F.when(F.col("latency_ms") >= bound, bound) for bound in sorted(buckets_ms, reverse=True)))
@@ -180,11 +184,11 @@ def breaker_tradeoffs(trips: DataFrame) -> DataFrame:
 
 def retry_yield(attempts: DataFrame) -> DataFrame:
     """How often a retry got through, by its attempt number and the ``reason``, the class of the answer before it."""
-    accepted = F.col("accepted")
+    accepted = is_accepted(F.col("status_code"))
     return (
-        distinct_calls(attempts, "batch_size", is_accepted(F.col("status_code")).alias("accepted"))
-        .join(previous_calls(attempts, answer().alias("reason")), CALL_KEY)
-        .groupBy("attempt", "reason")
+        with_previous_call(attempts, "batch_size", "status_code")
+        .dropna(subset="previous")
+        .groupBy("attempt", _retry_reason().alias("reason"))
         .agg(
             F.count("*").alias("retries"),
             F.count_if(accepted).alias("successes"),

@@ -1,5 +1,6 @@
 """The audiences of all configured campaigns in one pass, each with its own segment, model and threshold."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,14 @@ from porchlight.operators.skew import broadcast_if_small
 from porchlight.sources.folders import stage
 
 
+@dataclass(frozen=True)
+class ConfidenceTier:
+    """A model that scored under ``min_coverage_pct`` of a campaign's candidates counts only from a higher threshold."""
+
+    min_coverage_pct: int = 90
+    partial_threshold: float = 0.6
+
+
 def campaign_candidates(
     activity: DataFrame,
     profiles: DataFrame,
@@ -38,6 +47,20 @@ def campaign_candidates(
     A campaign's segment, a subscription status followed by ``_renters``, takes the place of the status rule.
     ``probability`` is null for a renter without a usable score on the run date.
     """
+    latest = latest_scores(filter_scores_for_run(scores, run_date))
+    return scored_candidates(activity, profiles, suppressions, latest, config, run_date, rules)
+
+
+def scored_candidates(
+    activity: DataFrame,
+    profiles: DataFrame,
+    suppressions: DataFrame,
+    latest: DataFrame,
+    config: DataFrame,
+    run_date: date,
+    rules: AudienceRules = REACTIVATION,
+) -> DataFrame:
+    """:func:`campaign_candidates` from scores that are already reduced to the latest, such as frozen ones."""
     segment = F.concat("subscription_status", F.lit("_renters"))
     qualifying = filter_profiles(profiles, run_date, rules, without="status").withColumn("segment", segment)
     eligible = exclude_suppressed(latest_profile(qualifying, rules, ["renter_id", "segment"]), suppressions)
@@ -45,7 +68,7 @@ def campaign_candidates(
     return (
         project_audience(join_profiles_activity(eligible, counts), run_date, "segment")
         .join(broadcast_if_small(config), "segment")
-        .join(latest_scores(filter_scores_for_run(scores, run_date)), SCORE_KEY, "left")
+        .join(latest, SCORE_KEY, "left")
         .select(*config.columns, *AUDIENCE_COLUMNS, "probability")
     )
 
@@ -55,25 +78,21 @@ def passes_threshold() -> Column:
     return F.col("probability") >= F.col("score_threshold")
 
 
-def high_confidence_fallback(
-    candidates: DataFrame, config: DataFrame, min_coverage_pct: int, partial_threshold: float
-) -> DataFrame:
+def high_confidence_fallback(candidates: DataFrame, config: DataFrame, tier: ConfidenceTier) -> DataFrame:
     """The candidates who pass, with the threshold raised for campaigns whose model scored too few of them."""
-    scored = stage(candidates.select("campaign_id", "renter_id", "probability", "score_threshold"), "candidates")
-    is_full = F.count("probability") * 100 >= F.count("*") * min_coverage_pct
-    tiers = scored.groupBy("campaign_id").agg(is_full.alias("is_full"))
-    raised = F.greatest("score_threshold", F.lit(partial_threshold))
-    return (
-        scored.join(broadcast_if_small(tiers, no_larger_than=config), "campaign_id")
-        .select(
-            "campaign_id",
-            "renter_id",
-            "probability",
-            F.when(F.col("is_full"), "full").otherwise("partial").alias("tier"),
-            F.when(F.col("is_full"), F.col("score_threshold")).otherwise(raised).alias("threshold_used"),
-        )
-        .where(F.col("probability") >= F.col("threshold_used"))
-    )
+    scored = candidates.select("campaign_id", "renter_id", "probability", "score_threshold")
+    passing = with_tiers(scored, config, tier).where(passes_threshold())
+    return passing.select(*scored.columns[:3], "tier", F.col("score_threshold").alias("threshold_used"))
+
+
+def with_tiers(candidates: DataFrame, config: DataFrame, tier: ConfidenceTier) -> DataFrame:
+    """Add each campaign's ``tier``, 'full' or 'partial', and raise the ``score_threshold`` of the latter."""
+    staged = stage(candidates, "candidates")
+    is_full = F.count("probability") * 100 >= F.count("*") * tier.min_coverage_pct
+    tiers = staged.groupBy("campaign_id").agg(F.when(is_full, "full").otherwise("partial").alias("tier"))
+    floor = F.when(F.col("tier") == "partial", tier.partial_threshold)
+    tiered = staged.join(broadcast_if_small(tiers, no_larger_than=config), "campaign_id")
+    return tiered.withColumn("score_threshold", F.greatest("score_threshold", floor))
 
 
 def score_impact(candidates: DataFrame, config: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.operators.callbacks import SUPPRESSING, accepted_entries, has_status, new_suppressions
 from porchlight.operators.profiling import profile_columns
-from porchlight.session import concurrently
+from porchlight.operators.skew import broadcast_if_small
 from porchlight.sources.activity import ActivityTable
+from porchlight.sources.feedback import merge_accepted, merge_opt_outs
 from porchlight.sources.folders import Folder
 from porchlight.sources.profiles import CurrentProfiles
 from porchlight.sources.schemas import LEDGER_KEY, RENTER_FIRST, TABLES
@@ -55,14 +55,13 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     gap. Existing entries are never changed. Returns the whole ledger, with ``added`` on the new entries.
     """
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")
-    ledger = Store(spark, store_dir).ledger
-    ledger.record(known)
-    before, receipts = ledger.read(), accepted_entries(callbacks)
-    ledger.record(receipts)
-    # Receipts come at least once, so the merge has to take the same ones again and add nothing.
-    ledger.record(receipts)
-    marked = ledger.read().join(before.withColumn("was_there", F.lit(True)), RENTER_FIRST, "left")
-    return marked.select(*LEDGER_KEY, F.col("was_there").isNull().alias("added"))
+    store = Store(spark, store_dir)
+    store.ledger.record(known)
+    inserted = merge_accepted(store, callbacks).withColumn("added", F.lit(True))
+    # Callbacks come at least once, so the merge has to take the same ones again and add nothing.
+    merge_accepted(store, callbacks)
+    marked = store.ledger.read().join(broadcast_if_small(inserted), RENTER_FIRST, "left")
+    return marked.select(*LEDGER_KEY, F.col("added").isNotNull().alias("added"))
 
 
 def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -70,14 +69,9 @@ def merge_provider_suppressions(spark: SparkSession, data_dir: str, *, store_dir
 
     Each renter and reason is added to the stored list once, dated by its first callback. Callbacks without a renter
     are quarantined. Returns the added rows; ``newly_suppressed`` marks renters who were contactable until now.
+    Every later run on the store obeys the stored list.
     """
     callbacks, known = read_tables(spark, data_dir, "provider_deliveries", "suppression_list")
     store = Store(spark, store_dir)
-    nameless = callbacks.where(has_status(*SUPPRESSING) & F.col("renter_id").isNull())
-    suppressions = store.appendable("suppression_list", TABLES["suppression_list"])
-    concurrently(
-        spark, lambda: suppressions.seed(known), lambda: store.replace("quarantine/suppressing_callbacks", nameless)
-    )
-    inserted = store.replace("new_suppressions", new_suppressions(callbacks, suppressions.read()))
-    suppressions.append(inserted)
-    return inserted
+    store.suppressions.seed(known)
+    return merge_opt_outs(store, callbacks)

@@ -1,4 +1,7 @@
-"""Each job streams a stored table through a live job in increments, with restarts, and returns the final table."""
+"""Each job streams a stored table through a live job in increments, with restarts, and returns the final table.
+
+By default the table is first copied into equal increments. ``in_place`` streams its own files instead, oldest first.
+"""
 
 from datetime import date
 from functools import partial
@@ -15,26 +18,28 @@ from porchlight.streaming.replay import replay
 from porchlight.streaming.targeting import track_audience, track_passing_scores
 
 
-def rolling_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_error_rates(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the call log through the alert on provider errors.
 
     Each campaign has a window starting at every minute. Over 5% of 5xx answers in ten minutes is a P1, and over 15%
     of 429s in five minutes a P2. All windows with an answer are returned; ``severity`` marks those that fire.
     """
     columns = [*CALL_KEY, "campaign_id", "attempted_at", "status_code"]
-    return replay(spark, data_dir, "send_attempts", track_error_rates, columns)
+    return replay(spark, data_dir, "send_attempts", track_error_rates, columns, in_place=in_place)
 
 
-def sustained_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_thresholds(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the host gauges through the alert on overloaded campaign workers.
 
     CPU, free memory, disk use or I/O wait must be past its limit in every sample of five minutes, with no minute
     missing, so that neither a spike nor a gap wakes anyone.
     """
-    return replay(spark, data_dir, "worker_metrics", track_sustained_breaches)
+    return replay(spark, data_dir, "worker_metrics", track_sustained_breaches, in_place=in_place)
 
 
-def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stream_audience(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, in_place: bool = False
+) -> DataFrame:
     """Replay the site events through the live audience of a run date.
 
     An eligible renter enters with their third search, so at send time nothing is left to compute. The final table has
@@ -42,44 +47,45 @@ def stream_audience(spark: SparkSession, data_dir: str, *, run_date: date = DEFA
     """
     profiles, suppressions = read_tables(spark, data_dir, "renter_profiles", "suppression_list")
     track = partial(track_audience, profiles=profiles, suppressions=suppressions, run_date=run_date)
-    audience = replay(spark, data_dir, "renter_activity", track, ["renter_id", "event_type", "event_timestamp"])
+    columns = ["renter_id", "event_type", "event_timestamp"]
+    audience = replay(spark, data_dir, "renter_activity", track, columns, in_place=in_place)
     return audience.select("renter_id", "phone", "search_count", "days_since_login")
 
 
-def stream_passing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_passing_scores(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the scores through the live table of who passes each campaign's threshold.
 
     Per day, a renter's score with the latest ``scored_at`` decides, whenever it arrives. A newer low score removes
     them and an older high one does not bring them back. Audience rules are not applied here.
     """
     track = partial(track_passing_scores, config=read_table(spark, data_dir, "campaign_config"))
-    return replay(spark, data_dir, "renter_send_scores", track)
+    return replay(spark, data_dir, "renter_send_scores", track, in_place=in_place)
 
 
-def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_status(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the provider's callbacks through the live table of message states.
 
     Callbacks come late, twice and out of order, so a message's status is that of the one that occurred last, not of
     the one that arrived last.
     """
-    return replay(spark, data_dir, "provider_deliveries", track_delivery_status)
+    return replay(spark, data_dir, "provider_deliveries", track_delivery_status, in_place=in_place)
 
 
-def stream_unconfirmed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unconfirmed_messages(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the provider's callbacks through the watch on messages stuck in its queue.
 
     A message is stuck if it was not delivered, bounced or failed within an hour of being accepted. Time is told by
     the callbacks themselves, so a delay in receiving them raises no lasting alarm.
     """
     columns = ["message_id", "campaign_id", "status", "occurred_at"]
-    return replay(spark, data_dir, "provider_deliveries", track_unconfirmed_messages, columns)
+    return replay(spark, data_dir, "provider_deliveries", track_unconfirmed_messages, columns, in_place=in_place)
 
 
-def stream_send_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_send_progress(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Replay the call log through the live view of running sends.
 
     Each lane shows its accepted, failed and still open batches. ``failure_streak`` counts the failures since its last
     success, and from three on ``breaker_due`` suggests stopping it.
     """
     columns = [*LANE_KEY, *CALL_KEY, "attempted_at", "status_code", "error"]
-    return replay(spark, data_dir, "send_attempts", track_send_progress, columns)
+    return replay(spark, data_dir, "send_attempts", track_send_progress, columns, in_place=in_place)

@@ -7,14 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.campaign import run_campaign
-from porchlight.delivery.dispatch import call_log, recipient_outcomes
+from porchlight.delivery.dispatch import recipient_outcomes
 from porchlight.delivery.options import Probing, rehearsal
 from porchlight.delivery.provider import Response
 from porchlight.delivery.send import resend_batches, send_campaigns
 from porchlight.operators.batching import BATCH_SIZE, lanes_needed
-from porchlight.operators.calls import batches_to_resend, send_events
+from porchlight.operators.calls import batches_to_resend
 from porchlight.operators.provider_health import THREE_IN_A_ROW
-from porchlight.plans.rehearsals.sandbox import CRASH_MARKER, RecordingProvider, copy_history, prepare_send
+from porchlight.plans.rehearsals.sandbox import (
+    CRASH_MARKER,
+    ProviderRecord,
+    RecordingProvider,
+    copy_history,
+    prepare_send,
+)
 from porchlight.settings import DEFAULT_CAMPAIGN, DEFAULT_RUN_DATE, DEFAULT_RUN_ID
 from porchlight.sources.schemas import RECIPIENT_KEY, RUN_TOTALS
 from porchlight.sources.store import Store
@@ -42,7 +48,6 @@ def drill_provider_errors(spark: SparkSession, data_dir: str, *, run_date: date
     recipients = prepare_send(store, data_dir, campaign_ids, run_date)
     delivery = rehearsal(lambda campaign_id, batch: ANSWERS_BY_CAMPAIGN[campaign_id])
     outcomes = send_campaigns(store, campaign_ids, run_date, DEFAULT_RUN_ID, delivery).outcomes
-    store.replace("send_events", send_events(call_log(outcomes)))
 
     recorded = store.ledger.already_sent(campaign_ids, run_date).withColumn("in_ledger", F.lit(True))
     return (
@@ -64,25 +69,26 @@ def drill_crash_and_resume(
     store = Store(spark)
     recipients = prepare_send(store, data_dir, [campaign_id], run_date)
     pending = recipients.where(~F.col("already_sent")).count()
-    accepted = (store.root / "accepted_by_provider").create()
+    record = ProviderRecord(store)
+    healthy = partial(RecordingProvider, record.folder.uri)
     # With no more senders than full lanes, one of them is sure to get further than half an even share of batches.
     senders = lanes_needed(pending)
-    crashing = partial(RecordingProvider, accepted.uri, crash_after=max(1, pending // BATCH_SIZE // senders // 2))
+    crashing = partial(healthy, crash_after=max(1, pending // BATCH_SIZE // senders // 2))
     try:
         send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal(provider=crashing, senders=senders))
     except Exception:
-        if not (accepted / CRASH_MARKER).exists():
+        if not (record.folder / CRASH_MARKER).exists():
             raise
 
-    restarted, healthy = Store(spark, store.root.path), rehearsal(provider=partial(RecordingProvider, accepted.uri))
-    outcomes = send_campaigns(restarted, [campaign_id], run_date, DEFAULT_RUN_ID, healthy).outcomes
+    restarted = Store(spark, store.root.path)
+    outcomes = send_campaigns(restarted, [campaign_id], run_date, DEFAULT_RUN_ID, rehearsal(provider=healthy)).outcomes
 
     sightings = {
         "sent_before": recipients.where("already_sent"),
         "audience": recipients,
         "ledger": restarted.ledger.read([run_date]).where(F.col("campaign_id") == campaign_id),
         "second_try": recipient_outcomes(outcomes).where(F.col("outcome") == "sent"),
-        "provider": spark.read.schema("renter_id string").json(accepted.path),
+        "provider": record.messages(),
     }
     seen = {name: F.count_if(F.col("seen_in") == name) for name in sightings}
     tagged = (rows.select("renter_id", F.lit(name).alias("seen_in")) for name, rows in sightings.items())
@@ -165,11 +171,13 @@ def drill_shared_breaker(
     campaign_id: str = DEFAULT_CAMPAIGN,
     outage_seconds: float = 90.0,
     calls_per_second: float = 50.0,
+    senders: int = 4,
 ) -> DataFrame:
     """Send into an outage under one rate limit and one breaker for all senders, probing every 60 seconds.
 
-    The outage runs on a pretend clock that the cooldowns advance. Gives each recipient's final outcome, the
-    dispatches in which they were tried, and the calls that carried them.
+    Three failed batches in a row open the breaker, whichever senders they come from. The outage runs on a pretend clock
+    that the cooldowns advance. Gives each recipient's final outcome, the dispatches in which they were tried, and the
+    calls that carried them.
     """
     store = Store(spark)
     recipients = prepare_send(store, data_dir, [campaign_id], run_date)
@@ -179,6 +187,8 @@ def drill_shared_breaker(
         breaker=THREE_IN_A_ROW,
         probing=Probing(wait=cooldowns.append),
         calls_per_second=calls_per_second,
+        senders=senders,
+        min_lanes=senders,
     )
     outcomes = send_campaigns(store, [campaign_id], run_date, DEFAULT_RUN_ID, delivery).outcomes
     tried = recipient_outcomes(outcomes).groupBy(RECIPIENT_KEY).agg(

@@ -1,8 +1,9 @@
-"""What rehearsals run against: scratch stores, and a provider that keeps its own record."""
+"""What rehearsals run against: scratch stores, a pretend clock, and providers that keep their own record."""
 
 import json
+import time
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,48 @@ from porchlight.sources.tables import read_audience_sources, read_table
 from porchlight.sources.task_files import TaskFolder
 
 CRASH_MARKER = "_CRASHED"
+_RECORD_SCHEMA = (
+    "campaign_id string, run_date date, caller string, called_at double, response_id string, "
+    "queued array<struct<renter_id: string, phone: string, idempotency_key: string>>"
+)
 
 
 class SenderKilled(BaseException):
     """Stands in for a sender's process dying: no retry loop catches it, so the task and the job fail."""
 
 
+class PretendClock:
+    """Seconds since the epoch that pass only by sleeping. Each task gets a copy of its own."""
+
+    def __init__(self, start: datetime) -> None:
+        self._seconds = start.replace(tzinfo=UTC).timestamp()
+
+    def now(self) -> float:
+        return self._seconds
+
+    def sleep(self, seconds: float) -> None:
+        self._seconds += seconds
+
+
+class ProviderRecord:
+    """What stand-in providers were asked and what they queued, kept apart from anything that the senders write."""
+
+    def __init__(self, store: Store) -> None:
+        self.folder = (store.root / "provider_record").create()
+
+    def calls(self) -> DataFrame:
+        return self.folder.spark.read.schema(_RECORD_SCHEMA).json(self.folder.path)
+
+    def messages(self) -> DataFrame:
+        return self.calls().select("*", F.inline("queued")).drop("queued")
+
+
 class RecordingProvider:
     """Accepts every batch and writes it down. With ``crash_after``, all senders die once one has sent that many."""
 
-    def __init__(self, record_uri: str, crash_after: int | None = None) -> None:
+    def __init__(self, record_uri: str, caller: str | None = None, crash_after: int | None = None) -> None:
         self._record = TaskFolder(record_uri)
+        self._caller = caller
         self._crash_after = crash_after
         self._accepted = 0
 
@@ -35,9 +67,46 @@ class RecordingProvider:
         if self._crash_after and (self._accepted == self._crash_after or self._record.has(CRASH_MARKER)):
             self._record.replace(CRASH_MARKER, [])
             raise SenderKilled
-        self._record.replace(f"{uuid.uuid4().hex}.json", [json.dumps(recipients)])
         self._accepted += 1
-        return Response(200)
+        return Response(200, response_id=self._note(campaign_id, recipients.run_date, recipients, time.time()))
+
+    def _note(self, campaign_id: str, run_date: date, queued: list[dict], called_at: float) -> str:
+        """Write down a call and the messages that it queued, under a new response id."""
+        response_id = uuid.uuid4().hex
+        call = {"campaign_id": campaign_id, "run_date": str(run_date), "caller": self._caller, "called_at": called_at}
+        self._record.replace(f"{response_id}.json", [json.dumps(call | {"response_id": response_id, "queued": queued})])
+        return response_id
+
+
+class SlowProvider(RecordingProvider):
+    """Takes ``call_seconds`` per call on a pretend clock, and asks for two minutes' patience until ``busy_until``."""
+
+    def __init__(self, record_uri: str, clock: PretendClock, call_seconds: float, busy_until: datetime) -> None:
+        super().__init__(record_uri)
+        self._clock, self._call_seconds, self._busy_until = clock, call_seconds, PretendClock(busy_until).now()
+
+    def send_batch(self, campaign_id: str, recipients: Batch) -> Response:
+        is_busy = self._clock.now() < self._busy_until
+        response_id = self._note(campaign_id, recipients.run_date, [] if is_busy else recipients, self._clock.now())
+        self._clock.sleep(self._call_seconds)
+        return Response(429, {"Retry-After": "120"}) if is_busy else Response(200, response_id=response_id)
+
+
+class ReplyLosingProvider(RecordingProvider):
+    """Queues every call's messages but loses each batch's first reply. It knows a retry by its idempotency keys."""
+
+    def __init__(self, record_uri: str) -> None:
+        super().__init__(record_uri)
+        self._batch_id, self._keys, self._response_id = None, None, None
+
+    def send_batch(self, campaign_id: str, recipients: Batch) -> Response:
+        keys = [recipient.get("idempotency_key") for recipient in recipients]
+        if not all(keys) or keys != self._keys:
+            self._keys, self._response_id = keys, super().send_batch(campaign_id, recipients).response_id
+        if recipients.batch_id != self._batch_id:
+            self._batch_id = recipients.batch_id
+            raise TimeoutError("the reply was lost")
+        return Response(200, response_id=self._response_id)
 
 
 def copy_history(store: Store, data_dir: str) -> Store:

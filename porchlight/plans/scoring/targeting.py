@@ -28,10 +28,11 @@ def latest_score(
     """Store the score that counts on the run date for each renter and model.
 
     Models may rescore during the day, so a retry that read the live table could target other people. The newest score
-    wins, and the highest among equally new ones. If that score is null or NaN the probability is null.
+    wins, and the highest among equally new ones. If that score is null or NaN the probability is null. A store keeps
+    the first snapshot of each date, and scored runs that freeze their scores use it.
     """
     same_day = scores.filter_scores_for_run(read_table(spark, data_dir, "renter_send_scores"), run_date)
-    return Store(spark, store_dir).replace(f"score_snapshots/{run_date}", scores.latest_scores(same_day))
+    return Store(spark, store_dir).freeze(f"score_snapshots/{run_date}", lambda: scores.latest_scores(same_day))
 
 
 def filter_score_threshold(
@@ -114,7 +115,8 @@ def high_confidence_fallback(
     """
     *sources, config = read_targeting_sources(spark, data_dir)
     candidates = targeting.campaign_candidates(*sources, config, run_date)
-    return targeting.high_confidence_fallback(candidates, config, min_coverage_pct, partial_threshold)
+    tier = targeting.ConfidenceTier(min_coverage_pct, partial_threshold)
+    return targeting.high_confidence_fallback(candidates, config, tier)
 
 
 def score_impact(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators import calls
-from porchlight.sources.schemas import CALL_KEY
+from porchlight.sources.appendable import run_dates_of
 from porchlight.sources.store import Store
 from porchlight.sources.tables import read_table, read_tables
 
@@ -40,12 +40,12 @@ def send_event_log(spark: SparkSession, data_dir: str, *, store_dir: str | None
     """Derive the sender's log events from its calls and add the new ones to a stored table.
 
     One call can give several events, such as an attempt, a transient error and a dropped batch, each with its log
-    level. Having them in a table replaces searching log files host by host. Returns the whole table.
+    level. Having them in a table replaces searching log files host by host. The table is divided by run date, and only
+    the dates in the log are compared. Returns the whole table.
     """
-    events = calls.send_events(read_table(spark, data_dir, "send_attempts"))
-    table = Store(spark, store_dir).appendable("send_events", events.schema, [*CALL_KEY, "event"])
-    table.insert_absent(events)
-    return table.read()
+    attempts, table = read_table(spark, data_dir, "send_attempts"), Store(spark, store_dir).send_events
+    table.record(calls.events_of_calls(attempts), run_dates_of(attempts))
+    return table.read().drop("run_date")
 
 
 def failed_recipient_backlog(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,20 @@
 """Tables that only ever gain rows: the sent ledger, run reports, the outbox and their like."""
 
+import json
 import uuid
-from collections.abc import Sequence
-from datetime import date
-from typing import Literal
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import reduce
+from operator import or_
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from porchlight.operators.skew import first_per_key
 from porchlight.sources.folders import Folder
-from porchlight.sources.schemas import LEDGER_KEY, RENTER_FIRST, TABLES
+from porchlight.sources.schemas import RENTER_FIRST, TABLES
 from porchlight.sources.tables import check_schema, control_rows
 
 Scope = Literal["run_date", "campaign"]
@@ -29,9 +33,23 @@ class AppendTable:
         """The rows stored at this moment. A missing table is empty; an unreadable one raises."""
         return self._scan([self.folder] if self.folder.has_data() else [])
 
+    def newest(self, per: Sequence[str]) -> DataFrame:
+        """The row that was added last for each value of some columns."""
+        if not self.folder.has_data():
+            return self.read()
+        timed = self.read().select("*", F.col("_metadata.file_modification_time").alias("added_at"))
+        return first_per_key(timed, per, [F.desc("added_at")]).drop("added_at")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are."""
-        rows.select(self.schema.names).to(self.schema).write.mode("append").parquet(self.folder.path)
+        self._conformed(rows).write.mode("append").parquet(self.folder.path)
+
+    def append_beside_writer(self, rows: DataFrame) -> None:
+        """Add a few rows while another job may be appending. Two plain appends would share a work folder."""
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        draft.write(self._conformed(rows))
+        for name in draft.names():
+            (draft / name).move_to(self.folder / name)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, repeats included, unless it has data already."""
@@ -39,15 +57,20 @@ class AppendTable:
             self.append(rows)
             self._is_checked = True
 
-    def insert_absent(self, rows: DataFrame, among: Column | None = None) -> None:
+    def insert_absent(self, rows: DataFrame, among: Column | None = None, always: Column | None = None) -> None:
         """Add those of ``rows``, which have distinct keys, that the table lacks. Repeating the call adds nothing.
 
-        ``among`` is a condition that all ``rows`` meet; stored rows that do not are not even compared.
+        ``among`` is a condition that all ``rows`` meet; stored rows that do not are not even compared. Rows that
+        meet ``always`` are added even if their key is there.
         """
         stored = self.read() if among is None else self.read().where(among)
         # Structs compare null fields as equal, which separate join columns would not.
         key = F.struct(*self.key)
-        self.append(rows.join(stored.select(key.alias("stored_key")), key == F.col("stored_key"), "left_anti"))
+        is_known = key == F.col("stored_key") if always is None else (key == F.col("stored_key")) & ~always
+        self.append(rows.join(stored.select(key.alias("stored_key")), is_known, "left_anti"))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
         spark = self.folder.spark
@@ -65,42 +88,84 @@ class AppendTable:
         return reader.schema(self.schema).parquet(*paths).select(self.schema.names)
 
 
-class Ledger(AppendTable):
-    """The set of (campaign, run date, renter) that were sent, stored by run date and campaign.
+class DatedTable(AppendTable):
+    """Rows of many campaigns, without null keys, that are stored by run date and campaign.
 
     Each run date is a folder, and within it rows are clustered by campaign so that a run skips other campaigns'
-    row groups. A folder per campaign as well would mean a tiny file for each of the many local campaigns.
+    files. A folder per campaign as well would mean a tiny file for each of the many local campaigns.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, TABLES["sent_ledger"], LEDGER_KEY)
-
     def read(self, run_dates: Sequence[date] | None = None) -> DataFrame:
-        """All entries, or those of some run dates without even listing the other dates' files."""
+        """All rows, or those of some run dates without even listing the other dates' files."""
         if run_dates is None:
             return super().read()
         stored = self.folder.names()
         if not all(name.startswith("run_date=") for name in stored):
-            raise OSError(f"{self.folder.path} is not a ledger: it holds something other than run date folders")
+            raise OSError(f"{self.folder.path} holds something other than run date folders")
         wanted = {f"run_date={day}" for day in run_dates}
         return self._scan([self.folder / name for name in stored if name in wanted])
 
+    def append(self, rows: DataFrame) -> None:
+        # Ranges gather small days into one file each and split a large day, or a large campaign, over many.
+        order = list(dict.fromkeys(["run_date", "campaign_id", *self.key]))
+        clustered = self._conformed(rows).repartitionByRange(*order).sortWithinPartitions(order)
+        clustered.write.mode("append").partitionBy("run_date").parquet(self.folder.path)
+
+    def absent(self, rows: DataFrame, run_dates: Sequence[date] | None = None) -> DataFrame:
+        """The distinct rows whose key is not stored. Pass their ``run_dates``, if known, to compare with those only."""
+        distinct = rows.select(list(dict.fromkeys([*self.key, *self.schema.names]))).distinct()
+        return distinct.join(self.read(run_dates), self.key, "left_anti")
+
+    def record(self, rows: DataFrame, run_dates: Sequence[date] | None = None) -> None:
+        """Insert the :meth:`absent` rows."""
+        self.append(self.absent(rows, run_dates))
+
+
+class Ledger(DatedTable):
+    """The set of (campaign, run date, renter) that were sent.
+
+    Clearing a campaign's day changes no file. It adds a note that voids the campaign's rows in the files that the day
+    has at that moment, so it happens whole or not at all, and later entries count again.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder, TABLES["sent_ledger"], RENTER_FIRST)
+        self._clearings = folder / "_cleared"
+
+    def read(self, run_dates: Sequence[date] | None = None) -> DataFrame:
+        is_void = self._was_cleared(run_dates, lambda note: F.col("_metadata.file_name").isin(note["files"]))
+        entries = super().read(run_dates)
+        return entries if is_void is None else entries.where(~is_void)
+
     def already_sent(self, campaign_ids: Sequence[str], run_date: date, scope: Scope = "run_date") -> DataFrame:
         """The (campaign, renter) pairs that a run must skip; see :func:`sent_renters`."""
         return sent_renters(self.read([run_date] if scope == "run_date" else None), campaign_ids, run_date, scope)
 
-    def append(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        clustered = (
-            rows.select(LEDGER_KEY)
-            .hint("rebalance", "run_date")
-            .sortWithinPartitions("run_date", "campaign_id", "renter_id")
-        )
-        clustered.write.mode("append").partitionBy("run_date").parquet(self.folder.path)
-
-    def record(self, entries: DataFrame, run_dates: Sequence[date] | None = None) -> None:
-        """Insert the absent entries. Pass the entries' ``run_dates``, if known, to compare with those dates only."""
-        self.append(entries.select(RENTER_FIRST).distinct().join(self.read(run_dates), RENTER_FIRST, "left_anti"))
+    def clear(self, campaign_id: str, run_date: date) -> None:
+        """Forget every entry of one campaign and date; see :func:`porchlight.delivery.send.clear_sent`."""
+        if files := (self.folder / f"run_date={run_date}").names():
+            note = {"campaign_id": campaign_id, "files": files, "at": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}"}
+            self._clearings.add_text(f"{run_date}_{uuid.uuid4().hex}.json", json.dumps(note))
+
+    def without_cleared(self, evidence: DataFrame, time_column: str) -> DataFrame:
+        """Drop evidence of sends that dates from before their campaign's day was cleared."""
+        is_void = self._was_cleared(None, lambda note: F.col(time_column) <= F.lit(note["at"]).cast("timestamp_ntz"))
+        return evidence if is_void is None else evidence.where(~is_void)
+
+    def _was_cleared(self, run_dates: Sequence[date] | None, covers: Callable[[Any], Column]) -> Column | None:
+        conditions = []
+        for name in self._clearings.names():
+            day = date.fromisoformat(name.partition("_")[0])
+            if run_dates is None or day in run_dates:
+                note = json.loads(self._clearings.read_text(name))
+                is_named = (F.col("campaign_id") == note["campaign_id"]) & F.col("run_date").eqNullSafe(day)
+                conditions.append(is_named & covers(note))
+        return reduce(or_, conditions) if conditions else None
+
+
+def run_dates_of(rows: DataFrame) -> list[date]:
+    """The distinct run dates of some rows. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set("run_date")).first()[0])
 
 
 def sent_renters(ledger: DataFrame, campaign_ids: Sequence[str], run_date: date, scope: Scope) -> DataFrame:

@@ -4,12 +4,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A location on any file system that Spark can reach. It can add files but never removes any."""
+    """A location on any file system that Spark can reach. It removes nothing but its own temporary files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -55,6 +57,12 @@ class Folder:
         """The entries that Spark would read; none if the folder does not exist. Meant for short listings."""
         return sorted(self._visible_names())
 
+    def modification_times(self) -> dict[str, float]:
+        """When each entry was last written, in seconds since the epoch. Meant for short listings."""
+        filesystem, path = self._locate()
+        listing = filesystem.listStatus(path) if filesystem.exists(path) else []
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in listing}
+
     def has_data(self) -> bool:
         """Whether there is any entry that Spark would read."""
         return any(self._visible_names())
@@ -72,14 +80,29 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        filesystem, path = draft._locate()
-        stream = filesystem.create(path, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.put_text(draft, text)
+        (self / draft).move_to(self / name)
+
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A reader may meet it half written."""
+        filesystem, path = (self / name)._locate()
+        stream = filesystem.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self / name)
+
+    @contextmanager
+    def temporary_file(self, prefix: str) -> Iterator[str]:
+        """Make an empty file under a new name, give that name, and remove the file again after the block."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.put_text(name, "")
+        try:
+            yield name
+        finally:
+            filesystem, path = (self / name)._locate()
+            filesystem.delete(path, False)
 
     def read_text(self, name: str) -> str | None:
         """A small file's text, or None if there is no such file."""
@@ -101,18 +124,22 @@ class Folder:
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder under the cluster's checkpoint directory.
 
-    Only a session that runs on a single machine may fall back to a temporary folder.
+    Only a session that runs on a single machine may fall back to a temporary folder, which goes with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.match(r"local($|\[|-cluster\[)", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="porchlight-"))
-        root = context.getCheckpointDir()
+        root = f"file://{_local_scratch().name}"
     return Folder(spark, root) / "porchlight" / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="porchlight-", ignore_cleanup_errors=True)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared scratch space.
 

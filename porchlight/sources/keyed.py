@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.skew import first_per_key, join_lookup
+from porchlight.operators.skew import first_per_key
 from porchlight.sources.folders import Folder
 from porchlight.sources.versions import Version, Versions, read_versions
 
@@ -65,7 +65,10 @@ class KeyedTable:
         rows = read_versions(versions, with_version=True)
         columns = [column for column in rows.columns if column != "version"]
         if matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
+            # Structs compare null fields as equal, and the hash spares a sort from comparing whole structs.
+            hashed, whole = F.xxhash64(*matching.columns), F.struct(*matching.columns)
+            wanted = matching.select(hashed.alias("wanted_hash"), whole.alias("wanted"))
+            rows = rows.join(wanted, (hashed == F.col("wanted_hash")) & (whole == F.col("wanted")), "left_semi")
         if len(versions) > 1:
             # The sort looks at its first column before whole rows, and unlike a campaign id a hash rarely ties.
             rows = first_per_key(rows, [F.xxhash64(*self.key), *self.key], [F.desc("version")])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.skew import first_per_key
+from porchlight.operators.skew import broadcast_if_small, first_per_key
 from porchlight.session import concurrently
 from porchlight.sources.schemas import TABLES
 from porchlight.sources.store import Store
@@ -25,7 +25,8 @@ class CurrentProfiles:
         order = [F.desc_nulls_last("last_login"), *map(F.asc_nulls_last, TIE_BREAKERS), F.asc("is_new")]
         contenders = versions.dropna(subset="renter_id").withColumn("is_new", F.lit(True))
         if self._table.exists():
-            contenders = contenders.unionByName(self.read().withColumn("is_new", F.lit(False)))
+            holders = self._table.read(matching=broadcast_if_small(contenders.select("renter_id").distinct()))
+            contenders = contenders.unionByName(holders.withColumn("is_new", F.lit(False)))
         winners = first_per_key(contenders, ["renter_id"], order).where("is_new").drop("is_new")
         nameless = versions.where(F.col("renter_id").isNull()).distinct()
         concurrently(

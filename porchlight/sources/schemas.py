@@ -116,6 +116,20 @@ SEND_TOTALS = _columns(
     total_skipped=BIGINT,
     elapsed_seconds=DOUBLE,
     breaker_open=BOOLEAN,
+    total_missed=BIGINT,
+    status=STRING,
+)
+SEND_EVENTS = _columns(
+    batch_id=BIGINT,
+    attempt=INT,
+    event=STRING,
+    level=STRING,
+    campaign_id=STRING,
+    run_date=DATE,
+    batch_size=INT,
+    status_code=INT,
+    latency_ms=DOUBLE,
+    error=STRING,
 )
 
 # The documented values of each enumerated column. Case and padding matter.

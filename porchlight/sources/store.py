@@ -1,41 +1,55 @@
 """The one place where a deployment keeps everything that its jobs write."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.session import concurrently
-from porchlight.sources.appendable import AppendTable, Ledger
+from porchlight.sources.appendable import AppendTable, DatedTable, Ledger
 from porchlight.sources.folders import Folder, scratch_folder
 from porchlight.sources.keyed import KeyedTable
-from porchlight.sources.schemas import NOTICES, RUN_KEY, SEND_TOTALS, TABLES
+from porchlight.sources.lease import Lease
+from porchlight.sources.schemas import CALL_KEY, NOTICES, RUN_KEY, SEND_EVENTS, SEND_TOTALS, TABLES
 from porchlight.sources.snapshots import Snapshots
 from porchlight.sources.versions import Versions
 
 
 class Store:
-    """Snapshots, ledger, dispatches, reports, outbox and result tables under one shared folder.
+    """Snapshots, ledger, opt-outs, dispatches, logs, reports, outbox and result tables under one shared folder.
 
-    Without a path the store is a fresh folder under ``spark.checkpoint.dir``. One job at a time may write to it:
-    a send that finds another one unfinished halts it and takes over. Run campaigns in one job or give each a store.
+    Without a path the store is a fresh folder under ``spark.checkpoint.dir``. Runs and sends take turns through its
+    ``lease``, so campaigns that are to go out at the same time belong in one job or in a store each. The call log is
+    named like a source table, so the store's folder can be given to any job that reads only ``send_attempts``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, path) if path else scratch_folder(spark, "store")
+        self.lease = Lease(self.root / "lease")
         self.snapshots = Snapshots(self.root / "snapshots")
         self.ledger = Ledger(self.root / "sent_ledger")
         self.dispatches = Versions(self.root / "dispatches")
+        self.suppressions = self.appendable("suppression_list", TABLES["suppression_list"])
+        self.calls = self.appendable("send_attempts.parquet", TABLES["send_attempts"], CALL_KEY)
+        self.send_events = DatedTable(self.root / "send_events", SEND_EVENTS, [*CALL_KEY, "event"])
         self.send_totals = self.appendable("send_totals", SEND_TOTALS, RUN_KEY)
         self.reports = self.appendable("campaign_runs", TABLES["campaign_runs"], [*RUN_KEY, "status"])
         self.outbox = self.appendable("outbox", NOTICES)
 
+    def all_suppressions(self, given: DataFrame) -> DataFrame:
+        """A suppression list together with the opt-outs that were merged into this store."""
+        return given.unionByName(self.suppressions.read(), allowMissingColumns=True)
+
     def report(self, reports: DataFrame, notices: DataFrame, among: Column) -> None:
-        """Add the run reports and notices that are not there yet. ``among`` is a condition that all of them meet."""
+        """Add the run reports and notices that are not there yet. ``among`` is a condition that all of them meet.
+
+        A further try of a run is reported again if it sent anyone, so that the reports count each message once.
+        """
         concurrently(
             self.spark,
-            lambda: self.reports.insert_absent(reports, among),
+            lambda: self.reports.insert_absent(reports, among, always=F.col("total_sent") > 0),
             lambda: self.outbox.insert_absent(notices, among),
         )
 
@@ -43,8 +57,13 @@ class Store:
         """Make ``rows`` the content of a result table and return the stored rows."""
         return Versions(self.root / name).add(rows, partition_by).read()
 
+    def freeze(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The content of a result table that is made the first time it is asked for and never replaced."""
+        versions = Versions(self.root / name)
+        return (versions.latest() or versions.add(make())).read()
+
     def read(self, name: str) -> DataFrame:
-        """The content of a table written by :meth:`replace`."""
+        """The content of a table written by :meth:`replace` or :meth:`freeze`."""
         latest = Versions(self.root / name).latest()
         if latest is None:
             raise LookupError(f"No table {name} under {self.root.path}")

@@ -34,12 +34,12 @@ class TaskFolder:
         with self.open(name) as stream:
             return stream.read().decode()
 
-    def replace(self, name: str, pieces: Iterable[str]) -> None:
+    def replace(self, name: str, pieces: Iterable[str | pa.Buffer]) -> None:
         """Write a file piece by piece under a hidden name and then swap it in, whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         with self.create(draft) as stream:
             for piece in pieces:
-                stream.write(piece.encode())
+                stream.write(piece.encode() if isinstance(piece, str) else piece)
         self._filesystem.move(f"{self._path}/{draft}", f"{self._path}/{name}")
 
 

@@ -5,12 +5,15 @@ import re
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from porchlight.sources.folders import Folder
 
 _MARKER = "_PUBLISHED"
+# Names the newest version, so that it is found without a listing. A missing, torn or stale hint is ignored.
+_HINT = "_NEWEST"
 
 
 class Version(NamedTuple):
@@ -37,9 +40,26 @@ class Versions:
     def __init__(self, root: Folder) -> None:
         self.root = root
 
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in self.root.names())
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+    def _numbers(self) -> Iterator[int]:
+        """The numbers in use, descending. The root is listed only where counting down meets an expired version."""
+        number = self._newest_by_hint()
+        while number and self._exists(number):
+            yield number
+            number -= 1
+        if number != 0:
+            matches = (re.fullmatch(r"version=(\d+)", name) for name in self.root.names())
+            listed = sorted((int(match[1]) for match in matches if match), reverse=True)
+            yield from (each for each in listed if number is None or each < number)
+
+    def _newest_by_hint(self) -> int | None:
+        try:
+            (number,) = json.loads(self.root.read_text(_HINT) or "")
+        except (ValueError, Py4JJavaError):
+            return None
+        return number if self._exists(number) and not self._exists(number + 1) else None
+
+    def _exists(self, number: int) -> bool:
+        return (self.root / f"version={number}").exists()
 
     def numbered(self, number: int) -> Version:
         """The version with this number, published or not."""
@@ -59,7 +79,8 @@ class Versions:
 
     def draft(self) -> Version:
         """The next unused version."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
+        self.root.put_text(_HINT, json.dumps([number]))
         return Version(number, self.root / f"version={number}", None)
 
     def add(self, rows: DataFrame, partition_by: tuple[str, ...] = (), **note: Any) -> Version:

@@ -6,19 +6,19 @@ By default a row counts however late it comes, and state is never dropped. A job
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import RATE_LIMITED, TRANSIENT_ERROR
-from porchlight.functions.times import MICROSECOND, period_start
+from porchlight.functions.times import MICROSECOND, MINUTE, period_number, period_start
+from porchlight.functions.values import sum_if
 from porchlight.operators.calls import answer
 from porchlight.operators.workers import CPU, DISK, IO_WAIT, MEMORY_USABLE, finite_samples
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import CALL_KEY
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable, thin_out_copies, with_event_time
+from porchlight.streaming.live import LiveTable, computed_once, merge_increment, sightings, time_range, with_event_time
 
 
 @dataclass(frozen=True)
@@ -59,36 +59,30 @@ def track_error_rates(
 ) -> LiveTable:
     """Each campaign's share of hits per rule and window, with a ``severity`` where the rule fires.
 
-    Calls without an answer are left out. All rules share the state of the longest window; a shorter rule counts
-    the first minutes of it.
+    Calls without an answer are left out. New calls are counted per minute first, and only those counts are added to
+    the windows that the minute lies in.
     """
-    answered = attempts.dropna(subset="status_code").select(
-        *CALL_KEY, "campaign_id", "attempted_at", answer().alias("kind")
-    )
-    timed = with_event_time(thin_out_copies(answered), "attempted_at", max_lateness)
-    calls = timed.dropDuplicates([*CALL_KEY, "event_time"])
-
-    def figures(rule: RateRule) -> Column:
-        counts = _minute_in_window() < rule.minutes
-        responses, hits = F.count_if(counts), F.count_if(counts & (F.col("kind") == rule.response_class))
-        rate = F.try_divide(hits, responses)
-        return F.struct(
-            F.lit(rule.name).alias("rule"),
-            responses.alias("responses"),
-            hits.alias("hits"),
-            rate.alias("rate"),
-            F.when(rate > rule.max_rate, rule.severity).alias("severity"),
-        )
+    answered = attempts.dropna(subset="status_code").withColumn("kind", answer())
+    identity = [*CALL_KEY, "campaign_id", "kind", "event_time"]
+    calls = sightings(with_event_time(answered, "attempted_at", max_lateness), identity).where("is_new")
 
-    windows = (
-        _in_windows(calls, max(rule.minutes for rule in rules))
-        .groupBy("campaign_id", "window")
-        .agg(F.array(*map(figures, rules)).alias("rules"))
-        .select("campaign_id", _window_start(), F.inline("rules"))
-        .where(F.col("responses") > 0)
-    )
-    key = ["campaign_id", "rule", "window_start"]
-    return LiveTable(store, "error_rates", key, windows.select(*key, "responses", "hits", "rate", "severity"))
+    def in_window(rule: RateRule, minutes_in: int) -> Column:
+        is_hit = (F.col("kind") == rule.response_class).alias("is_hit")
+        return F.struct(F.lit(rule.name).alias("rule"), F.lit(minutes_in).alias("minutes_in"), is_hit)
+
+    windows = F.inline(F.array(*(in_window(rule, minutes_in) for rule in rules for minutes_in in range(rule.minutes))))
+    counts = F.sum("count").alias("responses"), sum_if(F.col("is_hit"), F.col("count")).alias("hits")
+    rate = F.sum("hits") / F.sum("responses")
+    severities = (F.when((F.col("rule") == rule.name) & (rate > rule.max_rate), rule.severity) for rule in rules)
+    merges = {"responses": F.sum("responses"), "hits": F.sum("hits"), "rate": rate, "severity": F.coalesce(*severities)}
+
+    def apply(table: KeyedTable, new_calls: DataFrame, micro_batch: int) -> None:
+        minutes = new_calls.groupBy("campaign_id", _minute(), "kind").count()
+        increment = minutes.select("*", windows).groupBy("campaign_id", "rule", _window_start()).agg(*counts)
+        with computed_once(increment):
+            merge_increment(table, increment, merges, micro_batch, time="window_start")
+
+    return LiveTable(store, "error_rates", ["campaign_id", "rule", "window_start"], calls, apply)
 
 
 def track_sustained_breaches(
@@ -103,8 +97,8 @@ def track_sustained_breaches(
 
     A late sample that does not breach withdraws the alert.
     """
-    if not 1 <= minutes <= 60:
-        raise ValueError("A sustained window lasts 1 to 60 minutes")
+    if minutes < 1:
+        raise ValueError("A sustained window lasts at least a minute")
 
     def by_metric(choose: Callable[[GaugeRule], Column | str]) -> Column:
         return F.coalesce(*(F.when(F.col("metric") == rule.metric, choose(rule)) for rule in rules))
@@ -114,43 +108,50 @@ def track_sustained_breaches(
     samples = finite_samples(in_pool, *(rule.metric for rule in rules)).withColumn(
         "breaches", by_metric(lambda rule: value < rule.limit if rule.floor else value > rule.limit)
     )
-    # Only breaches are ever counted, so the calm majority needs no deduplication state.
-    breaching, calm = (
-        with_event_time(part, "sampled_at", max_lateness)
-        for part in (thin_out_copies(samples.where(breaches)), samples.where(~breaches))
-    )
-    counted = breaching.dropDuplicates(["host", "metric", "event_time"]).union(calm)
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _minute_in_window().cast("int"))
-    windows = (
-        _in_windows(counted, minutes)
-        .groupBy("host", "metric", "window")
-        .agg(
-            F.bit_or(F.when(breaches, minute_bit)).alias("breached_minutes"),
-            F.when(F.bool_and(breaches), F.count("*")).alias("samples"),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
+    # Only breaches are ever counted, so the calm samples of a minute share one entry in the state.
+    minute_start = period_start(period_number(F.col("sampled_at"), MINUTE), MINUTE)
+    coarse = samples.withColumn("sampled_at", F.when(breaches, F.col("sampled_at")).otherwise(minute_start))
+    identity = ["host", "metric", "event_time", "breaches"]
+    distinct = sightings(with_event_time(coarse, "sampled_at", max_lateness), identity, F.min(value).alias("value"))
+
+    gauge_minutes = store.keyed("gauge_minutes", ["host", "metric", "minute"])
+    merges = {"samples": F.sum("samples"), "calm": F.bool_or("calm"), "low": F.min("low"), "high": F.max("high")}
+    figures = [merge.alias(name) for name, merge in merges.items()]
+    as_parts = {"samples": breaches.cast("bigint"), "calm": ~breaches, "low": value, "high": value}
+
+    def windows_around(first: Column, last: Column) -> DataFrame:
+        """The windows that touch a range of minutes and have a breach in each of theirs."""
+        reach = F.lit((minutes - 1) * MINUTE)
+        return (
+            gauge_minutes.read()
+            .where(F.col("minute").between(first - reach, last + reach) & (F.col("samples") > 0))
+            .withColumn("minutes_in", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
+            .groupBy("host", "metric", _window_start())
+            .agg(F.count("*").alias("breached_minutes"), *figures)
+            .where(F.col("breached_minutes") == minutes)
+            .select(
+                "host",
+                "metric",
+                "window_start",
+                by_metric(lambda rule: rule.severity).alias("severity"),
+                F.when(~F.col("calm"), F.col("samples")).alias("samples"),
+                by_metric(lambda rule: F.col("low" if rule.floor else "high")).alias("worst_value"),
+            )
         )
-        .where(F.bit_count("breached_minutes") == minutes)
-        .select(
-            "host",
-            "metric",
-            _window_start(),
-            by_metric(lambda rule: rule.severity).alias("severity"),
-            "samples",
-            by_metric(lambda rule: F.col("lowest" if rule.floor else "highest")).alias("worst_value"),
-        )
-    )
-    apply = partial(KeyedTable.upsert, keep=F.col("samples").isNotNull())
-    return LiveTable(store, "sustained_breaches", ["host", "metric", "window_start"], windows, apply)
 
+    def apply(alerts: KeyedTable, new_samples: DataFrame, micro_batch: int) -> None:
+        increment = new_samples.withColumns(as_parts).groupBy("host", "metric", _minute()).agg(*figures)
+        with computed_once(increment):
+            merge_increment(gauge_minutes, increment, merges, micro_batch, time="minute")
+            alerts.upsert(windows_around(*time_range(increment, "minute")), keep=F.col("samples").isNotNull())
 
-def _in_windows(rows: DataFrame, minutes: int) -> DataFrame:
-    return rows.select("*", F.window("event_time", f"{minutes} minutes", "1 minute"))
+    return LiveTable(store, "sustained_breaches", ["host", "metric", "window_start"], distinct.where("is_new"), apply)
 
 
-def _minute_in_window() -> Column:
-    return F.floor((F.unix_seconds("event_time") - F.unix_seconds("window.start")) / 60)
+def _minute() -> Column:
+    micros = F.unix_micros("event_time")
+    return period_start(micros - F.pmod(micros, F.lit(MINUTE // MICROSECOND)), MICROSECOND).alias("minute")
 
 
 def _window_start() -> Column:
-    return period_start(F.unix_micros("window.start"), MICROSECOND).alias("window_start")
+    return (F.col("minute") - F.lit(MINUTE) * F.col("minutes_in")).alias("window_start")

@@ -8,7 +8,7 @@ from porchlight.sources.tables import follow_table, read_table
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
 from porchlight.streaming.live import LiveTable
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
-from porchlight.streaming.progress import track_send_progress
+from porchlight.streaming.progress import track_send_events, track_send_progress
 from porchlight.streaming.targeting import track_audience, track_passing_scores
 
 # The source table that each live table follows, and the function that keeps it.
@@ -17,6 +17,7 @@ LIVE_TABLES = {
     "delivery_status": ("provider_deliveries", track_delivery_status),
     "error_rates": ("send_attempts", track_error_rates),
     "passing_scores": ("renter_send_scores", track_passing_scores),
+    "send_events": ("send_attempts", track_send_events),
     "send_progress": ("send_attempts", track_send_progress),
     "sustained_breaches": ("worker_metrics", track_sustained_breaches),
     "unconfirmed_messages": ("provider_deliveries", track_unconfirmed_messages),

@@ -1,18 +1,18 @@
 """A streaming aggregation together with the stored table that it keeps current."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.times import MICROSECOND, period_number
+from porchlight.operators.skew import broadcast_if_small
 from porchlight.session import session_settings
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
-from porchlight.sources.task_files import map_in_tasks
 
 # State grows with the number of keys, so unless the session says otherwise it is kept on disk, only its changes are
 # uploaded with each batch, and no extra read per write is spent on counting its rows.
@@ -28,8 +28,8 @@ STATE_SETTINGS = {
 class LiveTable:
     """Feeds the rows that each micro-batch changes to ``apply``, which by default upserts them as they are.
 
-    Changed rows carry whole values rather than increments, so a batch that is repeated after a crash writes the
-    same rows again and nothing is counted twice. A table that is stored in parts has a ``view`` that joins them up.
+    A batch that is repeated after a crash must count nothing twice. Rows with whole values are simply written again;
+    for increments, ``apply`` also gets the ``micro_batch`` number, by which :func:`merge_increment` knows a repeat.
     """
 
     def __init__(
@@ -38,14 +38,12 @@ class LiveTable:
         name: str,
         key: Sequence[str],
         updates: DataFrame,
-        apply: Callable[[KeyedTable, DataFrame], Any] = KeyedTable.upsert,
-        view: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        apply: Callable[..., Any] = KeyedTable.upsert,
     ) -> None:
         self._table = store.keyed(name, key)
         self._checkpoint = store.root / "checkpoints" / name
         self._updates = updates
         self._apply = apply
-        self._view = view
 
     def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start, or go on from the checkpoint. ``trigger`` is that of ``DataStreamWriter.trigger``.
@@ -59,7 +57,7 @@ class LiveTable:
         writer = (
             self._updates.writeStream.outputMode("update")
             .option("checkpointLocation", self._checkpoint.path)
-            .foreachBatch(lambda changed, batch_number: self._apply(self._table, changed))
+            .foreachBatch(lambda changed, number: self._apply(self._table, changed, micro_batch=number))
         )
         # A query copies the session's settings as it starts, so they need to hold only that long.
         with session_settings(spark, settings):
@@ -75,7 +73,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self._view(self._table.read())
+        return self._table.read()
 
 
 def with_event_time(rows: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:
@@ -87,15 +85,49 @@ def with_event_time(rows: DataFrame, time_column: str, max_lateness: str | None)
     return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop identical rows that lie close together, without a shuffle or any state.
+def sightings(rows: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per identity in each micro-batch, with its aggregates so far and whether it ``is_new``.
 
-    Unlike its batch form, a streaming ``dropDuplicates`` combines nothing before it shuffles, so a flood of copies
-    of one row would all go to one task. After this step at most one per Arrow batch does.
+    A streaming ``dropDuplicates`` combines nothing before it shuffles, so a flood of copies of one row would all go to
+    one task. An aggregation does. The time of a micro-batch is kept in the checkpoint and is the same on a repeat.
     """
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    return rows.withColumn("seen_at", F.current_timestamp()).groupBy(*identity).agg(is_new, *aggregates)
 
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return map_in_tasks(rows, distinct_per_batch, rows.schema)
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows on the executors within a block. Lost parts are computed again from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def combine(parts: DataFrame, key: Sequence[str | Column], merges: Mapping[str, Column]) -> DataFrame:
+    """One row per key, with each column that ``merges`` names reduced by its aggregate."""
+    return parts.groupBy(*key).agg(*(merge.alias(name) for name, merge in merges.items()))
+
+
+def merge_increment(
+    table: KeyedTable, increment: DataFrame, merges: Mapping[str, Column], micro_batch: int, time: str | None = None
+) -> DataFrame:
+    """Combine a micro-batch's partial rows with the stored rows of the same keys, once, and return those keys' rows.
+
+    If the key includes a ``time``, stored files outside the increment's range of it are skipped.
+    """
+    parts = increment
+    if table.exists():
+        stored = table.read(matching=broadcast_if_small(increment.select(table.key)))
+        if time:
+            stored = stored.where(F.col(time).between(*time_range(increment, time)))
+        if table.progress().get("micro_batch") == micro_batch:
+            return stored
+        parts = increment.unionByName(stored.select(increment.columns))
+    return table.upsert(combine(parts, table.key, merges), micro_batch=micro_batch)
+
+
+def time_range(rows: DataFrame, time: str) -> list[Column]:
+    """The earliest and latest time as literals, which reach a file scan; nulls if there is no row."""
+    bounds = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return [F.lit(bound).cast("timestamp_ntz") for bound in bounds]

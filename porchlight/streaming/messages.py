@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import HOUR, MICROSECOND, period_number, period_start
-from porchlight.operators.callbacks import SETTLED, first_time, has_status
-from porchlight.sources.folders import stage
+from porchlight.operators.callbacks import SETTLED, has_status
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable, thin_out_copies, with_event_time
+from porchlight.streaming.live import LiveTable, combine, computed_once, merge_increment, sightings, with_event_time
 
 # Which status wins among callbacks of the same instant. Unknown statuses come after these, in alphabetical order.
 STATUS_PRECEDENCE = ("complained", "unsubscribed", "delivered", "bounced", "failed", "accepted")
@@ -19,77 +18,69 @@ STATUS_PRECEDENCE = ("complained", "unsubscribed", "delivered", "bounced", "fail
 def track_delivery_status(callbacks: DataFrame, store: Store, max_lateness: str | None = None) -> LiveTable:
     """Each message's latest status, its first and last callback time, and its number of distinct callbacks.
 
-    With ``max_lateness``, such as "2 days", a message is summed up per day of its callbacks, and a day's state is
-    dropped that long after it ends. Reading merges the days, so an opt-out weeks later still reaches its message.
+    The stream remembers only which callbacks it has seen, and with ``max_lateness``, such as "2 days", only for that
+    long. The messages themselves are in the stored table, so an opt-out weeks later still reaches its message.
     """
+    labels = [F.min(name).alias(name) for name in ("campaign_id", "renter_id", "occurred_at")]
     timed = with_event_time(callbacks, "occurred_at", max_lateness)
-    identities = thin_out_copies(callbacks.select("message_id", "status", "occurred_at"))
-    # Repeats of a callback may differ in their labels, so every row is aggregated but only one of them is counted.
-    counted = (
-        with_event_time(identities, "occurred_at", max_lateness)
-        .dropDuplicates(["message_id", "status", "event_time"])
-        .withColumn("counts", F.lit(True))
-    )
+    distinct = sightings(timed, ["message_id", "status", "event_time"], *labels)
+
     place = F.array_position(F.lit(list(STATUS_PRECEDENCE)), F.col("status"))
-    newest_first = -period_number(F.col("occurred_at"), MICROSECOND)
+    newest_first = -period_number(F.col("updated_at"), MICROSECOND)
     current = F.min(F.struct(newest_first, F.when(place > 0, place).otherwise(len(STATUS_PRECEDENCE) + 1), "status"))
-    day = [F.window("event_time", "1 day")] if max_lateness else []
-    messages = (
-        timed.unionByName(counted, allowMissingColumns=True)
-        .groupBy("message_id", *day)
-        .agg(
-            F.min("campaign_id").alias("campaign_id"),
-            F.min("renter_id").alias("renter_id"),
-            current["status"].alias("status"),
-            F.min("occurred_at").alias("first_at"),
-            F.max("occurred_at").alias("updated_at"),
-            F.count("counts").alias("callbacks"),
-        )
-    )
-    if max_lateness:
-        return LiveTable(store, "delivery_status_by_day", ["message_id", "window"], messages, view=_merge_days)
-    return LiveTable(store, "delivery_status", ["message_id"], messages)
-
-
-def _merge_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("message_id").agg(
-        F.min("campaign_id").alias("campaign_id"),
-        F.min("renter_id").alias("renter_id"),
-        F.max_by("status", "updated_at").alias("status"),
-        F.min("first_at").alias("first_at"),
-        F.max("updated_at").alias("updated_at"),
-        F.sum("callbacks").alias("callbacks"),
-    )
+    merges = {
+        "campaign_id": F.min("campaign_id"),
+        "renter_id": F.min("renter_id"),
+        "status": current["status"],
+        "first_at": F.min("first_at"),
+        "updated_at": F.max("updated_at"),
+        "callbacks": F.sum("callbacks"),
+    }
+    # Repeats of a callback may differ in their labels, so they are merged too but not counted.
+    time = F.col("occurred_at")
+    parts = distinct.withColumns({"first_at": time, "updated_at": time, "callbacks": F.col("is_new").cast("bigint")})
+
+    def apply(messages: KeyedTable, arrived: DataFrame, micro_batch: int) -> None:
+        with computed_once(combine(arrived, ["message_id"], merges)) as increment:
+            merge_increment(messages, increment, merges, micro_batch)
+
+    return LiveTable(store, "delivery_status", ["message_id"], parts.select("message_id", *merges), apply)
 
 
 def track_unconfirmed_messages(callbacks: DataFrame, store: Store, time_limit: timedelta = HOUR) -> LiveTable:
     """The messages that were accepted but not settled within ``time_limit``.
 
-    The clock is the latest event time seen. A message can fall due without any callback of its own, so those still
-    in time wait in a side table that each micro-batch looks through. A timely callback clears its message however
-    late it arrives.
+    The stream has no state: each micro-batch's earliest times are merged into a stored table of messages, so a timely
+    callback clears its message however late it arrives. The clock is the latest event time seen. A message can fall
+    due without any callback of its own, so those still in time wait in a side table.
     """
-    acceptance = F.min(F.when(has_status("accepted"), F.struct("occurred_at", "campaign_id")))
-    messages = callbacks.groupBy("message_id").agg(
-        acceptance["campaign_id"].alias("campaign_id"),
-        acceptance["occurred_at"].alias("accepted_at"),
-        first_time(*SETTLED).alias("settled_at"),
-        F.max(period_number(F.col("occurred_at"), MICROSECOND)).alias("last_seen"),
+    time, is_acceptance = F.col("occurred_at"), has_status("accepted")
+    parts = callbacks.select(
+        "message_id",
+        F.when(is_acceptance, F.col("campaign_id")).alias("campaign_id"),
+        F.when(is_acceptance, time).alias("accepted_at"),
+        F.when(has_status(*SETTLED), time).alias("settled_at"),
+        period_number(time, MICROSECOND).alias("last_seen"),
     )
-    waiting = store.keyed("messages_in_time", ["message_id"])
+    acceptance = F.min(F.when(F.col("accepted_at").isNotNull(), F.struct("accepted_at", "campaign_id")))
+    merges = {name: acceptance[name] for name in ("campaign_id", "accepted_at")}
+    merges |= {"settled_at": F.min("settled_at"), "last_seen": F.max("last_seen")}
+
+    messages, waiting = (store.keyed(name, ["message_id"]) for name in ("message_times", "messages_in_time"))
     deadline = F.col("accepted_at") + F.lit(time_limit)
     is_unsettled = F.col("settled_at").isNull() | (F.col("settled_at") > deadline)
 
-    def apply(overdue: KeyedTable, changed: DataFrame) -> None:
-        changed = stage(changed, "changed-messages")
-        earlier_clock = F.lit(waiting.progress().get("clock")).cast("bigint")
-        clock = changed.agg(F.greatest(F.max("last_seen"), earlier_clock)).first()[0]
-        is_due = deadline < period_start(F.lit(clock).cast("bigint"), MICROSECOND)
-        watched = changed.drop("last_seen")
-        if waiting.exists():
-            watched = watched.unionByName(waiting.read().join(changed, "message_id", "left_anti"))
-        # In this order a crash between the two writes leaves the newly due in both tables rather than in neither.
-        overdue.upsert(watched.where(is_due), keep=is_unsettled)
-        waiting.replace(watched.where(~is_due & is_unsettled), clock=clock)
-
-    return LiveTable(store, "unconfirmed_messages", ["message_id"], messages, apply)
+    def apply(overdue: KeyedTable, arrived: DataFrame, micro_batch: int) -> None:
+        with computed_once(combine(arrived, ["message_id"], merges)) as increment:
+            changed = merge_increment(messages, increment, merges, micro_batch)
+            earlier_clock = F.lit(waiting.progress().get("clock")).cast("bigint")
+            clock = changed.agg(F.greatest(F.max("last_seen"), earlier_clock)).first()[0]
+            is_due = deadline < period_start(F.lit(clock).cast("bigint"), MICROSECOND)
+            moving = changed.drop("last_seen")
+            if waiting.exists():
+                moving = moving.unionByName(waiting.read().where(is_due).join(changed, "message_id", "left_anti"))
+            # In this order a crash between the two writes leaves the newly due in both tables rather than in neither.
+            overdue.upsert(moving.where(is_due), keep=is_unsettled)
+            waiting.upsert(moving, keep=~is_due & is_unsettled, clock=clock)
+
+    return LiveTable(store, "unconfirmed_messages", ["message_id"], parts, apply)

@@ -1,4 +1,4 @@
-"""How far each sender has come, from a call log that arrives late and repeated."""
+"""How far each sender has come and what it met on the way, from a call log that arrives late and repeated."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from porchlight.functions.responses import RetryPolicy
 from porchlight.functions.times import midnight
 from porchlight.functions.values import is_true, sum_if
-from porchlight.operators.calls import ACCEPTED, DEFAULT_POLICY, DROPPED, outcome
+from porchlight.operators.calls import ACCEPTED, DEFAULT_POLICY, DROPPED, events_of_calls, outcome
 from porchlight.operators.provider_health import THREE_IN_A_ROW, stretch_of_batch
 from porchlight.sources.keyed import KeyedTable
-from porchlight.sources.schemas import LANE_KEY
+from porchlight.sources.schemas import CALL_KEY, LANE_KEY
 from porchlight.sources.store import Store
-from porchlight.streaming.live import LiveTable, with_event_time
+from porchlight.streaming.live import LiveTable, computed_once, merge_increment, sightings, with_event_time
 
 
 def track_send_progress(
@@ -46,18 +46,48 @@ def track_send_progress(
     )
     batches = store.keyed("batch_states", ["batch_id", *LANE_KEY])
 
-    def apply(table: KeyedTable, changed: DataFrame) -> None:
+    def apply(table: KeyedTable, changed: DataFrame, micro_batch: int) -> None:
         stored = batches.upsert(changed, keep=F.col("outcome").isNotNull())
         touched = stored.select(LANE_KEY).distinct()
         # As a literal, the earliest date lets the scan skip the files of all runs that were over by then.
         is_recent = F.col("run_date") >= stored.agg(F.min("run_date")).first()[0]
         # The bare lanes go in too, so that one whose batches have all moved away comes out empty and is deleted.
         current = batches.read(matching=touched).where(is_recent).unionByName(touched, allowMissingColumns=True)
-        table.upsert(lane_progress(current, max_streak), keep=F.col("last_call_at").isNotNull())
+        lanes = lane_progress(current, max_streak)
+        table.upsert(lanes, keep=F.col("last_call_at").isNotNull(), micro_batch=micro_batch)
 
     return LiveTable(store, "send_progress", LANE_KEY, placements, apply)
 
 
+def track_send_events(
+    attempts: DataFrame, store: Store, policy: RetryPolicy = DEFAULT_POLICY, max_lateness: str | None = None
+) -> LiveTable:
+    """Per campaign and kind of log event: its ``events``, their ``recipients`` and the distinct ``batches``.
+
+    A row without a campaign holds the sum over all. Each call counts once, however often it is read. With
+    ``max_lateness``, calls are forgotten and ignored once the log has reached a run date that much later.
+    """
+    events = events_of_calls(attempts, policy).withColumn("day", midnight(F.col("run_date")))
+    # Each event is sighted once more without its attempt, which is new only the first time that the batch has it.
+    stand_in = F.struct(F.lit(None).cast("int").alias("attempt"), F.lit(0).alias("batch_size"))
+    both = F.inline(F.array(F.struct("attempt", "batch_size"), stand_in))
+    labels = ["campaign_id", "event", "level"]
+    timed = with_event_time(events.select(*labels, "day", "batch_id", both), "day", max_lateness)
+    new = sightings(timed, [*CALL_KEY, *labels, "event_time"], F.max("batch_size").alias("batch_size")).where("is_new")
+    counts = {
+        "events": F.count("attempt"),
+        "recipients": F.sum("batch_size"),
+        "batches": F.count_if(F.isnull("attempt")),
+    }
+
+    def apply(table: KeyedTable, sighted: DataFrame, micro_batch: int) -> None:
+        groups = sighted.groupingSets([labels, labels[1:]], *labels)
+        with computed_once(groups.agg(*(count.alias(name) for name, count in counts.items()))) as increment:
+            merge_increment(table, increment, {name: F.sum(name) for name in counts}, micro_batch)
+
+    return LiveTable(store, "send_event_counts", labels, new, apply)
+
+
 def lane_progress(batches: DataFrame, max_streak: int) -> DataFrame:
     """Sum up batches, each with its lane, ``outcome`` and last ``attempted_at``, per lane.
 

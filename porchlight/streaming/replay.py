@@ -21,13 +21,16 @@ def replay(
     table: str,
     track: Callable[[DataFrame, Store], LiveTable],
     columns: Sequence[str] = ("*",),
+    *,
+    in_place: bool,
     increments: int = 3,
 ) -> DataFrame:
     """Stream a source table through a live job, in a scratch store, and return the job's table at the end.
 
-    The table's files arrive oldest first, in about ``increments`` micro-batches. They are read where they lie; only a
-    table with too few files to divide is first copied into more. The job is stopped after its first micro-batch and
-    takes up the others from its checkpoint, so that every replay also proves a restart.
+    The rows arrive in about ``increments`` micro-batches. ``in_place`` streams the table's own files, oldest first,
+    which suits a table of many. Otherwise it is first copied into equal files, and rows arrive roughly in stored
+    order. The job is stopped after its first micro-batch and takes up the others from its checkpoint, so that every
+    replay also proves a restart.
     """
     store, source = Store(spark), table_folder(spark, data_dir, table)
     history = read_table(spark, data_dir, table).select(*columns)
@@ -35,7 +38,7 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(cores, ceil(rows / MIN_ROWS_PER_TASK)), rows // MAX_ROWS_PER_TASK)
 
-    if file_count(history) < increments**2:
+    if not in_place:
         source = store.root / table
         history.write.option("maxRecordsPerFile", ceil(rows / increments / tasks)).parquet(source.path)
         history = spark.read.schema(history.schema).parquet(source.path)

@@ -53,7 +53,8 @@ def test_run_alerts_fire_below_nine_tenths_and_beyond_three_hours(job):
 
 def test_run_metrics_count_a_repeated_try_once_and_skip_zero_divisors(job):
     tries = [task("04-25 05:00:10"), task("04-25 05:00:10"), task("04-25 05:00:30", try_number=2)]
-    metrics = dict(rows_of(job("run_metrics", task_runs=tries, campaign_runs=[report(4, total_sent=0)]), "metric", "value"))
+    published = job("run_metrics", task_runs=tries, campaign_runs=[report(4, total_sent=0)])
+    metrics = dict(rows_of(published, "metric", "value"))
     assert (metrics["task_seconds:report"], metrics["run_seconds"], metrics["completion_of_audience"]) == (40, 30, 0)
     assert "completion_of_tried" not in metrics
 
@@ -86,7 +87,8 @@ def test_the_average_in_a_notice_is_rounded_half_to_even(job):
 
 def test_weeks_end_on_sunday_and_a_gap_has_no_previous_week(job):
     reports = [report(size, run_date=april(day)) for day, size in [(7, 10), (7, 10), (8, 5), (14, 10), (22, 7)]]
-    assert rows_of(job("campaign_trend", campaign_runs=reports), "week_start", "sent", "previous_sent", "sent_change") == [
+    weeks = job("campaign_trend", campaign_runs=reports)
+    assert rows_of(weeks, "week_start", "sent", "previous_sent", "sent_change") == [
         (april(1), 10, None, None),
         (april(8), 15, 10, 0.5),
         (april(22), 7, None, None),
@@ -175,7 +177,8 @@ def test_consent_conflicts_start_at_midnight(job):
 def test_a_score_on_the_threshold_passes_before_and_after_rescoring(job):
     pairs = {"gains": (0.49, 0.5), "loses": (0.5, float("nan")), "stays": (0.5, 0.9), "also gains": (None, 0.5)}
     scores = [score(name, time, value) for name, pair in pairs.items() for time, value in zip(["01:00", "02:00"], pair)]
-    flips = job("rescoring_flips", renter_send_scores=[*scores, score("once", "01:00", 0.9)], campaign_config=[config()])
+    scores.append(score("once", "01:00", 0.9))
+    flips = job("rescoring_flips", renter_send_scores=scores, campaign_config=[config()])
     assert rows_of(flips) == [("v", RUN_DATE, 5, 4, 2, 1)]
 
 

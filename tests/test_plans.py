@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.delivery.dispatch import Dispatch
+from porchlight.delivery.options import rehearsal
 from porchlight.operators import skew
 from porchlight.operators.audience import filter_activity_window, select_audience
 from porchlight.operators.audience_history import search_count_changes
 from porchlight.operators.batching import assign_batches, lanes_needed
+from porchlight.operators.calls import batches_to_resend
 from porchlight.plans.catalog import jobs
 from porchlight.session import session_settings
 from porchlight.sources.activity import ActivityTable
@@ -77,6 +80,26 @@ def test_no_job_joins_without_keys_or_leaves_the_jvm(spark, data_root, plan_of,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
 
 
+@pytest.mark.parametrize("name", ["esp_status_metrics", "retry_policy_audit", "retry_yield"])
+def test_retries_are_paired_in_one_scan_of_the_call_log(spark, data_root, plan_of, name):
+    plan = plan_of(READ_ONLY_JOBS[name](spark, str(data_root / "sf0.001")))
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange hashpartitioning(batch_id")) == (1, 0, 1)
+
+
+def test_a_merge_into_a_dated_table_opens_only_the_dates_that_it_touches(spark, store):
+    entries = ({"campaign_id": "spring", "run_date": date(2024, 4, day), "renter_id": "r"} for day in (24, 25))
+    rows = table(spark, "sent_ledger", entries)
+    store.ledger.append(rows)
+    assert [f"run_date={RUN_DATE}" in path for path in store.ledger.absent(rows, [RUN_DATE]).inputFiles()] == [True]
+
+
+def test_a_wave_reads_only_its_own_partition(spark, store, plan_of):
+    run = {"campaign_id": "spring", "run_date": RUN_DATE, "lane": 0, "attempt": 4, "renter_ids": ["r"]}
+    batches = batches_to_resend(table(spark, "send_attempts", (run | {"batch_id": number} for number in (1, 2))))
+    staged = Dispatch(store, batches.withColumn("wave", F.col("batch_id")), [RUN_DATE], rehearsal()).batches
+    assert re.search(r"PartitionFilters: \[.*\(wave#\d+L = 2\)\]", plan_of(staged.where("wave = 2")))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, plan_of):
     rows = spark.range(300_000, numPartitions=12).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id"))).fillna(0)
     smallest = rows.groupBy("key").agg(F.min("id").alias("smallest"))

@@ -1,11 +1,12 @@
 """The sending jobs whose results are not fixed row by row keep their guarantees."""
 
+import hashlib
 from collections import Counter
 
-from porchlight.plans.rehearsals import drills, dry_runs
+from porchlight.plans.rehearsals import drills, dry_runs, safeguards
 from porchlight.plans.sending.preparation import assign_batches
 from porchlight.plans.sql import statement
-from tests.support import assert_matches_sql, rows_of, run_sql, stored_rows
+from tests.support import RUN_DATE, assert_matches_sql, rows_of, run_sql, stored_rows
 
 
 def sent_before(data_dir: str) -> dict[str, bool]:
@@ -73,3 +74,47 @@ def test_a_send_under_a_shared_breaker_outlasts_the_outage(spark, data_root):
     outcomes = drills.drill_shared_breaker(spark, data_dir)
     expected = {renter_id: "skipped" if before else "sent" for renter_id, before in sent_before(data_dir).items()}
     assert rows_of(outcomes, "renter_id", "outcome") == sorted(expected.items())
+
+
+def pending_renters(data_dir: str, campaign_id: str) -> set[str]:
+    ledger = stored_rows(data_dir, "sent_ledger")
+    sent = {row["renter_id"] for row in ledger if (row["campaign_id"], row["run_date"]) == (campaign_id, RUN_DATE)}
+    return sent_before(data_dir).keys() - sent
+
+
+def test_the_monitor_counts_each_sends_calls_once(spark, data_dir):
+    per_batch = {
+        "reactivation_sms": {"batch_attempt": 3, "rate_limited": 1, "transient_error": 1, "batch_exception": 1},
+        "price_drop_sms": {"batch_attempt": 5, "transient_error": 5, "batch_retries_exhausted": 1, "batch_dropped": 1},
+        "saved_search_sms": {"batch_attempt": 1, "batch_permanent_failure": 1, "batch_dropped": 1},
+    }
+    expected = Counter()
+    for campaign_id, events in per_batch.items():
+        pending = len(pending_renters(data_dir, campaign_id))
+        expected += Counter({(name, event): n * pending for event, n in events.items() for name in (campaign_id, None)})
+    rows = safeguards.rehearse_monitored_sends(spark, data_dir).collect()
+    assert {(row.campaign_id, row.event): row.recipients for row in rows} == expected and len(rows) == len(expected)
+    assert all(row.events == row.batches * per_batch[row.campaign_id][row.event] for row in rows if row.campaign_id)
+    assert sum(row.batches if row.campaign_id else -row.batches for row in rows) == 0
+
+
+def test_the_deadline_keeps_progress_and_lets_no_late_call_through(spark, data_dir):
+    rows = safeguards.drill_deadline(spark, data_dir).collect()
+    assert len(rows) == 3
+    for row in rows:
+        pending = len(pending_renters(data_dir, row.campaign_id))
+        assert row.total_sent + row.total_missed == row.audience_count - row.total_skipped == pending
+        assert (row.ledger_added, row.late_calls) == (row.total_sent, 0)
+        cut_off = {"price_drop_sms": pending > 0 and "missed", "reactivation_sms": pending > 100 and "partial"}
+        assert row.status == (cut_off.get(row.campaign_id) or "success")
+
+
+def test_lost_replies_double_only_the_messages_without_a_key(spark, data_dir):
+    found = safeguards.drill_lost_replies(spark, data_dir)
+    expected = [("price_drop_sms", each, None, 2, 1) for each in pending_renters(data_dir, "price_drop_sms")]
+    for each in pending_renters(data_dir, "reactivation_sms"):
+        key = hashlib.sha256(f"reactivation_sms\x1f{each}\x1f{RUN_DATE}".encode()).hexdigest()
+        expected.append(("reactivation_sms", each, key, 1, 1))
+    assert rows_of(found, "campaign_id", "renter_id", "idempotency_key", "messages", "matched") == sorted(expected)
+    ids = rows_of(found, "messages", "response_id", "unmatched_response_id")
+    assert all(own and own != other and bool(other) == (messages == 2) for messages, own, other in ids)

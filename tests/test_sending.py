@@ -11,7 +11,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import call_log, read_outcomes, recipient_outcomes, recover
+from porchlight.delivery.call_log import call_log
+from porchlight.delivery.dispatch import read_outcomes, recipient_outcomes, recover
 from porchlight.delivery.journal import RECEIPTS_PER_FILE, Journal
 from porchlight.delivery.options import Delivery, Probing
 from porchlight.delivery.provider import Response
@@ -135,7 +136,7 @@ def test_an_accepted_batch_without_a_receipt_counts_as_failed_and_at_risk(store,
     assert totals == (200, 100, 0)
     assert len(ledger_ids(store)) == 200
     assert rows_of(calls.duplicate_risk_batches(call_log(outcomes)), "unrecorded", "messages_at_risk") == [(True, 100)]
-    errors = calls.send_events(call_log(outcomes)).where("level = 'error'")
+    errors = calls.events_of_calls(call_log(outcomes)).where("level = 'error'")
     assert rows_of(errors, "event", "error") == [("persist_failed", "OSError: no space left")]
 
 
@@ -299,11 +300,11 @@ def test_a_shared_breaker_gives_up_when_the_probes_run_out(store, witness):
 
 
 def test_probes_move_on_from_a_batch_that_always_fails(store, witness):
-    save_audience(store, 6)
+    save_audience(store, 4)
     options = {"batch_size": 1, "breaker": BreakerRule(1, 1), "probing": Probing(max_probes=2, wait=lambda _: None)}
     delivery = witness.delivery(lambda _, batch: [503 if first_number(batch) == 0 else 200], **options)
     send(store, delivery)
-    assert ledger_ids(store) == [renter(1)]
+    assert ledger_ids(store) == [renter(number) for number in range(1, 4)]
 
 
 def test_all_senders_together_keep_to_the_rate_limit(store, witness):

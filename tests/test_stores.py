@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.audience import activity_counts, filter_activity_window
 from porchlight.sources.activity import ActivityTable
-from porchlight.sources.folders import scratch_folder
+from porchlight.sources.folders import Folder, scratch_folder
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.profiles import CurrentProfiles
 from porchlight.sources.search_counts import SearchCounts
@@ -100,7 +100,7 @@ class TestLedger:
         store.ledger.record(entries(spark, "r1"))
         # Deliberately not Parquet.
         (Path(store.ledger.folder.path) / damaged).write_text("damaged")
-        with pytest.raises(Exception, match="(?i)parquet|not a ledger"):
+        with pytest.raises(Exception, match="(?i)parquet|other than run date folders"):
             store.ledger.already_sent(["spring"], RUN_DATE).count()
 
 
@@ -142,6 +142,18 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, store):
         assert (dict(rows_of(keyed.read())), keyed.progress()) == (expected, {"step": step})
 
 
+def test_an_upsert_lists_no_versions_unless_the_hint_is_lost(spark, store, monkeypatch):
+    keyed, rows = store.keyed("table", ["id"]), spark.range(3)
+    keyed.upsert(rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda folder: pytest.fail(f"{folder} was listed"))
+        keyed.upsert(rows, keep=F.col("id") > 0)
+        assert values_of(keyed.read(), "id") == [1, 2]
+    for hint in ("", "[1]", "[9]"):
+        (store.root / "table").put_text("_NEWEST", hint)
+        assert values_of(keyed.read(), "id") == [1, 2]
+
+
 def test_small_changes_are_merged_without_rewriting_a_large_keyed_table(spark, store):
     keyed = KeyedTable(store.root / "keyed", ["id"], max_changes=2)
     keyed.replace(spark.range(50_000))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import TABLES
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
-from porchlight.streaming.live import STATE_SETTINGS, LiveTable, thin_out_copies
+from porchlight.streaming.live import STATE_SETTINGS, LiveTable
 from porchlight.streaming.messages import track_delivery_status, track_unconfirmed_messages
-from porchlight.streaming.progress import track_send_progress
+from porchlight.streaming.progress import track_send_events, track_send_progress
 from porchlight.streaming.replay import replay
 from porchlight.streaming.targeting import track_audience, track_passing_scores
 from tests.support import PROFILE, RUN_DATE, SEARCH, arrow_table, at, rows_of, table, values_of
@@ -45,16 +45,10 @@ def call(batch_id, attempt, status_code, time="05:00", lane=0):
     return run | {"lane": lane, "batch_id": batch_id, "attempt": attempt, "status_code": status_code}
 
 
-def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
-    rows = spark.range(90_000, numPartitions=3).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
-    copies, others = thin_out_copies(rows).agg(F.count_if(F.col("id").isNull()), F.count("id")).first()
-    assert 1 <= copies <= 9 and others == 60_000
-
-
 @pytest.mark.parametrize(
     ("files", "column", "is_copied"), [(1, "run_date", True), (12, "run_date", False), (12, "lane", False)]
 )
-def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark, tmp_path, files, column, is_copied):
+def test_a_replay_comes_in_increments_and_copies_only_if_asked_to(spark, tmp_path, files, column, is_copied):
     folder = tmp_path / "send_attempts.parquet" / f"run_date={RUN_DATE}"
     folder.mkdir(parents=True)
     for number in range(files):
@@ -62,14 +56,15 @@ def test_a_replay_comes_in_increments_and_copies_only_a_table_of_few_files(spark
         pq.write_table(calls.drop_columns("run_date"), folder / f"{number}.parquet")
     counts, copies = [], []
 
-    def apply(stored, changed):
+    def apply(stored, changed, micro_batch):
         counts.extend(values_of(stored.upsert(changed), "count"))
 
     def track(attempts, store):
         copies.append((store.root / "send_attempts").exists())
         return LiveTable(store, "calls", [column], attempts.groupBy(column).count(), apply)
 
-    assert rows_of(replay(spark, str(tmp_path), "send_attempts", track, [column])) == [(call(0, 0, 200)[column], 24)]
+    replayed = replay(spark, str(tmp_path), "send_attempts", track, [column], in_place=not is_copied)
+    assert rows_of(replayed) == [(call(0, 0, 200)[column], 24)]
     assert (counts, copies) == ([8, 16, 24], [is_copied])
 
 
@@ -88,6 +83,16 @@ def test_a_crash_after_the_write_neither_loses_nor_repeats_searches(spark, feed,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_an_increment_that_was_merged_before_a_crash_is_not_merged_again(feed, monkeypatch):
+    arrive = partial(feed, "send_attempts", track_send_events)
+    arrive(call(1, 0, 429))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "_merge_if_due", lambda self, versions: 1 / 0)
+        arrive(call(1, 0, 429), call(1, 1, 429))
+    counts = arrive(call(1, 1, 429), call(2, 0, 429)).where("event = 'rate_limited'")
+    assert rows_of(counts, "campaign_id", "events", "batches") == [(None, 3, 2), ("c", 3, 2)]
+
+
 def test_a_newer_low_score_removes_a_renter_and_an_older_high_one_does_not_restore_them(spark, feed):
     config = table(spark, "campaign_config", [{"campaign_id": "c", "model_version": "v", "score_threshold": 0.5}])
 

@@ -137,13 +137,14 @@ def test_only_the_last_value_of_a_key_and_only_real_strings_count(spark):
         '{"a":["x"],}',
         '{"a":["x\\',
     ]
-    files = table(spark, "worker_files", ({"path": f"{n}_{RUN_DATE}.json", "content": c} for n, c in enumerate(contents)))
+    rows = ({"path": f"{number}_{RUN_DATE}.json", "content": content} for number, content in enumerate(contents))
+    files = table(spark, "worker_files", rows)
     states = [state for _, state in rows_of(check_sent_logs(files), "path", "state")]
     assert states == ["corrupt" if lists_in(content) is None else "ok" for content in contents]
 
 
 def test_a_sound_log_of_140_megabytes_is_read_whole(spark):
-    ids = F.transform(F.sequence(F.lit(1), F.col("id") + 14_000), lambda number: F.lpad(number.cast("string"), 10_000, "r"))
+    ids = F.transform(F.sequence(F.lit(1), F.col("id") + 14_000), lambda n: F.lpad(n.cast("string"), 10_000, "r"))
     content = F.to_json(F.create_map(F.lit("spring"), ids)).alias("content")
     files = spark.range(1).select(F.lit(f"spring_{RUN_DATE}.json").alias("path"), F.lit("h").alias("host"), content)
     assert listed_entries(parse_sent_logs(files)).count() == 14_000
