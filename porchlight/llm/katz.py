@@ -196,7 +196,9 @@ def _store_contexts(ngrams: DataFrame, discounts: list[list[float]], folder: Fol
         own = ngrams.where(F.col("order") == order)
         rows = own.withColumn("lower", F.lit(0.0)) if lower is None else own.join(lower, "suffix")
         sums = rows.groupBy("context").agg(
-            F.sum("count").alias("seen"), F.sum((1 - factor) * F.col("count")).alias("freed"), F.sum("lower").alias("lower")
+            F.sum("count").alias("seen"),
+            F.sum((1 - factor) * F.col("count")).alias("freed"),
+            F.sum("lower").alias("lower"),
         )
         # A context with only reliable counts frees nothing. One more observation keeps other tokens possible after it.
         reserve = (F.col("freed") == 0).cast("long")
@@ -217,7 +219,8 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         coded = pa.array(tokens).dictionary_encode()
         parts = {"lengths": lengths, "words": coded.dictionary, "tokens": coded.indices}
         packed = {name: [pack(np.asarray(values).astype(np.uint64))] for name, values in parts.items()}
-        yield pa.record_batch({"keys": pa.ListArray.from_arrays([0, len(block)], block["key"].combine_chunks())} | packed)
+        keys = pa.ListArray.from_arrays([0, len(block)], block["key"].combine_chunks())
+        yield pa.record_batch({"keys": keys} | packed)
 
 
 def _decode_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, list]:

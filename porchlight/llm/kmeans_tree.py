@@ -46,7 +46,7 @@ class Tree(NamedTuple):
 
 
 def fit_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int) -> Tree:
-    """Split the distinct vectors of a sample by k-means until every part has at most ``leaf_size`` or cannot be split."""
+    """Split a sample's distinct vectors by k-means until every part has at most ``leaf_size`` or cannot be split."""
     random = np.random.default_rng(seed)
     centres, bounds, pending = [np.zeros(sample.shape[1])], [1], deque([np.unique(sample, axis=0)])
     while pending:

@@ -113,7 +113,7 @@ def _leaf_budgets(totals: DataFrame, recipe: Recipe, depth: int) -> DataFrame:
         nodes = nodes.withColumns({"weight": recipe.weight(path, level), "parent": F.slice(path, 1, level - 1)})
         budgets = _share_out(nodes, budgets.withColumnRenamed("path", "parent"))
     budgeted = leaves.join(budgets, "path").withColumn("budget", F.round("budget").cast("long"))
-    return budgeted.withColumns({"whole_epochs": F.expr("budget DIV tokens"), "rest": F.col("budget") % F.col("tokens")})
+    return budgeted.withColumns({"whole_epochs": F.expr("budget DIV tokens"), "rest": F.expr("budget % tokens")})
 
 
 def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.llm import katz, language, mixing, neighbours, packing, personal_data, secret_scan, simhash, tokens, warc
+from porchlight.llm import katz, language, mixing, neighbours, packing, personal_data, secret_scan, simhash, tokens
+from porchlight.llm.warc import WebArchive
 from porchlight.operators.skew import spread
 from porchlight.sources.folders import scratch_folder
 from porchlight.sources.tables import table_folder
@@ -28,8 +29,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def source_domain() -> Column:
     """The domain of a document's source."""
-    by_source = [F.lit(label) for domain, sources in DOMAINS.items() for source in sources for label in (source, domain)]
-    return F.coalesce(F.try_element_at(F.create_map(*by_source), F.col("source").cast("string")), F.lit("web"))
+    named = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAINS.items())
+    return F.coalesce(*named, F.lit("web"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many words as the corpus has, in the target proportions: a row per document and epoch that takes it."""
-    length = tokens.word_count(F.col("text")).alias("n_tokens")
-    docs = read_corpus_table(spark, data_dir).select("doc_id", source_domain().alias("domain"), "lang", "source", length)
+    domain, length = source_domain().alias("domain"), tokens.word_count(F.col("text")).alias("n_tokens")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", domain, "lang", "source", length)
     return mixing.mix_sources(docs, mixing.Recipe(WEIGHTS, max_epochs=2), tokens=F.col("n_tokens")).rows
 
 
@@ -77,12 +78,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents_for_all_cores(spark, data_dir)
     found = secret_scan.find_secrets(docs, repository="doc_id", owner="source", keep=["doc_id"])
     kinds = [detector.kind for detector in secret_scan.CORE_DETECTORS]
-    return found.select("doc_id", *_span_summary("secrets", kinds), F.array_join("secrets.verdict", ",").alias("verdicts"))
+    verdicts = F.array_join("secrets.verdict", ",").alias("verdicts")
+    return found.select("doc_id", *_span_summary("secrets", kinds), verdicts)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write all pages to a web archive and describe the records as they are read back through its index."""
-    archive = warc.WebArchive(spark, archive_dir or scratch_folder(spark, "web-archive").path)
+    archive = WebArchive(spark, archive_dir or scratch_folder(spark, "web-archive").path)
     archive.write(read_corpus_table(spark, data_dir, "pages"))
     records = archive.read_records(archive.index())
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

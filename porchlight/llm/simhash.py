@@ -74,7 +74,8 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("content"))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("doc"))
-    groups = near_duplicate_groups(rows.withColumn("text", F.col("doc")[text]), "identity", "text", shingle_words, radius)
+    texts = docs.select(identity.alias("identity"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(texts, "identity", "text", shingle_words, radius)
     keepers = groups.where(F.col("identity") == F.col("component_id")).select("identity").distinct()
     other_columns = F.col("doc").dropFields(text).cast("string")
     return first_per_key(rows, ["identity"], [other_columns]).join(keepers, "identity", "left_semi").select("doc.*")

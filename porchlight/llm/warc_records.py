@@ -55,7 +55,8 @@ def decode_record(member: bytes) -> dict:
     block = rest[: int(fields["Content-Length"])]
     http_head, _, payload = block.partition(_BLANK_LINE)
     is_response = fields["WARC-Type"] == RESPONSE
-    if _digest(block) != fields["WARC-Block-Digest"] or is_response and _digest(payload) != fields["WARC-Payload-Digest"]:
+    is_intact = _digest(block) == fields["WARC-Block-Digest"]
+    if not is_intact or (is_response and _digest(payload) != fields["WARC-Payload-Digest"]):
         raise DamagedRecord(f"{fields['WARC-Record-ID']} does not match its digest")
     return {
         "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,

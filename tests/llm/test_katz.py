@@ -77,7 +77,8 @@ def test_trigram_scores_follow_the_definition_and_every_context_sums_to_one(spar
 def test_empty_training_null_and_repeated_keys_and_no_rows(spark):
     model = train_katz(numbered(spark, []))
     docs = control_rows(spark, [(None, "a b"), (1, None), (1, None)], "doc_id long, text string")
-    assert Counter(map(tuple, score_texts(docs, model).collect())) == {(None, 3, 0, 0.0, 0.0): 1, (1, 1, 0, 0.0, 0.0): 2}
+    scores = Counter(map(tuple, score_texts(docs, model).collect()))
+    assert scores == {(None, 3, 0, 0.0, 0.0): 1, (1, 1, 0, 0.0, 0.0): 2}
     assert score_texts(numbered(spark, []), model).collect() == []
 
 

@@ -26,7 +26,7 @@ def test_only_labelled_texts_with_letters_teach(model):
 
 
 def test_odd_texts(spark, model):
-    texts = [None, "", "12 ?!", "́", "THE HOUSE", "die Straße", "die Straße", "日本語のテキスト"]
+    texts = [None, "", "12 ?!", "\u0301", "THE HOUSE", "die Straße", "die Straße", "日本語のテキスト"]
     found = in_id_order(identify_languages(numbered(spark, texts).coalesce(1), model), "language")
     assert found[:4] == [("und", 0.0)] * 4
     assert [each.label for each in found[4:7]] == ["en", "de", "de"]

@@ -13,7 +13,7 @@ LINES = [f"Line {number} starts. It ends with é😀{number}.\n" for number in r
 
 
 def compare(spark, pairs):
-    rows = control_rows(spark, [(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    rows = control_rows(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string")
     trees = rows.withColumns({side: merkle_tree(F.col(side)) for side in "ab"})
     return in_id_order(compare_trees(trees, "a", "b"), "edits")
 

@@ -21,7 +21,8 @@ RECIPE = Recipe({("web",): 2, ("spam",): 0, (ANY, "en"): 3}, total_tokens=4200,
 
 
 def mix(spark, rows, recipe, **options):
-    return mix_sources(with_clashing_columns(control_rows(spark, rows, SCHEMA)), recipe, tokens=F.col("size"), **options)
+    docs = with_clashing_columns(control_rows(spark, rows, SCHEMA))
+    return mix_sources(docs, recipe, tokens=F.col("size"), **options)
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
@@ -31,7 +32,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     expected = dict(zip(SUPPLY, [1600, 200, 600, 400, 200, 1200]))
     assert {tuple(leaf.path): leaf.budget for leaf in mixture.leaves.collect()} == expected
     rows = mixture.rows.collect()
-    assert Counter((row.domain, row.lang, row.source) for row in rows) == {path: n // 10 for path, n in expected.items()}
+    assert Counter(row[1:4] for row in rows) == {path: n // 10 for path, n in expected.items()}
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
     assert Counter(row.epoch for row in rows if row.domain == "news") == {0: 100, 1: 20}
     assert {row["path"] for row in rows} == {"mine"}
@@ -51,7 +52,7 @@ def test_a_leaf_takes_the_nearest_prefix_of_its_seeded_order(spark):
 
 
 def test_odd_rows_and_a_budget_beyond_the_supply(spark):
-    rows = [(None, None, None, None, 5), (1, "a", "b", "c", 10**12), (1, "a", "b", "c", 10**12), (2, "a", "b", "c", None)]
+    rows = [(None, None, None, None, 5), *[(1, "a", "b", "c", 10**12)] * 2, (2, "a", "b", "c", None)]
     drawn = mix(spark, [*rows, (3, "a", "b", "empty", 0)], Recipe(corpus_share=9, max_epochs=2)).rows.collect()
     assert Counter(row.doc_id for row in drawn) == {None: 2, 1: 4, 2: 2}
 

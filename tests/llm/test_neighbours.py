@@ -20,7 +20,7 @@ def units(vectors):
 
 def recall_by_brute_force(rows, vectors, every):
     cosines = units(vectors)[::every] @ units(vectors).T
-    assert [row.score for row in rows] == pytest.approx([cosines[r.query_id // every, r.vec_id] for r in rows], abs=1e-12)
+    assert all(abs(row.score - cosines[row.query_id // every, row.vec_id]) < 1e-12 for row in rows)
     cosines[np.arange(len(cosines)), np.arange(0, len(vectors), every)] = -2
     truth = {(query * every, each) for query, best in enumerate(np.argsort(-cosines)[:, :5]) for each in best}
     assert len(rows) == len(truth)

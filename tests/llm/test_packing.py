@@ -26,7 +26,7 @@ def plain_ids(texts, name=DEFAULT_VOCABULARY):
 
 def examples(spark, shapes):
     """Examples given as key, length and number of loss-bearing tokens at the end."""
-    rows = [(key, np.arange(size, dtype=TOKEN).tobytes(), bytes(size - loss) + b"\1" * loss) for key, size, loss in shapes]
+    rows = [(key, np.arange(n, dtype=TOKEN).tobytes(), bytes(n - loss) + b"\1" * loss) for key, n, loss in shapes]
     return with_clashing_columns(control_rows(spark, rows, "doc_id long, token_ids binary, mask binary")).coalesce(1)
 
 
@@ -41,7 +41,7 @@ def grouped(pieces, key, order):
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_on_the_whole_text(spark, name):
-    parts = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "'s", "'", "é", "😀", "12", ".", "<|endoftext|>"]
+    parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "'s", "'", "é", "😀", "12", ".", "<|endoftext|>"]
     draw = random.Random(5)
     texts = [None, "", " ", "word " * 30_000, *("".join(draw.choices(parts, k=12)) for _ in range(3000)), None]
     found = in_id_order(tokenize(numbered(spark, texts), vocabulary=vocabulary(name)), "token_ids")

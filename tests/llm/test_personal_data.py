@@ -30,7 +30,7 @@ PLAIN_RULES = [
 
 
 def plain_spans(text):
-    matches = ((kind, match, valid) for kind, pattern, valid in PLAIN_RULES for match in re.finditer(pattern, text or ""))
+    matches = ((kind, match, valid) for kind, rule, valid in PLAIN_RULES for match in re.finditer(rule, text or ""))
     return [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
 
 
@@ -80,9 +80,9 @@ def test_repeated_rows_and_other_columns_stay_and_an_empty_table_is_fine(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_all_other_characters(spark):
-    texts = ["﻿😀 a@b.c﻿ and +1 1.2.3.4567890 or x@10.0.0.1!", "clean", "", None]
+    texts = ["\ufeff😀 a@b.c\ufeff and +1 1.2.3.4567890 or x@10.0.0.1!", "clean", "", None]
     docs = find_personal_data(numbered(spark, texts)).withColumn("text", redact(F.col("text"), F.col("personal_data")))
-    assert in_id_order(docs, "text") == ["﻿😀 [EMAIL]﻿ and [PHONE] or [EMAIL]!", "clean", "", None]
+    assert in_id_order(docs, "text") == ["\ufeff😀 [EMAIL]\ufeff and [PHONE] or [EMAIL]!", "clean", "", None]
 
 
 def test_job_digests_the_spans_of_the_sample_without_python(spark, sample_dir, sample_docs):
