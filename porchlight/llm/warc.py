@@ -125,8 +125,9 @@ def _mark_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.length(payload).cast("long").alias("payload_bytes"),
         payload.alias("payload"),
     )
-    worth_sharing = rows.where((F.col("payload_bytes") >= min_revisit_bytes) & F.col("page_id").isNotNull())
-    originals = worth_sharing.groupBy("payload_digest").agg(F.min(F.struct("page_id", "url")).alias("original"))
+    original = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
+    payloads = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
+    originals = payloads.agg(original, F.count("*").alias("copies")).where(F.col("copies") > 1).drop("copies")
     is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     marks = {
         "record_type": F.when(is_revisit, REVISIT).otherwise(RESPONSE),
@@ -148,7 +149,7 @@ def _write_records(pages: Iterator[dict], folder: TaskFolder, captured_at: str,
         with folder.create(name) as file:
             for page in chain([first], pages):
                 length = file.write(encode_record(page, captured_at))
-                yield {column: page[column] for column, _ in _DESCRIPTION} | dict(file=name, offset=offset, length=length)
+                yield page | {"payload": None, "file": name, "offset": offset, "length": length}
                 offset += length
                 if offset >= file_bytes:
                     break
