@@ -16,7 +16,8 @@ candidates AS (
 members AS (
     SELECT campaign_id, renter_id, tier, if(tier = 'unfiltered', NULL, score) AS probability,
            if(run_date IS NULL, 'sent', 'skipped') AS outcome
-    FROM candidates LEFT JOIN (FROM {{ledger_entries}} WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)
+    FROM candidates
+    LEFT JOIN (FROM {{ledger_entries}} WHERE run_date = DATE '2024-04-25') USING (campaign_id, renter_id)
     WHERE tier = 'unfiltered' OR score >= if(tier = 'full', score_threshold, greatest(score_threshold, 0.6))
 )
 SELECT members.*, count(*) FILTER (outcome = 'sent') OVER campaign AS reported_sent

@@ -9,7 +9,8 @@ accepted AS (
 members AS (SELECT *, renter_id NOT IN (FROM opted_out) AS in_snapshot FROM {{audience_with_history}}),
 gate AS (SELECT max_audience FROM {{historical_average}} WHERE campaign_id = 'reactivation_sms'),
 decided AS (
-    SELECT *, CASE WHEN NOT in_snapshot THEN 'suppressed' WHEN count_if(in_snapshot) OVER () > (FROM gate) THEN 'blocked'
+    SELECT *, CASE WHEN NOT in_snapshot THEN 'suppressed'
+                   WHEN count_if(in_snapshot) OVER () > (FROM gate) THEN 'blocked'
                    WHEN sent_before THEN 'skipped' WHEN renter_id IN (FROM accepted) THEN 'recovered'
                    ELSE 'sent' END AS outcome
     FROM members

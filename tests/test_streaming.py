@@ -7,7 +7,6 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import TABLES
