@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import let
-from porchlight.llm.spans import find_matches, redact
+from porchlight.llm.spans import find_matches, redact, search_where_hinted
 from porchlight.operators.skew import join_lookup
 from porchlight.sources.folders import stage
 
@@ -24,6 +24,7 @@ class Detector:
     """One shape of credential. The span is the whole match, and the value is its ``group``.
 
     A ``speculative`` shape fits much that is harmless, so it is reported only where it is judged to be live.
+    ``hint`` is a cheap pattern that every match contains, by which most texts are ruled out early.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Detector:
     group: int = 0
     min_length: int = 1
     speculative: bool = False
+    hint: str = ""
 
 
 @dataclass(frozen=True)
@@ -42,16 +44,22 @@ class OwnershipRules:
 
 
 CORE_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+        hint="[:=]",
+    ),
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", r"[0-9a-f]{24,}"),
 )
 EXTRA_DETECTORS = (
-    Detector("vendor", r"\b(?:gh[opsru]_|glpat-|[rs]k_live_|xox[abprs]-)[A-Za-z0-9_-]{20,}"),
+    Detector("vendor", r"\b(?:gh[opsru]_|glpat-|[rs]k_live_|xox[abprs]-)[A-Za-z0-9_-]{20,}", hint="[_-]"),
     Detector("jwt", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
     Detector("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]{0,31}-----", 1, 32),
     Detector("url", r"://[^\s:/@]++:([!-.0-?A-~]++)@", 1, 6),
-    Detector("opaque", r"\b(?=\w{32})(?=\w*?[0-9])(?=\w*?[a-z])(?=\w*?[A-Z])\w++", speculative=True),
+    Detector("opaque", r"\b(?=\w{32})(?=\w*?[0-9])(?=\w*?[a-z])(?=\w*?[A-Z])\w++", speculative=True, hint="[0-9]"),
 )
 DETECTORS = CORE_DETECTORS + EXTRA_DETECTORS
 
@@ -75,13 +83,13 @@ def find_secrets(
     owner, and so do an owner's null repositories. Repeated rows are all returned but raise no count. Only rows with a
     candidate are shuffled, and a value that is everywhere is counted per task first.
     """
-    candidates = F.concat(*(_candidates(F.col(text), detector, rank) for rank, detector in enumerate(detectors)))
+    searches = [(detector.hint, _candidates(F.col(text), detector, rank)) for rank, detector in enumerate(detectors)]
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.struct(*keep).alias("row"),
         F.col(repository).alias("repository"),
         F.col(owner).alias("owner"),
-        candidates.alias("candidates"),
+        search_where_hinted(F.col(text), searches).alias("candidates"),
     )
     scanned = stage(scanned, "secret-candidates")
     is_suspect = F.size("candidates") > 0

@@ -1,5 +1,7 @@
 """Spans of text as built-in Spark expressions. A span counts code points from 0, and its ``end`` is exclusive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def find_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def search_where_hinted(text: Column, searches: Sequence[tuple[str, Column]]) -> Column:
+    """Concatenate the arrays that searches find. Each has a cheap pattern as its hint and runs only if that occurs."""
+    hints = list(dict.fromkeys(hint for hint, _ in searches))
+
+    def results(occurs: Column) -> Column:
+        return F.concat(*(F.when(occurs[hints.index(hint)], found).otherwise(F.array()) for hint, found in searches))
+
+    return let(F.array(*(text.rlike(hint) if hint else F.lit(True) for hint in hints)), results)
+
+
 def redact(text: Column, spans: Column) -> Column:
     """Replace each span by its ``kind``, as in ``[EMAIL]``. Overlapping spans go together, named after the first."""
 
