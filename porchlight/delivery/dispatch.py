@@ -20,12 +20,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from porchlight.delivery.call_log import call_log
 from porchlight.delivery.options import Delivery
 from porchlight.delivery.sender import HALT_MARKER, NOT_ATTEMPTED, Assignment, send_partition
+from porchlight.functions.values import sum_if
 from porchlight.operators.calls import events_of_calls
+from porchlight.operators.reports import as_reports
 from porchlight.session import concurrently
 from porchlight.sources.appendable import run_dates_of
 from porchlight.sources.folders import Folder
 from porchlight.sources.lease import Superseded
-from porchlight.sources.schemas import LANE_KEY
+from porchlight.sources.schemas import LANE_KEY, RUN_KEY
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows
 from porchlight.sources.task_files import map_in_tasks
@@ -133,7 +135,7 @@ class Dispatch:
 
 
 def recover(store: Store) -> None:
-    """Halt interrupted dispatches and bring what they had sent into the ledger and the logs. Sends nothing."""
+    """Halt interrupted dispatches, and bring what they had sent into the ledger, the logs and a 'failed' report."""
     interrupted = list(takewhile(lambda version: version.note is None, store.dispatches.newest_first()))
     for version in reversed(interrupted):
         # Its job may only have stalled, and tasks can outlive their job. The marker stops them before their next call.
@@ -151,6 +153,7 @@ def recover(store: Store) -> None:
             concurrently(
                 store.spark,
                 partial(store.ledger.record, _ledger_entries(outcomes), run_dates),
+                partial(store.reports.append, stopped_run_reports(outcomes)),
                 partial(store.calls.append, call_log(outcomes)),
                 partial(store.send_events.record, events_of_calls(call_log(outcomes)), run_dates),
             )
@@ -180,6 +183,22 @@ def recipient_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*LANE_KEY, "batch_id", renter_id, "outcome", "response_id", F.size("calls").alias("calls"))
 
 
+def stopped_run_reports(outcomes: DataFrame, sign_of_stop: Column | None = None) -> DataFrame:
+    """A 'failed' report for each run in the outcomes, or for each with a batch that shows a ``sign_of_stop``."""
+    runs = outcomes.groupBy(RUN_KEY).agg(
+        F.sum(F.size("recipients")).alias("audience_count"),
+        recipients_where(was_sent()).alias("total_sent"),
+        recipients_where(~was_sent()).alias("total_failed"),
+        (F.lit(True) if sign_of_stop is None else F.bool_or(sign_of_stop)).alias("stopped"),
+    )
+    return as_reports(runs.where("stopped").withColumn("status", F.lit("failed")))
+
+
+def recipients_where(condition: Column) -> Column:
+    """Aggregate: the recipients of the batches that meet a condition."""
+    return sum_if(condition, F.size("recipients"))
+
+
 def was_sent() -> Column:
     """Whether a batch was accepted and recorded."""
     return F.col("outcome") == "sent"

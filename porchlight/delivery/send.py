@@ -11,21 +11,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.delivery.dispatch import Dispatch, recover, was_sent
+from porchlight.delivery.dispatch import Dispatch, recipients_where, recover, stopped_run_reports, was_sent
 from porchlight.delivery.options import Delivery
 from porchlight.delivery.probing import send_with_probes
 from porchlight.delivery.waves import dispatch_in_waves
 from porchlight.functions.messages import notice
 from porchlight.functions.responses import is_accepted
-from porchlight.functions.values import sum_if
 from porchlight.operators import batching
 from porchlight.operators.audience import REACTIVATION, AudienceRules, exclude_suppressed
 from porchlight.operators.backlog import backlog_decisions
 from porchlight.operators.calls import dropped_recipients
-from porchlight.operators.reports import as_notices, as_reports
+from porchlight.operators.reports import as_notices
 from porchlight.sources.appendable import run_dates_of
 from porchlight.sources.folders import stage
-from porchlight.sources.schemas import LEDGER_KEY, RUN_KEY, SEND_TOTALS
+from porchlight.sources.schemas import LEDGER_KEY, SEND_TOTALS
 from porchlight.sources.store import Store
 from porchlight.sources.tables import control_rows
 
@@ -206,9 +205,9 @@ def _deliver(
 
 def _totals(outcomes: DataFrame, is_open: Column, sizes: Mapping[str, int], seconds: float) -> dict[str, SendTotals]:
     counted = outcomes.groupBy("campaign_id").agg(
-        _recipients(was_sent()).alias("sent"),
-        _recipients(~F.col("resumed")).alias("pending"),
-        _recipients(F.col("outcome") == "missed").alias("missed"),
+        recipients_where(was_sent()).alias("sent"),
+        recipients_where(~F.col("resumed")).alias("pending"),
+        recipients_where(F.col("outcome") == "missed").alias("missed"),
         is_open.alias("is_open"),
         (F.min(F.array_min("calls.attempted_at")) / 1e6).alias("first_call"),
         (F.max(F.array_max("calls.attempted_at")) / 1e6).alias("last_call"),
@@ -225,17 +224,6 @@ def _totals(outcomes: DataFrame, is_open: Column, sizes: Mapping[str, int], seco
 
 
 def _report_stopped_runs(store: Store, outcomes: DataFrame, run_id: str) -> None:
-    runs = outcomes.groupBy(RUN_KEY).agg(
-        F.sum(F.size("recipients")).alias("audience_count"),
-        _recipients(was_sent()).alias("total_sent"),
-        _recipients(~was_sent()).alias("total_failed"),
-        F.bool_or(F.col("opened_breaker") | (F.col("outcome") == "not_attempted")).alias("stopped"),
-    )
-    reports = as_reports(runs.where("stopped").withColumn("status", F.lit("failed")))
+    reports = stopped_run_reports(outcomes, F.col("opened_breaker") | (F.col("outcome") == "not_attempted"))
     notices = as_notices(outcomes, notice("breaker_open", F.col("opened_breaker"))).distinct()
     store.report(reports, notices, among=F.col("dag_run_id") == run_id)
-
-
-def _recipients(condition: Column) -> Column:
-    """Aggregate: the recipients of the batches that meet a condition."""
-    return sum_if(condition, F.size("recipients"))

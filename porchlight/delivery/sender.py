@@ -61,7 +61,7 @@ class Sender:
         self._delivery = delivery = assignment.delivery
         self._dispatch, receipts = TaskFolder(assignment.dispatch_uri), TaskFolder(assignment.receipts_uri)
         self._journal = delivery.journal(receipts, task.partitionId(), task.taskAttemptId())
-        self._breaker_key, self._sequence = assignment.breaker_key, None
+        self._breaker_key, self._sequence, self._was_halted = assignment.breaker_key, None, False
         if delivery.probing:
             self._breaker = SharedBreaker(delivery.breaker, receipts, task.partitionId(), assignment.senders)
         else:
@@ -98,7 +98,7 @@ class Sender:
     def _call_until_final(self, campaign_id: str, batch: Batch) -> dict[str, Any]:
         """Call until an answer is final, the deadline would pass ('missed') or the dispatch is halted."""
         delivery, calls = self._delivery, []
-        while not self._dispatch.has(HALT_MARKER):
+        while not self._is_halted():
             client = self._client
             if not self._wait_for_turn():
                 return {"outcome": "missed", "calls": calls}
@@ -113,6 +113,10 @@ class Sender:
             delivery.sleep(calls[-1]["wait_seconds"])
         return {"outcome": "halted" if calls else "not_attempted", "calls": calls}
 
+    def _is_halted(self) -> bool:
+        self._was_halted = self._was_halted or self._dispatch.has(HALT_MARKER)
+        return self._was_halted
+
     def _call(self, client: ProviderClient, campaign_id: str, batch: Batch) -> tuple[dict[str, Any], str | None]:
         call = {"attempted_at": round(self._delivery.now() * 1e6), "status_code": None, "retry_after": None}
         started, response_id = self._delivery.clock(), None

@@ -56,7 +56,8 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     """
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")
     store = Store(spark, store_dir)
-    store.ledger.record(known)
+    with store.lease.held():
+        store.ledger.record(store.ledger.without_cleared(known))
     inserted = merge_accepted(store, callbacks).withColumn("added", F.lit(True))
     # Callbacks come at least once, so the merge has to take the same ones again and add nothing.
     merge_accepted(store, callbacks)

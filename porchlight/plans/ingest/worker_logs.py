@@ -39,9 +39,10 @@ def import_sent_logs(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     if corrupt := store.replace("quarantine/sent_logs", logs.where(is_corrupt).select(files.columns)).count():
         logger.warning("%d corrupt sent logs are quarantined under %s and not imported", corrupt, store.root.path)
 
-    entries = sent_logs.compare_with_ledger(sent_logs.listed_entries(logs), store.ledger.read())
-    imported = store.replace("imported_sent_logs", entries)
-    store.ledger.append(imported.where(~F.col("already_known")))
+    with store.lease.held():
+        entries = sent_logs.compare_with_ledger(sent_logs.listed_entries(logs), store.ledger.read())
+        imported = store.replace("imported_sent_logs", entries)
+        store.ledger.append(store.ledger.without_cleared(imported.where(~F.col("already_known"))))
     return imported
 
 

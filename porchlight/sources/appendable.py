@@ -147,9 +147,13 @@ class Ledger(DatedTable):
             note = {"campaign_id": campaign_id, "files": files, "at": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}"}
             self._clearings.add_text(f"{run_date}_{uuid.uuid4().hex}.json", json.dumps(note))
 
-    def without_cleared(self, evidence: DataFrame, time_column: str) -> DataFrame:
-        """Drop evidence of sends that dates from before their campaign's day was cleared."""
-        is_void = self._was_cleared(None, lambda note: F.col(time_column) <= F.lit(note["at"]).cast("timestamp_ntz"))
+    def without_cleared(self, evidence: DataFrame, time_column: str | None = None) -> DataFrame:
+        """Drop evidence of sends on a campaign's cleared day, unless its time shows that it came after the clearing."""
+
+        def is_older(note: Any) -> Column:
+            return F.col(time_column) <= F.lit(note["at"]).cast("timestamp_ntz") if time_column else F.lit(True)
+
+        is_void = self._was_cleared(None, is_older)
         return evidence if is_void is None else evidence.where(~is_void)
 
     def _was_cleared(self, run_dates: Sequence[date] | None, covers: Callable[[Any], Column]) -> Column | None:

@@ -30,8 +30,9 @@ def merge_accepted(store: Store, callbacks: DataFrame) -> DataFrame:
 
     Only the run dates that the callbacks name are compared. Callbacks from before a day was cleared add nothing.
     """
-    confirmed = accepted_entries(store.ledger.without_cleared(callbacks, "occurred_at"))
-    inserted = stage(store.ledger.absent(confirmed, run_dates_of(confirmed)), "ledger-entries")
-    if not inserted.isEmpty():
-        store.ledger.append(inserted)
-    return inserted
+    with store.lease.held():
+        confirmed = accepted_entries(store.ledger.without_cleared(callbacks, "occurred_at"))
+        inserted = stage(store.ledger.absent(confirmed, run_dates_of(confirmed)), "ledger-entries")
+        if not inserted.isEmpty():
+            store.ledger.append(inserted)
+        return inserted

@@ -10,7 +10,8 @@ import logging
 import random
 import threading
 import time
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -25,7 +26,7 @@ class Superseded(RuntimeError):
 
 
 class Lease:
-    """The right to send from a store. ``expiry_seconds`` must exceed the difference between the machines' clocks."""
+    """The right to send from a store and change its ledger. The expiry must exceed any skew between clocks."""
 
     def __init__(self, folder: Folder, heartbeat_seconds: float = 2.0, expiry_seconds: float = 120.0) -> None:
         self._folder = folder
@@ -34,16 +35,16 @@ class Lease:
         self.expiry_seconds = expiry_seconds
 
     @contextmanager
-    def held(self, work: Iterable[object]) -> Iterator[None]:
+    def held(self, work: Sequence[object] = ()) -> Iterator[None]:
         """Hold the lease within a block, which may be nested.
 
         This waits for a holder that does other ``work``, and for a dead one to expire. If the holder is alive and
-        does the same work, it raises :class:`Superseded`.
+        does the same work, it raises :class:`Superseded`. Work that is not named is like no other.
         """
         if self._claim:
             yield
             return
-        purpose = hashlib.sha256(repr(sorted(map(str, work))).encode()).hexdigest()[:32]
+        purpose = hashlib.sha256(repr(sorted(map(str, work or [uuid.uuid4()]))).encode()).hexdigest()[:32]
         while True:
             self._wait_until_free(purpose)
             with self._folder.temporary_file(purpose) as claim:

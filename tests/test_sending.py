@@ -215,6 +215,7 @@ def test_a_killed_job_is_resumed_from_its_receipts(store, witness):
     assert ledger_ids(store) == [renter(number) for number in range(500)]
     assert all(witness.calls_per_renter[renter(number)] == 1 for number in [*range(300), *range(400, 500)])
     assert len(set(values_of(read_outcomes(store), "batch_id"))) == 5
+    assert rows_of(store.reports.read(), "total_sent", "status") == [(300, "failed")]
 
 
 def test_recovery_passes_over_dispatches_that_died_before_any_receipt(store, witness):

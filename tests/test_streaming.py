@@ -28,7 +28,7 @@ def feed(spark, store, tmp_path):
     def arrive(name, track, *rows):
         pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
         live = track(spark.readStream.schema(TABLES[name]).parquet(str(inbox)), store)
-        live.catch_up()
+        live.catch_up(state_partitions=2)
         return live.read()
 
     return arrive
