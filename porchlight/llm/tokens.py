@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -18,7 +19,10 @@ from porchlight.llm.batches import arrow_column, slices_of_size
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _SLICE_BYTES = 32 << 20
-_CALL_BYTES = 4096
+_SCAN_BYTES = 1 << 18
+_CALL_BYTES = 512
+# A special token like this could be torn apart where texts are cut into words.
+_NEAR_A_CUT = re.compile(r"^[A-Za-z]|[ \n]|[A-Za-z][!-/]")
 
 
 def word_count(text: Column) -> Column:
@@ -44,9 +48,10 @@ def tokenize(
     def mask(ids: Column, flag: str) -> Column:
         return F.repeat(F.lit(flag), (F.length(ids) / TOKEN.itemsize).cast("int")).cast("binary")
 
-    parts = F.col("token_ids")
-    joined = {"token_ids": F.concat(parts[0], parts[1]), "loss_mask": F.concat(mask(parts[0], "\0"), mask(parts[1], "\1"))}
-    return rows.withColumn("token_ids", F.array(_encoded(rows.sparkSession, path, prompt), answer)).withColumns(joined)
+    both = rows.withColumn("token_ids", F.array(_encoded(rows.sparkSession, path, prompt), answer))
+    asked, answered = F.col("token_ids")[0], F.col("token_ids")[1]
+    loss_mask = F.concat(mask(asked, "\0"), mask(answered, "\1"))
+    return both.withColumns({"token_ids": F.concat(asked, answered), "loss_mask": loss_mask})
 
 
 def _encoded(spark: SparkSession, vocabulary: Path, text: str) -> Column:
@@ -63,7 +68,7 @@ def _encoded(spark: SparkSession, vocabulary: Path, text: str) -> Column:
         for batch in batches:
             texts = batch.fill_null("").cast(pa.large_string())
             parts = slices_of_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-            yield pa.array([ids.tobytes() for part in parts for ids in encoder(tokenizer, texts[part])], pa.binary())
+            yield pa.concat_arrays([encoder(tokenizer, texts[part]) for part in parts])
 
     return arrow_column(encode, "binary", F.col(text).cast("string"))
 
@@ -72,46 +77,67 @@ def _merges_stop_at_words(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, in which a word with its leading space has the same ids anywhere."""
     splitter = definition["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_spaces = any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in definition["added_tokens"])
-    return is_byte_level and not (splitter["add_prefix_space"] or definition["normalizer"] or takes_spaces)
+    added = definition["added_tokens"]
+    span_cuts = any(_NEAR_A_CUT.search(each["content"]) or each["lstrip"] or each["rstrip"] for each in added)
+    return is_byte_level and not (splitter["add_prefix_space"] or definition["normalizer"] or span_cuts)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    return [np.array(_ids(tokenizer, text), TOKEN) for text in texts.to_pylist()]
+def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([np.array(_ids(tokenizer, text), TOKEN).tobytes() for text in texts.to_pylist()], pa.binary())
 
 
-def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """Give the same ids as :func:`_encode_whole_texts` but encode each word only once, which is several times faster."""
-    words, first_words = _cut_into_words(texts)
+def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Give the same ids as :func:`_encode_whole_texts`, several times faster, by encoding each word only once."""
+    words, text_bounds = _cut_into_words(texts)
     words = words.dictionary_encode()
     sizes = pc.binary_length(words.dictionary).to_numpy()
-    # Words that open with a space and close with a visible character can share a call. The rest are encoded alone.
-    can_share = pc.match_substring_regex(words.dictionary, r"(?s)^ .*[\pL\pN\pP\pS]$").to_numpy(zero_copy_only=False)
+    # Words that open with white space and close with a visible character can share a call. The rest go alone.
+    can_share = pc.match_substring_regex(words.dictionary, r"(?s)^[ \n].*[\pL\pN\pP\pS]$")
     calls = slices_of_size(np.where(can_share, sizes, _CALL_BYTES), _CALL_BYTES)
-    spelled = words.dictionary.to_pylist()
-    ids = np.fromiter(chain.from_iterable(_ids(tokenizer, "".join(spelled[call])) for call in calls), TOKEN)
+    runs = pa.ListArray.from_arrays([0, *(call.stop for call in calls)], words.dictionary)
+    joined = pc.binary_join(runs, pa.scalar("", pa.large_string())).to_pylist()
+    ids = np.fromiter(chain.from_iterable(_ids(tokenizer, run) for run in joined), TOKEN)
     # The tokens spell out the bytes in order, so their lengths tell where each word's ids end.
     ends = np.searchsorted(np.cumsum(_token_bytes(tokenizer)[ids]), np.cumsum(sizes), side="right")
-    per_word = pa.LargeListArray.from_arrays(np.append(0, ends), ids).take(words.indices)
-    return np.split(per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[first_words[1:]])
+    _, offsets, data = _binary_array(np.append(0, ends) * TOKEN.itemsize, ids).take(words.indices).buffers()
+    return _binary_array(np.frombuffer(offsets, np.int32)[text_bounds], data)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that touches a visible ASCII character. Also return the first piece of each text."""
+    """Cut the texts where byte-level BPE is sure to cut too. Also return where each text's pieces start and end.
+
+    In ASCII terms, that is before a space or line break that follows a visible character, before a space that a letter
+    follows, and between a letter and the punctuation from ``!`` to ``/``.
+    """
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    visible = (raw > 0x20) & (raw < 0x7F)
     is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[1:-2] = (raw[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    for start in range(0, len(raw), _SCAN_BYTES):
+        window = raw[start : start + _SCAN_BYTES + 2]
+        here, visible, letter = window[1:-1], _within(window, "!", "~"), _within(window | 0x20, "a", "z")
+        is_cut[start + 1 :][: len(here)] = (
+            (here == ord(" ")) & (visible[:-2] | letter[2:])
+            | (here == ord("\n")) & visible[:-2]
+            | _within(here, "!", "/") & letter[:-2]
+        )
     is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return words, np.searchsorted(cuts, bounds[:-1])
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+    return words, np.searchsorted(cuts, bounds - bounds[0])
+
+
+def _within(codes: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (codes >= ord(first)) & (codes <= ord(last))
+
+
+def _binary_array(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
