@@ -30,6 +30,7 @@ class LiveTable:
 
     A batch that is repeated after a crash must count nothing twice. Rows with whole values are simply written again;
     for increments, ``apply`` also gets the ``micro_batch`` number, by which :func:`merge_increment` knows a repeat.
+    The table and its checkpoint therefore belong together: to start over, take a new store.
     """
 
     def __init__(

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from porchlight.session import session_settings
 from porchlight.sources.keyed import KeyedTable
 from porchlight.sources.schemas import TABLES
 from porchlight.streaming.alerts import track_error_rates, track_sustained_breaches
@@ -28,7 +29,8 @@ def feed(spark, store, tmp_path):
     def arrive(name, track, *rows):
         pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
         live = track(spark.readStream.schema(TABLES[name]).parquet(str(inbox)), store)
-        live.catch_up(state_partitions=2)
+        with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+            live.catch_up(state_partitions=2)
         return live.read()
 
     return arrive
