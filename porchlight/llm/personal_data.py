@@ -7,12 +7,13 @@ around a span raise or lower its score. Everything happens within the row, so th
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import let, total
-from porchlight.llm.spans import find_matches
+from porchlight.llm.spans import find_matches, search_where_hinted
 
 CUE_BONUS = 0.35
 DOUBT_PENALTY = 0.15
@@ -22,13 +23,17 @@ DOUBT_WORDS = ("dummy", "invoice", "isbn", "order", "placeholder", "sample", "se
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``score`` is what a confirmed match gets before its context is weighed."""
+    """One kind of personal data. ``score`` is what a confirmed match gets before its context is weighed.
+
+    ``hint`` is a cheap pattern that every match contains, by which most texts are ruled out early.
+    """
 
     kind: str
     pattern: str
     score: float
     cues: Sequence[str]
     confirm: Callable[[Column], Column] = lambda match: F.lit(True)
+    hint: str = ""
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -75,6 +80,7 @@ def _is_bank_account(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod97(account))
 
 
+_numeric = partial(Recognizer, hint="[0-9]")
 # Kinds that reach the default score in any context. The look-behinds and possessive quantifiers change no match;
 # they keep the time linear and the stack flat on very long runs of letters or digits.
 CORE_RECOGNIZERS = (
@@ -83,35 +89,36 @@ CORE_RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.85,
         ("contact", "e-mail", "email", "mail", "write"),
+        hint="@",
     ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, ("address", "client", "host", "ip"), _is_ip_address),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "debit", "visa"), _luhn_number(16, 19)),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, ("call", "fax", "mobile", "phone", "tel"), _is_phone_number),
+    _numeric("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, ("address", "client", "host", "ip"), _is_ip_address),
+    _numeric("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "debit", "visa"), _luhn_number(16, 19)),
+    _numeric("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, ("call", "fax", "mobile", "phone", "tel"), _is_phone_number),
 )
 # Further kinds. The last three look like many other numbers and are reported only beside one of their cues.
 EXTRA_RECOGNIZERS = (
-    Recognizer(
+    _numeric(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         0.85,
         ("account", "bank", "iban", "transfer"),
         _is_bank_account,
     ),
-    Recognizer(
+    _numeric(
         "amex",
         r"(?<![0-9][ -]?)3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![ -]?[0-9])",
         0.55,
         ("amex", "card", "credit"),
         _luhn_number(15, 15),
     ),
-    Recognizer("imei", r"(?<![0-9])[0-9]{15}(?![0-9])", 0.3, ("device", "handset", "imei"), _luhn_number(15, 15)),
-    Recognizer(
+    _numeric("imei", r"(?<![0-9])[0-9]{15}(?![0-9])", 0.3, ("device", "handset", "imei"), _luhn_number(15, 15)),
+    _numeric(
         "ssn",
         r"(?<![0-9-])(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
         0.4,
         ("social security", "ssn"),
     ),
-    Recognizer(
+    _numeric(
         "tel",
         r"(?<![0-9+(][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         0.4,
@@ -134,7 +141,8 @@ def find_personal_data(
     of the same pattern. Texts of any length are searched whole, a null or empty one has no spans, and every row is
     kept, repeated or not. :func:`porchlight.llm.spans.redact` takes the spans out of the text.
     """
-    spans = F.concat(*(_scored_spans(F.col(text), recognizer, context_chars) for recognizer in recognizers))
+    searches = [(recognizer.hint, _scored_spans(F.col(text), recognizer, context_chars)) for recognizer in recognizers]
+    spans = search_where_hinted(F.col(text), searches)
     return docs.withColumn("personal_data", F.filter(spans, lambda span: span["score"] >= min_score))
 
 
