@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and broadcast. Every vector is stored under its leaf, in cells of bounded size,
-so a crowded leaf is spread over many tasks. Queries travel in blocks to the cells of their most promising leaves. How
-many leaves that takes is calibrated: the visits widen until a sample of the queries finds enough true neighbours.
+The tree is fitted on a bounded sample and broadcast. Its leaves are laid end to end and cut into shards of equal size,
+so small leaves share a task and a crowded one is spread over many. Queries travel in blocks to the shards that hold
+their most promising leaves. How many leaves that takes is calibrated: the visits widen until a sample of the queries
+finds enough of its true neighbours.
 
 A vector takes no part if it is null or zero, holds a null or non-finite component, has a null key, or is not of the
 index's length. Of several vectors under one key, the smallest counts, so repeated rows count once.
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,18 @@ from porchlight.sources.folders import stage
 from porchlight.sources.task_files import map_in_tasks
 
 _MATCHES = "query_id long, vec_id long, score double, leaf int"
-_QUERY_BLOCK = 512
+_QUERY_BLOCK = 256
 _MATCHES_AT_ONCE = 1 << 20
 _MIN_LEAF_SAMPLE = 8
 
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The tree, the number of cells under each of its nodes, and the stored cells with their ids and vectors."""
+    """The tree, the number of vectors at each of its nodes, and the stored ``cells``: each leaf's part of a shard."""
 
     tree: Tree
-    cell_counts: np.ndarray
+    leaf_sizes: np.ndarray
+    shard_rows: int
     cells: DataFrame
 
     @property
@@ -51,6 +54,13 @@ class Search:
     recall: float
 
 
+class _Block(NamedTuple):
+    """Unit vectors with their ids."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
 def build_index(
     rows: DataFrame,
     key: str = "vec_id",
@@ -58,18 +68,18 @@ def build_index(
     branching: int = 16,
     leaf_rows: int = 256,
     sample_rows: int = 50_000,
-    cell_rows: int = 2048,
+    max_shard_rows: int = 32_768,
     seed: int = 0,
 ) -> TreeIndex:
     """Index every usable vector of the most common length. At most ``sample_rows`` are collected to fit the tree.
 
-    Leaves hold about ``leaf_rows`` vectors as long as the sample is fine enough for that, and cells about ``cell_rows``.
+    Leaves hold about ``leaf_rows`` vectors for as long as the sample is fine enough for that.
     """
     usable = stage(_usable(rows, key, vector), "vectors")
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimension, count = lengths.first() or (1, 0)
     usable = usable.where(F.size("vector") == dimension)
-    _, sample = _sample(usable, count, sample_rows, dimension, seed)
+    sample = _sample(usable, count, sample_rows, dimension, seed).vectors
     tree = fit_tree(sample, branching, max(_MIN_LEAF_SAMPLE, leaf_rows * len(sample) // max(count, 1)), seed)
     shared = rows.sparkSession.sparkContext.broadcast(tuple(tree))
 
@@ -78,13 +88,15 @@ def build_index(
             yield pa.array(Tree(*shared.value).leaves_of(_unit_rows(vectors, dimension)))
 
     placed = stage(usable.withColumn("leaf", arrow_column(assign, "int", F.col("vector"))), "vector-leaves")
-    cell_counts = np.zeros(len(tree.centres), np.int32)
+    leaf_sizes = np.zeros(len(tree.centres), np.int64)
     for leaf, size in placed.groupBy("leaf").count().collect():
-        cell_counts[leaf] = math.ceil(size / cell_rows)
-    cell = F.pmod(F.xxhash64("id"), F.lit(cell_counts)[F.col("leaf")]).cast("int").alias("cell")
-    cells = placed.groupBy("leaf", cell).agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members"))
-    cells = cells.select("leaf", "cell", F.col("members.id").alias("ids"), F.col("members.vector").alias("vectors"))
-    return TreeIndex(tree, cell_counts, stage(cells, "vector-cells"))
+        leaf_sizes[leaf] = size
+    shard_rows = min(max_shard_rows, count // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1)
+    start, size = (F.lit(each)[F.col("leaf")] for each in (np.cumsum(leaf_sizes) - leaf_sizes, leaf_sizes))
+    shard = F.call_function("div", start + F.pmod(F.xxhash64("id"), size), F.lit(shard_rows)).alias("shard")
+    cells = placed.groupBy(shard, "leaf").agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members"))
+    cells = cells.select("shard", "leaf", F.col("members.id").alias("ids"), F.col("members.vector").alias("vectors"))
+    return TreeIndex(tree, leaf_sizes, shard_rows, stage(cells, "vector-cells"))
 
 
 def search(
@@ -100,12 +112,12 @@ def search(
     """Find each usable query's ``k`` nearest vectors, other than the one with its own key.
 
     The rows are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine in double precision. Ties go
-    to the smaller id. A query visits further leaves if that is needed for ``k`` candidates, so it gets fewer only
-    from a smaller index. At most ``calibration_queries`` are collected and compared with every vector.
+    to the smaller id. A query gets fewer than ``k`` only from a smaller index, and an empty one gives no rows. At most
+    ``calibration_queries`` are collected and compared with every vector.
     """
     usable = stage(_usable(queries, key, vector).where(F.size("vector") == index.dimension), "queries")
-    ids, sample = _sample(usable, usable.count(), calibration_queries, index.dimension, seed)
-    visits, recall = _calibrate(index, ids, sample, k, target_recall)
+    sample = _sample(usable, usable.count(), calibration_queries, index.dimension, seed)
+    visits, recall = _calibrate(index, sample, k, target_recall)
     return Search(_top(_visit_leaves(index, usable, visits, k), k).drop("leaf"), visits, recall)
 
 
@@ -116,11 +128,10 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, count: int, most: int, dimension: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of a seeded sample."""
+def _sample(rows: DataFrame, count: int, most: int, dimension: int, seed: int) -> _Block:
     draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
     sample = rows.where(draw * count <= 2 * most).orderBy(draw, "id").limit(most).toArrow()
-    return sample["id"].to_numpy(), _unit_rows(sample["vector"].combine_chunks(), dimension)
+    return _Block(sample["id"].to_numpy(), _unit_rows(sample["vector"].combine_chunks(), dimension))
 
 
 def _unit_rows(vectors: pa.ListArray, dimension: int) -> np.ndarray:
@@ -130,89 +141,98 @@ def _unit_rows(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _calibrate(index: TreeIndex, ids: np.ndarray, queries: np.ndarray, k: int, target: float) -> tuple[int, float]:
+def _calibrate(index: TreeIndex, sample: _Block, k: int, target: float) -> tuple[int, float]:
     """Find the sample's true neighbours, then widen the leaf visits until enough of them lie in a visited leaf."""
-    shared, dimension = index.cells.sparkSession.sparkContext.broadcast((ids, queries)), index.dimension
+    shared, dimension = index.cells.sparkSession.sparkContext.broadcast(tuple(sample)), index.dimension
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _best_so_far((_compare(*shared.value, *cell, k) for _, *cell in _blocks(batches, dimension)), k)
+        queries, cells = _Block(*shared.value), _blocks(batches, dimension)
+        return _best_so_far((_compare(queries, cell, row["leaf"].as_py(), k) for row, cell in cells), k)
 
-    truth = _top(map_in_tasks(index.cells.withColumn("is_query", F.lit(False)), scan, _MATCHES), k).collect()
-    true_leaves: dict[int, list[int]] = {query_id: [] for query_id in ids.tolist()}
-    for row in truth:
+    true_leaves: dict[int, list[int]] = {query_id: [] for query_id in sample.ids.tolist()}
+    for row in _top(map_in_tasks(index.cells, scan, _MATCHES), k).collect():
         true_leaves[row["query_id"]].append(row["leaf"])
     needed = []
-    for query, leaves in zip(queries, true_leaves.values()):
-        route = list(_route(index.tree, index.cell_counts, query))
+    for query, leaves in zip(sample.vectors, true_leaves.values()):
+        route = list(_route(index.tree, index.leaf_sizes, query))
         needed += [route.index(leaf) + 1 for leaf in leaves]
-    visits = 1
+    # Every leaf on a route holds a vector, so this many of them hold k besides the query's own.
+    visits = k + 1
     while (recall := float(np.mean(np.array(needed) <= visits)) if needed else 1.0) < min(target, 1.0):
         visits = math.ceil(visits * 1.05)
     return visits, recall
 
 
-def _route(tree: Tree, cell_counts: np.ndarray, query: np.ndarray) -> Iterator[int]:
-    return (leaf for leaf in tree.best_bins(query) if cell_counts[leaf])
+def _route(tree: Tree, leaf_sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
+    return (leaf for leaf in tree.best_bins(query) if leaf_sizes[leaf])
 
 
 def _visit_leaves(index: TreeIndex, queries: DataFrame, visits: int, k: int) -> DataFrame:
-    """Send blocks of queries to the cells of their leaves, and stream them past each cell."""
-    spark, dimension = queries.sparkSession, index.dimension
-    shared = spark.sparkContext.broadcast((tuple(index.tree), index.cell_counts))
-    # Every leaf on a route holds a vector, so this many of them hold k besides the query's own.
-    visits = max(visits, k + 1)
+    """Stream blocks of queries past each shard, whose cells are sorted ahead of them and held in memory."""
+    dimension = index.dimension
+
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, cells = None, {}
+        for row, block in _blocks(batches, dimension):
+            if row["shard"].as_py() != shard:
+                shard, cells = row["shard"].as_py(), {}
+            if row["leaf"].is_valid:
+                cells[row["leaf"].as_py()] = block
+            for leaf, visitors in row["visitors"].as_py() or ():
+                if leaf in cells:
+                    yield _compare(_Block(block.ids[visitors], block.vectors[visitors]), cells[leaf], leaf, k)
+
+    together = _query_blocks(index, queries, visits).unionByName(index.cells, allowMissingColumns=True)
+    in_order = together.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("leaf"))
+    return map_in_tasks(in_order, lambda batches: _best_so_far(meetings(batches), k), _MATCHES)
+
+
+def _query_blocks(index: TreeIndex, queries: DataFrame, visits: int) -> DataFrame:
+    """Blocks of queries by ``shard``, with ``visitors``: for each leaf there, the places of those that visit it."""
+    shared = queries.sparkSession.sparkContext.broadcast((tuple(index.tree), index.leaf_sizes))
+    dimension, shard_rows = index.dimension, index.shard_rows
+
+    def addressed(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tree, sizes = Tree(*shared.value[0]), shared.value[1]
+        ends = np.cumsum(sizes)
+        shards_of = list(zip(((ends - sizes) // shard_rows).tolist(), ((ends - 1) // shard_rows).tolist()))
+        destinations: dict[tuple[int, int], dict[int, list[int]]] = {}
+        for place, query in enumerate(_unit_rows(block["vector"], dimension)):
+            for leaf in islice(_route(tree, sizes, query), visits):
+                destinations.setdefault(shards_of[leaf], {}).setdefault(leaf, []).append(place)
+        for (first, last), by_leaf in destinations.items():
+            going = np.unique(np.concatenate(list(by_leaf.values())))
+            ids, vectors = (pa.ListArray.from_arrays([0, len(going)], column) for column in block.take(going).columns)
+            places = [(leaf, np.searchsorted(going, each).tolist()) for leaf, each in by_leaf.items()]
+            visitors = pa.array([places], pa.map_(pa.int32(), pa.list_(pa.int16())))
+            yield pa.record_batch(dict(first=[first], last=[last], ids=ids, vectors=vectors, visitors=visitors))
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, cell_counts = Tree(*shared.value[0]), shared.value[1]
         for batch in batches:
             for start in range(0, len(batch), _QUERY_BLOCK):
-                block, visitors = batch.slice(start, _QUERY_BLOCK), {}
-                for row, query in enumerate(_unit_rows(block["vector"], dimension)):
-                    for leaf in islice(_route(tree, cell_counts, query), visits):
-                        visitors.setdefault(leaf, []).append(row)
-                for leaf, rows in visitors.items():
-                    lists = [pa.ListArray.from_arrays([0, len(rows)], column) for column in block.take(rows).columns]
-                    place = [pa.array([leaf], pa.int32()), pa.array([cell_counts[leaf]])]
-                    yield pa.record_batch([*place, *lists], ["leaf", "cells", "ids", "vectors"])
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _best_so_far(_meetings(_blocks(batches, dimension), k), k)
-
-    layout = f"leaf int, cells int, ids array<long>, vectors array<{queries.schema['vector'].dataType.simpleString()}>"
-    cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell")
-    blocks = map_in_tasks(queries, address, layout).select("leaf", cell, "ids", "vectors", F.lit(True).alias("is_query"))
-    together = blocks.unionByName(index.cells.withColumn("is_query", F.lit(False)))
-    in_order = together.repartition("leaf", "cell").sortWithinPartitions("leaf", "cell", "is_query")
-    return map_in_tasks(in_order, match, _MATCHES)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray, int]]:
-    for batch in batches:
-        for is_query, ids, vectors, leaf in zip(*batch.select(["is_query", "ids", "vectors", "leaf"]).columns):
-            yield is_query.as_py(), ids.values.to_numpy(), _unit_rows(vectors.values, dimension), leaf.as_py()
+                yield from addressed(batch.slice(start, _QUERY_BLOCK))
 
+    vector_type = queries.schema["vector"].dataType.simpleString()
+    layout = f"first long, last long, ids array<long>, vectors array<{vector_type}>, visitors map<int, array<short>>"
+    blocks = map_in_tasks(queries, address, layout)
+    return blocks.withColumn("shard", F.explode(F.sequence("first", "last"))).drop("first", "last")
 
-def _meetings(blocks: Iterable[tuple], k: int) -> Iterator[pa.RecordBatch]:
-    """Compare each block of queries with the cell that was sorted ahead of it."""
-    cell = ()
-    for is_query, ids, vectors, leaf in blocks:
-        if is_query:
-            yield _compare(ids, vectors, *cell, k)
-        else:
-            cell = ids, vectors, leaf
+
+def _blocks(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[tuple[pa.StructScalar, _Block]]:
+    for batch in batches:
+        for row in batch.to_struct_array():
+            yield row, _Block(row["ids"].values.to_numpy(), _unit_rows(row["vectors"].values, dimension))
 
 
-def _compare(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, leaf: int, k: int
-) -> pa.RecordBatch:
+def _compare(queries: _Block, cell: _Block, leaf: int, k: int) -> pa.RecordBatch:
     """Each query's best matches in one cell, whose ids ascend."""
     # Unlike a blocked matrix product, this rounds alike wherever a vector stands, so that equal vectors tie exactly.
-    scores = np.einsum("qd,vd->qv", queries, vectors).clip(-1, 1)
-    scores[query_ids[:, None] == ids] = -np.inf
+    scores = np.einsum("qd,vd->qv", queries.vectors, cell.vectors).clip(-1, 1)
+    scores[queries.ids[:, None] == cell.ids] = -np.inf
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
     rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
     columns = best[rows, places]
-    matches = query_ids[rows], ids[columns], scores[rows, columns], np.full(len(rows), leaf, np.int32)
+    matches = queries.ids[rows], cell.ids[columns], scores[rows, columns], np.full(len(rows), leaf, np.int32)
     return pa.record_batch(list(matches), ["query_id", "vec_id", "score", "leaf"])
 
 

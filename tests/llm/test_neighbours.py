@@ -1,6 +1,5 @@
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from porchlight.llm.kmeans_tree import fit_tree
@@ -39,16 +38,16 @@ def test_calibrated_recall_holds_for_other_queries_with_few_leaves(spark):
     draw = np.random.default_rng(9)
     vectors = draw.normal(size=(40, 16))[draw.integers(40, size=5000)] + 0.4 * draw.normal(size=(5000, 16))
     rows = table(spark, enumerate(vectors.tolist()))
-    index = build_index(rows, leaf_rows=50, sample_rows=2000, cell_rows=30)
+    index = build_index(rows, leaf_rows=50, sample_rows=2000, max_shard_rows=300)
     found = search(index, rows.where("vec_id % 5 = 0"), calibration_queries=100)
     assert index.cells.select(F.sum(F.size("ids"))).first()[0] == 5000
-    assert found.recall >= 0.96 and found.leaf_visits < np.count_nonzero(index.cell_counts) / 4
+    assert found.recall >= 0.96 and found.leaf_visits < np.count_nonzero(index.leaf_sizes) / 4
     assert recall_by_brute_force(found.neighbours.collect(), vectors, every=5) >= 0.9
 
 
 def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_smaller_ids(spark):
     rows = table(spark, [(number, [0.1, 0.7, 0.3]) for number in range(600)])
-    index = build_index(rows, cell_rows=50)
+    index = build_index(rows, max_shard_rows=50)
     assert index.cells.select(F.max(F.size("ids"))).first()[0] < 100
     found = search(index, rows.where("vec_id = 2")).neighbours
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
