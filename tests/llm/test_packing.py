@@ -41,7 +41,8 @@ def grouped(pieces, key, order):
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_on_the_whole_text(spark, name):
-    parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "'s", "'", "é", "😀", "12", ".", "<|endoftext|>"]
+    parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c"]
+    parts += ["a", "'s", "'", "é", "😀", "12", ".", "<|endoftext|>"]
     draw = random.Random(5)
     texts = [None, "", " ", "word " * 30_000, *("".join(draw.choices(parts, k=12)) for _ in range(3000)), None]
     found = in_id_order(tokenize(numbered(spark, texts), vocabulary=vocabulary(name)), "token_ids")

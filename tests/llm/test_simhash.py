@@ -50,7 +50,8 @@ def test_dividing_crowded_buckets_loses_no_link(spark):
 
 
 def test_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "one two", "ONE\x0btwo", "É a b c", "é a b c", "a\u00a0b c d", "a b " * 20_000 + "c"]
+    texts = [None, "", " \t\n", "One", "one two", "ONE\x0btwo", "É a b c", "é a b c", "a\u00a0b c d"]
+    texts.append("a b " * 20_000 + "c")
     groups = near_duplicate_groups(numbered(spark, texts))
     assert [each % 2**64 for each in in_id_order(groups, "fingerprint")] == [plain_fingerprint(t) for t in texts]
     assert in_id_order(groups, "component_id") == [0, 0, 0, 3, 4, 4, 6, 7, 8, 9]
