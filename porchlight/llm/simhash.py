@@ -73,10 +73,11 @@ def drop_near_duplicates(
     Null keys come last, and a hash of the text decides between equal keys. Of rows that agree in both, one stays.
     """
     identity = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("content"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("doc"))
     texts = docs.select(identity.alias("identity"), F.col(text).alias("text"))
     groups = near_duplicate_groups(texts, "identity", "text", shingle_words, radius)
     keepers = groups.where(F.col("identity") == F.col("component_id")).select("identity").distinct()
+    # With the very type of the stored identities, the join needs no cast and reuses the shuffle before it.
+    rows = docs.select(identity.cast(keepers.schema["identity"].dataType).alias("identity"), F.struct("*").alias("doc"))
     other_columns = F.col("doc").dropFields(text).cast("string")
     return first_per_key(rows, ["identity"], [other_columns]).join(keepers, "identity", "left_semi").select("doc.*")
 
