@@ -1,13 +1,15 @@
 """Checking the source tables, and merging events, profiles and the provider's callbacks into stored ones."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.operators.profiling import profile_columns
 from porchlight.operators.skew import broadcast_if_small
+from porchlight.session import concurrently
 from porchlight.sources.activity import ActivityTable
+from porchlight.sources.appendable import run_dates_of
 from porchlight.sources.feedback import merge_accepted, merge_opt_outs
 from porchlight.sources.folders import Folder
 from porchlight.sources.profiles import CurrentProfiles
@@ -57,10 +59,11 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     known, callbacks = read_tables(spark, data_dir, "sent_ledger", "provider_deliveries")
     store = Store(spark, store_dir)
     with store.lease.held():
-        store.ledger.record(store.ledger.without_cleared(known))
-    inserted = merge_accepted(store, callbacks).withColumn("added", F.lit(True))
-    # Callbacks come at least once, so the merge has to take the same ones again and add nothing.
-    merge_accepted(store, callbacks)
+        copy = partial(store.ledger.record, store.ledger.without_cleared(known))
+        _, run_dates = concurrently(spark, copy, partial(run_dates_of, callbacks))
+        inserted = merge_accepted(store, callbacks, run_dates).withColumn("added", F.lit(True))
+        # Callbacks come at least once, so the merge has to take the same ones again and add nothing.
+        merge_accepted(store, callbacks, run_dates)
     marked = store.ledger.read().join(broadcast_if_small(inserted), RENTER_FIRST, "left")
     return marked.select(*LEDGER_KEY, F.col("added").isNotNull().alias("added"))
 

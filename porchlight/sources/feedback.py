@@ -1,5 +1,8 @@
 """Taking the provider's callbacks into a store, so that later runs respect them."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +28,15 @@ def merge_opt_outs(store: Store, callbacks: DataFrame) -> DataFrame:
     return inserted
 
 
-def merge_accepted(store: Store, callbacks: DataFrame) -> DataFrame:
+def merge_accepted(store: Store, callbacks: DataFrame, run_dates: Sequence[date] | None = None) -> DataFrame:
     """Add the messages that the provider accepted to the ledger, and return the added entries.
 
-    Only the run dates that the callbacks name are compared. Callbacks from before a day was cleared add nothing.
+    Only the callbacks' own ``run_dates`` are compared; pass them if they are known. Callbacks from before a day was
+    cleared add nothing.
     """
     with store.lease.held():
         confirmed = accepted_entries(store.ledger.without_cleared(callbacks, "occurred_at"))
-        inserted = stage(store.ledger.absent(confirmed, run_dates_of(confirmed)), "ledger-entries")
+        inserted = stage(store.ledger.absent(confirmed, run_dates or run_dates_of(confirmed)), "ledger-entries")
         if not inserted.isEmpty():
             store.ledger.append(inserted)
         return inserted
