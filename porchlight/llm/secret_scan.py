@@ -37,10 +37,14 @@ class Detector:
 
 @dataclass(frozen=True)
 class OwnershipRules:
-    """From how many owners on a value is an example, and the bits per character from which it looks random."""
+    """From how many owners on a value is an example, and the bits per character from which it looks random.
+
+    A value is a placeholder if such words make up ``placeholder_share`` of it. A long key can hold one by chance.
+    """
 
     example_owners: int = 3
     min_entropy: float = 3.0
+    placeholder_share: float = 0.15
 
 
 CORE_DETECTORS = (
@@ -75,9 +79,9 @@ def find_secrets(
 ) -> DataFrame:
     """Return the ``keep`` columns of every row, and ``secrets``: its findings by start and then by detector.
 
-    A finding has ``kind``, ``start``, ``end``, ``secret_hash``, the distinct ``repositories`` and ``owners`` that hold
-    its value anywhere in the corpus, and a ``verdict``: ``example`` for a widely held value or a placeholder, ``live``
-    for a random-looking value of one owner, otherwise ``unclear``.
+    A finding has ``kind``, ``start``, ``end``, the ``value_span`` within those, ``secret_hash``, the distinct
+    ``repositories`` and ``owners`` that hold its value anywhere in the corpus, and a ``verdict``: ``example`` for a
+    widely held value or a placeholder, ``live`` for a random-looking value of one owner, otherwise ``unclear``.
 
     Texts of any length are searched whole, and a null or empty one has no findings. Null owners count together as one
     owner, and so do an owner's null repositories. Repeated rows are all returned but raise no count. Only rows with a
@@ -102,9 +106,10 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, repository: str, owner: str, text: str = "text", spare: Sequence[str] = ("example",)
 ) -> DataFrame:
-    """Replace what :func:`find_secrets` finds by a marker, unless its verdict is one to ``spare``.
+    """Replace each value that :func:`find_secrets` finds by a marker, unless its verdict is one to ``spare``.
 
-    Every row and column stays, and a text without such a finding, a null one too, stays as it is.
+    The name and quotes around a value stay, so that code and addresses keep their shape. So does every row and column,
+    and a text without such a finding, a null one too, stays as it is.
     """
     nested = docs.select(
         F.struct("*").alias("doc"),
@@ -114,23 +119,28 @@ def redact_secrets(
     )
     found = find_secrets(nested, "repository", "owner", keep=["doc"])
     original, unsafe = F.col("doc")[text], F.filter("secrets", lambda finding: ~finding["verdict"].isin(list(spare)))
-    cleaned = F.when(F.size(unsafe) > 0, redact(original, unsafe)).otherwise(original)
+    cleaned = F.when(F.size(unsafe) > 0, redact(original, unsafe["value_span"])).otherwise(original)
     return found.select(F.col("doc").withField(text, cleaned).alias("doc")).select("doc.*")
 
 
 def _candidates(text: Column, detector: Detector, rank: int) -> Column:
     def describe(match: Column, value: Column) -> Column:
+        kind, size = F.lit(detector.kind).alias("kind"), F.length(value)
+        # The name or user before a value may spell the same, so it is looked for from the end of the match.
+        value_end = match["end"] - F.length(F.call_function("substring_index", match["text"], value, F.lit(-1)))
+        own_characters = F.length(F.regexp_replace(value, PLACEHOLDER_PATTERN, ""))
         candidate = F.struct(
             match["start"].alias("start"),
             F.lit(rank).alias("rank"),
-            F.lit(detector.kind).alias("kind"),
+            kind,
             match["end"].alias("end"),
+            F.struct(kind, (value_end - size).alias("start"), value_end.alias("end")).alias("value_span"),
             F.sha2(value, 256).alias("secret_hash"),
             _entropy(value).alias("entropy"),
-            value.rlike(PLACEHOLDER_PATTERN).alias("is_placeholder"),
+            (1 - F.try_divide(own_characters, size)).alias("placeholder_share"),
             F.lit(detector.speculative).alias("is_speculative"),
         )
-        return F.when(F.length(value) >= detector.min_length, candidate)
+        return F.when(size >= detector.min_length, candidate)
 
     def candidate_of(match: Column) -> Column:
         value = F.regexp_extract(match["text"], detector.pattern, detector.group)
@@ -154,12 +164,14 @@ def _judge(candidates: DataFrame, rules: OwnershipRules) -> DataFrame:
     holders = candidates.select("secret_hash", "owner", "repository").distinct()
     per_owner = holders.groupBy("secret_hash", "owner").count()
     ownership = per_owner.groupBy("secret_hash").agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
+    is_placeholder = F.col("placeholder_share") >= rules.placeholder_share
     verdict = (
-        F.when(F.col("is_placeholder") | (F.col("owners") >= rules.example_owners), "example")
+        F.when(is_placeholder | (F.col("owners") >= rules.example_owners), "example")
         .when((F.col("owners") == 1) & (F.col("entropy") >= rules.min_entropy), "live")
         .otherwise("unclear")
     )
     judged = join_lookup(candidates, ownership, ["secret_hash"]).withColumn("verdict", verdict)
-    finding = F.struct("kind", "start", "end", "secret_hash", "repositories", "owners", "verdict").alias("finding")
+    fields = "kind", "start", "end", "value_span", "secret_hash", "repositories", "owners", "verdict"
+    finding = F.struct(*fields).alias("finding")
     reported = F.when(~F.col("is_speculative") | (F.col("verdict") == "live"), F.struct("start", "rank", finding))
     return judged.groupBy("row_id").agg(F.sort_array(F.collect_list(reported))["finding"].alias("secrets"))

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -7,6 +9,7 @@ from tests.llm.corpus import DOCUMENTS, with_clashing_columns
 
 PROSE = "the quick brown fox jumps over the lazy dog"
 LONG = " ".join(f"the fox {number}" for number in range(30_000))
+SAMPLE_SECRET = re.compile(r'(?i)(?<=token = ")[0-9a-f]+')
 # The credential is made up for the test.
 ODD_ROWS = [
     (1, PROSE, "en", "a", 43),
@@ -26,7 +29,7 @@ def test_every_stage_takes_odd_rows(spark):
     assert ids["language_id"] == [0, 1, 1, 4, 5]
     assert ids["simhash_near_dedup"] == [0, 1, 2, 4]
     assert ids["secret_scan"] == ids["source_mixing"] == [0, 1, 1, 2, 3, 4, 5]
-    assert (None, "the dog has [ASSIGN] over the lazy fox", None, None, 38) in results["secret_scan"]
+    assert (None, "the dog has token=[ASSIGN] over the lazy fox", None, None, 44) in results["secret_scan"]
     assert sorted(row.doc_id or 0 for row in results["packing"] if row.start == 0) == [0, 1, 1, 2, 3, 4, 5]
 
 
@@ -46,7 +49,7 @@ def test_each_decision_takes_effect_on_the_sample(spark, sample_dir, sample_docs
     assert len(set(distinct.values())) == len(distinct) < len(identified)
     assert redacted.keys() == distinct.keys()
     changed = {key for key in distinct if redacted[key] != distinct[key]}
-    assert changed and all("token" in distinct[key].lower() and 'token = "' not in redacted[key] for key in changed)
+    assert changed and all(redacted[key] == SAMPLE_SECRET.sub("[ASSIGN]", distinct[key]) for key in changed)
     words = [sum(len(text.split()) for text in texts.values()) for texts in (redacted, mixed)]
     assert words[1] == pytest.approx(0.8 * words[0], rel=0.03)
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, sample_dir).collect()} == mixed.keys()

@@ -74,10 +74,23 @@ def test_redaction_spares_examples_and_keeps_every_row_and_column(spark):
     docs = owned(spark, rows)
     redacted = redact_secrets(docs.union(docs), "repository", "owner")
     assert redacted.columns == docs.columns
-    assert in_id_order(redacted, "text")[::2] == ["token=Zx81Qw7LmP3"] * 3 + ["é [ASSIGN]' ok", None]
+    assert in_id_order(redacted, "text")[::2] == ["token=Zx81Qw7LmP3"] * 3 + ["é token = '[ASSIGN]' ok", None]
     assert redact_secrets(owned(spark, []), "repository", "owner").collect() == []
 
 
+def test_only_the_value_is_redacted_even_if_it_holds_a_placeholder_word_by_chance(spark):
+    # All credentials are made up for the test.
+    key_file = "-----BEGIN PRIVATE KEY-----{}-----END PRIVATE KEY-----".format
+    expected = {
+        key_file(f"\n{OPAQUE}XxXx{OPAQUE[::-1]}\n"): key_file("[PEM]"),
+        "😀 db://hunter22:hunter22@host/path": "😀 db://hunter22:[URL]@host/path",
+        '{"password": "password", "port": 1}': '{"password": "[ASSIGN]", "port": 1}',
+        "ghp_" + "x" * 36: "ghp_" + "x" * 36,
+    }
+    redacted = redact_secrets(owned(spark, [("solo", "a", text) for text in expected]), "repository", "owner")
+    assert in_id_order(redacted, "text") == list(expected.values())
+
+
 def test_job_lists_the_spans_of_the_sample(spark, sample_dir, sample_docs):
     listed = [",".join("%s:%d:%d" % span for span in plain_spans(doc["text"])) for doc in sample_docs]
     assert in_id_order(secret_spans(spark, sample_dir), "spans") == listed
