@@ -19,6 +19,15 @@ CUE_BONUS = 0.35
 DOUBT_PENALTY = 0.15
 # Words that suggest a number or address belongs to a thing rather than to a person.
 DOUBT_WORDS = ("dummy", "invoice", "isbn", "order", "placeholder", "sample", "serial", "tracking", "version")
+# The countries whose bank account numbers (ISO 13616) end with a full group of four, by the number's length.
+# Only that length tells such a number from a word after it, such as BIC or EUR.
+FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -80,6 +89,13 @@ def _is_bank_account(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod97(account))
 
 
+def _bank_account_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    exact = (f"(?:{codes})[0-9]{{2}}{group}{{{length // 4 - 1}}}" for length, codes in FULL_GROUP_COUNTRIES.items())
+    others = "[A-Z]{2}[0-9]{2}" + group + "{2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*exact, others])})\b"
+
+
 _numeric = partial(Recognizer, hint="[0-9]")
 # Kinds that reach the default score in any context. The look-behinds and possessive quantifiers change no match;
 # they keep the time linear and the stack flat on very long runs of letters or digits.
@@ -97,13 +113,7 @@ CORE_RECOGNIZERS = (
 )
 # Further kinds. The last three look like many other numbers and are reported only beside one of their cues.
 EXTRA_RECOGNIZERS = (
-    _numeric(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.85,
-        ("account", "bank", "iban", "transfer"),
-        _is_bank_account,
-    ),
+    _numeric("iban", _bank_account_pattern(), 0.85, ("account", "bank", "iban", "transfer"), _is_bank_account),
     _numeric(
         "amex",
         r"(?<![0-9][ -]?)3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![ -]?[0-9])",

@@ -91,3 +91,12 @@ def test_job_digests_the_spans_of_the_sample_without_python(spark, sample_dir, s
     assert in_id_order(result, "spans") == listed
     assert in_id_order(result, "base_sha256") == [hashlib.sha256(each.encode()).hexdigest() for each in listed]
     assert not re.search("Python|Arrow", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_bank_account_ends_before_a_following_code_or_amount(spark):
+    # Specimen numbers that belong to nobody.
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    cases = [(account, after) for account in accounts for after in (" BIC ABCDBEBB", " 2500 EUR", ".")]
+    found = in_id_order(find_personal_data(numbered(spark, map("".join, cases))), "personal_data")
+    spans = [[span[1:3] for span in each if span.kind == "iban"] for each in found]
+    assert spans == [[(0, len(account))] for account, _ in cases]
