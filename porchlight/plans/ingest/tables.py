@@ -9,8 +9,7 @@ from porchlight.operators.profiling import profile_columns
 from porchlight.operators.skew import broadcast_if_small
 from porchlight.session import concurrently
 from porchlight.sources.activity import ActivityTable
-from porchlight.sources.appendable import run_dates_of
-from porchlight.sources.feedback import merge_accepted, merge_opt_outs
+from porchlight.sources.feedback import gather_confirmed, merge_confirmed, merge_opt_outs
 from porchlight.sources.folders import Folder
 from porchlight.sources.profiles import CurrentProfiles
 from porchlight.sources.schemas import LEDGER_KEY, RENTER_FIRST, TABLES
@@ -60,10 +59,10 @@ def record_sent(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     store = Store(spark, store_dir)
     with store.lease.held():
         copy = partial(store.ledger.record, store.ledger.without_cleared(known))
-        _, run_dates = concurrently(spark, copy, partial(run_dates_of, callbacks))
-        inserted = merge_accepted(store, callbacks, run_dates).withColumn("added", F.lit(True))
+        _, confirmed = concurrently(spark, copy, partial(gather_confirmed, store, callbacks))
+        inserted = merge_confirmed(store, confirmed).withColumn("added", F.lit(True))
         # Callbacks come at least once, so the merge has to take the same ones again and add nothing.
-        merge_accepted(store, callbacks, run_dates)
+        merge_confirmed(store, confirmed)
     marked = store.ledger.read().join(broadcast_if_small(inserted), RENTER_FIRST, "left")
     return marked.select(*LEDGER_KEY, F.col("added").isNotNull().alias("added"))
 

@@ -1,7 +1,7 @@
 """Taking the provider's callbacks into a store, so that later runs respect them."""
 
-from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,13 @@ from porchlight.sources.folders import stage
 from porchlight.sources.store import Store
 
 
+class Confirmed(NamedTuple):
+    """The distinct ledger entries that the provider accepted, and the run dates that they fall on."""
+
+    entries: DataFrame
+    run_dates: list[date]
+
+
 def merge_opt_outs(store: Store, callbacks: DataFrame) -> DataFrame:
     """Add bounces, complaints and opt-outs to the stored suppressions, and return the added rows.
 
@@ -28,15 +35,22 @@ def merge_opt_outs(store: Store, callbacks: DataFrame) -> DataFrame:
     return inserted
 
 
-def merge_accepted(store: Store, callbacks: DataFrame, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """Add the messages that the provider accepted to the ledger, and return the added entries.
-
-    Only the callbacks' own ``run_dates`` are compared; pass them if they are known. Callbacks from before a day was
-    cleared add nothing.
-    """
+def merge_accepted(store: Store, callbacks: DataFrame) -> DataFrame:
+    """Add the messages that the provider accepted to the ledger, and return the added entries."""
     with store.lease.held():
-        confirmed = accepted_entries(store.ledger.without_cleared(callbacks, "occurred_at"))
-        inserted = stage(store.ledger.absent(confirmed, run_dates or run_dates_of(confirmed)), "ledger-entries")
-        if not inserted.isEmpty():
-            store.ledger.append(inserted)
-        return inserted
+        return merge_confirmed(store, gather_confirmed(store, callbacks))
+
+
+def gather_confirmed(store: Store, callbacks: DataFrame) -> Confirmed:
+    """Reduce callbacks to ledger entries in one pass. Those from before a day was cleared confirm nothing."""
+    entries = stage(accepted_entries(store.ledger.without_cleared(callbacks, "occurred_at")).distinct(), "confirmed")
+    return Confirmed(entries, run_dates_of(entries))
+
+
+def merge_confirmed(store: Store, confirmed: Confirmed) -> DataFrame:
+    """Insert and return the entries that their run dates lack. The caller has held the lease since gathering them."""
+    absent = confirmed.entries.join(store.ledger.read(confirmed.run_dates), store.ledger.key, "left_anti")
+    inserted = stage(absent, "ledger-entries")
+    if not inserted.isEmpty():
+        store.ledger.append(inserted)
+    return inserted
