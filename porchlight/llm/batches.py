@@ -19,6 +19,11 @@ def arrow_column(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], r
     return F.arrow_udf(function, returns).asNondeterministic()(source)
 
 
+def decodable(name: str) -> Column:
+    """A column as text that Python can decode. Spark's strings may hold bytes that are no UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def slices_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes sum to at most ``limit``. A larger item is a slice of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.batches import arrow_column, slices_of_size
+from porchlight.llm.batches import arrow_column, decodable, slices_of_size
 from porchlight.sources.task_files import map_in_tasks
 
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ def train_identifier(
 
     Without such rows the model knows no language. More labels than fit ``MAX_MODEL_CELLS`` raise a ``ValueError``.
     """
-    examples = docs.select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("label"))
+    examples = docs.select(decodable(text).alias("text"), F.col(label).cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     buckets = 1 << features.bucket_bits
     sizes = examples.groupBy("label").count().orderBy("label").take(MAX_MODEL_CELLS // buckets + 1)
@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is that label's posterior probability times the share of the text's characters that training saw, so a
     foreign script scores low. Ties go to the first label in alphabetical order. A text that is null or has no letter
-    gets ``und`` and 0, and so does every text if the model knows no language. Every row is kept.
+    gets ``und`` and 0, and so does every text if the model knows no language. Damaged bytes are no letters. Every
+    row is kept.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     features, labels, log_priors = model.features, [*model.languages, UNDETERMINED], model.log_priors
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             best, score = _classify(texts, features, log_priors, matrix.value)
             yield pa.StructArray.from_arrays([pa.array(labels).take(best), pa.array(score)], ["label", "score"])
 
-    return docs.withColumn("language", arrow_column(predict, "label string, score double", F.col(text).cast("string")))
+    return docs.withColumn("language", arrow_column(predict, "label string, score double", decodable(text)))
 
 
 def keep_identified(

@@ -60,7 +60,9 @@ def redact(text: Column, spans: Column) -> Column:
         def up_to(span: Column, index: Column) -> Column:
             return F.concat(kept(index - 1, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
-        return F.concat(F.array_join(F.transform(ordered, up_to), ""), kept(F.size(ordered) - 1, F.length(text)))
+        # The text's own length would be too small where it holds bytes that are no UTF-8.
+        rest = kept(F.size(ordered) - 1, F.shiftright(F.length(wide), 2))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def in_order(wide: Column, ordered: Column) -> Column:
         return let(running_max(ordered["end"]), lambda reached: rewritten(wide, ordered, reached))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from porchlight.llm.batches import arrow_column, slices_of_size
+from porchlight.llm.batches import arrow_column, decodable, slices_of_size
 
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -33,7 +33,7 @@ def word_count(text: Column) -> Column:
 def tokenize(
     rows: DataFrame, text: str = "text", prompt: str | None = None, vocabulary: str | None = None, end_id: int = 0
 ) -> DataFrame:
-    """Add ``token_ids``: those of the whole text and then ``end_id``. Null counts as empty.
+    """Add ``token_ids``: those of the whole text and then ``end_id``. Null counts as empty, damaged bytes as U+FFFD.
 
     With a ``prompt`` column, its ids come first, and ``loss_mask`` has a byte per id: 0 for the prompt and 1 after it.
     ``vocabulary`` is a file of the ``tokenizers`` library on the submitting machine; by default it is
@@ -70,7 +70,7 @@ def _encoded(spark: SparkSession, vocabulary: Path, text: str) -> Column:
             parts = slices_of_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
             yield pa.concat_arrays([encoder(tokenizer, texts[part]) for part in parts])
 
-    return arrow_column(encode, "binary", F.col(text).cast("string"))
+    return arrow_column(encode, "binary", decodable(text))
 
 
 def _merges_stop_at_words(definition: dict) -> bool:

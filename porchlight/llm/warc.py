@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from porchlight.llm.batches import decodable
 from porchlight.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record
 from porchlight.operators.skew import join_lookup
 from porchlight.sources.folders import Folder
@@ -120,7 +121,7 @@ def _mark_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        decodable("url").alias("url"),
         F.sha2(payload, 256).alias("payload_digest"),
         F.length(payload).cast("long").alias("payload_bytes"),
         payload.alias("payload"),
