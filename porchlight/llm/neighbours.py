@@ -28,7 +28,10 @@ from porchlight.sources.task_files import map_in_tasks
 _MATCHES = "query_id long, vec_id long, score double, leaf int"
 _QUERY_BLOCK = 256
 _MATCHES_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 10
 _MIN_LEAF_SAMPLE = 8
+# Far more than two ways of adding up the same cosine can differ by.
+_ROUNDING_MARGIN = 1e-10
 
 
 @dataclass(frozen=True)
@@ -147,7 +150,8 @@ def _calibrate(index: TreeIndex, sample: _Block, k: int, target: float) -> tuple
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, cells = _Block(*shared.value), _blocks(batches, dimension)
-        return _best_so_far((_compare(queries, cell, row["leaf"].as_py(), k) for row, cell in cells), k)
+        matches = (_compare(queries, _without_spare_copies(cell, k), row["leaf"].as_py(), k) for row, cell in cells)
+        return _best_so_far(matches, k)
 
     true_leaves: dict[int, list[int]] = {query_id: [] for query_id in sample.ids.tolist()}
     for row in _top(map_in_tasks(index.cells, scan, _MATCHES), k).collect():
@@ -177,7 +181,7 @@ def _visit_leaves(index: TreeIndex, queries: DataFrame, visits: int, k: int) ->
             if row["shard"].as_py() != shard:
                 shard, cells = row["shard"].as_py(), {}
             if row["leaf"].is_valid:
-                cells[row["leaf"].as_py()] = block
+                cells[row["leaf"].as_py()] = _without_spare_copies(block, k)
             for leaf, visitors in row["visitors"].as_py() or ():
                 if leaf in cells:
                     yield _compare(_Block(block.ids[visitors], block.vectors[visitors]), cells[leaf], leaf, k)
@@ -224,18 +228,36 @@ def _blocks(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[tuple
             yield row, _Block(row["ids"].values.to_numpy(), _unit_rows(row["vectors"].values, dimension))
 
 
+def _without_spare_copies(cell: _Block, k: int) -> _Block:
+    """Ties go to smaller ids, so of equal vectors only the first ``k`` and one for the query's own can be a result."""
+    as_bytes = cell.vectors.view(f"V{cell.vectors[0].nbytes}").ravel()
+    _, groups, sizes = np.unique(as_bytes, return_inverse=True, return_counts=True)
+    kept = np.sort(np.argsort(groups, kind="stable")[places_in_groups(sizes) <= k])
+    return _Block(cell.ids[kept], cell.vectors[kept])
+
+
 def _compare(queries: _Block, cell: _Block, leaf: int, k: int) -> pa.RecordBatch:
     """Each query's best matches in one cell, whose ids ascend."""
-    # Unlike a blocked matrix product, this rounds alike wherever a vector stands, so that equal vectors tie exactly.
-    scores = np.einsum("qd,vd->qv", queries.vectors, cell.vectors).clip(-1, 1)
-    scores[queries.ids[:, None] == cell.ids] = -np.inf
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    columns = best[rows, places]
-    matches = queries.ids[rows], cell.ids[columns], scores[rows, columns], np.full(len(rows), leaf, np.int32)
+    rows, columns = _contenders(queries, cell, k)
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        # Unlike a matrix product, this rounds alike wherever a vector stands, so that equal vectors tie exactly.
+        scores[pairs] = np.einsum("pd,pd->p", queries.vectors[rows[pairs]], cell.vectors[columns[pairs]]).clip(-1, 1)
+    best = np.lexsort((-scores, rows))[places_in_groups(np.bincount(rows)) < k]
+    matches = queries.ids[rows[best]], cell.ids[columns[best]], scores[best], np.full(len(best), leaf, np.int32)
     return pa.record_batch(list(matches), ["query_id", "vec_id", "score", "leaf"])
 
 
+def _contenders(queries: _Block, cell: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs that one fast matrix product puts among a query's best ``k``, give or take rounding."""
+    rough, is_own = queries.vectors @ cell.vectors.T, queries.ids[:, None] == cell.ids
+    rough[is_own] = -np.inf
+    last = max(len(cell.ids) - k, 0)
+    bar = np.partition(rough, last, axis=1)[:, [last]] - _ROUNDING_MARGIN
+    return np.divmod(np.flatnonzero((rough >= bar) & ~is_own), len(cell.ids))
+
+
 def _best_so_far(matches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Thin out a task's matches to ``k`` per query, a bounded number at a time, before they are shuffled."""
 

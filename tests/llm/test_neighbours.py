@@ -53,6 +53,19 @@ def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_smaller_ids(spark):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 
 
+def test_copies_and_near_ties_rank_as_by_brute_force(spark):
+    draw = np.random.default_rng(10)
+    originals = draw.normal(size=(12, 33))
+    distinct = np.concatenate([originals, originals + 1e-5 * draw.normal(size=originals.shape)])
+    chosen = draw.permutation(np.repeat(np.arange(24), [*range(1, 24), 200]))
+    rows = table(spark, enumerate(distinct[chosen].tolist()))
+    found = search(build_index(rows), rows, target_recall=1.0, calibration_queries=len(chosen)).neighbours
+    cosines = (units(distinct) @ units(distinct).T)[np.ix_(chosen, chosen)]
+    np.fill_diagonal(cosines, -2)
+    expected = np.argsort(-cosines, kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == expected.ravel().tolist()
+
+
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
     usable = [(10, [1e200, 0.0]), (11, [0.0, 1e-200]), (12, [-1.0, 0.0]), (12, [-1.0, 0.0]), (None, [1.0, 0.0])]
