@@ -1,6 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training adds up n-gram counts per task and then per language, over every labelled text. The model is one
+Training reads every labelled text once and adds up its n-grams per batch and then per language. The model is one
 log-probability matrix of fixed size, which is broadcast and multiplied with the sparse n-gram counts of each batch.
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.batches import arrow_column, decodable, slices_of_size
+from porchlight.sources.folders import stage
 from porchlight.sources.task_files import map_in_tasks
 
 UNDETERMINED = "und"
 # Languages times buckets. It bounds what is collected and broadcast: 256 MB of single-precision numbers.
 MAX_MODEL_CELLS = 1 << 26
+# Beside its n-gram buckets, each language has this one for the number of its texts.
+_TEXTS_BUCKET = -1
 _WINDOW_CHARS = 1 << 17
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -52,23 +55,15 @@ def train_identifier(
     """
     examples = docs.select(decodable(text).alias("text"), F.col(label).cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    buckets = 1 << features.bucket_bits
-    sizes = examples.groupBy("label").count().orderBy("label").take(MAX_MODEL_CELLS // buckets + 1)
+    counted, buckets = stage(_count_ngrams(examples, features), "language-counts"), 1 << features.bucket_bits
+    is_size = F.col("bucket") == _TEXTS_BUCKET
+    sizes = counted.where(is_size).orderBy("label").take(MAX_MODEL_CELLS // buckets + 1)
     if len(sizes) * buckets > MAX_MODEL_CELLS:
         raise ValueError(f"{label} has more than {len(sizes) - 1} values; use fewer bucket bits or fewer labels")
     languages = tuple(row["label"] for row in sizes)
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in batch["label"].unique():
-                found = np.zeros(buckets, np.int64)
-                for _, _, columns in _sparse_counts(batch["text"].filter(pc.equal(batch["label"], language)), features):
-                    found += np.bincount(columns.ravel(), minlength=buckets)
-                used = np.flatnonzero(found)
-                cells = languages.index(language.as_py()) * buckets + used
-                yield pa.record_batch({"cell": cells, "count": found[used]})
-
-    totals = map_in_tasks(examples, count_ngrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    matrix_row = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("label")) - 1
+    totals = counted.where(~is_size).select(matrix_row * buckets + F.col("bucket"), "count").toArrow()
     counts = np.zeros((len(languages), buckets), np.float32)
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     seen = counts.any(axis=0)
@@ -115,6 +110,24 @@ def keep_identified(
     return kept.select(F.col("doc").withField(label, F.col("language.label")).alias("doc")).select("doc.*")
 
 
+def _count_ngrams(examples: DataFrame, features: Features) -> DataFrame:
+    """The ``count`` of every ``label`` and ``bucket`` that occurs, including ``_TEXTS_BUCKET``."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in batch["label"].unique():
+                texts = batch["text"].filter(pc.equal(batch["label"], language))
+                found = np.zeros(1 << features.bucket_bits, np.int64)
+                for _, _, columns in _sparse_counts(texts, features):
+                    found += np.bincount(columns.ravel(), minlength=len(found))
+                used = np.flatnonzero(found)
+                buckets, counts = np.append(used, _TEXTS_BUCKET), np.append(found[used], len(texts))
+                yield pa.record_batch({"label": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts})
+
+    partial = map_in_tasks(examples, count_batches, "label string, bucket long, count long")
+    return partial.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+
+
 def _classify(
     texts: pa.Array, features: Features, log_priors: np.ndarray, matrix: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
