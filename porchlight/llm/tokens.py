@@ -13,12 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from porchlight.llm.batches import arrow_column, decodable, slices_of_size
 
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# A word is encoded once per slice of text. The arrays that take many bytes per word exist for one part at a time.
 _SLICE_BYTES = 32 << 20
+_PART_BYTES = 1 << 20
 _SCAN_BYTES = 1 << 18
 _CALL_BYTES = 512
 # A special token like this could be torn apart where texts are cut into words.
@@ -56,19 +59,29 @@ def tokenize(
 
 def _encoded(spark: SparkSession, vocabulary: Path, text: str) -> Column:
     definition = vocabulary.read_text(encoding="utf-8")
-    by_words, shared = _merges_stop_at_words(json.loads(definition)), spark.sparkContext.broadcast(definition)
+    by_words, loaded = _merges_stop_at_words(json.loads(definition)), Tokenizer.from_str(definition)
+    loaded.no_truncation()
+    loaded.no_padding()
+    # A worker unpickles a broadcast once for all its tasks. That matters here: the library does not free a BPE model's
+    # cache of words along with the model, so a tokenizer per task would leave megabytes behind each time.
+    shared = spark.sparkContext.broadcast((loaded, _token_bytes(loaded) if by_words else None))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = _encode_distinct_words if by_words else _encode_whole_texts
+        tokenizer, token_bytes = shared.value
+        if by_words and isinstance(tokenizer.model, BPE):
+            # Words that come once each need no cache at all.
+            tokenizer.model._resize_cache(0)
         for batch in batches:
-            texts = batch.fill_null("").cast(pa.large_string())
-            parts = slices_of_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-            yield pa.concat_arrays([encoder(tokenizer, texts[part]) for part in parts])
+            for texts in _in_parts(batch, _SLICE_BYTES):
+                if by_words:
+                    yield from _encode_distinct_words(tokenizer, token_bytes, texts)
+                else:
+                    yield from _encode_whole_texts(tokenizer, texts)
+        # The worker outlives the task, and what its allocators hold back counts against the executor in later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return arrow_column(encode, "binary", decodable(text))
 
@@ -86,25 +99,40 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array([np.array(_ids(tokenizer, text), TOKEN).tobytes() for text in texts.to_pylist()], pa.binary())
+def _in_parts(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Consecutive runs of the texts with at most so many bytes. A longer text is a run of its own."""
+    return (texts[part] for part in slices_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit))
 
 
-def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    for part in _in_parts(texts, _PART_BYTES):
+        ids = (np.array(_ids(tokenizer, text or ""), TOKEN) for text in part.to_pylist())
+        yield pa.array([each.tobytes() for each in ids], pa.binary())
+
+
+def _encode_distinct_words(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> Iterator[pa.Array]:
     """Give the same ids as :func:`_encode_whole_texts`, several times faster, by encoding each word only once."""
-    words, text_bounds = _cut_into_words(texts)
-    words = words.dictionary_encode()
-    sizes = pc.binary_length(words.dictionary).to_numpy()
+    cut = (_cut_into_words(part.fill_null("").cast(pa.large_string())) for part in _in_parts(texts, _PART_BYTES))
+    parts = [(words.dictionary_encode(), text_bounds) for words, text_bounds in cut]
+    distinct = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
+    ids, start = _encode_words(tokenizer, token_bytes, distinct.dictionary), 0
+    for words, text_bounds in parts:
+        _, offsets, data = ids.take(distinct.indices[start:].take(words.indices)).buffers()
+        yield _binary_array(np.frombuffer(offsets, np.int32)[text_bounds], data)
+        start += len(words.dictionary)
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    sizes = pc.binary_length(words).to_numpy()
     # Words that open with white space and close with a visible character can share a call. The rest go alone.
-    can_share = pc.match_substring_regex(words.dictionary, r"(?s)^[ \n].*[\pL\pN\pP\pS]$")
+    can_share = pc.match_substring_regex(words, r"(?s)^[ \n].*[\pL\pN\pP\pS]$")
     calls = slices_of_size(np.where(can_share, sizes, _CALL_BYTES), _CALL_BYTES)
-    runs = pa.ListArray.from_arrays([0, *(call.stop for call in calls)], words.dictionary)
+    runs = pa.ListArray.from_arrays([0, *(call.stop for call in calls)], words)
     joined = pc.binary_join(runs, pa.scalar("", pa.large_string())).to_pylist()
     ids = np.fromiter(chain.from_iterable(_ids(tokenizer, run) for run in joined), TOKEN)
     # The tokens spell out the bytes in order, so their lengths tell where each word's ids end.
-    ends = np.searchsorted(np.cumsum(_token_bytes(tokenizer)[ids]), np.cumsum(sizes), side="right")
-    _, offsets, data = _binary_array(np.append(0, ends) * TOKEN.itemsize, ids).take(words.indices).buffers()
-    return _binary_array(np.frombuffer(offsets, np.int32)[text_bounds], data)
+    ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum(sizes), side="right")
+    return _binary_array(np.append(0, ends) * TOKEN.itemsize, ids)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,10 +1,14 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate
+from string import ascii_lowercase
 
 import numpy as np
+import psutil
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +43,28 @@ def grouped(pieces, key, order):
     return groups
 
 
+def random_texts(count, distinct_words):
+    """Texts of 500 words and about 3 kB each. The words are made up for the test."""
+    draw = random.Random(7)
+    words = ["".join(draw.choices(ascii_lowercase, k=5)) for _ in range(distinct_words)]
+    return [" ".join(draw.choices(words, k=500)) for _ in range(count)]
+
+
+@pytest.fixture
+def tokenizing_task(spark, monkeypatch):
+    """The function that a Python worker runs once per task, from batches of texts to batches of ids."""
+    functions = []
+
+    def note_function(function, returns, source):
+        functions.append(function)
+        return source.cast(returns)
+
+    monkeypatch.setattr("porchlight.llm.tokens.arrow_column", note_function)
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    tokenize(numbered(spark, []))
+    return functions[0]
+
+
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_on_the_whole_text(spark, name):
     parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c"]
@@ -49,6 +75,33 @@ def test_ids_are_those_of_the_tokenizer_on_the_whole_text(spark, name):
     assert found == [ids.tobytes() for ids in plain_ids(texts, name)]
 
 
+@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
+def test_ids_stay_with_their_rows_in_a_batch_of_several_megabytes(spark, name):
+    short = random_texts(500, distinct_words=20_000)
+    texts = [None, " ".join(short), "", None, "\n".join(short[::-1]), *short, ""]
+    found = in_id_order(tokenize(numbered(spark, texts).coalesce(1), vocabulary=vocabulary(name)), "token_ids")
+    assert found == [ids.tobytes() for ids in plain_ids(texts, name)]
+
+
+def test_a_worker_does_not_grow_with_the_number_of_its_tasks(tokenizing_task):
+    texts, resident = pa.array(random_texts(40, distinct_words=20_000)), []
+    for _ in range(40):
+        assert sum(map(len, tokenizing_task([texts]))) == len(texts)
+        resident.append(psutil.Process().memory_info().rss)
+    assert resident[-1] - resident[4] < 30 << 20
+
+
+def test_cutting_a_large_batch_into_words_takes_less_memory_than_the_batch(tokenizing_task):
+    texts = pa.array(random_texts(80, distinct_words=1000) * 100)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, tokenizing_task([texts]))) == len(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes
+
+
 def test_only_empty_texts_and_prompts_that_bear_no_loss(spark):
     assert in_id_order(tokenize(numbered(spark, [None, ""])), "token_ids") == [bytes(4)] * 2
     # The exchange is made up for the test.
