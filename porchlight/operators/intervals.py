task_resource_usage: shuffle only what can match

Symptom: task_resource_usage shuffled 91 MB for 12 MB of input.
Evidence: Every try was shuffled twice (35.6 MB) before those outside the gauges' time span were dropped. Cells of totals were built and joined for all readings (31.6 MB), though most lie in no try.
Fix: Drop tries outside the span of all readings before the first shuffle and stage the rest once. Keep only the readings and whole cells that some try holds. No broadcast is added.
Effect: at 1 GB of input CPU 342 -> 264 s, shuffle 0.96 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 768 -> 503 s, shuffle 5.82 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.27 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 747 -> 780 MB; with hot keys, at 1 GB of input CPU 327 -> 249 s, shuffle 0.96 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -27,29 +27,36 @@ def totals_within(intervals: DataFrame, readings: DataFrame, key: Sequence[str],
         totals: Sums, minima or maxima, each named like the column that it totals, so that totals can be totalled.
     """
     started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    spans = readings.groupBy(*key).agg(F.min("sampled_at").alias("_first"), F.max("sampled_at").alias("_last"))
-    edges = (
-        join_lookup(intervals.where(started_at < ended_at), spans, key)
-        .where((started_at <= F.col("_last")) & (ended_at > F.col("_first")))
-        .select(*intervals.columns, F.explode(F.array(started_at, ended_at)).alias("sampled_at"))
-    )
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return (started_at < ended_at) & (started_at <= last) & (ended_at > first)
+
+    # The span of all readings is a single row, so intervals outside it are dropped before any shuffle.
+    bounds = F.min("sampled_at").alias("_first"), F.max("sampled_at").alias("_last")
+    in_span = intervals.where(overlaps(*(readings.agg(bound).scalar() for bound in bounds)))
+    with_span = join_lookup(in_span, readings.groupBy(*key).agg(*bounds), key)
+    candidates = with_span.where(overlaps(F.col("_first"), F.col("_last"))).select(intervals.columns)
+    edges = stage(candidates, "intervals").withColumn("sampled_at", F.explode(F.array(started_at, ended_at)))
 
     # An edge sorts before a reading of the same instant, so it counts only the readings that are strictly earlier.
     is_reading = started_at.isNull()
+    opens = F.when(is_reading, 0).when(F.col("sampled_at") == started_at, 1).otherwise(-1)
     timeline = running(
         readings.unionByName(edges, allowMissingColumns=True),
         key,
         order=["sampled_at", is_reading],
         block=period_number(F.col("sampled_at"), _BLOCK),
-        sums={"seen": is_reading.cast("int")},
+        sums={"seen": is_reading.cast("int"), "_open": opens},
     )
-    timeline = stage(timeline, "timeline")
+    timeline = stage(timeline.where(~is_reading | (F.col("_open") > 0)).drop("_open", "_open_total"), "timeline")
 
+    # Readings that no interval holds are gone by now, and a cell that lacks one of its readings is never looked up.
     cells = (
         timeline.where(is_reading)
         .withColumn("level", _levels_up_to(F.col("seen_total")))
         .groupBy(*key, "level", _cell_of(F.col("seen") - 1).alias("cell"))
-        .agg(*totals)
+        .agg(*totals, (F.count("*") == F.pow(2, "level")).alias("_is_whole"))
+        .where("_is_whole")
     )
     start, stop = F.col("start"), F.col("stop")
     # A whole cell at either end is looked up if its sibling sticks out; all cells between them pair up a level higher.

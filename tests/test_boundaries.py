@@ -59,6 +59,26 @@ def test_run_metrics_count_a_repeated_try_once_and_skip_zero_divisors(job):
     assert "completion_of_tried" not in metrics
 
 
+def test_task_resource_usage_with_null_repeated_and_touching_rows(job):
+    def sample(time, value, metric="system.cpu.user", host="h"):
+        return {"host": host, "metric": metric, "sampled_at": time and at(f"04-25 {time}"), "value": value}
+
+    samples = [sample("05:00", 10.0), sample("05:00", 10.0), sample("05:01", 30.0), sample("05:02", 50.0)]
+    samples += [sample("05:03", float("nan")), sample("05:20", 99.0), sample("05:30", 7.0, "system.mem.used")]
+    samples += [sample(None, 99.0), sample("05:01", 99.0, host=None), sample("05:01", None, "system.io.await")]
+    first = task("04-25 05:02", host="h")
+    tries = [first, first, first | {"task_id": None}, first | {"host": None}, first | {"ended_at": None}]
+    for started, ended in [("05:02", "05:20"), ("05:30", "06:00"), ("04:00", "05:00"), ("05:30", "05:00")]:
+        tries.append(task(f"04-25 {ended}", host="h", started_at=at(f"04-25 {started}")))
+    usage = job("task_resource_usage", task_runs=tries, worker_metrics=samples)
+    assert rows_of(usage, "task_id", "samples", "mean_cpu", "peak_memory", "peak_io_wait") == [
+        (None, 2, 20, None, None),
+        ("report", 1, None, 7, None),
+        ("report", 1, 50, None, None),
+        ("report", 2, 20, None, None),
+    ]
+
+
 def test_a_day_finished_at_eight_sharp_is_on_time(job):
     days = ["04-20 08:00:00", "04-21 08:00:00.000001", "04-23 08:01:59"]
     misses = job("sla_misses", task_runs=[*map(task, days), task("04-24 06:00", status="failed")])

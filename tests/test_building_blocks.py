@@ -15,7 +15,7 @@ from porchlight.operators.components import component_roots
 from porchlight.operators.intervals import totals_within
 from porchlight.operators.percentiles import interpolated_percentile, nearest_rank_percentile, with_ranks
 from porchlight.operators.provider_health import breaker_trips, judged_batches
-from porchlight.operators.skew import running
+from porchlight.operators.skew import join_lookup, running
 from porchlight.plans.sql import statement
 from porchlight.sources.tables import control_rows, read_table
 from tests.support import RUN_DATE, assert_matches_sql, assert_same_rows, at, rows_of, write_tables
@@ -86,6 +86,30 @@ def test_interval_totals_cope_with_ten_billion_pairs_of_one_key(spark):
     assert result.where("readings = 150000 - id").count() == 150_000
 
 
+def test_interval_totals_join_no_interval_or_cell_that_cannot_match(spark, monkeypatch):
+    joined = []
+
+    def counting_join(rows, lookup, key):
+        joined.append((rows.count(), lookup.count()))
+        return join_lookup(rows, lookup, key)
+
+    def minute(number):
+        return at("04-25 05:00") + timedelta(minutes=number)
+
+    monkeypatch.setattr("porchlight.operators.intervals.join_lookup", counting_join)
+    intervals = [("a", minute(start), minute(end)) for start, end in [(-9, 0), (8, 12), (63, 70), (64, 70)]]
+    result = totals_within(
+        control_rows(spark, intervals, "key string, started_at timestamp_ntz, ended_at timestamp_ntz"),
+        control_rows(spark, (("a", minute(n), n) for n in range(64)), "key string, sampled_at timestamp_ntz, n bigint"),
+        ["key"],
+        [F.sum("n").alias("n")],
+    )
+    assert rows_of(result, "n") == [(8 + 9 + 10 + 11,), (63,)]
+    # Five single readings, two pairs and one cell of four lie within an interval.
+    (joined_intervals, _), (_, joined_cells) = joined
+    assert (joined_intervals, joined_cells) == (2, 8)
+
+
 def test_components_of_long_chains_hubs_and_a_random_graph(spark):
     draw = random.Random(3)
     shuffled = draw.sample(range(1000), 1000)
